@@ -28,6 +28,11 @@ def weekly_allocation_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.weekly_gaps(report_rows(kpi_sheet(spark, folder)))
 
 
+def rank_shift_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """How many calls each rank should gain or give up next, and what that would earn."""
+    return gaps.shift_plan(report_rows(kpi_sheet(spark, folder)))
+
+
 def rank_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether efficiency really rises from the weakest rank to the strongest."""
     return ranks.validity(rank_totals(report_rows(kpi_sheet(spark, folder))))

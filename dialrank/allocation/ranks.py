@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.config import RANKS, STRONGEST, WEAKEST
+from dialrank.config import RANK_CAP_PERCENT, RANK_FLOOR_PERCENT, RANKS, STRONGEST, WEAKEST
 from dialrank.functions.exact import Quotient, points, ratio_sort_key
 from dialrank.functions.labels import is_ranked, rank_label
 from dialrank.functions.measures import RATES, measure_sum, percent, rates, ratio, sums
@@ -112,7 +112,10 @@ def every_call_rank(rows: DataFrame, measures: Sequence[str] = ("calls", "revenu
 
 
 def share_limits(
-    rows: DataFrame, floor: float = 5, cap: float = 40, exempt_lift: float = 50
+    rows: DataFrame,
+    floor: float = RANK_FLOOR_PERCENT,
+    cap: float = RANK_CAP_PERCENT,
+    exempt_lift: float = 50,
 ) -> DataFrame:
     """Check each call rank's percentage of its segment's calls against a floor and a cap.
 

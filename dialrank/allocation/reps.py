@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.config import HIGH_CONFIDENCE, LIVE_SEGMENTS
+from dialrank.config import HIGH_CONFIDENCE, LIVE_SEGMENTS, REP_CAP_PERCENT
 from dialrank.functions.exact import Quotient, points, ratio_sort_key
 from dialrank.functions.labels import HIGH, is_among, reaches
 from dialrank.functions.measures import at_least_zero, percent, rates, ratio, sums
@@ -15,8 +15,6 @@ from dialrank.operators.groups import exact_median, top_per_group
 from dialrank.reports.scorecard import revenue_multiple
 from dialrank.sources.scratch import materialize
 
-REP_CAP_PERCENT = 15
-
 
 def opportunities(scores: DataFrame, lift: float = 20) -> DataFrame:
     """The high-confidence rows of a ``scorecard`` whose calls do not match their results.

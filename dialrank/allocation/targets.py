@@ -7,8 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.allocation.reps import REP_CAP_PERCENT
-from dialrank.config import MEDIUM_CONFIDENCE
+from dialrank.config import MEDIUM_CONFIDENCE, REP_CAP_PERCENT
 from dialrank.functions.measures import at_least_zero, ratio, zero_if_null
 from dialrank.operators.groups import with_group_totals, with_running_totals
 from dialrank.operators.joins import fan_out

@@ -40,6 +40,12 @@ BASES = ("calls", "contacted")
 WINDOW_WEEKS = 10
 NEW_HIRE_DAYS = 60
 
+# Allocation limits as percentages of a segment's calls, and the gap in points that raises an alert.
+RANK_FLOOR_PERCENT = 5
+RANK_CAP_PERCENT = 40
+REP_CAP_PERCENT = 15
+TOLERANCE_POINTS = 10
+
 
 class Sample(NamedTuple):
     """A least amount of evidence; both volumes must be reached."""

@@ -55,12 +55,12 @@ def within_days(timestamp: ColumnOrName, first: date, last: date) -> Column:
     return (timestamp >= local_time(first)) & (timestamp < local_time(last + timedelta(days=1)))
 
 
-def tenure_months(start: ColumnOrName, day: ColumnOrName) -> Column:
+def months_crossed(start: ColumnOrName, day: ColumnOrName) -> Column:
     """Month boundaries crossed from ``start`` to ``day``; negative for a later start."""
     return (F.year(day) - F.year(start)) * 12 + F.month(day) - F.month(start)
 
 
-def tenure_weeks(start: ColumnOrName, day: ColumnOrName) -> Column:
+def weeks_crossed(start: ColumnOrName, day: ColumnOrName) -> Column:
     """Sunday boundaries crossed from ``start`` to ``day``; negative for a later start."""
     return (F.datediff(week_start(day), week_start(start)) / 7).cast("int")
 

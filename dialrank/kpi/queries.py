@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialrank.config import DEFAULT_PERIOD, Period
-from dialrank.kpi import reconciliation
+from dialrank.kpi import feed_health, reconciliation
 from dialrank.kpi.daily import daily_totals
 from dialrank.kpi.view import kpi_view, one_market, rank_conversion, register_kpi_view
 from dialrank.ranking.history import segment_ranks
@@ -35,7 +35,15 @@ def conversion_by_rank(
 ) -> DataFrame:
     """Orders per call and per contact for each call rank, in one segment and language."""
     market = one_market(Warehouse.from_parquet(spark, folder), segment, language)
-    return rank_conversion(kpi_view(market, period), segment, language)
+    return rank_conversion(kpi_view(market, period))
+
+
+def conversion_by_market_and_rank(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The same rates for every segment and language at once."""
+    view = kpi_view(Warehouse.from_parquet(spark, folder), period)
+    return rank_conversion(view, ["segment", "language_name"])
 
 
 def fact_to_view_reconciliation(
@@ -59,3 +67,13 @@ def unranked_activity_causes(
     warehouse = Warehouse.from_parquet(spark, folder)
     ranks = segment_ranks(warehouse, period.sundays, ["calls"])
     return reconciliation.unranked_activity(warehouse, period, ranks)
+
+
+def roster_coverage(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Week by week: listed reps who made no call, and callers whom the roster hides from reports."""
+    return feed_health.roster_gaps(Warehouse.from_parquet(spark, folder), period)
+
+
+def fact_load_lag(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """How many weeks facts take to be loaded, and so how long a Sunday's ranks stay provisional."""
+    return feed_health.load_lag(Warehouse.from_parquet(spark, folder), period)

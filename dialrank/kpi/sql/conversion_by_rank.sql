@@ -1,11 +1,5 @@
--- uses: kpi_daily_view
-SELECT rank_calls,
-       CAST(sum(calls) AS BIGINT) AS calls,
-       CAST(sum(contacted) AS BIGINT) AS contacted,
-       CAST(sum(orders) AS BIGINT) AS orders,
-       100 * sum(orders) / nullif(sum(calls), 0) AS orders_per_100_calls,
-       100 * sum(orders) / nullif(sum(contacted), 0) AS orders_per_100_contacts
-FROM kpi_daily_view
+-- uses: conversion_by_market_and_rank
+SELECT * EXCLUDE (segment, language_name)
+FROM conversion_by_market_and_rank
 WHERE segment = 'Hebrew Related' AND language_name = 'Spanish'
-GROUP BY rank_calls
 ORDER BY rank_calls NULLS FIRST

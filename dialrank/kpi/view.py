@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,12 +80,11 @@ def one_market(warehouse: Warehouse, segment: str, language: str) -> Warehouse:
     return warehouse.map_facts(narrow)
 
 
-def rank_conversion(kpi: DataFrame, segment: str, language: str) -> DataFrame:
-    """Order rates per call rank in one segment and language, with null and -1 as ranks of their own."""
+def rank_conversion(kpi: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Order rates per key and call rank, in that order. Null and -1 are ranks of their own."""
     return (
-        kpi.where((F.col("segment") == segment) & (F.col("language_name") == language))
-        .groupBy("rank_calls")
+        kpi.groupBy(*keys, "rank_calls")
         .agg(*sums("calls", "contacted", "orders"))
         .select("*", *rates("orders_per_100_calls", "orders_per_100_contacts"))
-        .orderBy(F.asc_nulls_first("rank_calls"))
+        .orderBy(*keys, F.asc_nulls_first("rank_calls"))
     )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialrank.reports.monthly import Extract, contents, coverage, filter_retention, monthly_records
+from dialrank.reports.monthly import Extract, contents, coverage, monthly_records, retention
 from dialrank.reports.rows import report_rows
 from dialrank.session import run_together
 from dialrank.sources.exports import write_dataset
@@ -37,11 +37,11 @@ class MonthlyBundle:
             records = materialize(monthly_records(kpi, self.extract))
             writes = [
                 partial(self.facts.replace_all, self.with_short_keys(records)),
-                partial(self.write_meta, coverage(records, self.extract), generated_at),
+                partial(self.write_meta, coverage(records, self.extract.filters), generated_at),
             ]
             if self.extract.scope_tag is not None:
-                retention = filter_retention(report_rows(kpi), self.extract)
-                writes.append(partial(write_dataset, retention, f"{self._path}/retention", "json"))
+                kept = report_rows(kpi).agg(*retention(self.extract))
+                writes.append(partial(write_dataset, kept, f"{self._path}/retention", "json"))
             run_together(self._spark, writes)
 
     def write_meta(self, cells: DataFrame, generated_at: datetime | None = None) -> None:
@@ -55,7 +55,8 @@ class MonthlyBundle:
         fields |= {"GeneratedAt": F.lit(moment.isoformat()), "TotalRows": F.col("total_rows")}
         if self.extract.scope_tag is not None:
             fields |= {"Scope": F.lit(self.extract.scope_tag)}
-        meta = contents(cells, self.extract).select(*(c.alias(key) for key, c in fields.items()))
+        named = [value.alias(key) for key, value in fields.items()]
+        meta = cells.agg(*contents(self.extract)).select(named)
         write_dataset(meta, f"{self._path}/meta", "json")
 
     def read(self) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialrank.config import OTHER_SEGMENT, WINDOW_WEEKS, Period, sunday_on_or_before
-from dialrank.functions.dates import local_time
 from dialrank.functions.measures import sums
 from dialrank.operators.windows import Span, assign_snapshots
 from dialrank.ranking.counts import COUNTS, dated_activity, trailing
@@ -80,8 +79,7 @@ class RankTable:
         """
 
         def revise() -> Revision:
-            late = warehouse.where_facts(F.col("loaded_at") >= local_time(loaded_since))
-            sundays = self._sundays_fed_by(late, period)
+            sundays = self._sundays_fed_by(warehouse.loaded(since=loaded_since), period)
             restated = self._ranks(warehouse, sundays) if sundays else self.read([])
             return _with_old_figures(restated, self.read(sundays)), sundays
 

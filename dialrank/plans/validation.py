@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialrank.functions.dates import is_sunday
+from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack, with_presence
 from dialrank.session import run_together
 from dialrank.sources.exports import write_dataset
@@ -43,7 +44,20 @@ def validate_warehouse(spark: SparkSession, warehouse: Warehouse, quarantine: st
         for table, rows in judged.items()
     ]
     run_together(spark, copies)
-    return stack(_counts(rows, table) for table, rows in judged.items())
+
+    counts = [_validity_counts(rows, table) for table, rows in judged.items()]
+    counts += [_distinct_count(warehouse[table], table) for table in WAREHOUSE]
+    return (
+        stack(counts)
+        .groupBy("table_name")
+        .agg(
+            *sums("n_rows"),
+            (F.sum("n_rows") - F.sum("n_distinct")).alias("n_repeats"),
+            *sums("n_null_key", "n_orphan", "n_valid"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
+    )
 
 
 def _unknown_reps(warehouse: Warehouse) -> DataFrame:
@@ -71,19 +85,25 @@ def _with_reason(warehouse: Warehouse, table: str, unknown_reps: DataFrame) -> D
     return rows.select(*columns, reason.alias("reason"))
 
 
-def _counts(judged: DataFrame, table: str) -> DataFrame:
-    # One load never holds two different versions of a fact, so its id and load identify a whole row.
-    columns = WAREHOUSE[table].names
-    identity = [columns[0], "loaded_at"] if table in FACTS else [F.struct(*columns)]
+def _validity_counts(judged: DataFrame, table: str) -> DataFrame:
     day = F.to_date(_DATE_COLUMNS[table]) if table in _DATE_COLUMNS else F.lit(None).cast("date")
     reason, valid = F.col("reason"), F.isnull("reason")
     return judged.agg(
         F.lit(table).alias("table_name"),
         F.count("*").alias("n_rows"),
-        (F.count("*") - F.count_distinct(*identity)).alias("n_repeats"),
         F.count_if(reason == NULL_KEY).alias("n_null_key"),
         F.count_if(reason != NULL_KEY).alias("n_orphan"),
         F.count_if(valid).alias("n_valid"),
         F.min(F.when(valid, day)).alias("first_day"),
         F.max(F.when(valid, day)).alias("last_day"),
     )
+
+
+def _distinct_count(rows: DataFrame, table: str) -> DataFrame:
+    """The one figure that shuffles every row, so it is kept apart and as narrow as possible.
+
+    One load never holds two versions of a fact, so its id and load time identify a whole row.
+    """
+    identity = [rows.columns[0], "loaded_at"] if table in FACTS else rows.columns
+    distinct = rows.select(identity).distinct()
+    return distinct.agg(F.lit(table).alias("table_name"), F.count("*").alias("n_distinct"))

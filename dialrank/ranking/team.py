@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.functions.dates import is_new_hire, is_sunday, tenure_months, tenure_weeks
+from dialrank.functions.dates import is_new_hire, is_sunday, months_crossed, weeks_crossed
 from dialrank.operators.windows import is_one_of
 from dialrank.sources.warehouse import Warehouse
 
@@ -39,8 +39,8 @@ def with_tenure(rows: DataFrame, reps: DataFrame) -> DataFrame:
     """Add tenure and the new-hire flag as of ``snapshot_date``. Unknown reps drop out."""
     return rows.join(reps.select("rep_id", "start_date"), "rep_id").select(
         *rows.columns,
-        tenure_months("start_date", "snapshot_date").alias("age_months"),
-        tenure_weeks("start_date", "snapshot_date").alias("age_weeks"),
+        months_crossed("start_date", "snapshot_date").alias("age_months"),
+        weeks_crossed("start_date", "snapshot_date").alias("age_weeks"),
         is_new_hire("start_date", "snapshot_date").alias("is_new_hire"),
     )
 

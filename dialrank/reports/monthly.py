@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from dialrank.functions.measures import MONEY_MEASURES, count_sum, percent, sums
 from dialrank.operators.joins import stack
 from dialrank.reports.rows import MEASURES, condense, date_bounds, report_rows
 from dialrank.sources.schemas import AMOUNT, LONG, TEXT, schema
+from dialrank.sources.scratch import materialize
 
 # The short keys of a published record, which the dashboard expects, and what each one holds.
 LABEL_KEYS = {
@@ -46,6 +47,10 @@ class Extract:
     languages: Sequence[str] | None = None
     scope_tag: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.languages is not None and not self.by_language:
+            raise ValueError("an extract that is limited to some languages must tell them apart")
+
     @property
     def labels(self) -> list[str]:
         """The columns that identify a record."""
@@ -121,45 +126,56 @@ def monthly_records(kpi: DataFrame, extract: Extract) -> DataFrame:
     return sum_records(months, extract.labels)
 
 
-def filter_retention(rows: DataFrame, extract: Extract) -> DataFrame:
-    """One row: the ``report_rows`` that the extract could use, those that it does, and their share."""
-    counts = rows.agg(
-        count_sum(F.when(extract.is_labelled(), F.col("n_rows"))).alias("rows_before"),
-        count_sum(F.when(extract.uses(), F.col("n_rows"))).alias("rows_after"),
-    )
-    return counts.withColumn("percent_kept", percent("rows_after", "rows_before"))
+def retention(extract: Extract) -> list[Column]:
+    """Aggregates over ``report_rows``: how many the extract could use, and how many it does."""
+    before = count_sum(F.when(extract.is_labelled(), F.col("n_rows")))
+    after = count_sum(F.when(extract.uses(), F.col("n_rows")))
+    kept = percent(after, before)
+    return [before.alias("rows_before"), after.alias("rows_after"), kept.alias("percent_kept")]
+
 
+def coverage(records: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Per setting of the filters: the number of records, and the rows and dates behind them."""
+    n_records = F.count("*").alias("n_records")
+    return records.groupBy(*filters).agg(n_records, *sums("n_rows"), *date_bounds())
 
-def coverage(records: DataFrame, extract: Extract) -> DataFrame:
-    """Per month, segment and language: the number of records and the dates behind them."""
-    return records.groupBy(*extract.filters).agg(F.count("*").alias("n_records"), *date_bounds())
 
+def contents(extract: Extract) -> list[Column]:
+    """Aggregates over a ``coverage``: the extract's dates, filter choices and number of records."""
+    uses = extract.uses()
 
-def contents(cells: DataFrame, extract: Extract) -> DataFrame:
-    """One row that sums up a ``coverage``: dates, the choices for each filter, and the record count."""
+    def used(column: str) -> Column:
+        return F.when(uses, F.col(column))
 
     def choices(label: str) -> Column:
-        if label not in extract.labels:
+        if label not in extract.filters:
             return F.lit(None).cast("array<string>")
-        return F.sort_array(F.collect_set(label))
+        return F.sort_array(F.collect_set(used(label)))
 
-    return cells.agg(
-        *date_bounds(),
+    return [
+        F.min(used("date_min")).alias("date_min"),
+        F.max(used("date_max")).alias("date_max"),
         choices("month").alias("months"),
         choices("segment").alias("segments"),
         choices("language_name").alias("languages"),
-        count_sum("n_records").alias("total_rows"),
-    )
+        count_sum(used("n_records")).alias("total_rows"),
+    ]
 
 
-def describe_extracts(months: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
-    """One row per extract with its ``contents`` and ``filter_retention``, from ``labelled_months``."""
-    halves = []
-    for extract in extracts:
-        records = months.where(extract.uses()).groupBy(extract.labels).agg(*date_bounds())
-        named = {"variant": F.lit(extract.variant), "scope_tag": F.lit(extract.scope_tag).cast(TEXT)}
-        halves.append(contents(coverage(records, extract), extract).withColumns(named))
-        halves.append(filter_retention(months, extract).withColumns(named))
-    both = stack(halves)
-    figures = [column for column in both.columns if column not in ("variant", "scope_tag")]
-    return both.groupBy("variant").agg(*(F.max(c).alias(c) for c in (*figures, "scope_tag")))
+def describe_extracts(kpi: DataFrame, extracts: Iterable[Extract]) -> DataFrame:
+    """One row per extract with its ``contents`` and ``retention``, all from one scan of ``kpi``."""
+    records = (
+        labelled_months(kpi)
+        .groupingSets([BY_LANGUAGE.labels, BY_SEGMENT.labels], *BY_LANGUAGE.labels)
+        .agg((F.grouping("language_name") == 0).alias("by_language"), *sums("n_rows"), *date_bounds())
+    )
+    cells = materialize(coverage(records, ["by_language", *BY_LANGUAGE.filters]))
+    return stack(
+        cells.where(F.col("by_language") == extract.by_language).agg(
+            F.lit(extract.variant).alias("variant"),
+            *contents(extract),
+            *retention(extract),
+            F.lit(extract.scope_tag).cast(TEXT).alias("scope_tag"),
+        )
+        for extract in extracts
+    )

@@ -12,7 +12,6 @@ from dialrank.reports import monthly, quality, scorecard, summary
 from dialrank.reports.cube import filter_cube
 from dialrank.reports.rows import report_rows
 from dialrank.sources.exports import kpi_sheet
-from dialrank.sources.scratch import materialize
 
 
 def summary_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +45,16 @@ def rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(scorecard.SCORECARD_COLUMNS)
 
 
+def published_rep_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard as it leaves the company: under pseudonyms, and rounded to three decimals."""
+    return scorecard.publishable(scorecard.scorecard(report_rows(kpi_sheet(spark, folder))))
+
+
+def segment_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rates that a segment's reps are measured against, and how much of its work they cover."""
+    return scorecard.baselines(report_rows(kpi_sheet(spark, folder)))
+
+
 def best_and_worst_reps(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each segment's strongest and weakest proven reps by revenue per call."""
     reps = scorecard.rep_efficiency(report_rows(kpi_sheet(spark, folder)))
@@ -67,9 +76,7 @@ def top_reps_by_order_rate(
 
 def monthly_bundle_meta(spark: SparkSession, folder: str) -> DataFrame:
     """What each variant of the monthly extract covers, and how much of the export it keeps."""
-    months = monthly.labelled_months(kpi_sheet(spark, folder))
-    labels = months.select(*monthly.BY_LANGUAGE.labels, "n_rows", "date_min", "date_max")
-    return monthly.describe_extracts(materialize(labels), list(monthly.EXTRACTS.values()))
+    return monthly.describe_extracts(kpi_sheet(spark, folder), monthly.EXTRACTS.values())
 
 
 def export_quality_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,21 @@ def _mean_rank(rank: str) -> Column:
     return ratio(F.sum(F.col(rank) * days), F.sum(days))
 
 
+def _baseline_rates(sums_prefix: str) -> dict[str, Column]:
+    calls, orders, revenue = (f"{sums_prefix}_{name}" for name in _BASELINE_SUMS)
+    return {
+        "baseline_revenue_per_call": ratio(revenue, calls),
+        "baseline_orders_per_100_calls": percent(orders, calls),
+    }
+
+
+def baselines(rows: DataFrame) -> DataFrame:
+    """Per segment: the sums and rates of its call-ranked work, and that work's share of its calls."""
+    segments = rows.groupBy("segment").agg(*sums("calls"), *ranked_sums(is_ranked("rank_calls")))
+    coverage = {"ranked_call_share": percent("ranked_calls", "calls")}
+    return segments.withColumns(coverage | _baseline_rates("ranked"))
+
+
 def with_baseline(reps: DataFrame) -> DataFrame:
     """Compare each rep with the segment's call-ranked work; ``reps`` must carry ``ranked_sums``.
 
@@ -79,16 +94,12 @@ def with_baseline(reps: DataFrame) -> DataFrame:
     """
     totals = {f"baseline_{name}": F.sum(f"ranked_{name}") for name in _BASELINE_SUMS}
     totals |= {f"segment_{name}": F.sum(name) for name in ("calls", "contacted")}
-    revenue_rate = ratio("baseline_revenue", "baseline_calls")
-    order_rate = percent("baseline_orders", "baseline_calls")
-    return with_group_totals(reps, ["segment"], totals).withColumns(
-        {
-            "baseline_revenue_per_call": revenue_rate,
-            "baseline_orders_per_100_calls": order_rate,
-            "revenue_lift": lift(ratio("revenue", "calls"), revenue_rate),
-            "order_lift": lift(percent("orders", "calls"), order_rate),
-        }
-    )
+    lifts = {
+        "revenue_lift": lift(ratio("revenue", "calls"), "baseline_revenue_per_call"),
+        "order_lift": lift(percent("orders", "calls"), "baseline_orders_per_100_calls"),
+    }
+    compared = with_group_totals(reps, ["segment"], totals)
+    return compared.withColumns(_baseline_rates("baseline")).withColumns(lifts)
 
 
 def scorecard(rows: DataFrame) -> DataFrame:

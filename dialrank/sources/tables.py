@@ -75,3 +75,25 @@ class SlicedTable:
     def _existing(self, slices: Iterable[Any]) -> list[Location]:
         wanted = {f"{self.slice_column}={value}" for value in slices}
         return [self.folder / name for name in self.folder.names() if name in wanted]
+
+
+class BatchLog:
+    """A Parquet dataset with one folder per batch, for partial sums that are added up when read.
+
+    Nothing old is ever rewritten, and a batch that is written again only replaces itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark = spark
+        self._path = str(path)
+        self._schema = schema
+
+    def write(self, batch: str | int, rows: DataFrame) -> DataFrame:
+        """Store a batch, and return it as stored."""
+        folder = f"{self._path}/batch={batch}"
+        write_dataset(rows.select(self._schema.names), folder)
+        return self._spark.read.schema(self._schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        return reader.option("recursiveFileLookup", True).parquet(self._path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialrank.functions.dates import local_time
 from dialrank.sources.files import Location
 from dialrank.sources.schemas import FACTS, INPUTS, WAREHOUSE, check_schema
 
@@ -75,8 +78,13 @@ class Warehouse:
         """The same warehouse with ``transform`` applied to every fact table."""
         return Warehouse(lambda table: transform(self[table]) if table in FACTS else self[table])
 
-    def where_facts(self, condition: Column) -> Warehouse:
-        """The same warehouse with only the facts that satisfy ``condition``."""
+    def loaded(self, since: date | None = None, before: date | None = None) -> Warehouse:
+        """The same warehouse with only the facts loaded from ``since`` until just ``before``."""
+        condition = F.lit(True)
+        if since is not None:
+            condition &= F.col("loaded_at") >= local_time(since)
+        if before is not None:
+            condition &= F.col("loaded_at") < local_time(before)
         return self.map_facts(lambda facts: facts.where(condition))
 
 

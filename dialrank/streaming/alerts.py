@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType
 
-from dialrank.allocation.gaps import BALANCED, TOLERANCE_POINTS, with_call_gap
-from dialrank.config import OTHER_SEGMENT, Period
+from dialrank.allocation.gaps import BALANCED, with_call_gap
+from dialrank.config import OTHER_SEGMENT, TOLERANCE_POINTS, Period
 from dialrank.functions.dates import week_start
 from dialrank.functions.labels import is_ranked
 from dialrank.functions.measures import sums
 from dialrank.kpi.daily import kpi_activity
-from dialrank.kpi.view import WEEKLY_KEY
+from dialrank.kpi.view import WEEKLY_KEY, attach_ranks
 from dialrank.operators.joins import stack
+from dialrank.plans.rank_table import RankTable
 from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.schemas import AMOUNT, DATE, INT, LONG, schema
 from dialrank.sources.scratch import materialize
@@ -50,28 +51,30 @@ class AllocationAlerts:
         self._table = SlicedTable(spark, path, _ALERTS, "rank_date")
 
     def start(
-        self, warehouse: Warehouse, period: Period, ranks: DataFrame, interval: str | None = None
+        self, warehouse: Warehouse, period: Period, ranks: RankTable, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a warehouse whose ``FEEDS`` are streams, tagging facts from the rank table ``ranks``."""
+        """Follow a warehouse whose ``FEEDS`` are streams.
+
+        A fact is tagged with the rank that is stored when it arrives, so a week's ranks must be
+        appended before its facts land.
+        """
         activity = (
             kpi_activity(warehouse, period, self.FEEDS)
             .where(F.col("segment_key") != OTHER_SEGMENT)
-            .withColumns({"rank_date": week_start("activity_date"), "revenue": F.col("stat_revenue")})
-            .select(*WEEKLY_KEY, "calls", "revenue")
+            .withColumn("rank_date", week_start("activity_date"))
+            .selectExpr(*WEEKLY_KEY, "calls", "stat_revenue AS revenue")
         )
-        weekly = ranks.where(is_ranked("rank_calls")).withColumnRenamed("snapshot_date", "rank_date")
-        absorb = partial(self._absorb, weekly.select(*WEEKLY_KEY, "rank_calls"))
-        return start_batches(activity, absorb, self._path, interval)
+        return start_batches(activity, partial(self._absorb, ranks), self._path, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _absorb(self, ranks: DataFrame, activity: DataFrame, batch_id: int) -> None:
+    def _absorb(self, ranks: RankTable, activity: DataFrame, batch_id: int) -> None:
         def revise() -> Revision:
             # Facts meet the ranks as one row per rep and week, and only their own weeks' ranks.
             reps = materialize(activity.groupBy(*WEEKLY_KEY).agg(*sums("calls", "revenue")))
             weeks = self._table.slices_of(reps)
-            tagged = reps.join(ranks.where(F.col("rank_date").isin(weeks)), WEEKLY_KEY)
+            tagged = attach_ranks(reps, ranks.read(weeks)).where(is_ranked("rank_calls"))
             return self._judged(stack([self._table.read(weeks), tagged])), weeks
 
         BatchMerger(self._table).apply(batch_id, revise)

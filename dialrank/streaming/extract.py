@@ -27,7 +27,8 @@ class LiveMonthlyExtract:
         self._path = path
         self._extract = extract
         self._bundle = MonthlyBundle(spark, path, extract)
-        self._merger = BatchMerger(self._bundle.facts, log=partial(coverage, extract=extract))
+        log = partial(coverage, filters=extract.filters)
+        self._merger = BatchMerger(self._bundle.facts, log=log)
 
     def start(self, kpi: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of KPI rows."""

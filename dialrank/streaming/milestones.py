@@ -7,32 +7,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialrank.config import HIGH_CONFIDENCE, MEDIUM_CONFIDENCE, Sample
-from dialrank.functions.dates import month_start
 from dialrank.functions.labels import confidence, reaches
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack
-from dialrank.sources.merging import BatchMerger
+from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.schemas import DATE, LONG, TEXT, schema
-from dialrank.sources.scratch import materialize
-from dialrank.sources.tables import SlicedTable
+from dialrank.sources.tables import BatchLog, SlicedTable
 from dialrank.streaming.feeds import start_batches
 
 _REP = ["segment", "rep_id"]
 _VOLUMES = {"segment": TEXT, "rep_id": LONG, "calls": LONG, "contacted": LONG}
-_DAYS = schema(**_VOLUMES, activity_date=DATE, month=DATE)
+_DAYS = schema(**_VOLUMES, activity_date=DATE)
 _MILESTONES = schema(**_VOLUMES, confidence=TEXT, medium_date=DATE, high_date=DATE, bucket=LONG)
 
 
 def milestones(days: DataFrame) -> DataFrame:
-    """Totals, confidence and both milestones per segment and rep, from one row per rep and day."""
+    """Totals, confidence and both milestones per segment and rep.
+
+    A day may have several rows; the running totals always take in the whole day.
+    """
     so_far = Window.partitionBy(*_REP).orderBy("activity_date")
-    running = days.withColumns({f"{m}_so_far": F.sum(m).over(so_far) for m in ("calls", "contacted")})
+    volumes = ("calls", "contacted")
+    running = days.withColumns({f"{v}_so_far": F.sum(v).over(so_far) for v in volumes})
 
     def first_day_with(sample: Sample) -> Column:
-        return F.min(F.when(reaches(sample, "calls_so_far", "contacted_so_far"), F.col("activity_date")))
+        reached = reaches(sample, "calls_so_far", "contacted_so_far")
+        return F.min(F.when(reached, F.col("activity_date")))
 
     reps = running.groupBy(*_REP).agg(
-        *sums("calls", "contacted"),
+        *sums(*volumes),
         first_day_with(MEDIUM_CONFIDENCE).alias("medium_date"),
         first_day_with(HIGH_CONFIDENCE).alias("high_date"),
     )
@@ -42,35 +45,31 @@ def milestones(days: DataFrame) -> DataFrame:
 class ConfidenceMilestones:
     """Two tables: each rep's volumes per day in ``days``, and their ``milestones``.
 
-    A late row can move a milestone to an earlier day, so running totals alone would not do as state.
-    Each batch is added to the days, and the reps in it are worked out again from their own history.
+    A late row can move a milestone to an earlier day, so running totals alone would not do as
+    state. Each batch is added to the days, and its reps are worked out again from their history.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8) -> None:
         self._path = path
         self._bucket = F.pmod(F.xxhash64("rep_id"), F.lit(n_buckets))
-        self._days = SlicedTable(spark, f"{path}/days", _DAYS, "month")
+        self._days = BatchLog(spark, f"{path}/days", _DAYS)
         self._milestones = SlicedTable(spark, f"{path}/milestones", _MILESTONES, "bucket")
 
     def start(self, kpi: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of KPI rows."""
-        rows = kpi.where("segment IS NOT NULL").withColumn("month", month_start("activity_date"))
-        return start_batches(rows.select(_DAYS.names), self._absorb, self._path, interval)
+        rows = kpi.where("segment IS NOT NULL").select(_DAYS.names)
+        return start_batches(rows, self._absorb, self._path, interval)
 
     def read(self) -> DataFrame:
         return self._milestones.read().drop("bucket")
 
     def _absorb(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_per_day(rows))
-        BatchMerger(self._days).merge(batch_id, arrived, lambda old, new: _per_day(stack([old, new])))
-        histories = self._days.read().join(arrived.select(_REP).distinct(), _REP, "left_semi")
-        updates = milestones(histories).withColumn("bucket", self._bucket)
-        BatchMerger(self._milestones).merge(batch_id, updates, _upserted)
-
-
-def _per_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_REP, "activity_date", "month").agg(*sums("calls", "contacted"))
-
-
-def _upserted(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return stack([stored.join(updates, _REP, "left_anti"), updates])
+        def revise() -> Revision:
+            days = rows.groupBy(*_REP, "activity_date").agg(*sums("calls", "contacted"))
+            touched = self._days.write(batch_id, days).select(_REP).distinct()
+            buckets = self._milestones.slices_of(touched.withColumn("bucket", self._bucket))
+            updated = milestones(self._days.read().join(touched, _REP, "left_semi"))
+            unchanged = self._milestones.read(buckets).join(touched, _REP, "left_anti")
+            return stack([unchanged, updated.withColumn("bucket", self._bucket)]), buckets
+
+        BatchMerger(self._milestones).apply(batch_id, revise)

@@ -3,69 +3,66 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dialrank.config import WINDOW_WEEKS, Period
-from dialrank.functions.dates import week_start
 from dialrank.functions.measures import sums
-from dialrank.operators.joins import stack
 from dialrank.operators.windows import Span, assign_snapshots
 from dialrank.ranking.counts import COUNTS, dated_activity, team_windows, trailing
 from dialrank.ranking.history import PEERS, RANK_KEY, TRACK, segment_courses, with_conversion_ranks
-from dialrank.sources.merging import BatchMerger
 from dialrank.sources.schemas import DATE, LONG, RANK_HISTORY, schema
-from dialrank.sources.scratch import materialize
-from dialrank.sources.tables import SlicedTable
+from dialrank.sources.tables import BatchLog, SlicedTable
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.feeds import start_batches
 
-_STRETCHES = schema(week=DATE, stretch=DATE, **dict.fromkeys([*TRACK, *COUNTS], LONG))
+_WINDOW = Span.trailing(WINDOW_WEEKS)
+_STRETCHES = schema(stretch=DATE, **dict.fromkeys([*TRACK, *COUNTS], LONG))
 _RANKS = StructType([RANK_HISTORY[c] for c in (*RANK_KEY, *COUNTS, "rank_contacted", "rank_calls")])
 
 
 class LiveRanks:
     """Two tables: ``counts`` per rep and stretch of a week, and the ``ranks`` derived from them.
 
-    A rank depends on all of a rep's peers, so it cannot be patched row by row. Each batch is added to
-    the counts, and the Sundays that it feeds are ranked again from those, without rereading facts.
+    A rank depends on all of a rep's peers, so it cannot be patched row by row. Each batch is added
+    to the counts, and the Sundays that it feeds are ranked again from those, not from the facts.
     """
 
     FEEDS = ("fact_calls", "fact_leads", "fact_orders")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        self._counts = SlicedTable(spark, f"{path}/counts", _STRETCHES, "week")
+        self._counts = BatchLog(spark, f"{path}/counts", _STRETCHES)
         self._ranks = SlicedTable(spark, f"{path}/ranks", _RANKS, "snapshot_date")
 
-    def start(self, warehouse: Warehouse, period: Period, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, period: Period, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow a warehouse whose ``FEEDS`` are streams."""
         tallies, courses = trailing(*COUNTS), segment_courses(warehouse)
         activity = dated_activity(warehouse, period.sundays, tallies, courses)
-        return start_batches(activity, partial(self._absorb, warehouse, period), self._path, interval)
+        absorb = partial(self._absorb, warehouse, period)
+        return start_batches(activity, absorb, self._path, interval)
 
     def read(self) -> DataFrame:
         return self._ranks.read()
 
-    def _absorb(self, warehouse: Warehouse, period: Period, activity: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_summed(activity.withColumn("week", week_start("stretch"))))
-        BatchMerger(self._counts).merge(batch_id, arrived, lambda old, new: _summed(stack([old, new])))
-        stretches = arrived.select("stretch").distinct()
-        touched = assign_snapshots(stretches, Span.trailing(WINDOW_WEEKS), period.sundays)
-        sundays = self._ranks.slices_of(touched)
+    def _absorb(
+        self, warehouse: Warehouse, period: Period, activity: DataFrame, batch_id: int
+    ) -> None:
+        summed = activity.groupBy("stretch", *TRACK).agg(*sums(*COUNTS))
+        stretches = self._counts.write(batch_id, summed).select("stretch").distinct()
+        sundays = self._ranks.slices_of(assign_snapshots(stretches, _WINDOW, period.sundays))
         ranks = self._ranked(warehouse, sundays) if sundays else self._ranks.read([])
         self._ranks.replace_slices(ranks, sundays)
 
     def _ranked(self, warehouse: Warehouse, sundays: Sequence[date]) -> DataFrame:
-        weeks = {s - timedelta(weeks=back) for s in sundays for back in range(WINDOW_WEEKS + 1)}
-        stretches = self._counts.read(weeks)
+        # Parquet's statistics let this filter skip the batches that are too old to matter.
+        stretches = self._counts.read().where(F.col("stretch").between(*_WINDOW.dates(sundays)))
         counts = team_windows(stretches, warehouse, sundays, trailing(*COUNTS), ["segment_key"])
         return with_conversion_ranks(counts, PEERS, warehouse.headcount)
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("week", "stretch", *TRACK).agg(*sums(*COUNTS))
