@@ -90,8 +90,9 @@ def team_windows(
     labels: Sequence[str],
 ) -> DataFrame:
     """Turn sums per stretch into tallies per Sunday, for the known reps on that Sunday's roster."""
-    # Moving the stretches to their rep first keeps the tenfold fan-out from ever being shuffled.
-    by_rep = stretches.repartition("rep_id")
+    # Moving the stretches to their rep first keeps the tenfold fan-out from ever being shuffled,
+    # and with a rep's rows side by side the sums that they update stay in the processor's cache.
+    by_rep = stretches.repartition("rep_id").sortWithinPartitions("rep_id")
     windows = windowed_sums(by_rep, ["rep_id", *labels, "language_id"], tallies, sundays)
     rostered = on_roster(windows, warehouse["roster"], "snapshot_date")
     return with_tenure(rostered, warehouse["dim_rep"])

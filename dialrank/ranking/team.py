@@ -30,9 +30,7 @@ def is_rostered(sunday: str) -> Column:
 
 def on_roster(rows: DataFrame, roster: DataFrame, sunday: str) -> DataFrame:
     """The rows whose rep is listed on the Sunday in their column ``sunday``."""
-    listed = rostered_sundays(roster).withColumnRenamed("rep_id", "listed_rep_id")
-    same_rep = F.col("rep_id") == F.col("listed_rep_id")
-    return rows.join(listed, same_rep & is_rostered(sunday), "left_semi")
+    return rows.join(rostered_sundays(roster), "rep_id").where(is_rostered(sunday)).drop("rostered")
 
 
 def with_tenure(rows: DataFrame, reps: DataFrame) -> DataFrame:
