@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +16,18 @@ from dialrank.ranking import queries as ranking
 from dialrank.reports import queries as reports
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query by name. Each takes a session and the folder of the input tables."""
+def public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that ``module`` itself defines for others to call."""
     return {
         name: function
-        for module in (plans, ranking, kpi, reports, allocation, estimates)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name. Each takes a session and the folder of the input tables."""
+    modules = (plans, ranking, kpi, reports, allocation, estimates)
+    return {name: query for module in modules for name, query in public_functions(module).items()}

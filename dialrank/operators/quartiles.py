@@ -1,47 +1,59 @@
-"""Quartiles that split a group's volume, not its heads."""
+"""Quartiles that split a group's volume, not its heads.
+
+A row's position is the volume of the rows before it plus half its own, as a share of the group's.
+Up to and including 1/4 gives quartile 1, up to 2/4 gives 2, and so on. A lone row thus gets 2, and
+two rows of equal volume get 1 and 3. A row without positive volume is unranked.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.config import RANKS, UNRANKED
-from dialrank.functions import ColumnOrName
-from dialrank.functions.measures import at_least_zero, ratio
-from dialrank.operators.groups import with_running_totals
+from dialrank.config import UNRANKED
+from dialrank.functions.measures import at_least_zero
+from dialrank.operators.groups import fits_one_task, with_running_totals
+from dialrank.operators.joins import join_null_safe
+from dialrank.session import run_together
+from dialrank.sources.scratch import materialize
+
+_CUTS = (1, 2, 3)
 
 
 class Ranking(NamedTuple):
-    """One way to rank: ascending by ``order``, which must break all ties, weighted by ``volume``."""
+    """One way to rank: ascending by ``score`` and then ``tie_breaks``, weighted by ``volume``.
+
+    Together the score and the tie-breaks must tell apart all rows of a group.
+    """
 
     name: str
-    order: Sequence[ColumnOrName]
+    score: str
+    tie_breaks: Sequence[str]
     volume: str
 
+    @property
+    def order(self) -> list[str]:
+        return [self.score, *self.tie_breaks]
 
-def with_weighted_quartile(
-    rows: DataFrame,
-    group: Sequence[str],
-    ranking: Ranking,
-    largest_group: int | None = None,
-    position: str | None = None,
-) -> DataFrame:
-    """Add a row's quartile within its group and, if a name is given for it, its position.
 
-    The position is the volume of the earlier rows plus half the row's own, as a share of the
-    group's. Up to and including 1/4 gives quartile 1, up to 2/4 gives 2, and so on; a lone row gets
-    2, and two rows of equal volume get 1 and 3. A row without positive volume is unranked.
-    """
+def with_volume_position(
+    rows: DataFrame, group: Sequence[str], ranking: Ranking, largest_group: int | None = None
+) -> DataFrame:
+    """Add every row's ``volume_position`` and quartile. This has to put all rows in order."""
     weighted = rows.withColumn("weight", at_least_zero(ranking.volume))
     summed = with_running_totals(weighted, group, ranking.order, ["weight"], largest_group)
-    weight, running, total = F.col("weight"), F.col("running_weight"), F.col("total_weight")
-    added = {ranking.name: F.when(weight > 0, _quartile(running, weight, total)).otherwise(UNRANKED)}
-    if position is not None:
-        added[position] = F.when(weight > 0, ratio(running - weight / 2, total))
-    return summed.withColumns(added).drop("weight", "running_weight", "total_weight")
+    # The quartile is four times the position, taken up to a whole number, in integer arithmetic so
+    # that a row on a boundary is seen to be exactly on it.
+    quartile = "int((4 * (2 * running_weight - weight) - 1) div (2 * total_weight)) + 1"
+    added = {
+        "volume_position": "if(weight > 0, (running_weight - weight / 2) / total_weight, NULL)",
+        ranking.name: f"if(weight > 0, {quartile}, {UNRANKED})",
+    }
+    return summed.selectExpr(*rows.columns, *(f"{sql} AS {name}" for name, sql in added.items()))
 
 
 def with_weighted_quartiles(
@@ -50,13 +62,77 @@ def with_weighted_quartiles(
     rankings: Sequence[Ranking],
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add the quartile of several rankings over the same groups."""
-    for ranking in rankings:
-        rows = with_weighted_quartile(rows, group, ranking, largest_group)
+    """Add the quartile of each ranking, whose score must be a number. The result is always exact.
+
+    Groups that are known to fit a task are sorted, all rankings in one shuffle. Otherwise the rows
+    are not shuffled at all: it is enough to find the three rows of each group on which the cuts
+    fall, and to compare every row with those.
+    """
+    if fits_one_task(rows, largest_group):
+        for ranking in rankings:
+            rows = with_volume_position(rows, group, ranking, largest_group).drop("volume_position")
+        return rows
+
+    rows = materialize(rows)
+    searches = [partial(_cut_rows, rows, group, ranking) for ranking in rankings]
+    for ranking, cuts in zip(rankings, run_together(rows.sparkSession, searches)):
+        own_key = F.struct(*ranking.order, F.lit(False).alias("stays_below"))
+        passed = sum((own_key >= F.col(f"cut_{k}")).cast("int") for k in _CUTS)
+        quartile = F.when(F.col(ranking.volume) > 0, passed + 1).otherwise(UNRANKED)
+        compared = join_null_safe(rows, cuts, group, "left")
+        rows = compared.select(*rows.columns, quartile.alias(ranking.name))
     return rows
 
 
-def _quartile(running: Column, weight: Column, total: Column) -> Column:
-    """The position times four, rounded up, in integers so that a boundary is hit exactly."""
-    scaled_midpoint = (running * 2 - weight) * len(RANKS)
-    return (F.call_function("div", scaled_midpoint - 1, total * 2) + 1).cast("int")
+def _cut_rows(rows: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
+    """Per group: the sort key of the row that each cut falls on, and which side that row takes.
+
+    A histogram of the scores, summed on the map side, shows which bands hold a cut. Only the rows
+    in those bands are put in order, and they are spread over many tasks if there are many ties.
+    """
+    band = [*group, "band"]
+    weighted = rows.where(F.col(ranking.volume) > 0).select(
+        *group,
+        *ranking.order,
+        _band(ranking.score).alias("band"),
+        F.col(ranking.volume).alias("weight"),
+    )
+    candidates = join_null_safe(weighted, materialize(_cut_bands(weighted, group)), band)
+    ordered = with_running_totals(candidates, band, ranking.order, ["weight"])
+
+    end = F.col("band_start") + F.col("running_weight")
+    start = end - F.col("weight")
+    cuts = []
+    for k in _CUTS:
+        stays_below = ((start + end) * 2 <= F.col("group_weight") * k).alias("stays_below")
+        key = F.when(_holds_cut(start, end, k), F.struct(*ranking.order, stays_below))
+        cuts.append(F.max(key).alias(f"cut_{k}"))
+    return materialize(ordered.where(_holds_any_cut(start, end)).groupBy(*group).agg(*cuts))
+
+
+def _cut_bands(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The up to three bands of each group that hold a cut, with the weight that precedes them."""
+    bands = Window.partitionBy(*group)
+    histogram = weighted.groupBy(*group, "band").agg(F.sum("weight").alias("weight"))
+    placed = histogram.withColumns(
+        {
+            "band_start": F.sum("weight").over(bands.orderBy("band")) - F.col("weight"),
+            "group_weight": F.sum("weight").over(bands),
+        }
+    )
+    start = F.col("band_start")
+    return placed.where(_holds_any_cut(start, start + F.col("weight"))).drop("weight")
+
+
+def _band(score: str) -> Column:
+    """Bands 1% wide, in the order of their scores: 230 per power of ten, however many rows."""
+    return F.expr(f"int(signum({score}) * 100 * log1p(abs(double({score})) * 1e12))")
+
+
+def _holds_cut(start: Column, end: Column, k: int) -> Column:
+    cut = F.col("group_weight") * k
+    return (start * 4 < cut) & (cut <= end * 4)
+
+
+def _holds_any_cut(start: Column, end: Column) -> Column:
+    return F.greatest(*(_holds_cut(start, end, k) for k in _CUTS))

@@ -33,7 +33,7 @@ RATE_OF_BASIS = {"calls": "reg_per_call", "contacted": "reg_per_contacted"}
 
 def ranking_by(name: str, score: str, volume: str = "n_calls", wins: str = "n_reg") -> Ranking:
     """Rank on ``score``; among equal scores, fewer ``wins`` and then the lower id come first."""
-    return Ranking(name, [score, wins, "rep_id"], volume)
+    return Ranking(name, score, [wins, "rep_id"], volume)
 
 
 def with_conversion_ranks(

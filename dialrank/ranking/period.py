@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.functions.exact import ratio_sort_key
-from dialrank.functions.measures import sums
-from dialrank.operators.quartiles import Ranking, with_weighted_quartile
+from dialrank.operators.quartiles import Ranking, with_volume_position
+from dialrank.reports.rows import rep_totals, report_rows
 
 
 def period_quartiles(kpi: DataFrame) -> DataFrame:
     """Each rep's position and quartile in their segment, by orders per call over all dates."""
-    reps = kpi.where("segment IS NOT NULL").groupBy("segment", "rep_id").agg(*sums("calls", "orders"))
     rate = F.when(F.col("calls") > 0, ratio_sort_key("orders", "calls"))
-    ranking = Ranking("quartile", ["rate", "orders", "rep_id"], volume="calls")
-    ranked = with_weighted_quartile(
-        reps.withColumn("rate", rate), ["segment"], ranking, position="volume_position"
-    )
-    return ranked.select(*reps.columns, "volume_position", "quartile")
+    reps = rep_totals(report_rows(kpi), "calls", "orders").withColumn("rate", rate)
+    ranking = Ranking("quartile", "rate", ["orders", "rep_id"], volume="calls")
+    return with_volume_position(reps, ["segment"], ranking).drop("rate")

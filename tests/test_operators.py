@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dialrank.operators import groups
 from dialrank.operators.joins import fan_out, join_null_safe
 from dialrank.operators.quantiles import weighted_quantiles
-from dialrank.operators.quartiles import Ranking, with_weighted_quartile, with_weighted_quartiles
+from dialrank.operators.quartiles import Ranking, with_volume_position, with_weighted_quartiles
 from dialrank.operators.series import WeeklySeries
 from dialrank.operators.windows import Span, Tally, stretch_start, windowed_sums
 from tests.support import day, frame, setting, values
@@ -29,7 +29,7 @@ QUARTILE_CASES = {
     "equal rates": ([(20, 2), (10, 1), (10, 1)], [3, 1, 2]),
     "no volume at all": ([(0, 1), (0, 2)], [-1, -1]),
 }
-BY_RATE = Ranking("quartile", ["rate", "wins", "rep"], "volume")
+BY_RATE = Ranking("quartile", "rate", ["wins", "rep"], "volume")
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -87,7 +87,7 @@ def test_quartiles_split_volume_not_heads(spark, either_way):
 
 def test_several_rankings_of_skewed_groups_match_brute_force(spark, either_way):
     reps = skewed_reps()
-    rankings = [BY_RATE, Ranking("by_wins", ["wins", "rep"], "volume")]
+    rankings = [BY_RATE, Ranking("by_wins", "wins", ["rep"], "volume")]
     ranked = with_weighted_quartiles(reps_frame(spark, reps), ["team"], rankings, len(reps))
     by_rate = brute_force_quartiles(reps, lambda r: (Fraction(r[3], r[2]), r[3], r[1]))
     by_wins = brute_force_quartiles(reps, lambda r: (r[3], r[1]))
@@ -97,8 +97,8 @@ def test_several_rankings_of_skewed_groups_match_brute_force(spark, either_way):
 
 def test_position_is_the_middle_of_a_reps_volume(spark, either_way):
     reps = reps_frame(spark, [("a", 1, 10, 0), ("a", 2, 30, 3), ("a", 3, 0, 1)])
-    ranked = with_weighted_quartile(reps, ["team"], BY_RATE, 3, position="position")
-    assert values(ranked, "rep", "position") == [(1, 0.125), (2, 0.625), (3, None)]
+    ranked = with_volume_position(reps, ["team"], BY_RATE, largest_group=3)
+    assert values(ranked, "rep", "volume_position") == [(1, 0.125), (2, 0.625), (3, None)]
 
 
 def test_running_totals_match_brute_force(spark, either_way):
