@@ -56,14 +56,17 @@ def headlines(rows: DataFrame) -> DataFrame:
         ]
     )
     premature = (F.col("severity") == ACT) & (F.col("confidence") != HIGH)
-    in_order = Window.partitionBy("segment").orderBy(F.array_position(F.lit(list(TOPICS)), F.col("topic")))
+    topic_no = F.array_position(F.lit(list(TOPICS)), F.col("topic"))
+    in_order = Window.partitionBy("segment").orderBy(topic_no)
     return findings.join(segments.select("segment", "confidence"), "segment").select(
         "segment",
         F.row_number().over(in_order).alias("place"),
         "topic",
         "confidence",
         F.when(premature, WATCH).otherwise(F.col("severity")).alias("severity"),
-        *("metric", "value", "finding"),
+        "metric",
+        "value",
+        "finding",
         F.when(premature, _HOLD).otherwise(F.col("advice")).alias("advice"),
     )
 
@@ -83,7 +86,9 @@ def _sample(segments: DataFrame) -> DataFrame:
         value=F.col("calls"),
         finding=F.format_string(
             "%,d calls reached %,d contacts and booked %,.0f in revenue.",
-            *("calls", "contacted", F.col("revenue").cast("double")),
+            "calls",
+            "contacted",
+            F.col("revenue").cast("double"),
         ),
         advice=F.when(tier == HIGH, "The sample is large enough to act on.")
         .when(tier == MEDIUM, "Read the findings as a direction only.")
@@ -94,17 +99,15 @@ def _sample(segments: DataFrame) -> DataFrame:
 def _rank_validity(ranks: DataFrame) -> DataFrame:
     checked = validity(rank_totals(ranks).where("basis = 'calls'"), ["revenue_per_call"])
     rising = F.col("is_monotonic")
+    good_news = F.format_string("Revenue per call rises with rank, from %.2f to %.2f.", "r1", "r4")
+    bad_news = F.format_string("Revenue per call does not rise steadily; %s leads.", "best_rank")
     return _finding(
         checked.where("best_rank IS NOT NULL"),
         topic="rank_validity",
         severity=F.when(rising, INFO).otherwise(WATCH),
         metric="top_multiple",
         value=F.col("top_multiple"),
-        finding=F.when(
-            rising, F.format_string("Revenue per call rises with rank, from %.2f to %.2f.", "r1", "r4")
-        ).otherwise(
-            F.format_string("Revenue per call does not rise through all ranks; %s leads.", "best_rank")
-        ),
+        finding=F.when(rising, good_news).otherwise(bad_news),
         advice=F.when(rising, "The ranks are a sound guide for allocating calls.").otherwise(
             "Find out why before allocating by rank; ranking by price band may help."
         ),
@@ -113,7 +116,8 @@ def _rank_validity(ranks: DataFrame) -> DataFrame:
 
 def _widest_gaps(ranks: DataFrame) -> DataFrame:
     gaps = with_call_gap(call_rank_totals(ranks, ["calls", "revenue"]), ["segment"])
-    widest_first = Window.partitionBy("segment", "verdict").orderBy(F.abs("call_gap").desc(), "rank_calls")
+    alike = Window.partitionBy("segment", "verdict")
+    widest_first = alike.orderBy(F.abs("call_gap").desc(), "rank_calls")
     widest = (
         gaps.where(F.col("verdict").isin(UNDER_ALLOCATED, OVER_ALLOCATED))
         .withColumn("place", F.row_number().over(widest_first))
@@ -129,7 +133,9 @@ def _widest_gaps(ranks: DataFrame) -> DataFrame:
         value=F.col("call_gap"),
         finding=F.format_string(
             "%s gets %.1f%% of the calls and earns %.1f%% of the revenue.",
-            *(rank, "call_share", "revenue_share"),
+            rank,
+            "call_share",
+            "revenue_share",
         ),
         advice=F.format_string("Give %s %s calls.", rank, direction),
     )
@@ -145,7 +151,8 @@ def _uplift(ranks: DataFrame) -> DataFrame:
         value=F.col("uplift"),
         finding=F.format_string(
             "Moving %,.0f calls from R1 to R4 would change revenue by %+,.0f at today's rates.",
-            *("calls_moved", "uplift"),
+            "calls_moved",
+            "uplift",
         ),
         advice=F.when(gains, "Try the move on an experiment group for two rank cycles.").otherwise(
             "Do not move calls from R1 to R4."
@@ -162,14 +169,17 @@ def _best_rep(scores: DataFrame) -> DataFrame:
         value=F.col("revenue_per_call"),
         finding=F.format_string(
             "%s leads the proven reps with %.2f per call over %,d calls.",
-            *("rep", "revenue_per_call", "calls"),
+            "rep",
+            "revenue_per_call",
+            "calls",
         ),
         advice="Make this rep the first choice for redirected calls.",
     )
 
 
 def _misplaced_reps(scores: DataFrame) -> DataFrame:
-    counts = opportunities(scores).groupBy("segment", "opportunity").agg(F.count("*").alias("n_reps"))
+    n_reps = F.count("*").alias("n_reps")
+    counts = opportunities(scores).groupBy("segment", "opportunity").agg(n_reps)
     starved = F.col("opportunity") == "high_potential"
     description = F.when(starved, "well above the baseline on fewer calls than most").otherwise(
         "well below the baseline on more calls than most"
@@ -181,5 +191,5 @@ def _misplaced_reps(scores: DataFrame) -> DataFrame:
         metric="n_reps",
         value=F.col("n_reps"),
         finding=F.format_string("Proven reps who earn %s: %,d.", description, "n_reps"),
-        advice=F.when(starved, "Give them more calls.").otherwise("Coach them, or cut their calls."),
+        advice=F.when(starved, "Give them more calls.").otherwise("Coach them or cut their calls."),
     )

@@ -44,7 +44,8 @@ def exposure_shortfalls(ranks: DataFrame, floor: Sample = MEDIUM_CONFIDENCE) ->
     shortfalls = ranks.select(
         *RANK_KEY,
         _is_explore().alias("is_explore"),
-        *("n_calls", "n_contacted"),
+        "n_calls",
+        "n_contacted",
         calls_short.alias("calls_short"),
         at_least_zero(floor.contacted - F.col("n_contacted")).alias("contacts_short"),
     )
@@ -94,13 +95,17 @@ def bucket_plan(buckets: DataFrame, targets: Mapping[str, int] = TARGET_SHARES)
             for name, member in in_bucket.items()
         ),
     )
-    one_per_bucket = fan_out(
-        segments,
-        ({"bucket_name": n, "target_share": share, "actual": F.col(n)} for n, share in targets.items()),
+    variants = (
+        {"bucket_name": name, "target_share": share, "actual": F.col(name)}
+        for name, share in targets.items()
     )
+    one_per_bucket = fan_out(segments, variants)
     target = (F.col("all_calls").cast("decimal(20,0)") * F.col("target_share") / 100).cast(MONEY)
     return one_per_bucket.select(
-        *("segment_key", "bucket_name", "actual.n_reps", "actual.calls"),
+        "segment_key",
+        "bucket_name",
+        "actual.n_reps",
+        "actual.calls",
         percent("actual.calls", "all_calls").alias("actual_share"),
         "target_share",
         target.alias("target_calls"),

@@ -28,10 +28,11 @@ def rank_feedback(warehouse: Warehouse, period: Period, ranks: DataFrame) -> Dat
     named = daily_totals(warehouse, period).where(
         (F.col("segment_key") != OTHER_SEGMENT) & F.isnotnull("language_id")
     )
-    weeks = on_roster(named.groupBy(*WEEKLY_KEY).agg(*sums("calls")), warehouse["roster"], "rank_date")
+    weekly_calls = named.groupBy(*WEEKLY_KEY).agg(*sums("calls"))
+    weeks = on_roster(weekly_calls, warehouse["roster"], "rank_date")
     peers = ["rank_date", "segment_key", "language_id"]
-    last_week = ranks.select(
-        F.date_add("snapshot_date", 7).alias("rank_date"), *TRACK, F.col("rank_calls").alias("prior_rank")
+    last_week = ranks.selectExpr(
+        "date_add(snapshot_date, 7) AS rank_date", *TRACK, "rank_calls AS prior_rank"
     )
     return (
         with_group_totals(weeks, peers, {"all_calls": F.sum("calls")})
@@ -49,7 +50,7 @@ def compare_arms(
     segments: Sequence[str] | None = LIVE_SEGMENTS,
     days: int = 14,
 ) -> DataFrame:
-    """Reps, calls and revenue of a trial's two arms per segment and period, and the lift between them.
+    """Reps, calls and revenue of a trial's two arms per segment and period, and the lifts.
 
     ``assignment`` has one row per ``rep_id``, whose ``arm`` is ``experiment`` or ``control``; reps
     without a row take no part. Periods are ``days`` long, and one of them starts on ``anchor``.
@@ -65,9 +66,9 @@ def compare_arms(
     in_arm = {arm: F.col("arm") == arm for arm in ARMS}
     arms = reps.groupBy(*cell).agg(
         *(F.count_if(in_arm[arm]).alias(f"{arm}_reps") for arm in ARMS),
-        *(measure_sum(m, in_arm[arm]).alias(f"{arm}_{m}") for m in ("calls", "revenue") for arm in ARMS),
+        *(measure_sum("calls", in_arm[arm]).alias(f"{arm}_calls") for arm in ARMS),
+        *(measure_sum("revenue", in_arm[arm]).alias(f"{arm}_revenue") for arm in ARMS),
     )
     per_call = [ratio(f"{arm}_revenue", f"{arm}_calls") for arm in ARMS]
-    return arms.withColumns(
-        {"revenue_lift": lift("experiment_revenue", "control_revenue"), "per_call_lift": lift(*per_call)}
-    )
+    in_total = [f"{arm}_revenue" for arm in ARMS]
+    return arms.withColumns({"revenue_lift": lift(*in_total), "per_call_lift": lift(*per_call)})

@@ -50,7 +50,12 @@ def rank_gaps(ranks: DataFrame, tolerance: float = TOLERANCE_POINTS) -> DataFram
         .withColumn("contact_gap", F.col("revenue_share") - F.col("contact_share"))
         .select(
             *RANK_CELL,
-            *("call_share", "contact_share", "revenue_share", "call_gap", "contact_gap", "verdict"),
+            "call_share",
+            "contact_share",
+            "revenue_share",
+            "call_gap",
+            "contact_gap",
+            "verdict",
         )
     )
 
@@ -59,11 +64,11 @@ def weekly_gaps(rows: DataFrame, tolerance: float = TOLERANCE_POINTS) -> DataFra
     """The call gap per week, segment and call rank, and for how many weeks its alert has stood."""
     weeks = call_rank_totals(rows, ["calls", "revenue"], ["rank_date", "segment"])
     judged = with_call_gap(weeks, ["rank_date", "segment"], tolerance)
-    runs = WeeklySeries(["segment", "rank_calls"], "rank_date").with_run_start(judged, "verdict", "since")
+    series = WeeklySeries(["segment", "rank_calls"], "rank_date")
+    runs = series.with_run_start(judged, "verdict", "since")
     duration = F.when(F.col("verdict") != BALANCED, F.datediff("rank_date", "since") / 7 + 1)
-    return runs.select(
-        *weeks.columns, "call_gap", "verdict", duration.otherwise(0).cast("long").alias("alert_weeks")
-    )
+    alert_weeks = duration.otherwise(0).cast("long").alias("alert_weeks")
+    return runs.select(*weeks.columns, "call_gap", "verdict", alert_weeks)
 
 
 def shift_plan(
@@ -96,7 +101,12 @@ def shift_plan(
         ranks.withColumns(rooms)
         .withColumn("shift_points", moved * (up - down))
         .select(
-            *("segment", "rank_calls", "calls", "call_share", "revenue_share", "shift_points"),
+            "segment",
+            "rank_calls",
+            "calls",
+            "call_share",
+            "revenue_share",
+            "shift_points",
             calls_to_move.alias("calls_to_move"),
             zero_if_null(calls_to_move * ratio("revenue", "calls")).alias("revenue_effect"),
             action.otherwise("hold").alias("action"),

@@ -28,7 +28,7 @@ VALIDITY_METRICS = (
 
 
 class Move(NamedTuple):
-    """A number of calls to move, as a percentage of the segment's ranked calls plus a fixed count."""
+    """Calls to move: a percentage of the segment's ranked calls, plus a fixed count."""
 
     percentage: float = 0
     calls: int = 0
@@ -138,7 +138,9 @@ def share_limits(
     hurdle = Quotient.of("next_revenue", "next_calls") * (1 + points(exempt_lift))
     exempt = (rate > Fraction(0)) & (rate - hurdle >= Fraction(0))
     return compared.where("all_calls > 0").select(
-        *("segment", "rank_calls", "calls"),
+        "segment",
+        "rank_calls",
+        "calls",
         percent(calls, "all_calls").alias("call_share"),
         *rates("revenue_per_call"),
         ratio("next_revenue", "next_calls").alias("next_best"),
@@ -150,15 +152,16 @@ def share_limits(
 def adjacent_separation(rows: DataFrame, critical_z: float = 1.96) -> DataFrame:
     """Test, per segment and language, whether each call rank converts better than the one below.
 
-    Orders are taken as Poisson counts on calls. Ranks that are not ``separated`` are best treated as
-    one tier.
+    Orders are taken as Poisson counts on calls. Ranks that are not ``separated`` are best treated
+    as one tier.
     """
     market = ["segment", "language_name"]
     next_rank = Window.partitionBy(*market).orderBy("lower_rank").rangeBetween(1, 1)
     pairs = (
         call_rank_totals(rows, ["calls", "orders"], market)
         .toDF(*market, "lower_rank", "lower_calls", "lower_orders")
-        .withColumns({f"upper_{m}": F.first(f"lower_{m}").over(next_rank) for m in ("calls", "orders")})
+        .withColumn("upper_calls", F.first("lower_calls").over(next_rank))
+        .withColumn("upper_orders", F.first("lower_orders").over(next_rank))
         .where("lower_calls > 0 AND upper_calls > 0")
     )
     lower_calls, upper_calls = F.col("lower_calls"), F.col("upper_calls")
@@ -167,7 +170,10 @@ def adjacent_separation(rows: DataFrame, critical_z: float = 1.96) -> DataFrame:
     standard_error = F.sqrt(pooled * (1 / lower_calls + 1 / upper_calls))
     z_score = F.when(pooled > 0, (upper_rate - lower_rate) / standard_error)
     return pairs.select(
-        *(*market, "lower_rank", "lower_calls", "upper_calls"),
+        *market,
+        "lower_rank",
+        "lower_calls",
+        "upper_calls",
         lower_rate.alias("lower_rate"),
         upper_rate.alias("upper_rate"),
         z_score.alias("z_score"),

@@ -33,13 +33,21 @@ def opportunities(scores: DataFrame, lift: float = 20) -> DataFrame:
         .withColumn("opportunity", opportunity)
         .where("opportunity IS NOT NULL")
         .select(
-            *("segment", "rep_id", "rep", "opportunity"),
-            *("calls", "median_calls", "revenue_per_call", "revenue_lift"),
+            "segment",
+            "rep_id",
+            "rep",
+            "opportunity",
+            "calls",
+            "median_calls",
+            "revenue_per_call",
+            "revenue_lift",
         )
     )
 
 
-def share_cap(scores: DataFrame, cap: float = REP_CAP_PERCENT, exempt_lift: float = 50) -> DataFrame:
+def share_cap(
+    scores: DataFrame, cap: float = REP_CAP_PERCENT, exempt_lift: float = 50
+) -> DataFrame:
     """Check a ``scorecard`` for reps with over ``cap`` percent of their segment's calls.
 
     High-confidence reps with a revenue lift of at least ``exempt_lift`` are allowed more.
@@ -51,9 +59,14 @@ def share_cap(scores: DataFrame, cap: float = REP_CAP_PERCENT, exempt_lift: floa
         scores.withColumn("exempt", proven.eqNullSafe(True))
         .withColumn("over_cap", too_many.eqNullSafe(True) & ~F.col("exempt"))
         .select(
-            *("segment", "rep_id", "calls", "confidence", "revenue_lift"),
+            "segment",
+            "rep_id",
+            "calls",
+            "confidence",
+            "revenue_lift",
             percent("calls", "segment_calls").alias("call_share"),
-            *("exempt", "over_cap"),
+            "exempt",
+            "over_cap",
             F.when(F.col("over_cap"), excess).otherwise(0.0).alias("excess_calls"),
         )
     )
@@ -62,10 +75,12 @@ def share_cap(scores: DataFrame, cap: float = REP_CAP_PERCENT, exempt_lift: floa
 def redirect_pairs(
     rows: DataFrame, segments: Sequence[str] | None = LIVE_SEGMENTS, pairs: int = 5
 ) -> DataFrame:
-    """Match a segment's weakest high-confidence rep with its best, the next with the next, and so on.
+    """Match a segment's weakest high-confidence reps with its best, from the outside in.
 
-    ``weekly_gain`` is what the weak rep's weekly calls would earn in addition at the strong one's rate.
+    ``weekly_gain`` is what the weak rep's weekly calls would earn in addition at the strong one's
+    rate.
     """
+    rate = ratio_sort_key(-F.col("revenue"), "calls").alias("rate")
     reps = materialize(
         rows.where(is_among("segment", segments))
         .groupBy("segment", "rep_id")
@@ -73,7 +88,7 @@ def redirect_pairs(
         .where(reaches(HIGH_CONFIDENCE))
         .select(
             "segment",
-            F.struct(ratio_sort_key(-F.col("revenue"), "calls").alias("rate"), "rep_id").alias("key"),
+            F.struct(rate, "rep_id").alias("key"),
             ratio("calls", "n_weeks").alias("weekly_calls"),
             *rates("revenue_per_call"),
         )
@@ -86,7 +101,8 @@ def redirect_pairs(
         weak.join(strong, ["segment", "pair_no"])
         .where(F.col("strong.key") < F.col("weak.key"))
         .select(
-            *("segment", "pair_no"),
+            "segment",
+            "pair_no",
             F.col("weak.key.rep_id").alias("from_rep_id"),
             F.col("strong.key.rep_id").alias("to_rep_id"),
             "weak.weekly_calls",

@@ -40,7 +40,9 @@ def call_targets(
     )
     proportional = F.col("weight") * zero_if_null("factor")
     return reps.join(materialize(_factors(reps)), "segment", "left").select(
-        *("segment", "rep_id", "calls"),
+        "segment",
+        "rep_id",
+        "calls",
         F.col("min_calls").cast("double"),
         F.col("max_calls").cast("double"),
         F.least(F.greatest(proportional, "min_calls"), "max_calls").alias("target_calls"),
@@ -50,9 +52,10 @@ def call_targets(
 def _factors(reps: DataFrame) -> DataFrame:
     """Solve for each segment's factor in one sweep, instead of searching for it by repeated passes.
 
-    The calls placed above the floors are a rising, piecewise linear function of the factor. It bends
-    wherever a rep leaves their floor or meets their cap. Running totals over the bends give each
-    piece's slope and intercept, and the last piece to start within the spare calls holds the answer.
+    The calls placed above the floors are a rising, piecewise linear function of the factor. It
+    bends wherever a rep leaves their floor or meets their cap. Running totals over the bends give
+    each piece's slope and intercept, and the last piece to start within the spare calls holds the
+    answer.
     """
     weight, low, high = F.col("weight"), F.col("min_calls"), F.col("max_calls")
     bends = fan_out(

@@ -187,8 +187,14 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     publish: ("export", "target", "--bundle", "--format"),
     refresh: ("inputs", "target", "--bundle", "--stop-after", *_PERIOD),
     stream: (
-        *("job", "landing", "target"),
-        *("--inputs", "--ranks", "--interval", "--max-files", *_PERIOD),
+        "job",
+        "landing",
+        "target",
+        "--inputs",
+        "--ranks",
+        "--interval",
+        "--max-files",
+        *_PERIOD,
     ),
 }
 

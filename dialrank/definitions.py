@@ -14,7 +14,7 @@ _USES = "-- uses:"
 
 
 def definition(name: str, *further_roots: Path) -> str:
-    """The self-contained statement for ``*/sql/<name>.sql``, in this library or the further roots."""
+    """The whole statement for ``*/sql/<name>.sql``, found in the library or a further root."""
     files = [f for root in (_PACKAGE, *further_roots) for f in root.glob(f"*/sql/{name}.sql")]
     if len(files) != 1:
         raise KeyError(f"expected one SQL definition called {name!r}, found {len(files)}")

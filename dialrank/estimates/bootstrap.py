@@ -1,8 +1,8 @@
 """How sure is the strongest rank's lead over the weakest?
 
 Reps are resampled by the Poisson bootstrap, in which every unit draws its own multiplicity and so
-needs no knowledge of the others (Chamandy et al., "Estimating Uncertainty for Massive Data Streams",
-2012). The draws come from a hash, so a rerun or a retried task gives the same interval.
+needs no knowledge of the others (Chamandy et al., "Estimating Uncertainty for Massive Data
+Streams", 2012). The draws come from a hash, so a rerun or a retried task gives the same interval.
 """
 
 from __future__ import annotations
@@ -56,7 +56,8 @@ def advantage_interval(
         segments.where("weak_calls > 0 AND strong_calls > 0")
         .join(intervals, "segment")
         .select(
-            *("segment", "n_reps"),
+            "segment",
+            "n_reps",
             _advantage().alias("advantage"),
             bounds[0].alias("ci_low"),
             bounds[1].alias("ci_high"),
@@ -89,7 +90,7 @@ def _advantage() -> Column:
 
 
 def _poisson(random_bits: Column) -> Column:
-    """Turn a uniform 64-bit hash into a Poisson count with mean 1, by inverting its distribution."""
+    """Turn a uniform 64-bit hash into a Poisson count with mean 1."""
     draws = F.lit(0)
     for cumulative in accumulate(exp(-1) / factorial(k) for k in range(10)):
         draws += (random_bits > int((cumulative - 0.5) * 2**64)).cast("int")

@@ -1,4 +1,4 @@
-"""Forecasts of a rep's orders and of their rank. Neither looks at anything later than its own week."""
+"""Forecasts of a rep's orders and of their rank. Neither looks beyond its own week."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ _MIN_EXAMPLES = 30
 
 
 def expected_orders(rows: DataFrame, forecast_from: date) -> DataFrame:
-    """The orders that each rep's calls should yield, per segment and week from ``forecast_from`` on.
+    """The orders that a rep's calls should yield, per segment and week from ``forecast_from``.
 
     The baseline is the calls at the segment's rate before that date. The forecast scales it by how
     the rep did against the baseline in all earlier weeks, in a two-level Gamma-Poisson model.
@@ -62,9 +62,9 @@ def upper_rank_chances(
 ) -> DataFrame:
     """The probability that a call-ranked rep holds R3 or R4 ``weeks_ahead`` Sundays later.
 
-    A logistic regression learns from the Sundays up to ``train_until``, and forecasts from the day on
-    which their last outcome is known. ``is_upper`` is the outcome where it is known by now, and the
-    baseline is its training mean for the present rank.
+    A logistic regression learns from the Sundays up to ``train_until``, and forecasts from the day
+    on which their last outcome is known. ``is_upper`` is the outcome where it is known by now, and
+    the baseline is its training mean for the present rank.
 
     The model's edge is that part of the future window has already happened: it sees the weeks that
     will still count, apart from those that are about to drop out.
@@ -73,12 +73,15 @@ def upper_rank_chances(
     staying = Span.trailing(max(WINDOW_WEEKS - weeks_ahead, 0))
     kept = {"kept_calls": Tally("n_calls", staying), "kept_reg": Tally("n_reg", staying)}
     peer_sums = {"peer_calls": F.sum("n_calls"), "peer_reg": F.sum("n_reg")}
-    ranks = with_group_totals(caller_ranks(warehouse, sundays, kept), PEERS, peer_sums, warehouse.headcount)
+    ranks = caller_ranks(warehouse, sundays, kept)
+    ranks = with_group_totals(ranks, PEERS, peer_sums, warehouse.headcount)
 
     sunday = F.col("snapshot_date")
     upper_later = RANK_SERIES.at(weeks_ahead, "rank_calls").isin(*UPPER_RANKS).eqNullSafe(True)
     outcome = F.when(sunday <= max(sundays) - horizon, upper_later.cast("int"))
-    examples = ranks.select(*RANK_KEY, "rank_calls", outcome.alias("is_upper"), _features().alias("x"))
+    examples = ranks.select(
+        *RANK_KEY, "rank_calls", outcome.alias("is_upper"), _features().alias("x")
+    )
     base_rate = F.coalesce(F.avg(F.when(sunday <= train_until, F.col("is_upper"))), F.lit(0.5))
     examples = with_group_totals(examples, ["rank_calls"], {"baseline_probability": base_rate})
     examples = examples.withColumn("features", array_to_vector("x"))

@@ -20,7 +20,7 @@ from dialrank.sources.warehouse import Warehouse
 def approx_active_reps(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
-    """About how many reps called in each Sunday's window, from weekly sketches kept at ``target``."""
+    """About how many reps called in each Sunday's window, from sketches kept at ``target``."""
     target = target or scratch_folder(spark, "caller-sketches")
     first_day, last_day = Span.trailing(WINDOW_WEEKS).dates(period.sundays)
     weekly = sketches.caller_sketches(Warehouse.from_parquet(spark, folder), first_day, last_day)

@@ -36,7 +36,8 @@ def caller_sketches(warehouse: Warehouse, first_day: date, last_day: date) -> Da
         .where(within_days("activity_ts", first_day, last_day))
         .join(warehouse["dim_semester"], "semester_key")
         .where("rep_id IS NOT NULL AND language_id IS NOT NULL AND category IS NOT NULL")
-        .groupBy(stretch_start(F.to_date("activity_ts")).alias("stretch"), "category", "language_id", "rep_id")
+        .withColumn("stretch", stretch_start(F.to_date("activity_ts")))
+        .groupBy("stretch", "category", "language_id", "rep_id")
         .agg(F.count("*").alias("n_calls"))
         .groupBy("stretch", "category", "language_id")
         .agg(*sums("n_calls"), F.theta_sketch_agg("rep_id", _LOG_SKETCH_SIZE).alias("reps"))
@@ -46,7 +47,7 @@ def caller_sketches(warehouse: Warehouse, first_day: date, last_day: date) -> Da
 def active_reps(
     sketches: DataFrame, sundays: Sequence[date], weeks: int = WINDOW_WEEKS
 ) -> DataFrame:
-    """Merge ``caller_sketches`` into each Sunday's trailing window; a null language stands for all."""
+    """Merge ``caller_sketches`` into each Sunday's window; a null language stands for all."""
     cell = ["snapshot_date", "category", "language_id"]
     merged = F.theta_union_agg("reps", _LOG_SKETCH_SIZE)
     return (
@@ -63,21 +64,26 @@ def weekly_efficiency_quantiles(
     weeks = call_rank_totals(rows, ["calls", "revenue"], ["segment", "rep_id", "rank_date"])
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx(ratio("revenue", "calls"), fractions, _PERCENTILE_ACCURACY)
+    numbered = F.zip_with(
+        F.lit(list(percentiles)),
+        "estimates",
+        lambda no, value: F.struct(no.alias("percentile_no"), value.alias("revenue_per_call")),
+    )
     return (
         weeks.where("calls > 0")
         .groupBy("segment", "rank_calls")
-        .agg(F.count("*").alias("n_values"), estimates.alias("revenue_per_call"))
-        .withColumn("percentile_no", F.lit(list(percentiles)))
-        .select("segment", "rank_calls", "n_values", F.inline(F.arrays_zip("percentile_no", "revenue_per_call")))
+        .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
+        .select("*", F.inline(numbered))
         .select("segment", "rank_calls", "percentile_no", "n_values", "revenue_per_call")
     )
 
 
 def quartile_thresholds(warehouse: Warehouse, sundays: Sequence[date]) -> DataFrame:
-    """The registrations per call at a quarter, half and three quarters of each ranking group's calls."""
+    """The registrations per call at each quarter of a ranking group's calls."""
     courses = warehouse["dim_semester"].where("category IS NOT NULL")
     counts = window_tallies(warehouse, sundays, trailing("n_calls", "n_reg"), courses)
     callers = counts.where("n_calls > 0").withColumn("cut_ratio", ratio("n_reg", "n_calls"))
     peers = ["snapshot_date", "category", "language_id"]
-    cuts = weighted_quantiles(callers, peers, "cut_ratio", "n_calls", (25, 50, 75), warehouse.headcount)
+    quarters = (25, 50, 75)
+    cuts = weighted_quantiles(callers, peers, "cut_ratio", "n_calls", quarters, warehouse.headcount)
     return cuts.withColumnsRenamed({"n_rows": "n_reps", "total_weight": "total_calls"})

@@ -1,4 +1,4 @@
-"""Fairer conversion rates: corrected for small samples, and for the markets that a rep was given."""
+"""Fairer conversion rates: corrected for small samples, and for the markets a rep was given."""
 
 from __future__ import annotations
 
@@ -46,11 +46,13 @@ def mix_adjusted_skill(rows: DataFrame, iterations: int = 10, prior_orders: floa
     segment, language and month. Rates and skills are fitted in turn, and ``prior_orders`` pulls a
     thinly evidenced skill toward 1.
 
-    The sums per rep and market stay cached by rep, so an iteration shuffles only one sum per market.
-    Each iteration's rates are written out, which keeps the plan short and recovery cheap.
+    The sums per rep and market stay cached by rep, so an iteration shuffles only one sum per
+    market. Each iteration's rates are written out, which keeps the plan short and recovery cheap.
     """
-    months = rows.where("language_name IS NOT NULL").withColumn("month", month_start("activity_date"))
-    cells = calling_totals(months, "rep_id", *_MARKET).repartition("rep_id").sortWithinPartitions("rep_id")
+    labelled = rows.where("language_name IS NOT NULL")
+    months = labelled.withColumn("month", month_start("activity_date"))
+    cells = calling_totals(months, "rep_id", *_MARKET)
+    cells = cells.repartition("rep_id").sortWithinPartitions("rep_id")
     due = F.col("calls") * F.col("market_rate")
 
     def skill(orders: Column, expected: Column) -> Column:
@@ -67,8 +69,11 @@ def mix_adjusted_skill(rows: DataFrame, iterations: int = 10, prior_orders: floa
                 "skill", skill(F.sum("orders").over(own_cells), F.sum(due).over(own_cells))
             )
         reps = fitted.groupBy("rep_id").agg(
-            F.count("*").alias("n_markets"), *sums("calls", "orders"), F.sum(due).alias("expected_orders")
+            F.count("*").alias("n_markets"),
+            *sums("calls", "orders"),
+            F.sum(due).alias("expected_orders"),
+            skill(F.sum("orders"), F.sum(due)).alias("skill"),
         )
-        return materialize(reps.withColumn("skill", skill(F.col("orders"), F.col("expected_orders"))))
+        return materialize(reps)
     finally:
         cells.unpersist()

@@ -36,11 +36,12 @@ def selling_styles(rows: DataFrame, styles: int = 4, starts: int = 3) -> DataFra
         moments[f"spread_{name}"] = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
     scores = (ratio(F.col(n) - F.col(f"mean_{n}"), f"spread_{n}") for n in STYLE_FEATURES)
     features = array_to_vector(F.array(*(zero_if_null(score) for score in scores)))
-    points = with_group_totals(reps, ["segment"], moments).select(*reps.columns, features.alias("features"))
+    points = with_group_totals(reps, ["segment"], moments).withColumn("features", features)
     if points.isEmpty():
         return points.select(*reps.columns, F.lit(1).alias("cluster_no"))
 
     learners = [KMeans(k=styles, seed=seed, maxIter=40, tol=1e-2) for seed in range(starts)]
     models = run_together(rows.sparkSession, [partial(learner.fit, points) for learner in learners])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*reps.columns, (F.col("prediction") + 1).alias("cluster_no"))
+    cluster_no = (F.col("prediction") + 1).alias("cluster_no")
+    return best.transform(points).select(*reps.columns, cluster_no)

@@ -46,8 +46,8 @@ def is_ranked(rank: ColumnOrName) -> Column:
 def rank_label(rank: ColumnOrName) -> Column:
     """``R1`` to ``R4``; ``Unranked`` for a rep without volume; ``NA`` where there is no rank."""
     rank = as_column(rank)
-    label = F.when(rank == UNRANKED, "Unranked").otherwise(F.concat(F.lit("R"), rank.cast("string")))
-    return F.coalesce(label, F.lit("NA"))
+    numbered = F.concat(F.lit("R"), rank.cast("string"))
+    return F.when(rank.isNull(), "NA").when(rank == UNRANKED, "Unranked").otherwise(numbered)
 
 
 def reaches(

@@ -33,7 +33,11 @@ KPI_FACTS = {
     "fact_calls": KpiFact({"calls": "call_counter"}),
     "fact_leads": KpiFact({"contacted": "lead_counter"}),
     "fact_orders": KpiFact(
-        {"orders": "order_counter", "actual_revenue": "actual_revenue", "stat_revenue": "stat_revenue"},
+        {
+            "orders": "order_counter",
+            "actual_revenue": "actual_revenue",
+            "stat_revenue": "stat_revenue",
+        },
         "order_type_id",
     ),
     "fact_acquisitions": KpiFact({"acquisitions": "student_counter"}, "first_order_type_id"),
@@ -44,8 +48,9 @@ KPI_FACTS = {
 def with_qualification(warehouse: Warehouse, table: str) -> DataFrame:
     """A fact table with its status or order type looked up, and the flag ``qualifies``.
 
-    Every call qualifies; a lead does if it is a contact of the quality type, and a sale if it is new
-    business. Filtering on the flag turns the look-up into an inner join with a pushed-down filter.
+    Every call qualifies; a lead does if it is a contact of the quality type, and a sale if it is
+    new business. Filtering on the flag turns the look-up into an inner join with a pushed-down
+    filter.
     """
     facts, order_type_key = warehouse[table], KPI_FACTS[table].order_type_key
     if table == "fact_leads":

@@ -70,7 +70,7 @@ def unranked_activity_causes(
 
 
 def roster_coverage(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Week by week: listed reps who made no call, and callers whom the roster hides from reports."""
+    """By week: listed reps who made no call, and callers whom the roster hides from reports."""
     return feed_health.roster_gaps(Warehouse.from_parquet(spark, folder), period)
 
 

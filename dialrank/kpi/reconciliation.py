@@ -42,7 +42,11 @@ def fact_outcomes(warehouse: Warehouse, period: Period) -> DataFrame:
         with_qualification(warehouse, table).select(
             F.lit(table).alias("table_name"),
             F.col(_COUNTERS[table]).alias("counter") if table in _COUNTERS else "upsales",
-            *("activity_ts", "semester_key", "language_id", "rep_id", "qualifies"),
+            "activity_ts",
+            "semester_key",
+            "language_id",
+            "rep_id",
+            "qualifies",
         )
         for table in KPI_FACTS
     )
@@ -55,12 +59,13 @@ def fact_outcomes(warehouse: Warehouse, period: Period) -> DataFrame:
         .when(~F.col("known_language"), "unknown_language")
     )
     # The remaining rules depend on the rep and the week alone, so a busy rep is joined as few rows.
-    weeks = facts.groupBy(
-        "table_name", fault_of_fact.alias("fault"), "rep_id", week_start("activity_ts").alias("week")
-    ).agg(F.count("*").alias("n_rows"), *sums("counter", "upsales"))
-    fault_of_rep = (
-        F.when(~F.col("known_rep"), "unknown_rep").when(_fails(is_rostered("week")), "off_roster")
+    weeks = (
+        facts.withColumns({"fault": fault_of_fact, "week": week_start("activity_ts")})
+        .groupBy("table_name", "fault", "rep_id", "week")
+        .agg(F.count("*").alias("n_rows"), *sums("counter", "upsales"))
     )
+    off_roster = _fails(is_rostered("week"))
+    fault_of_rep = F.when(~F.col("known_rep"), "unknown_rep").when(off_roster, "off_roster")
     outcome = F.coalesce("fault", fault_of_rep, F.lit("kept")).alias("outcome")
     amount = (count_sum("counter") + money_sum("upsales")).cast(MONEY)
     return (
@@ -73,7 +78,7 @@ def fact_outcomes(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def measure_gap(warehouse: Warehouse, period: Period) -> DataFrame:
-    """Per week, segment and measure: the rows that ranks count against the sum that the view shows."""
+    """Per week, segment and measure: the rows that ranks count against the view's sum."""
     quality_contact = (F.col("action_id") == CONTACT_ACTION) & (
         F.col("is_quality_lead") == QUALITY_LEAD_FLAG
     )
@@ -109,7 +114,7 @@ def measure_gap(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def unranked_activity(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
-    """The view's weeks without a call rank in the named segments: why, and the rep's last real rank.
+    """The named segments' weeks without a call rank: why, and the rep's last real rank.
 
     ``ranks`` has one row per ``RANK_KEY``. Finding the last rank is an as-of join, done by putting
     ranks and activity on one timeline per rep, segment and language.

@@ -1,4 +1,4 @@
-"""The daily totals of rostered reps, with names and the week's ranks: the source of every report."""
+"""The daily totals of rostered reps, with names and the week's ranks. All reports start here."""
 
 from __future__ import annotations
 
@@ -30,13 +30,14 @@ def attach_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def segment_names(warehouse: Warehouse) -> DataFrame:
     """A segment is called after the category of the course whose key stands for it."""
-    return warehouse["dim_semester"].selectExpr("semester_key AS segment_key", "category AS segment")
+    return warehouse["dim_semester"].toDF("segment_key", "segment")
 
 
 def with_labels(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Name the segment, language and rep, keeping rows of reps on that week's roster.
 
-    The rep's name is joined last, so that this long text never passes through a shuffle of the rows.
+    The rep's name is joined last, so that this long text never passes through a shuffle of the
+    rows.
     """
     named = rows.join(segment_names(warehouse), "segment_key").join(
         warehouse["dim_language"], "language_id"
@@ -66,8 +67,8 @@ def register_kpi_view(kpi: DataFrame, name: str = "kpi_daily") -> DataFrame:
 def one_market(warehouse: Warehouse, segment: str, language: str) -> Warehouse:
     """The warehouse with only the facts that the view shows under this segment and language.
 
-    Reps are ranked within a segment and language, so the view of this warehouse is exactly that part
-    of the whole view. Spark cannot move a filter on the names down to the facts by itself.
+    Reps are ranked within a segment and language, so the view of this warehouse is exactly that
+    part of the whole view. Spark cannot move a filter on the names down to the facts by itself.
     """
     segments = segment_names(warehouse).where(F.col("segment") == segment)
     courses = course_segments(warehouse).join(segments, "segment_key", "left_semi")

@@ -77,9 +77,10 @@ def with_running_totals(
     ranged = materialize(ranged)
     offsets = materialize(_piece_offsets(ranged, group, values))
     so_far = _up_to_current_row(piece, order)
+    shifted = {f"running_{v}": F.col(f"_before_{v}") + F.sum(v).over(so_far) for v in values}
     return (
         join_null_safe(ranged, offsets, piece, "left")
-        .withColumns({f"running_{v}": F.col(f"_before_{v}") + F.sum(v).over(so_far) for v in values})
+        .withColumns(shifted)
         .drop("_piece", *(f"_before_{value}" for value in values))
     )
 
@@ -115,12 +116,16 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str = "place"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    k: int,
+    name: str = "place",
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the limit
-    in every map task before the shuffle, so the size of the group does not matter.
+    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the
+    limit in every map task before the shuffle, so the size of the group does not matter.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)

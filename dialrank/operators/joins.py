@@ -19,7 +19,7 @@ def join_null_safe(
 
 
 def with_presence(rows: DataFrame, key: str, dimension: DataFrame, name: str) -> DataFrame:
-    """Add a flag: whether the row's ``key`` is in the first column of ``dimension``, which is unique."""
+    """Add a flag: whether ``key`` is in the first column of ``dimension``, which is unique."""
     known = dimension.select(F.col(dimension.columns[0]).alias(name))
     return rows.join(known, F.col(key) == F.col(name), "left").withColumn(name, F.isnotnull(name))
 

@@ -24,8 +24,8 @@ def weighted_quantiles(
 ) -> DataFrame:
     """One row per group and ``percentile_no``, with ``n_rows``, ``total_weight`` and ``value``.
 
-    The value is one of the group's own: the lowest that, with those below it, holds the percentile's
-    share of the weight. Weights must be positive integers.
+    The value is one of the group's own: the lowest that, with those below it, holds the
+    percentile's share of the weight. Weights must be positive integers.
 
     A group that may be too large for one task is hashed into shards, and each shard is thinned to a
     thousand points, until what is left fits. Each thinning adds at most 0.1% of the weight to the

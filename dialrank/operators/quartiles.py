@@ -76,14 +76,20 @@ def with_weighted_quartiles(
     rows = materialize(rows)
     searches = [partial(_cut_rows, rows, group, ranking) for ranking in rankings]
     for ranking, cuts in zip(rankings, run_together(rows.sparkSession, searches)):
-        own_key = F.struct(*ranking.order, F.lit(False).alias("stays_below"))
-        passed = sum((own_key >= F.col(f"cut_{k}")).cast("int") for k in _CUTS)
+        passed = sum(_is_above(ranking, F.col(f"cut_{k}")).cast("int") for k in _CUTS)
         quartile = F.when(F.col(ranking.volume) > 0, passed + 1).otherwise(UNRANKED)
         compared = join_null_safe(rows, cuts, group, "left")
         rows = compared.select(*rows.columns, quartile.alias(ranking.name))
     return rows
 
 
+def _is_above(ranking: Ranking, cut: Column) -> Column:
+    """The score nearly always decides, which spares building and comparing the whole key."""
+    score, cut_score = F.col(ranking.score), cut[ranking.score]
+    whole_key = F.struct(*ranking.order, F.lit(False).alias("stays_below"))
+    return F.when(score != cut_score, score > cut_score).otherwise(whole_key >= cut)
+
+
 def _cut_rows(rows: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
     """Per group: the sort key of the row that each cut falls on, and which side that row takes.
 

@@ -45,7 +45,7 @@ class WeeklySeries:
         return F.last(value, ignorenulls=True).over(earlier)
 
     def with_run_start(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the first week of the unbroken run of weeks that share the row's non-null ``value``."""
+        """Add the first week of the unbroken run that shares the row's non-null ``value``."""
         continues = self.at(-1, value) == F.col(value)
         marked = rows.withColumn(name, F.when(continues, None).otherwise(F.col(self.week)))
         so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -48,7 +48,8 @@ class DailyTotalsTable:
 
 
 def _added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    both = stack([stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
+    old, new = stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))
+    both = stack([old, new])
     return both.groupBy(*DAILY_KEY, "rank_date").agg(
         *sums(*DAILY_MEASURES),
         F.bool_and("is_new").alias("is_new"),

@@ -1,4 +1,4 @@
-"""The published monthly extract: compact JSON records by month, and a record that describes them."""
+"""The published monthly extract: compact JSON records by month, and one that describes them."""
 
 from __future__ import annotations
 
@@ -47,7 +47,11 @@ class MonthlyBundle:
     def write_meta(self, cells: DataFrame, generated_at: datetime | None = None) -> None:
         """Describe the facts, given their ``coverage``, under the keys that the dashboard reads."""
         moment = (generated_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-        fields = {"DateMin": F.col("date_min"), "DateMax": F.col("date_max"), "Months": F.col("months")}
+        fields = {
+            "DateMin": F.col("date_min"),
+            "DateMax": F.col("date_max"),
+            "Months": F.col("months"),
+        }
         if self.extract.by_language:
             fields |= {"Schools": F.col("segments"), "Languages": F.col("languages")}
         else:
@@ -64,7 +68,7 @@ class MonthlyBundle:
         return self.facts.read().drop("month")
 
     def records(self) -> DataFrame:
-        """The published records under their long names. A filter on ``month`` skips other folders."""
+        """The records under their long names. A filter on ``month`` skips other folders."""
         return self.with_long_names(self.facts.read())
 
     def with_short_keys(self, records: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from dialrank.functions.labels import pseudonym
 def directory(reps: DataFrame) -> DataFrame:
     """Each rep's pseudonym, and whether others share it and so are merged with them when published.
 
-    Distinct ids spread evenly over 16 million pseudonyms, so no window here is much larger than another.
+    Distinct ids spread evenly over 16 million pseudonyms, so no window here is much larger than
+    another.
     """
     namesakes = Window.partitionBy("rep")
     n_sharing = F.count("*").over(namesakes)

@@ -28,8 +28,10 @@ from dialrank.sources.warehouse import Warehouse
 DEFAULT_SELECTION = Selection("2024-04", "2025-03", languages=LIVE_LANGUAGES)
 
 
-def warehouse_load_validate(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Count each input's repeated, keyless and orphaned rows, and quarantine copies at ``target``."""
+def warehouse_load_validate(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Count each input's repeated, keyless and orphaned rows, and copy the invalid ones aside."""
     quarantine = target or scratch_folder(spark, "quarantine")
     return validate_warehouse(spark, Warehouse.from_parquet(spark, folder), quarantine)
 
@@ -53,21 +55,25 @@ def kpi_view_export(
 
 
 def pseudonym_directory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Store the map from pseudonyms back to reps. ``target`` must lie outside any published folder."""
+    """Store the private map from pseudonyms back to reps, apart from any published folder."""
     target = target or scratch_folder(spark, "private-pseudonyms")
     entries = directory(Warehouse.from_parquet(spark, folder)["dim_rep"])
     write_dataset(entries, target)
     return spark.read.schema(entries.schema).parquet(target)
 
 
-def summary_bundle_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def summary_bundle_publish(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Publish the five-section summary of the KPI export, with control totals for each section."""
     bundle = SummaryBundle(spark, target or scratch_folder(spark, "summary"))
     bundle.publish(kpi_sheet(spark, folder))
     return bundle.control_totals()
 
 
-def _published(spark: SparkSession, folder: str, extract: Extract, target: str | None) -> MonthlyBundle:
+def _published(
+    spark: SparkSession, folder: str, extract: Extract, target: str | None
+) -> MonthlyBundle:
     bundle = MonthlyBundle(spark, target or scratch_folder(spark, "monthly"), extract)
     bundle.publish(kpi_sheet(spark, folder))
     return bundle
@@ -105,7 +111,8 @@ def monthly_reslice_ranks(
     selection: Selection = DEFAULT_SELECTION,
 ) -> DataFrame:
     """Publish the monthly extract, then compute the rank table of a selection from it alone."""
-    return ranks_from_extract(selection.of(_published(spark, folder, BY_LANGUAGE, target).records()))
+    records = _published(spark, folder, BY_LANGUAGE, target).records()
+    return ranks_from_extract(selection.of(records))
 
 
 def monthly_reslice_reps(
@@ -115,7 +122,8 @@ def monthly_reslice_reps(
     selection: Selection = DEFAULT_SELECTION,
 ) -> DataFrame:
     """Publish the monthly extract, then compute the rep table of a selection from it alone."""
-    return reps_from_extract(selection.of(_published(spark, folder, BY_LANGUAGE, target).records()))
+    records = _published(spark, folder, BY_LANGUAGE, target).records()
+    return reps_from_extract(selection.of(records))
 
 
 def dashboard_refresh_summary(
@@ -126,6 +134,13 @@ def dashboard_refresh_summary(
     published = refresh_dashboard(spark, folder, period, target, "summary")
     return published.rank_sections().select(
         *RANK_CELL,
-        *("calls", "contacted", "orders", "revenue", "n_reps"),
-        *("call_share", "revenue_share", "revenue_per_call", "orders_per_100_calls"),
+        "calls",
+        "contacted",
+        "orders",
+        "revenue",
+        "n_reps",
+        "call_share",
+        "revenue_share",
+        "revenue_per_call",
+        "orders_per_100_calls",
     )

@@ -71,11 +71,11 @@ class RankTable:
     def restate(
         self, warehouse: Warehouse, period: Period, loaded_since: date, batch: str
     ) -> DataFrame:
-        """Recompute the Sundays of ``period`` whose window holds a fact loaded since ``loaded_since``.
+        """Recompute the period's Sundays whose window holds a fact loaded since the given time.
 
-        Returns the log of rows in the named segments that were added or changed, which includes reps
-        who moved only because of a colleague's facts. The log is kept under the name ``batch``, and
-        offering that name again changes nothing.
+        Returns the log of rows in the named segments that were added or changed, which includes
+        reps who moved only because of a colleague's facts. The log is kept under the name
+        ``batch``, and offering that name again changes nothing.
         """
 
         def revise() -> Revision:
@@ -140,7 +140,9 @@ def _change_log(compared: DataFrame) -> DataFrame:
         return F.struct(*columns) != F.struct(*(f"old.{column}" for column in columns))
 
     kind = (
-        F.when(F.isnull("old"), "added").when(differs(_RANKS), "rank").when(differs(COUNTS), "counts")
+        F.when(F.isnull("old"), "added")
+        .when(differs(_RANKS), "rank")
+        .when(differs(COUNTS), "counts")
     )
     log = compared.where(F.col("segment_key") != OTHER_SEGMENT).select(
         *RANK_KEY,

@@ -43,9 +43,9 @@ def refresh_dashboard(
 ) -> SummaryBundle | MonthlyBundle:
     """Store the ranks, export the KPI view built on them, and publish ``bundle`` from that export.
 
-    Ranks and export carry ids and names, and go to ``<target>/private``. Only ``<target>/public`` is
-    meant to be served. If the last refresh had the same arguments and did not finish, its finished
-    stages are reused; otherwise all stages run.
+    Ranks and export carry ids and names, and go to ``<target>/private``. Only ``<target>/public``
+    is meant to be served. If the last refresh had the same arguments and did not finish, its
+    finished stages are reused; otherwise all stages run.
     """
     warehouse = Warehouse.from_parquet(spark, folder)
     ranks = RankTable(spark, f"{target}/private/ranks")

@@ -33,15 +33,20 @@ WITH facts AS (
            dayofweek(snapshot_date) = 0 AND rep_id IN (SELECT rep_id FROM dim_rep)
     FROM roster AS t
     UNION ALL
-    SELECT 'dim_semester', CAST(t AS VARCHAR), NULL, semester_key IS NULL, true FROM dim_semester AS t
+    SELECT 'dim_semester', CAST(t AS VARCHAR), NULL, semester_key IS NULL, true
+    FROM dim_semester AS t
     UNION ALL
-    SELECT 'dim_lead_status', CAST(t AS VARCHAR), NULL, status_id IS NULL, true FROM dim_lead_status AS t
+    SELECT 'dim_lead_status', CAST(t AS VARCHAR), NULL, status_id IS NULL, true
+    FROM dim_lead_status AS t
     UNION ALL
-    SELECT 'dim_order_type', CAST(t AS VARCHAR), NULL, order_type_id IS NULL, true FROM dim_order_type AS t
+    SELECT 'dim_order_type', CAST(t AS VARCHAR), NULL, order_type_id IS NULL, true
+    FROM dim_order_type AS t
     UNION ALL
-    SELECT 'dim_language', CAST(t AS VARCHAR), NULL, language_id IS NULL, true FROM dim_language AS t
+    SELECT 'dim_language', CAST(t AS VARCHAR), NULL, language_id IS NULL, true
+    FROM dim_language AS t
     UNION ALL
-    SELECT 'dim_rep', CAST(t AS VARCHAR), NULL, rep_id IS NULL, true FROM dim_rep AS t
+    SELECT 'dim_rep', CAST(t AS VARCHAR), NULL, rep_id IS NULL, true
+    FROM dim_rep AS t
 ), inputs AS (
     SELECT unnest([
         'fact_calls', 'fact_leads', 'fact_orders', 'fact_acquisitions', 'fact_upsales',

@@ -62,7 +62,7 @@ class SummaryBundle:
         self._path = path
 
     def publish(self, kpi: DataFrame) -> None:
-        """Replace all sections. The KPI rows are scanned once, and the sections built side by side."""
+        """Replace all sections, which are built side by side from one scan of ``kpi``."""
         rows = materialize(condense(report_rows(kpi)))
 
         def writer(section: str) -> Callable[[], None]:

@@ -48,12 +48,14 @@ def export_control_totals(
 def ingest_export(
     spark: SparkSession, source: str, table: str, quarantine: str, file_format: str = "csv"
 ) -> DataFrame:
-    """Load an export into a typed Parquet ``table``; rows that reports cannot use go to ``quarantine``.
+    """Load an export into a Parquet ``table``, and the rows without a label into ``quarantine``.
 
     The whole source is parsed before either target is touched, so a malformed file leaves the last
-    good load in place. Returns both as stored, with a ``reject_reason`` that is null for usable rows.
+    good load in place. Returns both as stored, with a ``reject_reason`` that is null for usable
+    rows.
     """
-    reason = F.when(F.isnull("segment"), "no_segment").when(F.isnull("language_name"), "no_language")
+    no_segment, no_language = F.isnull("segment"), F.isnull("language_name")
+    reason = F.when(no_segment, "no_segment").when(no_language, "no_language")
     with temporary_scratch():
         rows = materialize(read_kpi_export(spark, source, file_format))
         rejected = rows.withColumn("reject_reason", reason).where("reject_reason IS NOT NULL")

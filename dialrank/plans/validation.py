@@ -61,7 +61,7 @@ def validate_warehouse(spark: SparkSession, warehouse: Warehouse, quarantine: st
 
 
 def _unknown_reps(warehouse: Warehouse) -> DataFrame:
-    """``dim_rep`` grows with the data. Joining facts to the few ids that it lacks is far cheaper."""
+    """``dim_rep`` grows with the data, so facts are joined to the few ids that it lacks."""
     used = stack(warehouse[table].select("rep_id") for table in _DATE_COLUMNS).distinct()
     return used.join(warehouse["dim_rep"], "rep_id", "left_anti")
 

@@ -68,8 +68,8 @@ def window_sensitivity(
 ) -> DataFrame:
     """Cross the standard call rank with the rank under each other window length.
 
-    ``other_rank`` is 0 where the rep has no activity in the other window. All lengths are tallied in
-    the same pass over the facts and ranked in the same shuffle.
+    ``other_rank`` is 0 where the rep has no activity in the other window. All lengths are tallied
+    in the same pass over the facts and ranked in the same shuffle.
     """
     tallies = trailing(*COUNTS)
     rates, rankings, comparisons = {}, [], []
@@ -97,7 +97,8 @@ def window_sensitivity(
 def acquisition_agreement(warehouse: Warehouse, sundays: Sequence[date]) -> DataFrame:
     """Cross the call rank with the rank that first-time orders alone would give, per segment."""
     counts = segment_tallies(warehouse, sundays, trailing("n_calls", "n_reg", "n_acq"))
-    callers = counts.where("n_calls > 0").withColumn("acq_rate", truncated_ratio("n_acq", "n_calls"))
+    rate = truncated_ratio("n_acq", "n_calls")
+    callers = counts.where("n_calls > 0").withColumn("acq_rate", rate)
     by_acquisitions = ranking_by("rank_acq", "acq_rate", wins="n_acq")
     return (
         with_conversion_ranks(callers, PEERS, warehouse.headcount, ["calls"], [by_acquisitions])

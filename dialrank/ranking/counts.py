@@ -3,9 +3,9 @@
 Ranks count fact *rows* of every order type, whereas the daily KPIs sum counters of new business, so
 neither can be derived from the other.
 
-Each fact table is scanned once, whatever the number of Sundays. Facts are summed per rep and stretch
-on the map side, which also flattens a rep who holds a large part of them, and only these sums are
-repeated for the snapshots that cover them.
+Each fact table is scanned once, whatever the number of Sundays. Facts are summed per rep and
+stretch on the map side, which also flattens a rep who holds a large part of them, and only these
+sums are repeated for the snapshots that cover them.
 """
 
 from __future__ import annotations

@@ -44,7 +44,8 @@ def with_conversion_ranks(
     further: Sequence[Ranking] = (),
 ) -> DataFrame:
     """Add the conversion rate and the rank of each basis, and any ``further`` ranks among peers."""
-    rated = counts.withColumns({RATE_OF_BASIS[b]: truncated_ratio("n_reg", f"n_{b}") for b in bases})
+    rates = {RATE_OF_BASIS[basis]: truncated_ratio("n_reg", f"n_{basis}") for basis in bases}
+    rated = counts.withColumns(rates)
     rankings = [ranking_by(f"rank_{b}", RATE_OF_BASIS[b], f"n_{b}") for b in bases]
     return with_weighted_quartiles(rated, peers, [*rankings, *further], largest_group=headcount)
 

@@ -58,8 +58,8 @@ def spells(ranks: DataFrame, last_sunday: date) -> DataFrame:
 def mobility_outlook(moves: DataFrame, horizons: Sequence[int] = (1, 4, 13, 52)) -> DataFrame:
     """The chance of holding each rank some weeks after holding each other rank.
 
-    ``moves`` is a ``transition_matrix``. Its moves among the four ranks are taken as a Markov chain,
-    in which a rank that nobody was seen to leave stays put.
+    ``moves`` is a ``transition_matrix``. Its moves among the four ranks are taken as a Markov
+    chain, in which a rank that nobody was seen to leave stays put.
     """
     kept = _with_probability(moves.where(is_ranked("from_rank") & is_ranked("to_rank")))
     entry = F.struct(_move_code(F.col("from_rank"), F.col("to_rank")), "probability")
@@ -93,5 +93,6 @@ def _chance_next_week(held: Column, to_rank: Column) -> Column:
     for index, from_rank in enumerate(RANKS):
         seen = F.coalesce(F.col("chances")[_move_code(from_rank, to_rank)], F.lit(0.0))
         stays = (to_rank == from_rank).cast("double")
-        chance += held[index] * F.when(F.array_contains("observed", from_rank), seen).otherwise(stays)
+        move = F.when(F.array_contains("observed", from_rank), seen).otherwise(stays)
+        chance += held[index] * move
     return chance

@@ -8,7 +8,8 @@ WITH RECURSIVE kept AS (
 ), weekly AS MATERIALIZED (
     SELECT segment_key, language_id, from_rank, to_rank,
            coalesce(
-               coalesce(n_moves, 0) / sum(n_moves) OVER (PARTITION BY segment_key, language_id, from_rank),
+               coalesce(n_moves, 0)
+                   / sum(n_moves) OVER (PARTITION BY segment_key, language_id, from_rank),
                if(from_rank = to_rank, 1, 0)
            ) AS chance
     FROM cells

@@ -80,7 +80,7 @@ def blended_ranks(
 
 
 def _index(measure: str) -> Column:
-    """The rep's measure per call over the peers'; 0 without calls or without a positive peer rate."""
+    """The rep's measure per call over the peers'; 0 without calls or a positive peer rate."""
     comparable = (F.col("n_calls") > 0) & (F.col(f"peer_{measure}") > 0)
     own_rate, peer_rate = ratio(measure, "n_calls"), ratio(f"peer_{measure}", "peer_n_calls")
     return F.when(comparable, ratio(own_rate, peer_rate)).otherwise(0.0)

@@ -21,7 +21,8 @@ def filter_cube(kpi: DataFrame) -> DataFrame:
     """
     rows = report_rows(kpi, revenue="actual_revenue").where("language_name IS NOT NULL")
     month = month_start("activity_date").alias("month")
-    finest = rows.groupBy(month, "segment", "language_name", "rank_calls", "rep_id").agg(*sums(*_SUMS))
+    grain = [month, "segment", "language_name", "rank_calls", "rep_id"]
+    finest = rows.groupBy(*grain).agg(*sums(*_SUMS))
     cells = (
         finest.withColumn("rank_label", rank_label("rank_calls"))
         .cube(*_FILTERS)
@@ -29,6 +30,8 @@ def filter_cube(kpi: DataFrame) -> DataFrame:
     )
     return cells.select(
         month_label("month").alias("month_label"),
-        *(*_FILTERS[1:], *_SUMS, "n_reps"),
+        *_FILTERS[1:],
+        *_SUMS,
+        "n_reps",
         *rates("revenue_per_call"),
     )

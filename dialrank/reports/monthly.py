@@ -98,7 +98,7 @@ EXTRACTS = {extract.variant: extract for extract in (BY_SEGMENT, BY_LANGUAGE, LI
 
 
 def sum_records(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Merge rows with equal labels, keeping track of how many KPI rows and which dates they cover."""
+    """Merge rows with equal labels, keeping the number of KPI rows and the dates they cover."""
     return rows.groupBy(*labels).agg(*sums(*MEASURES, "n_rows"), *date_bounds())
 
 
@@ -164,10 +164,11 @@ def contents(extract: Extract) -> list[Column]:
 
 def describe_extracts(kpi: DataFrame, extracts: Iterable[Extract]) -> DataFrame:
     """One row per extract with its ``contents`` and ``retention``, all from one scan of ``kpi``."""
+    by_language = (F.grouping("language_name") == 0).alias("by_language")
     records = (
         labelled_months(kpi)
         .groupingSets([BY_LANGUAGE.labels, BY_SEGMENT.labels], *BY_LANGUAGE.labels)
-        .agg((F.grouping("language_name") == 0).alias("by_language"), *sums("n_rows"), *date_bounds())
+        .agg(by_language, *sums("n_rows"), *date_bounds())
     )
     cells = materialize(coverage(records, ["by_language", *BY_LANGUAGE.filters]))
     return stack(

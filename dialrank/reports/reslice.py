@@ -52,12 +52,15 @@ def ranks_from_extract(records: DataFrame) -> DataFrame:
 
 
 def reps_from_extract(records: DataFrame) -> DataFrame:
-    """Sums, confidence and revenue lift per segment and pseudonym. Mean ranks cannot be recovered."""
+    """Sums, confidence and revenue lift per segment and pseudonym."""
     reps = records.groupBy("segment", "rep").agg(
         *sums(*_SUMS), F.count_distinct("month").alias("n_months"), *ranked_sums(_has_call_rank())
     )
     return with_baseline(reps).select(
-        *("segment", "rep", *_SUMS, "n_months"),
+        "segment",
+        "rep",
+        *_SUMS,
+        "n_months",
         *rates("revenue_per_call"),
         confidence().alias("confidence"),
         "baseline_revenue_per_call",

@@ -42,9 +42,14 @@ _BASELINE_SUMS = ("calls", "orders", "revenue")
 _PUBLISHED_DECIMALS = 3
 
 SCORECARD_COLUMNS = [
-    *("segment", "rep_id", "rep"),
-    *(*_SUMS, *_MEAN_RANKS, *_RATES),
-    *("confidence", *_COMPARISONS),
+    "segment",
+    "rep_id",
+    "rep",
+    *_SUMS,
+    *_MEAN_RANKS,
+    *_RATES,
+    "confidence",
+    *_COMPARISONS,
 ]
 PUBLISHED_COLUMNS = [column for column in SCORECARD_COLUMNS if column != "rep_id"]
 
@@ -81,7 +86,7 @@ def _baseline_rates(sums_prefix: str) -> dict[str, Column]:
 
 
 def baselines(rows: DataFrame) -> DataFrame:
-    """Per segment: the sums and rates of its call-ranked work, and that work's share of its calls."""
+    """Per segment: the sums and rates of its call-ranked work, and that work's share of calls."""
     segments = rows.groupBy("segment").agg(*sums("calls"), *ranked_sums(is_ranked("rank_calls")))
     coverage = {"ranked_call_share": percent("ranked_calls", "calls")}
     return segments.withColumns(coverage | _baseline_rates("ranked"))
@@ -113,7 +118,7 @@ def revenue_multiple() -> Quotient:
 
 
 def publishable(scores: DataFrame) -> DataFrame:
-    """The scorecard as outsiders may see it: pseudonyms only, and figures rounded as the last step."""
+    """The scorecard as outsiders may see it: pseudonyms only, and figures to three decimals."""
     figures = (*_MEAN_RANKS, *_RATES, *_COMPARISONS)
     rounded = scores.withColumns({c: round_half_even(c, _PUBLISHED_DECIMALS) for c in figures})
     return rounded.select(PUBLISHED_COLUMNS)
@@ -127,8 +132,14 @@ def best_and_worst(reps: DataFrame, k: int = 3) -> DataFrame:
     )
     order = [ratio_sort_key(F.col("revenue") * F.col("direction"), "calls"), "rep_id"]
     return top_per_group(lists, ["segment", "list_name"], order, k).select(
-        *("segment", "list_name", "place", "rep_id", "rep"),
-        *("calls", "revenue_per_call", "avg_rank_calls"),
+        "segment",
+        "list_name",
+        "place",
+        "rep_id",
+        "rep",
+        "calls",
+        "revenue_per_call",
+        "avg_rank_calls",
     )
 
 
@@ -146,8 +157,15 @@ def top_by_order_rate(
         & (F.col("calls") >= max(min_calls, 1))
     )
     order = [F.desc("rate"), "rep_id", "segment"]
-    leaders = eligible.withColumn("rate", ratio_sort_key("orders", "calls")).orderBy(*order).limit(k)
+    rated = eligible.withColumn("rate", ratio_sort_key("orders", "calls"))
+    leaders = rated.orderBy(*order).limit(k)
     return leaders.select(
         F.row_number().over(Window.orderBy(*order)).alias("place"),
-        *("segment", "rep_id", "rep", "calls", "orders", "orders_per_100_calls", "confidence"),
+        "segment",
+        "rep_id",
+        "rep",
+        "calls",
+        "orders",
+        "orders_per_100_calls",
+        "confidence",
     )

@@ -43,7 +43,7 @@ def segment_comparison(rows: DataFrame) -> DataFrame:
 
 
 def rank_totals(rows: DataFrame) -> DataFrame:
-    """The six sums per basis, segment and rank. Without a count of reps, next to nothing is shuffled."""
+    """The six sums per basis, segment and rank. Not counting reps saves nearly all shuffling."""
     return per_basis(condense(rows, ["segment"])).groupBy(*RANK_CELL).agg(*sums(*MEASURES))
 
 

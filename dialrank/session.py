@@ -18,7 +18,9 @@ def session_builder(app_name: str = "dialrank") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Recording the Python call site of every column expression triples the time to build a plan.
+        # Rows fan out tenfold after some shuffles, so even a small partition is worth its own task.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+        # Recording the Python call site of every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

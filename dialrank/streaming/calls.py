@@ -26,8 +26,9 @@ class LatestCalls:
     """One row per call: its most recently loaded version, and how often and since when it came.
 
     The table is sliced by ranges of ``ids_per_slice`` ids, which wrap around after ``n_slices``.
-    Since new calls get neighbouring ids, a batch rewrites few slices, where slices by hash would all
-    be rewritten each time. Choose a range about as wide as a day's ids, and then keep both numbers.
+    Since new calls get neighbouring ids, a batch rewrites few slices, where slices by hash would
+    all be rewritten each time. Choose a range about as wide as a day's ids, and then keep both
+    numbers.
     """
 
     def __init__(
@@ -68,11 +69,11 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 
 class WeeklyCallVolume:
-    """Calls per week, category and language in ``totals``, and the calls that came too late in ``late``.
+    """Calls per week, category and language in ``totals``; those that came too late in ``late``.
 
-    A week closes ``grace_days`` after its end. Lateness is judged by the row's own load time, not by
-    a watermark, which one wrongly future-dated row would push past every open week. The state has one
-    row per week, category and language, however many calls there are.
+    A week closes ``grace_days`` after its end. Lateness is judged by the row's own load time, not
+    by a watermark, which one wrongly future-dated row would push past every open week. The state
+    has one row per week, category and language, however many calls there are.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace_days: int = 7) -> None:
@@ -95,12 +96,13 @@ class WeeklyCallVolume:
             count_sum(F.when(~late, F.col("call_counter"))).alias("calls"),
             F.count_if(late).alias("n_late"),
         )
+        set_aside = dated.where(late).select(_CALLS.names)
         return [
             checkpointed_writer(totals, self._path, "totals", interval)
             .outputMode("complete")
             .foreachBatch(lambda weeks, _: write_dataset(weeks, f"{self._path}/totals"))
             .start(),
-            checkpointed_writer(dated.where(late).select(_CALLS.names), self._path, "late", interval)
+            checkpointed_writer(set_aside, self._path, "late", interval)
             .format("parquet")
             .start(f"{self._path}/late"),
         ]

@@ -41,7 +41,8 @@ class LiveMonthlyExtract:
     def _republish(self, kpi: DataFrame, batch_id: int) -> None:
         self._merger.merge(batch_id, labelled_months(kpi, self._extract.by_language), self._added)
         latest_count = F.max_by("n_records", "batch").alias("n_records")
-        cells = self._merger.logged().groupBy(*self._extract.filters).agg(latest_count, *date_bounds())
+        logged = self._merger.logged()
+        cells = logged.groupBy(*self._extract.filters).agg(latest_count, *date_bounds())
         self._bundle.write_meta(cells)
 
     def _added(self, published: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dialrank.sources.scratch import temporary_scratch
 def file_feed(
     spark: SparkSession, landing: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive under ``<landing>/<table>``, under the table's declared schema."""
+    """The Parquet files that arrive in ``<landing>/<table>``, under the declared schema."""
     reader = spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

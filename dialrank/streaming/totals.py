@@ -24,7 +24,9 @@ class LiveDailyTotals:
         self._path = path
         self._table = DailyTotalsTable(spark, path, slice_by="rank_date")
 
-    def start(self, warehouse: Warehouse, period: Period, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, period: Period, interval: str | None = None
+    ) -> StreamingQuery:
         """Follow a warehouse whose ``FEEDS`` are streams."""
         return start_batches(kpi_activity(warehouse, period), self._add, self._path, interval)
 

@@ -18,7 +18,7 @@ from tests.support import Record
 # The first two share the pseudonym Rep-6412FE.
 REPS = [2625, 11602, -7, 0, 3, 4, 5, 6, 8, 2**40]
 BUSY_REP = 3
-NAMES = [None, "", " padded ", 'Doe, "Jo"', "back\\slash", "two\nlines", "\\N", "é 日本 😀", "x" * 3000]
+NAMES = [None, "", " pad ", 'Doe, "Jo"', "back\\slash", "two\nlines", "\\N", "é 日本 😀", "x" * 3000]
 
 _SEGMENTS = [*SEGMENT_KEYS, "Hebrew Related ", "coding", ""]
 _SEMESTERS = [

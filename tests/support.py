@@ -101,7 +101,9 @@ def warehouse(spark: SparkSession, **tables: Iterable[Record | Sequence[Any]]) -
     return Warehouse(lambda name: frame(spark, WAREHOUSE[name], given.get(name, [])))
 
 
-def kpi_row(rep_id: int = 1, when: str = "2024-03-05", revenue: Any = None, **columns: Any) -> Record:
+def kpi_row(
+    rep_id: int = 1, when: str = "2024-03-05", revenue: Any = None, **columns: Any
+) -> Record:
     """One row of the KPI sheet, by default for Coding in English and without measures or ranks."""
     amount = None if revenue is None else Decimal(str(revenue))
     return {

@@ -51,7 +51,8 @@ def test_merge_takes_only_the_loads_of_its_batch(spark, inputs, tmp_path):
 
 def test_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "fact_calls").mkdir()
-    pq.write_table(arrow_table(INPUTS["fact_calls"], CALLS * 2), tmp_path / "fact_calls" / "a.parquet")
+    twice = arrow_table(INPUTS["fact_calls"], CALLS * 2)
+    pq.write_table(twice, tmp_path / "fact_calls" / "first.parquet")
     main(["stream", "calls", str(tmp_path), str(tmp_path / "latest")])
     assert values(spark.read.parquet(str(tmp_path / "latest")), "n_deliveries") == [(2,)] * 4
     with pytest.raises(SystemExit, match="needs --inputs"):

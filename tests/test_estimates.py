@@ -13,6 +13,7 @@ from dialrank.estimates import forecasts, queries, sketches
 from dialrank.estimates.bootstrap import advantage_interval
 from dialrank.estimates.skill import mix_adjusted_skill, shrunk_rates
 from dialrank.estimates.styles import STYLE_FEATURES, selling_styles
+from dialrank.ranking.history import RANK_KEY
 from dialrank.reports.rows import report_rows
 from dialrank.sources.warehouse import Warehouse
 from tests import support
@@ -60,7 +61,8 @@ def test_many_active_reps_are_estimated_closely_whatever_the_repeats(spark):
     def estimates(rows):
         inputs = warehouse(spark).with_tables({"fact_calls": rows})
         weekly = sketches.caller_sketches(inputs, day("2024-01-01"), day("2024-06-01"))
-        return dict(values(sketches.active_reps(weekly, [day("2024-03-17")]), "language_id", "active_reps"))
+        active = sketches.active_reps(weekly, [day("2024-03-17")])
+        return dict(values(active, "language_id", "active_reps"))
 
     once = estimates(calls)
     assert once == approx({None: 100_000, 0: 50_000, 1: 50_000}, rel=0.04)
@@ -80,8 +82,9 @@ def test_efficiency_quantiles_lie_within_a_point_of_their_rank(spark, odd_folder
     rows = queries.approx_rep_efficiency_quantiles(spark, odd_folder).collect()
     assert len(rows) == 5 * len(rates)
     for row in rows:
-        assert row.n_values == len(rates[row.segment, row.rank_calls])
-        assert_is_quantile(row.revenue_per_call, row.percentile_no, rates[row.segment, row.rank_calls])
+        group = rates[row.segment, row.rank_calls]
+        assert row.n_values == len(group)
+        assert_is_quantile(row.revenue_per_call, row.percentile_no, group)
 
 
 def test_quartile_thresholds_lie_within_a_point_of_their_share_of_calls(spark, odd_folder):
@@ -104,7 +107,8 @@ def test_bootstrap_interval_matches_plain_resampling_and_repeats(spark):
     segments, days = {}, []
     for size in (19, 25, 300, 9000):
         calls = random.integers(1, 2000, (size, 2))
-        revenue = (calls * random.lognormal(0, 0.6, (size, 1)) * random.gamma(4, [1, 2], (size, 2))).round()
+        skill, luck = random.lognormal(0, 0.6, (size, 1)), random.gamma(4, [1, 2], (size, 2))
+        revenue = (calls * skill * luck).round()
         segments[str(size)] = calls, revenue
         days += [
             kpi_row(rep, calls=int(n), revenue=int(amount), rank_calls=rank, segment=str(size))
@@ -124,7 +128,8 @@ def test_bootstrap_interval_matches_plain_resampling_and_repeats(spark):
         assert (n_reps, estimate) == (len(calls), approx(advantage(calls, revenue)))
         draws = (random.integers(0, n_reps, n_reps) for _ in range(3000))
         low, high = np.percentile([advantage(calls[d], revenue[d]) for d in draws], [2.5, 97.5])
-        assert bounds == ([None, None] if n_reps < 20 else approx([low, high], abs=0.1 * (high - low)))
+        close_enough = approx([low, high], abs=0.1 * (high - low))
+        assert bounds == ([None, None] if n_reps < 20 else close_enough)
     assert values(advantage_interval(rows.repartition(3))) == intervals
 
 
@@ -187,7 +192,7 @@ def test_rank_forecast_beats_the_ranks_own_average_on_held_out_sundays(rank_fore
 
 def test_rank_forecast_has_the_true_outcomes_and_base_rates(samples, rank_forecast):
     ranks = {
-        (row["snapshot_date"], row["rep_id"], row["segment_key"], row["language_id"]): row["rank_calls"]
+        tuple(row[column] for column in RANK_KEY): row["rank_calls"]
         for row in defined_rows(samples / "sf0.01", "segment_ranks")
         if row["rank_calls"] > 0
     }

@@ -61,7 +61,8 @@ def test_tenure_counts_boundaries_crossed(spark):
 
 def test_segment_key_needs_the_exact_category(spark):
     categories = [("Coding",), ("coding",), ("Hebrew Related ",), ("Young Learners",), (None,)]
-    assert evaluate(spark, "c string", categories, labels.segment_key("c")) == [652, -1, -1, 1044, -1]
+    keys = evaluate(spark, "c string", categories, labels.segment_key("c"))
+    assert keys == [652, -1, -1, 1044, -1]
 
 
 def test_pseudonyms_are_stable_and_can_collide(spark):

@@ -148,7 +148,8 @@ def test_thinned_quantiles_stay_within_their_error_bound(spark):
     points = [(random.random() ** 3, int(random.paretovariate(1.2))) for _ in range(40_000)]
     rows = frame(spark, "v double, w long", points).withColumn("team", F.lit("all"))
     with setting(spark, groups.MAX_WINDOW_ROWS, "8000"):
-        cuts = weighted_quantiles(rows, ["team"], "v", "w", range(5, 100, 10), len(points)).collect()
+        deciles = weighted_quantiles(rows, ["team"], "v", "w", range(5, 100, 10), len(points))
+        cuts = deciles.collect()
     total = sum(weight for _, weight in points)
     assert len(cuts) == 10
     for cut in cuts:
@@ -163,11 +164,14 @@ def test_windowed_sums_match_a_range_join(spark):
     events = [(day("2023-12-01") + timedelta(random.randrange(150)), k % 3, k) for k in range(400)]
     sundays = [day("2024-01-07"), day("2024-01-14"), day("2024-03-17")]
     spans = {"ten": Span.trailing(10), "one": Span.trailing(1), "next": Span.following(4)}
-    dated = frame(spark, "d date, key long, n long", events).withColumn("stretch", stretch_start("d"))
-    summed = windowed_sums(dated, ["key"], {k: Tally("n", span) for k, span in spans.items()}, sundays)
+    tallies = {name: Tally("n", span) for name, span in spans.items()}
+    rows = frame(spark, "d date, key long, n long", events)
+    stretches = rows.withColumn("stretch", stretch_start("d"))
+    summed = windowed_sums(stretches, ["key"], tallies, sundays)
 
     def total(sunday, key, span):
-        return sum(n for d, k, n in events if k == key and span.first <= (d - sunday).days <= span.last)
+        first, last = sunday + timedelta(span.first), sunday + timedelta(span.last)
+        return sum(n for d, k, n in events if k == key and first <= d <= last)
 
     assert values(summed) == [
         (sunday, key, *(total(sunday, key, span) for span in spans.values()))
@@ -180,7 +184,8 @@ def test_a_missing_week_is_never_bridged(spark):
     sundays = [day("2024-01-07") + timedelta(weeks=week) for week in range(5)]
     held = [(1, sundays[0], 2), (1, sundays[1], 2), (1, sundays[3], 2), (1, sundays[4], 3)]
     series = WeeklySeries(["rep"], "week")
-    rows = series.with_run_start(frame(spark, "rep int, week date, rank int", held), "rank", "since")
+    rows = frame(spark, "rep int, week date, rank int", held)
+    rows = series.with_run_start(rows, "rank", "since")
     rows = rows.withColumns({"before": series.at(-1, "rank"), "in_three": series.at(3, "rank")})
     assert values(rows, "week", "before", "in_three", "since") == [
         (sundays[0], None, 2, sundays[0]),

@@ -34,7 +34,8 @@ def nothing_is_small(spark):
 def test_each_fact_is_scanned_once_however_many_sundays(spark, odd_folder, plan, run_date):
     sundays = Period(run_date=day(run_date)).sundays
     text = plan(rank_history(Warehouse.from_parquet(spark, odd_folder), sundays), "formatted")
-    assert sorted(re.findall(r"fact_\w+(?=\.parquet)", text)) == ["fact_calls", "fact_leads", "fact_orders"]
+    scanned = re.findall(r"fact_\w+(?=\.parquet)", text)
+    assert sorted(scanned) == ["fact_calls", "fact_leads", "fact_orders"]
 
 
 def test_dates_and_columns_are_pushed_to_the_scan(spark, odd_folder, plan):
@@ -53,7 +54,7 @@ def test_the_fan_out_to_sundays_is_summed_before_any_shuffle(spark, odd_folder,
 @pytest.mark.parametrize(
     "query", [kpi.kpi_daily_view, kpi.fact_to_view_reconciliation, reports.rep_scorecard]
 )
-def test_no_broadcast_is_forced_and_none_is_needed(spark, odd_folder, plan, nothing_is_small, query):
+def test_no_broadcast_is_forced_or_needed(spark, odd_folder, plan, nothing_is_small, query):
     rows = query(spark, odd_folder)
     assert not re.search("Broadcast|Cartesian|Python", plan(rows))
     assert_as_defined(rows, odd_folder, query.__name__)

@@ -87,12 +87,13 @@ def test_live_bundle_reports_its_scope_and_what_it_kept(spark, tmp_path):
     (meta,) = records(tmp_path / "meta")
     assert (meta["Schools"], meta["Languages"], meta["TotalRows"]) == (["Coding"], ["日本語"], 1)
     assert meta["Scope"] == "live_segments_only"
-    assert records(tmp_path / "retention") == [{"rows_before": 4, "rows_after": 3, "percent_kept": 75}]
+    (kept,) = records(tmp_path / "retention")
+    assert kept == {"rows_before": 4, "rows_after": 3, "percent_kept": 75}
 
 
 def test_a_selection_does_not_open_other_months(spark, tmp_path):
     bundle = MonthlyBundle(spark, str(tmp_path), BY_LANGUAGE)
-    bundle.publish(sheet(spark, *(kpi_row(1, f"2024-0{month}-15", calls=month) for month in (1, 2, 3))))
+    bundle.publish(sheet(spark, *(kpi_row(1, f"2024-0{n}-15", calls=n) for n in (1, 2, 3))))
     # Deliberately corrupted, so that reading this month would fail.
     (tmp_path / "facts" / "month=2024-01" / "part-broken.json").write_text("{not json")
     selected = Selection("2024-02", "2024-03", segments=["Coding"]).of(bundle.records())
@@ -106,8 +107,10 @@ def test_ingest_splits_the_export_without_losing_a_row(spark, odd_folder, tmp_pa
 
     loaded = ingest_export(spark, source, table, quarantine)
     assert values(loaded.drop("reject_reason")) == values(kpi)
-    assert values(spark.read.parquet(table)) == values(kpi.dropna(subset=["segment", "language_name"]))
-    reasons = spark.read.parquet(quarantine).selectExpr("segment IS NULL", "reject_reason").distinct()
+    usable = kpi.dropna(subset=["segment", "language_name"])
+    assert values(spark.read.parquet(table)) == values(usable)
+    rejected = spark.read.parquet(quarantine)
+    reasons = rejected.selectExpr("segment IS NULL", "reject_reason").distinct()
     assert values(reasons) == [(False, "no_language"), (True, "no_segment")]
 
 

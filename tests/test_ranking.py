@@ -20,7 +20,8 @@ SUNDAY = day("2024-03-17")
 def test_window_holds_both_of_its_sundays(spark):
     moments = ["2024-01-06T23:59:59", "2024-01-07", "2024-03-17T23:59:59", "2024-03-18"]
     calls = [call for size, when in zip([1, 2, 4, 8], moments) for call in facts(1, when, size)]
-    assert values(category_counts(warehouse(spark, fact_calls=calls), [SUNDAY]), "n_calls") == [(6,)]
+    counts = category_counts(warehouse(spark, fact_calls=calls), [SUNDAY])
+    assert values(counts, "n_calls") == [(6,)]
 
 
 def test_a_sundays_fact_feeds_eleven_snapshots_and_any_other_ten(spark):
@@ -54,7 +55,8 @@ def test_other_categories_are_ranked_apart_but_share_one_key(spark):
     sizes = {support.MUSIC: 2, support.CHESS: 3, support.UNCATEGORISED: 4, 999: 5}
     calls = [c for key, n in sizes.items() for c in facts(1, "2024-03-12", n, semester_key=key)]
     ranks = rank_history(warehouse(spark, fact_calls=calls), [SUNDAY])
-    assert values(ranks, "segment_key", "n_calls", "rank_calls") == [(-1, 0, -1), (-1, 2, 2), (-1, 3, 2)]
+    expected = [(-1, 0, -1), (-1, 2, 2), (-1, 3, 2)]
+    assert values(ranks, "segment_key", "n_calls", "rank_calls") == expected
 
 
 def test_volume_floor_moves_nobody_else(spark):
@@ -73,7 +75,8 @@ def test_blend_weights_choose_between_many_and_large_orders(spark, weights, rank
     inputs = warehouse(
         spark,
         fact_calls=facts(1, "2024-03-12", 10) + facts(2, "2024-03-12", 10),
-        fact_orders=facts(1, "2024-03-12", 3, stat_revenue=10) + facts(2, "2024-03-12", stat_revenue=90),
+        fact_orders=facts(1, "2024-03-12", 3, stat_revenue=10)
+        + facts(2, "2024-03-12", stat_revenue=90),
     )
     blended = blended_ranks(inputs, [SUNDAY], *weights)
     assert [rank for _, rank in values(blended, "rep_id", "rank_blended")] == ranks

@@ -31,7 +31,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_every_fault_of_a_schema_is_named(spark, tmp_path):
     pq.write_table(pa.table({"rep_id": ["1"], "rep_name": ["a"]}), tmp_path / "dim_rep.parquet")
-    with pytest.raises(SchemaError, match="rep_id is string, not bigint; column start_date is missing"):
+    faults = "column rep_id is string, not bigint; column start_date is missing"
+    with pytest.raises(SchemaError, match=faults):
         Warehouse.from_parquet(spark, str(tmp_path))["dim_rep"]
 
 
@@ -67,7 +68,8 @@ def write_csv(path: Path, **fields: str) -> str:
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    fields = dict.fromkeys(reversed(KPI.names), "") | {"note": "x", "rep_id": "5", "upsales": "1.50"}
+    fields = dict.fromkeys(reversed(KPI.names), "")
+    fields |= {"note": "x", "rep_id": "5", "upsales": "1.50"}
     kpi = read_kpi_export(spark, write_csv(tmp_path / "by_hand.csv", **fields), "csv")
     assert kpi.columns == KPI.names
     assert values(kpi, "rep_id", "upsales", "segment") == [(5, Decimal("1.50"), None)]
@@ -96,7 +98,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared"})
+    settings = {"spark.checkpoint.dir": "hdfs:/shared"}
+    configured = SimpleNamespace(sparkContext=context, conf=settings)
     assert shared_folder(configured) == "hdfs:/shared"
 
 

@@ -77,7 +77,8 @@ def rough_delivery(landing, monkeypatch):
         cuts = {name: len(tables[name]) // (2 + lag) for lag, name in enumerate(names)}
         for name, cut in cuts.items():
             landing.drop(name, tables[name][:cut])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        crash = pytest.raises(StreamingQueryException, match="stopped for the test")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(SlicedTable, "replace_slices", write_then_die)
             await_all(start())
         for name, cut in cuts.items():
@@ -108,7 +109,9 @@ def test_live_daily_totals(spark, landing, target, rough_delivery, odd, odd_fold
 def test_allocation_alerts(spark, landing, target, rough_delivery, odd, odd_folder, tmp_path):
     job, ranks = AllocationAlerts(spark, str(target)), RankTable(spark, str(tmp_path / "ranks"))
     ranks.backfill(odd, DEFAULT_PERIOD)
-    rough_delivery(job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), DEFAULT_PERIOD, ranks))
+    rough_delivery(
+        job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), DEFAULT_PERIOD, ranks)
+    )
     assert_as_defined(job.read(), odd_folder, "allocation_alerts")
 
 
@@ -123,7 +126,8 @@ def test_live_monthly_extract_and_its_meta(spark, landing, target, rough_deliver
     rough_delivery(["kpi_export"], lambda: job.start(landing.feed("kpi_export")))
     assert_as_defined(job.read(), odd_folder, "monthly_records_by_language")
 
-    variants = {row["variant"]: row for row in support.defined_rows(odd_folder, "monthly_bundle_meta")}
+    described = support.defined_rows(odd_folder, "monthly_bundle_meta")
+    variants = {row["variant"]: row for row in described}
     fields = ["date_min", "date_max", "months", "segments", "languages", "total_rows"]
     meta = spark.read.json(str(target / "meta")).selectExpr(
         "date(DateMin)", "date(DateMax)", "Months", "Schools", "Languages", "TotalRows"
@@ -133,7 +137,7 @@ def test_live_monthly_extract_and_its_meta(spark, landing, target, rough_deliver
 
 def test_a_batch_republishes_only_its_own_months(spark, landing, target):
     job = LiveMonthlyExtract(spark, str(target))
-    landing.drop("kpi_export", [kpi_row(1, "2024-01-05", calls=1), kpi_row(1, "2024-02-05", calls=2)])
+    landing.drop("kpi_export", [kpi_row(1, f"2024-0{n}-05", calls=n) for n in (1, 2)])
     query = job.start(landing.feed("kpi_export"), interval="100 milliseconds")
     try:
         query.processAllAvailable()
