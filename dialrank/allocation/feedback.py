@@ -17,7 +17,7 @@ from dialrank.kpi.view import WEEKLY_KEY
 from dialrank.operators.groups import with_group_totals
 from dialrank.operators.series import WeeklySeries
 from dialrank.ranking.history import TRACK
-from dialrank.ranking.team import on_roster
+from dialrank.ranking.team import on_roster, rostered_sundays
 from dialrank.sources.warehouse import Warehouse
 
 ARMS = ("experiment", "control")
@@ -29,7 +29,7 @@ def rank_feedback(warehouse: Warehouse, period: Period, ranks: DataFrame) -> Dat
         (F.col("segment_key") != OTHER_SEGMENT) & F.isnotnull("language_id")
     )
     weekly_calls = named.groupBy(*WEEKLY_KEY).agg(*sums("calls"))
-    weeks = on_roster(weekly_calls, warehouse["roster"], "rank_date")
+    weeks = on_roster(weekly_calls, rostered_sundays(warehouse, *period.kpi_days), "rank_date")
     peers = ["rank_date", "segment_key", "language_id"]
     last_week = ranks.selectExpr(
         "date_add(snapshot_date, 7) AS rank_date", *TRACK, "rank_calls AS prior_rank"

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
+from math import inf
 from operator import and_
 from typing import NamedTuple
 
@@ -31,11 +32,15 @@ class Move(NamedTuple):
     """Calls to move: a percentage of the segment's ranked calls, plus a fixed count."""
 
     percentage: float = 0
-    calls: int = 0
+    calls: float = 0
 
 
 # No move takes more than the giving rank has, so asking for everything empties that rank.
-SCENARIOS = {"ten_points": Move(percentage=10), "fixed_700": Move(calls=700), "all_r1": Move(100)}
+SCENARIOS = {
+    "ten_points": Move(percentage=10),
+    "fixed_700": Move(calls=700),
+    "all_r1": Move(calls=inf),
+}
 
 
 def validity(ranks: DataFrame, metrics: Sequence[str] = VALIDITY_METRICS) -> DataFrame:

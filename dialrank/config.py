@@ -37,6 +37,7 @@ ABSENT = 0
 # The two volumes that a conversion rate, and so a rank, can be based on.
 BASES = ("calls", "contacted")
 
+# How far back a rank looks, and for how long a rep counts as new.
 WINDOW_WEEKS = 10
 NEW_HIRE_DAYS = 60
 
@@ -54,6 +55,7 @@ class Sample(NamedTuple):
     contacted: int
 
 
+# From these volumes on, a rate shows a direction; and from these on, it can be acted upon.
 MEDIUM_CONFIDENCE = Sample(calls=200, contacted=30)
 HIGH_CONFIDENCE = Sample(calls=1000, contacted=100)
 
@@ -91,8 +93,9 @@ class Period:
         return [self.first_sunday + timedelta(weeks=week) for week in range(weeks + 1)]
 
     @property
-    def kpi_end(self) -> date:
-        return self.run_date - timedelta(days=1)
+    def kpi_days(self) -> tuple[date, date]:
+        """The first and the last day that has daily figures."""
+        return self.kpi_start, self.run_date - timedelta(days=1)
 
 
 # What the named queries report on unless they are given a period. Fixed, so that results repeat.

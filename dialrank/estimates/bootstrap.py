@@ -22,12 +22,12 @@ _SUMS = [f"{side}_{measure}" for side in _SIDES for measure in ("calls", "cents"
 
 # Reps are hashed into this many pools per segment, and the pools are resampled. While reps are few,
 # nearly each has a pool alone. Beyond that the work stops growing, and the interval's width stays
-# within about 1% of that from resampling reps one by one.
-_POOLS = 4096
+# within about 2% of that from resampling reps one by one.
+_POOLS = 1024
 
 
 def advantage_interval(
-    rows: DataFrame, replicates: int = 1000, level: float = 0.95, min_reps: int = 20, seed: int = 0
+    rows: DataFrame, replicates: int = 4000, level: float = 0.95, min_reps: int = 20, seed: int = 0
 ) -> DataFrame:
     """Per segment: R4's revenue per call minus R1's, with a percentile interval around it.
 

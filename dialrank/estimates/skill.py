@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialrank.functions.dates import month_start
 from dialrank.functions.measures import at_least_zero, ratio, sums
-from dialrank.operators.groups import with_group_totals
+from dialrank.operators.groups import gathered_by, with_group_totals
 from dialrank.sources.scratch import materialize
 
 _MARKET = ["segment", "language_name", "month"]
@@ -51,8 +51,7 @@ def mix_adjusted_skill(rows: DataFrame, iterations: int = 10, prior_orders: floa
     """
     labelled = rows.where("language_name IS NOT NULL")
     months = labelled.withColumn("month", month_start("activity_date"))
-    cells = calling_totals(months, "rep_id", *_MARKET)
-    cells = cells.repartition("rep_id").sortWithinPartitions("rep_id")
+    cells = gathered_by(calling_totals(months, "rep_id", *_MARKET), "rep_id")
     due = F.col("calls") * F.col("market_rate")
 
     def skill(orders: Column, expected: Column) -> Column:

@@ -73,7 +73,7 @@ def course_segments(warehouse: Warehouse) -> DataFrame:
 
 def in_reporting_range(period: Period) -> Column:
     """Whether a fact happened on a day that the KPIs cover."""
-    return within_days("activity_ts", period.kpi_start, period.kpi_end)
+    return within_days("activity_ts", *period.kpi_days)
 
 
 def kpi_activity(

@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.config import Period, sunday_on_or_before
-from dialrank.functions.dates import is_sunday, week_start, weeks_crossed
+from dialrank.config import Period
+from dialrank.functions.dates import week_start, weeks_crossed
 from dialrank.functions.measures import at_least_zero, count_sum, percent, sums
 from dialrank.kpi.daily import in_reporting_range
 from dialrank.operators.joins import stack
+from dialrank.ranking.team import rostered_sundays
 from dialrank.sources.schemas import FACTS
 from dialrank.sources.warehouse import Warehouse
 
 
 def roster_gaps(warehouse: Warehouse, period: Period) -> DataFrame:
-    """Per week: reps on the roster, reps with call rows, those who are only one of the two, and the
-    calls that the KPI view loses because their rep is not listed.
+    """Per week: how the reps on the roster differ from the reps who have call rows.
+
+    Idle reps are listed but did not call. Unlisted reps called, and the KPI view loses their calls.
     """
-    first_week = sunday_on_or_before(period.kpi_start)
-    listings = (
-        warehouse["roster"]
-        .select("rep_id", F.col("snapshot_date").alias("rank_date"), F.lit(True).alias("listed"))
-        .where(is_sunday("rank_date") & F.col("rank_date").between(first_week, period.kpi_end))
+    listings = rostered_sundays(warehouse, *period.kpi_days).selectExpr(
+        "rep_id", "explode(rostered) AS rank_date", "true AS listed"
     )
     calls = (
         warehouse["fact_calls"]

@@ -70,7 +70,7 @@ def fact_outcomes(warehouse: Warehouse, period: Period) -> DataFrame:
     amount = (count_sum("counter") + money_sum("upsales")).cast(MONEY)
     return (
         with_presence(weeks, "rep_id", warehouse["dim_rep"], "known_rep")
-        .join(rostered_sundays(warehouse["roster"]), "rep_id", "left")
+        .join(rostered_sundays(warehouse, *period.kpi_days), "rep_id", "left")
         .groupBy("table_name", outcome)
         .agg(*sums("n_rows"), amount.alias("amount"))
         .withColumn("row_share", share_within("n_rows", ["table_name"]))
@@ -120,7 +120,7 @@ def unranked_activity(warehouse: Warehouse, period: Period, ranks: DataFrame) ->
     ranks and activity on one timeline per rep, segment and language.
     """
     named = daily_totals(warehouse, period).where(F.col("segment_key") != OTHER_SEGMENT)
-    active = with_labels(named, warehouse).select(*WEEKLY_KEY, "calls", "stat_revenue")
+    active = with_labels(named, warehouse, period).select(*WEEKLY_KEY, "calls", "stat_revenue")
     ranked = ranks.select(F.col("snapshot_date").alias("rank_date"), *TRACK, "rank_calls")
     timeline = (
         stack([active, ranked])

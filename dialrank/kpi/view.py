@@ -11,7 +11,7 @@ from dialrank.config import Period
 from dialrank.functions.measures import rates, sums
 from dialrank.kpi.daily import course_segments, daily_totals
 from dialrank.ranking.history import TRACK, rank_history
-from dialrank.ranking.team import on_roster
+from dialrank.ranking.team import on_roster, rostered_sundays
 from dialrank.sources.schemas import KPI
 from dialrank.sources.warehouse import Warehouse
 
@@ -33,22 +33,21 @@ def segment_names(warehouse: Warehouse) -> DataFrame:
     return warehouse["dim_semester"].toDF("segment_key", "segment")
 
 
-def with_labels(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def with_labels(rows: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
     """Name the segment, language and rep, keeping rows of reps on that week's roster.
 
     The rep's name is joined last, so that this long text never passes through a shuffle of the
     rows.
     """
-    named = rows.join(segment_names(warehouse), "segment_key").join(
-        warehouse["dim_language"], "language_id"
-    )
-    rostered = on_roster(named, warehouse["roster"], "rank_date")
+    named = rows.join(segment_names(warehouse), "segment_key")
+    named = named.join(warehouse["dim_language"], "language_id")
+    rostered = on_roster(named, rostered_sundays(warehouse, *period.kpi_days), "rank_date")
     return rostered.join(warehouse["dim_rep"].select("rep_id", "rep_name"), "rep_id")
 
 
 def keyed_kpi_view(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
     """The view's rows, which here still carry ``segment_key`` and ``language_id``."""
-    return with_labels(attach_ranks(daily_totals(warehouse, period), ranks), warehouse)
+    return with_labels(attach_ranks(daily_totals(warehouse, period), ranks), warehouse, period)
 
 
 def kpi_view(warehouse: Warehouse, period: Period, ranks: DataFrame | None = None) -> DataFrame:

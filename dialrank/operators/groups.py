@@ -30,6 +30,15 @@ def fits_one_task(rows: DataFrame, largest_group: int | None) -> bool:
     return largest_group is not None and largest_group <= max_window_rows(rows.sparkSession)
 
 
+def gathered_by(rows: DataFrame, key: str) -> DataFrame:
+    """Put each key's rows side by side. For rows that are already summed to a few per key.
+
+    Whatever is grouped by that key afterwards needs no shuffle, however much the rows fan out, and
+    the sums being updated stay in the processor's cache.
+    """
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
 def with_group_totals(
     rows: DataFrame,
     group: Sequence[str],

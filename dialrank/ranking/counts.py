@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from dialrank.config import CONTACT_ACTION, QUALITY_LEAD_FLAG, WINDOW_WEEKS
 from dialrank.functions.dates import within_days
 from dialrank.functions.measures import sums
+from dialrank.operators.groups import gathered_by
 from dialrank.operators.joins import stack
 from dialrank.operators.windows import Span, Tally, stretch_start, windowed_sums
-from dialrank.ranking.team import on_roster, with_tenure
+from dialrank.ranking.team import on_roster, rostered_sundays, with_tenure
 from dialrank.sources.warehouse import Warehouse
 
 COUNTS = ("n_calls", "n_contacted", "n_reg")
@@ -90,12 +91,10 @@ def team_windows(
     labels: Sequence[str],
 ) -> DataFrame:
     """Turn sums per stretch into tallies per Sunday, for the known reps on that Sunday's roster."""
-    # Moving the stretches to their rep first keeps the tenfold fan-out from ever being shuffled,
-    # and with a rep's rows side by side the sums that they update stay in the processor's cache.
-    by_rep = stretches.repartition("rep_id").sortWithinPartitions("rep_id")
+    by_rep = gathered_by(stretches, "rep_id")
     windows = windowed_sums(by_rep, ["rep_id", *labels, "language_id"], tallies, sundays)
-    rostered = on_roster(windows, warehouse["roster"], "snapshot_date")
-    return with_tenure(rostered, warehouse["dim_rep"])
+    team = rostered_sundays(warehouse, min(sundays), max(sundays))
+    return with_tenure(on_roster(windows, team, "snapshot_date"), warehouse["dim_rep"])
 
 
 def window_tallies(

@@ -8,18 +8,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialrank.config import sunday_on_or_before
 from dialrank.functions.dates import is_new_hire, is_sunday, months_crossed, weeks_crossed
 from dialrank.operators.windows import is_one_of
 from dialrank.sources.warehouse import Warehouse
 
 
-def rostered_sundays(roster: DataFrame) -> DataFrame:
-    """One row per rep, with the Sundays that list them in the array ``rostered``.
+def rostered_sundays(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """One row per rep, with the array ``rostered`` of their Sundays in the weeks of those days.
 
-    The calendar bounds the array. In this shape the roster joins on the rep alone, as ``dim_rep``
-    does, so rows that are partitioned by rep meet both without another shuffle.
+    In this shape the roster joins on the rep alone, as ``dim_rep`` does, so rows that are
+    partitioned by rep meet both without another shuffle.
     """
-    listed = roster.where(is_sunday("snapshot_date"))
+    in_range = F.col("snapshot_date").between(sunday_on_or_before(first_day), last_day)
+    listed = warehouse["roster"].where(in_range & is_sunday("snapshot_date"))
     return listed.groupBy("rep_id").agg(F.collect_set("snapshot_date").alias("rostered"))
 
 
@@ -28,9 +30,9 @@ def is_rostered(sunday: str) -> Column:
     return F.array_contains("rostered", F.col(sunday))
 
 
-def on_roster(rows: DataFrame, roster: DataFrame, sunday: str) -> DataFrame:
-    """The rows whose rep is listed on the Sunday in their column ``sunday``."""
-    return rows.join(rostered_sundays(roster), "rep_id").where(is_rostered(sunday)).drop("rostered")
+def on_roster(rows: DataFrame, team: DataFrame, sunday: str) -> DataFrame:
+    """The rows whose rep is listed in ``team``, a ``rostered_sundays``, on the row's ``sunday``."""
+    return rows.join(team, "rep_id").where(is_rostered(sunday)).drop("rostered")
 
 
 def with_tenure(rows: DataFrame, reps: DataFrame) -> DataFrame:

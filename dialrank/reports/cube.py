@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialrank.functions.dates import month_label, month_start
 from dialrank.functions.labels import rank_label
 from dialrank.functions.measures import rates, sums
+from dialrank.operators.groups import gathered_by
 from dialrank.reports.rows import report_rows
 
 _FILTERS = ["month", "segment", "language_name", "rank_label"]
@@ -17,21 +18,20 @@ _SUMS = ("calls", "contacted", "orders", "acquisitions", "revenue")
 def filter_cube(kpi: DataFrame) -> DataFrame:
     """Sums and exact numbers of reps by month, segment, language and call rank; null means all.
 
-    Days are summed to months before the cube multiplies the rows by sixteen.
+    ``cube`` with a distinct count would shuffle every rep once for each cell that they are in. Here
+    each rep's own cube is built where their rows lie, and only the cells' totals are shuffled.
     """
-    rows = report_rows(kpi, revenue="actual_revenue").where("language_name IS NOT NULL")
-    month = month_start("activity_date").alias("month")
-    grain = [month, "segment", "language_name", "rank_calls", "rep_id"]
-    finest = rows.groupBy(*grain).agg(*sums(*_SUMS))
-    cells = (
-        finest.withColumn("rank_label", rank_label("rank_calls"))
-        .cube(*_FILTERS)
-        .agg(*sums(*_SUMS), F.count_distinct("rep_id").alias("n_reps"))
-    )
-    return cells.select(
-        month_label("month").alias("month_label"),
-        *_FILTERS[1:],
-        *_SUMS,
-        "n_reps",
-        *rates("revenue_per_call"),
+    months = (
+        report_rows(kpi, revenue="actual_revenue")
+        .where("language_name IS NOT NULL")
+        .withColumn("month", month_start("activity_date"))
+        .groupBy("rep_id", "month", "segment", "language_name", "rank_calls")
+        .agg(*sums(*_SUMS))
     )
+    settings = gathered_by(months, "rep_id").withColumn("rank_label", rank_label("rank_calls"))
+    for name in _FILTERS:
+        settings = settings.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    own_cubes = settings.groupBy("rep_id", *_FILTERS).agg(*sums(*_SUMS))
+    cells = own_cubes.groupBy(*_FILTERS).agg(*sums(*_SUMS), F.count("*").alias("n_reps"))
+    month = month_label("month").alias("month_label")
+    return cells.select(month, *cells.columns[1:], *rates("revenue_per_call"))

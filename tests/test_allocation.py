@@ -86,6 +86,12 @@ def test_uplift_never_moves_more_calls_than_the_weakest_rank_has(spark):
     ]
 
 
+def test_the_weakest_rank_can_be_emptied_despite_negative_calls_elsewhere(spark):
+    rows = rows_of(spark, *by_rank((800, 0), (-500, 0), (0, 0), (100, 100)))
+    emptied = ranks.uplift_scenarios(rows).where("scenario = 'all_r1'")
+    assert values(emptied, "calls_moved") == [(800,)]
+
+
 def test_a_rank_half_as_good_again_as_the_next_may_exceed_the_cap(spark):
     rows = rows_of(spark, *by_rank((5, 0), (45, "4.50"), (50, "7.50")))
     assert values(ranks.share_limits(rows), "rank_calls", "calls", "under_floor", "over_cap") == [

@@ -22,7 +22,7 @@ def evaluate(spark, schema, rows, *columns):
 def test_period_ranks_today_but_reports_only_until_yesterday():
     period = Period(run_date=day("2024-01-14"))
     assert period.sundays == [day("2023-12-31"), day("2024-01-07"), day("2024-01-14")]
-    assert period.kpi_end == day("2024-01-13")
+    assert period.kpi_days == (day("2024-01-01"), day("2024-01-13"))
 
 
 @pytest.mark.parametrize(
