@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialrank.allocation.gaps import OVER_ALLOCATED, UNDER_ALLOCATED, with_call_gap
 from dialrank.allocation.ranks import Move, uplift_scenarios, validity
 from dialrank.allocation.reps import opportunities
-from dialrank.functions.labels import HIGH, MEDIUM, confidence, rank_label
+from dialrank.functions.labels import HIGH, MEDIUM, Pseudonyms, confidence, rank_label
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack
 from dialrank.reports.rows import call_rank_totals, condense
@@ -34,7 +34,7 @@ _HOLD = "Hold the present allocation until the sample is larger."
 _TRIAL_POINTS = 10
 
 
-def headlines(rows: DataFrame) -> DataFrame:
+def headlines(rows: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFrame:
     """A segment's findings, at most one per topic, each with a figure, a sentence and advice.
 
     Advice to move calls is withheld where the segment's sample is too small. Reps appear only under
@@ -42,7 +42,7 @@ def headlines(rows: DataFrame) -> DataFrame:
     """
     reps = materialize(condense(rows))
     ranks = materialize(condense(reps, ["segment"]))
-    scores = scorecard(reps)
+    scores = scorecard(reps, pseudonyms)
     segments = ranks.groupBy("segment").agg(*sums("calls", "contacted", "revenue"))
     segments = segments.withColumn("confidence", confidence())
     findings = stack(

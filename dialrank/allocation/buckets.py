@@ -58,9 +58,10 @@ def assign_buckets(warehouse: Warehouse, period: Period, ranks: DataFrame) -> Da
     The rank is that of the language in which the rep calls most. ``ranks`` is read twice, so it
     should be the stored rank table or otherwise materialised.
     """
-    view = keyed_kpi_view(warehouse, period, ranks).where(F.col("segment_key") != OTHER_SEGMENT)
+    call_ranks = ranks.withColumn("rank_contacted", F.lit(None).cast("int"))
+    view = keyed_kpi_view(warehouse, period, call_ranks).withColumn("segment", F.col("segment_key"))
     scores = (
-        scorecard(report_rows(view.withColumn("segment", F.col("segment_key"))))
+        scorecard(report_rows(view.where(F.col("segment_key") != OTHER_SEGMENT)))
         .where(reaches(HIGH_CONFIDENCE, "segment_calls", "segment_contacted"))
         .withColumnRenamed("segment", "segment_key")
     )

@@ -10,7 +10,7 @@ from dialrank.allocation.feedback import rank_feedback
 from dialrank.allocation.targets import call_targets
 from dialrank.config import DEFAULT_PERIOD, Period
 from dialrank.ranking.history import RANK_KEY, segment_ranks
-from dialrank.reports.rows import RANK_PAIR, report_rows
+from dialrank.reports.rows import report_rows
 from dialrank.reports.scorecard import scorecard
 from dialrank.reports.summary import rank_totals
 from dialrank.sources.exports import kpi_sheet
@@ -96,8 +96,8 @@ def allocation_buckets(
 ) -> DataFrame:
     """Each currently ranked rep's bucket: exploit, develop or explore."""
     warehouse = Warehouse.from_parquet(spark, folder)
-    weekly = segment_ranks(warehouse, period.sundays)
-    weekly = materialize(weekly.select(*RANK_KEY, *RANK_PAIR, "n_calls", "is_new_hire"))
+    weekly = segment_ranks(warehouse, period.sundays, ["calls"])
+    weekly = materialize(weekly.select(*RANK_KEY, "rank_calls", "n_calls", "is_new_hire"))
     return buckets.assign_buckets(warehouse, period, weekly)
 
 

@@ -29,7 +29,8 @@ def caller_sketches(warehouse: Warehouse, first_day: date, last_day: date) -> Da
     """Per week, category and language: the number of calls, and a sketch of the reps who made them.
 
     Each week has two ``stretch`` rows, its Sunday and the rest, so that they add up both to any
-    range of weeks and to a trailing window that ends on a Sunday.
+    range of weeks and to a trailing window that ends on a Sunday. Calls are counted per rep first,
+    since Spark would otherwise sort them all to build this many sketches.
     """
     return (
         warehouse["fact_calls"]

@@ -35,7 +35,8 @@ def truncated_ratio(
     numerator, denominator = as_column(numerator), as_column(denominator)
     rest = (numerator % denominator).cast("decimal(20,2)") * Decimal(10**_STORED_PLACES)
     decimals = _whole_quotient(rest, denominator) * Decimal(1).scaleb(-_STORED_PLACES)
-    value = F.when(denominator != 0, _whole_quotient(numerator, denominator) + decimals)
+    needs_dividing = (numerator != 0) & (denominator != 0)
+    value = F.when(needs_dividing, _whole_quotient(numerator, denominator) + decimals)
     return F.coalesce(value, F.lit(0)).cast(f"decimal({precision},{_STORED_PLACES})")
 
 

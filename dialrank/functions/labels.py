@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,14 +29,20 @@ def segment_key(category: ColumnOrName, keys: Mapping[str, int] = SEGMENT_KEYS)
     return F.coalesce(lookup[as_column(category)], F.lit(OTHER_SEGMENT)).cast("long")
 
 
-def pseudonym(rep_id: ColumnOrName, salt: str = "", digits: int = 6) -> Column:
-    """The name under which a rep is published, such as ``Rep-A1D0C6`` for id 42.
+@dataclass(frozen=True)
+class Pseudonyms:
+    """How reps are named in public. By default, id 42 becomes ``Rep-A1D0C6``.
 
     The default is not anonymous: small ids can be found by trying them all, and reps can collide.
     A secret ``salt`` prevents the first, and more ``digits`` make the second unlikely.
     """
-    text = F.concat(F.lit(salt), as_column(rep_id).cast("long").cast("string"))
-    return F.concat(F.lit("Rep-"), F.upper(F.substring(F.md5(text), 1, digits)))
+
+    salt: str = field(default="", repr=False)
+    digits: int = 6
+
+    def of(self, rep_id: ColumnOrName) -> Column:
+        text = F.concat(F.lit(self.salt), as_column(rep_id).cast("long").cast("string"))
+        return F.concat(F.lit("Rep-"), F.upper(F.substring(F.md5(text), 1, self.digits)))
 
 
 def is_ranked(rank: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialrank.functions import ColumnOrName
@@ -73,8 +73,7 @@ def with_running_totals(
     own, and then shifted by the total of the pieces before it.
     """
     if fits_one_task(rows, largest_group):
-        whole_group = Window.partitionBy(*group)
-        so_far = _up_to_current_row(group, order)
+        so_far, whole_group = _frames(group, order)
         return rows.withColumns(
             {f"running_{value}": F.sum(value).over(so_far) for value in values}
             | {f"total_{value}": F.sum(value).over(whole_group) for value in values}
@@ -85,7 +84,7 @@ def with_running_totals(
     ranged = rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
     ranged = materialize(ranged)
     offsets = materialize(_piece_offsets(ranged, group, values))
-    so_far = _up_to_current_row(piece, order)
+    so_far, _ = _frames(piece, order)
     shifted = {f"running_{v}": F.col(f"_before_{v}") + F.sum(v).over(so_far) for v in values}
     return (
         join_null_safe(ranged, offsets, piece, "left")
@@ -94,15 +93,18 @@ def with_running_totals(
     )
 
 
-def _up_to_current_row(group: Sequence[str], order: Sequence[ColumnOrName]):
+def _frames(group: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[WindowSpec, WindowSpec]:
+    """The rows so far, and the whole group. Sharing one ordering, they are computed in one pass."""
     ordered = Window.partitionBy(*group).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    )
 
 
 def _piece_offsets(ranged: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per piece. A group has at most as many pieces as the shuffle has partitions."""
-    whole_group = Window.partitionBy(*group)
-    so_far = _up_to_current_row(group, ["_piece"])
+    so_far, whole_group = _frames(group, ["_piece"])
     pieces = ranged.groupBy(*group, "_piece").agg(*(F.sum(value).alias(value) for value in values))
     return pieces.select(
         *group,

@@ -24,7 +24,6 @@ class DailyTotalsTable:
 
     def __init__(self, spark: SparkSession, path: str, slice_by: str = "activity_date") -> None:
         self._table = SlicedTable(spark, path, DAILY_TOTALS, slice_by)
-        self._merger = BatchMerger(self._table, keep=any_nonzero(), log=_net_changes)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -34,17 +33,17 @@ class DailyTotalsTable:
         self._table.replace_all(daily_totals(warehouse, period))
 
     def merge_facts(self, new_facts: Warehouse, period: Period, batch: str) -> DataFrame:
-        """Add the facts of a warehouse that holds only new ones, and return the net ``changes``."""
-        self.add(daily_totals(new_facts, period), batch)
-        return self.changes(batch)
+        """Add the facts of a warehouse that holds only new ones, unless ``batch`` was added before.
 
-    def add(self, totals: DataFrame, batch: str | int) -> None:
-        """Add daily totals to the stored ones, unless a batch of this name was added before."""
-        self._merger.merge(batch, totals.where(any_nonzero()), _added)
+        Returns the rows that the batch inserted, updated or deleted, with their values afterwards.
+        """
+        merger = BatchMerger(self._table, keep=any_nonzero(), log=_net_changes)
+        merger.merge(batch, daily_totals(new_facts, period), _added)
+        return merger.logged(batch)
 
-    def changes(self, batch: str | int) -> DataFrame:
-        """The rows that a batch inserted, updated or deleted, with their values afterwards."""
-        return self._merger.logged(batch)
+    def add(self, totals: DataFrame, batch: str | int) -> None:
+        """Like ``merge_facts``, for totals that are already summed, and without a log."""
+        BatchMerger(self._table, keep=any_nonzero()).merge(batch, totals, _added)
 
 
 def _added(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.functions.labels import pseudonym
+from dialrank.functions.labels import Pseudonyms
 
 
-def directory(reps: DataFrame) -> DataFrame:
+def directory(reps: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFrame:
     """Each rep's pseudonym, and whether others share it and so are merged with them when published.
 
     Distinct ids spread evenly over 16 million pseudonyms, so no window here is much larger than
@@ -16,7 +16,7 @@ def directory(reps: DataFrame) -> DataFrame:
     """
     namesakes = Window.partitionBy("rep")
     n_sharing = F.count("*").over(namesakes)
-    return reps.select("rep_id", "rep_name", pseudonym("rep_id").alias("rep")).withColumns(
+    return reps.select("rep_id", "rep_name", pseudonyms.of("rep_id").alias("rep")).withColumns(
         {
             "n_sharing": n_sharing,
             "collides": n_sharing > 1,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from dialrank.config import BASES
+from dialrank.functions.labels import Pseudonyms
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack
 from dialrank.reports import summary
@@ -17,7 +18,7 @@ from dialrank.reports.scorecard import PUBLISHED_COLUMNS, publishable, scorecard
 from dialrank.session import run_together
 from dialrank.sources.exports import read_json, write_dataset
 from dialrank.sources.schemas import AMOUNT, DATE, LONG, TEXT, schema
-from dialrank.sources.scratch import materialize
+from dialrank.sources.scratch import materialize, temporary_scratch
 
 RANK_SECTIONS = {basis: f"seg_rank_{basis}" for basis in BASES}
 
@@ -42,34 +43,34 @@ SECTIONS = {
 }
 
 
-def _rank_section(basis: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: summary.rank_report(rows).where(F.col("basis") == basis)
-
-
-_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "totals": summary.grand_totals,
-    "segments": summary.segment_totals,
-    **{section: _rank_section(basis) for basis, section in RANK_SECTIONS.items()},
-    "employees": lambda rows: publishable(scorecard(rows)),
-}
-
-
 class SummaryBundle:
     """A folder with one JSON Lines dataset per section."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, pseudonyms: Pseudonyms = Pseudonyms()
+    ) -> None:
         self._spark = spark
         self._path = path
+        self._pseudonyms = pseudonyms
 
     def publish(self, kpi: DataFrame) -> None:
-        """Replace all sections, which are built side by side from one scan of ``kpi``."""
-        rows = materialize(condense(report_rows(kpi)))
-
-        def writer(section: str) -> Callable[[], None]:
-            allowed, path = SECTIONS[section].names, f"{self._path}/{section}"
-            return lambda: write_dataset(_BUILDERS[section](rows).select(allowed), path, "json")
-
-        run_together(self._spark, [writer(section) for section in SECTIONS])
+        """Replace all sections, which are written side by side from one scan of ``kpi``."""
+        with temporary_scratch():
+            sections = self._sections(materialize(condense(report_rows(kpi))))
+            run_together(self._spark, [partial(self._write, *entry) for entry in sections.items()])
+
+    def _sections(self, rows: DataFrame) -> dict[str, DataFrame]:
+        ranks = summary.rank_report(rows)
+        return {
+            "totals": summary.grand_totals(rows),
+            "segments": summary.segment_totals(rows),
+            **{name: ranks.where(F.col("basis") == basis) for basis, name in RANK_SECTIONS.items()},
+            "employees": publishable(scorecard(rows, self._pseudonyms)),
+        }
+
+    def _write(self, section: str, records: DataFrame) -> None:
+        declared_fields = records.select(SECTIONS[section].names)
+        write_dataset(declared_fields, f"{self._path}/{section}", "json")
 
     def read(self, section: str) -> DataFrame:
         return read_json(self._spark, f"{self._path}/{section}", SECTIONS[section])

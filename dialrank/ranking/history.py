@@ -59,7 +59,7 @@ def rank_history(
     A rep who sells two categories outside the named segments therefore has two rows with key -1.
     """
     counts = category_counts(warehouse, sundays, weeks)
-    peers = ["snapshot_date", "category", "language_id"]
+    peers = ["snapshot_date", "category_id", "language_id"]
     ranked = with_conversion_ranks(counts, peers, warehouse.headcount)
     return ranked.withColumn("segment_key", segment_key("category")).select(RANK_HISTORY.names)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from dialrank.config import LIVE_LANGUAGES, LIVE_SEGMENTS
 from dialrank.functions.dates import month_label, month_start
-from dialrank.functions.labels import is_among, pseudonym, rank_label
+from dialrank.functions.labels import Pseudonyms, is_among, rank_label
 from dialrank.functions.measures import MONEY_MEASURES, count_sum, percent, sums
 from dialrank.operators.joins import stack
 from dialrank.reports.rows import MEASURES, condense, date_bounds, report_rows
@@ -46,6 +46,7 @@ class Extract:
     segments: Sequence[str] | None = None
     languages: Sequence[str] | None = None
     scope_tag: str | None = None
+    pseudonyms: Pseudonyms = Pseudonyms()
 
     def __post_init__(self) -> None:
         if self.languages is not None and not self.by_language:
@@ -102,18 +103,18 @@ def sum_records(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     return rows.groupBy(*labels).agg(*sums(*MEASURES, "n_rows"), *date_bounds())
 
 
-def labelled_months(kpi: DataFrame, by_language: bool = True) -> DataFrame:
+def labelled_months(kpi: DataFrame, extract: Extract) -> DataFrame:
     """Sums per month, segment, language, rep id and pair of ranks, with the labels to publish.
 
     Revenue is realised revenue here. Grouping by the raw keys first means that the costly labels, a
     hash and a formatted date, are made once per group instead of once per day.
     """
     keys = [month_start("activity_date").alias("month"), "segment", "rep_id"]
-    keys += ["language_name"] if by_language else []
+    keys += ["language_name"] if extract.by_language else []
     return condense(report_rows(kpi, revenue="actual_revenue"), keys).withColumns(
         {
             "month": month_label("month"),
-            "rep": pseudonym("rep_id"),
+            "rep": extract.pseudonyms.of("rep_id"),
             "call_label": rank_label("rank_calls"),
             "contact_label": rank_label("rank_contacted"),
         }
@@ -122,7 +123,7 @@ def labelled_months(kpi: DataFrame, by_language: bool = True) -> DataFrame:
 
 def monthly_records(kpi: DataFrame, extract: Extract) -> DataFrame:
     """The extract's records under their long names. Reps who share a pseudonym are merged."""
-    months = labelled_months(kpi.where(extract.uses()), extract.by_language)
+    months = labelled_months(kpi.where(extract.uses()), extract)
     return sum_records(months, extract.labels)
 
 
@@ -162,11 +163,11 @@ def contents(extract: Extract) -> list[Column]:
     ]
 
 
-def describe_extracts(kpi: DataFrame, extracts: Iterable[Extract]) -> DataFrame:
-    """One row per extract with its ``contents`` and ``retention``, all from one scan of ``kpi``."""
+def describe_extracts(kpi: DataFrame) -> DataFrame:
+    """One row for each of the ``EXTRACTS``, with its contents and retention, from one scan."""
     by_language = (F.grouping("language_name") == 0).alias("by_language")
     records = (
-        labelled_months(kpi)
+        labelled_months(kpi, BY_LANGUAGE)
         .groupingSets([BY_LANGUAGE.labels, BY_SEGMENT.labels], *BY_LANGUAGE.labels)
         .agg(by_language, *sums("n_rows"), *date_bounds())
     )
@@ -178,5 +179,5 @@ def describe_extracts(kpi: DataFrame, extracts: Iterable[Extract]) -> DataFrame:
             *retention(extract),
             F.lit(extract.scope_tag).cast(TEXT).alias("scope_tag"),
         )
-        for extract in extracts
+        for extract in EXTRACTS.values()
     )

@@ -76,7 +76,7 @@ def top_reps_by_order_rate(
 
 def monthly_bundle_meta(spark: SparkSession, folder: str) -> DataFrame:
     """What each variant of the monthly extract covers, and how much of the export it keeps."""
-    return monthly.describe_extracts(kpi_sheet(spark, folder), monthly.EXTRACTS.values())
+    return monthly.describe_extracts(kpi_sheet(spark, folder))
 
 
 def export_quality_profile(spark: SparkSession, folder: str) -> DataFrame:

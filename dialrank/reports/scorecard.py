@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dialrank.config import MEDIUM_CONFIDENCE
 from dialrank.functions.exact import Quotient, ratio_sort_key
-from dialrank.functions.labels import HIGH, MEDIUM, confidence, is_among, is_ranked, pseudonym
+from dialrank.functions.labels import HIGH, MEDIUM, Pseudonyms, confidence, is_among, is_ranked
 from dialrank.functions.measures import (
     lift,
     measure_sum,
@@ -59,7 +59,7 @@ def ranked_sums(has_call_rank: Column) -> list[Column]:
     return [measure_sum(name, has_call_rank).alias(f"ranked_{name}") for name in _BASELINE_SUMS]
 
 
-def rep_efficiency(rows: DataFrame) -> DataFrame:
+def rep_efficiency(rows: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFrame:
     """Sums, mean ranks, rates and confidence per segment and rep, from ``report_rows``."""
     reps = rows.groupBy("segment", "rep_id").agg(
         *sums(*_SUMS),
@@ -67,7 +67,7 @@ def rep_efficiency(rows: DataFrame) -> DataFrame:
         *ranked_sums(is_ranked("rank_calls")),
     )
     return reps.select(
-        "*", pseudonym("rep_id").alias("rep"), *rates(*_RATES), confidence().alias("confidence")
+        "*", pseudonyms.of("rep_id").alias("rep"), *rates(*_RATES), confidence().alias("confidence")
     )
 
 
@@ -107,9 +107,9 @@ def with_baseline(reps: DataFrame) -> DataFrame:
     return compared.withColumns(_baseline_rates("baseline")).withColumns(lifts)
 
 
-def scorecard(rows: DataFrame) -> DataFrame:
+def scorecard(rows: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFrame:
     """One row per segment and rep with ``SCORECARD_COLUMNS`` and the sums behind the baseline."""
-    return with_baseline(rep_efficiency(rows))
+    return with_baseline(rep_efficiency(rows, pseudonyms))
 
 
 def revenue_multiple() -> Quotient:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from dialrank.sources.exports import WRITE_OPTIONS, write_dataset
 from dialrank.sources.files import Location, replacing
+from dialrank.sources.schemas import LONG, extended
 
 
 class SlicedTable:
@@ -88,12 +89,12 @@ class BatchLog:
         self._path = str(path)
         self._schema = schema
 
-    def write(self, batch: str | int, rows: DataFrame) -> DataFrame:
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch, and return it as stored."""
         folder = f"{self._path}/batch={batch}"
         write_dataset(rows.select(self._schema.names), folder)
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def read(self) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._path)
+        """All batches, each row with the number of its ``batch``."""
+        return self._spark.read.schema(extended(self._schema, batch=LONG)).parquet(self._path)

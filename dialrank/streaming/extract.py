@@ -39,7 +39,7 @@ class LiveMonthlyExtract:
         return self._bundle.read()
 
     def _republish(self, kpi: DataFrame, batch_id: int) -> None:
-        self._merger.merge(batch_id, labelled_months(kpi, self._extract.by_language), self._added)
+        self._merger.merge(batch_id, labelled_months(kpi, self._extract), self._added)
         latest_count = F.max_by("n_records", "batch").alias("n_records")
         logged = self._merger.logged()
         cells = logged.groupBy(*self._extract.filters).agg(latest_count, *date_bounds())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialrank.config import HIGH_CONFIDENCE, MEDIUM_CONFIDENCE, Sample
+from dialrank.config import HIGH_CONFIDENCE, MEDIUM_CONFIDENCE
 from dialrank.functions.labels import confidence, reaches
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack
@@ -16,37 +18,20 @@ from dialrank.sources.tables import BatchLog, SlicedTable
 from dialrank.streaming.feeds import start_batches
 
 _REP = ["segment", "rep_id"]
-_VOLUMES = {"segment": TEXT, "rep_id": LONG, "calls": LONG, "contacted": LONG}
-_DAYS = schema(**_VOLUMES, activity_date=DATE)
-_MILESTONES = schema(**_VOLUMES, confidence=TEXT, medium_date=DATE, high_date=DATE, bucket=LONG)
-
+_VOLUMES = ("calls", "contacted")
+_THRESHOLDS = {"medium_date": MEDIUM_CONFIDENCE, "high_date": HIGH_CONFIDENCE}
 
-def milestones(days: DataFrame) -> DataFrame:
-    """Totals, confidence and both milestones per segment and rep.
-
-    A day may have several rows; the running totals always take in the whole day.
-    """
-    so_far = Window.partitionBy(*_REP).orderBy("activity_date")
-    volumes = ("calls", "contacted")
-    running = days.withColumns({f"{v}_so_far": F.sum(v).over(so_far) for v in volumes})
-
-    def first_day_with(sample: Sample) -> Column:
-        reached = reaches(sample, "calls_so_far", "contacted_so_far")
-        return F.min(F.when(reached, F.col("activity_date")))
-
-    reps = running.groupBy(*_REP).agg(
-        *sums(*volumes),
-        first_day_with(MEDIUM_CONFIDENCE).alias("medium_date"),
-        first_day_with(HIGH_CONFIDENCE).alias("high_date"),
-    )
-    return reps.withColumn("confidence", confidence())
+_TOTALS = {"segment": TEXT, "rep_id": LONG, "calls": LONG, "contacted": LONG}
+_DAYS = schema(**_TOTALS, activity_date=DATE)
+_MILESTONES = schema(**_TOTALS, confidence=TEXT, medium_date=DATE, high_date=DATE, bucket=LONG)
 
 
 class ConfidenceMilestones:
     """Two tables: each rep's volumes per day in ``days``, and their ``milestones``.
 
-    A late row can move a milestone to an earlier day, so running totals alone would not do as
-    state. Each batch is added to the days, and its reps are worked out again from their history.
+    A late row can move a milestone, so running totals alone would not do as state. Instead the
+    stored results are wound back to the batch's earliest day, and the days from there on replayed.
+    Older days are not read again.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8) -> None:
@@ -65,11 +50,37 @@ class ConfidenceMilestones:
 
     def _absorb(self, rows: DataFrame, batch_id: int) -> None:
         def revise() -> Revision:
-            days = rows.groupBy(*_REP, "activity_date").agg(*sums("calls", "contacted"))
-            touched = self._days.write(batch_id, days).select(_REP).distinct()
-            buckets = self._milestones.slices_of(touched.withColumn("bucket", self._bucket))
-            updated = milestones(self._days.read().join(touched, _REP, "left_semi"))
-            unchanged = self._milestones.read(buckets).join(touched, _REP, "left_anti")
-            return stack([unchanged, updated.withColumn("bucket", self._bucket)]), buckets
+            days = rows.groupBy(*_REP, "activity_date").agg(*sums(*_VOLUMES))
+            arrived = self._days.write(batch_id, days)
+            reach = arrived.agg(F.min("activity_date"), F.collect_set(self._bucket))
+            since, buckets = reach.first()
+            affected = (F.col("activity_date") >= F.lit(since)) & self._bucket.isin(buckets)
+            recent = self._days.read().where(affected)
+            counted = recent.where(F.col("batch") != batch_id)
+            opening = _wound_back(self._milestones.read(buckets), counted, since)
+            return _replayed(stack([opening, recent])).withColumn("bucket", self._bucket), buckets
 
         BatchMerger(self._milestones).apply(batch_id, revise)
+
+
+def _wound_back(stored: DataFrame, counted: DataFrame, since: date | None) -> DataFrame:
+    """Undated rows that add up to each rep's results before ``since``.
+
+    ``counted`` holds the days from then on that the stored results already include.
+    """
+    standing = {name: F.when(F.col(name) < F.lit(since), F.col(name)) for name in _THRESHOLDS}
+    undone = counted.groupBy(*_REP).agg(*((-F.sum(volume)).alias(volume) for volume in _VOLUMES))
+    return stack([stored.withColumns(standing), undone])
+
+
+def _replayed(rows: DataFrame) -> DataFrame:
+    """Undated rows come first, and a running total always takes in all rows of its day."""
+    so_far = Window.partitionBy(*_REP).orderBy(F.asc_nulls_first("activity_date"))
+    running = rows.withColumns({f"{v}_so_far": F.sum(v).over(so_far) for v in _VOLUMES})
+
+    def milestone(name: str) -> Column:
+        reached = reaches(_THRESHOLDS[name], "calls_so_far", "contacted_so_far")
+        return F.min(F.coalesce(name, F.when(reached, F.col("activity_date")))).alias(name)
+
+    reps = running.groupBy(*_REP).agg(*sums(*_VOLUMES), *map(milestone, _THRESHOLDS))
+    return reps.withColumn("confidence", confidence())

@@ -67,9 +67,9 @@ def test_segment_key_needs_the_exact_category(spark):
 
 def test_pseudonyms_are_stable_and_can_collide(spark):
     ids = [(0,), (42,), (2625,), (11602,)]
-    plain = evaluate(spark, "id long", ids, labels.pseudonym("id"))
+    plain = evaluate(spark, "id long", ids, labels.Pseudonyms().of("id"))
     assert plain == ["Rep-CFCD20", "Rep-A1D0C6", "Rep-6412FE", "Rep-6412FE"]
-    salted = evaluate(spark, "id long", ids, labels.pseudonym("id", salt="pepper", digits=12))
+    salted = evaluate(spark, "id long", ids, labels.Pseudonyms("pepper", digits=12).of("id"))
     assert len(set(salted)) == 4 and not {name[:10] for name in salted} & set(plain)
 
 

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
 from dialrank.config import Period
+from dialrank.functions.labels import Pseudonyms
 from dialrank.plans.monthly_bundle import MonthlyBundle
+from dialrank.plans.pseudonyms import directory
 from dialrank.plans.refresh import refresh_dashboard
 from dialrank.plans.summary_bundle import SECTIONS, SummaryBundle
 from dialrank.plans.transfer import ingest_export
@@ -59,6 +62,18 @@ def test_summary_spells_out_nulls_and_hides_who_the_rep_is(spark, tmp_path):
     assert not any(text in published for text in ("987654321", "Private", "NaN", "Infinity"))
 
 
+def test_salted_pseudonyms_reach_both_bundles_and_the_directory(spark, tmp_path):
+    # The salt is made up for the test.
+    salted, kpi = Pseudonyms("pepper", digits=12), sheet(spark, kpi_row(2625), kpi_row(11602))
+    SummaryBundle(spark, str(tmp_path), salted).publish(kpi)
+    MonthlyBundle(spark, str(tmp_path), replace(BY_SEGMENT, pseudonyms=salted)).publish(kpi)
+
+    names = {name for (name,) in values(directory(kpi, salted), "rep")}
+    assert len(names) == 2
+    assert {record["rep"] for record in records(tmp_path / "employees")} == names
+    assert {record["r"] for record in records(tmp_path / "facts")} == names
+
+
 def test_monthly_bundle_replaces_the_earlier_one_under_short_keys(spark, tmp_path):
     bundle = MonthlyBundle(spark, str(tmp_path), BY_SEGMENT)
     bundle.publish(sheet(spark, kpi_row(1, "2023-01-01")))

@@ -161,6 +161,25 @@ def test_a_late_row_moves_a_milestone_and_leaves_other_reps_alone(spark, landing
     assert values(job.read(), "rep_id", "calls", "medium_date") == expected
 
 
+def test_milestones_build_on_earlier_batches_and_can_be_taken_back(spark, landing, target):
+    job = ConfidenceMilestones(spark, str(target))
+    batches = [
+        [("2024-01-01", 200, 100), ("2024-02-01", 700, 0)],
+        [("2024-03-01", 100, 0), ("2024-04-01", 50, 0)],
+        [("2024-03-01", -50, 0)],
+    ]
+    seen = []
+    for days in batches:
+        landing.drop("kpi_export", [kpi_row(1, d, calls=c, contacted=n) for d, c, n in days])
+        await_all(job.start(landing.feed("kpi_export")))
+        seen += values(job.read(), "calls", "medium_date", "high_date")
+    assert seen == [
+        (900, day("2024-01-01"), None),
+        (1050, day("2024-01-01"), day("2024-03-01")),
+        (1000, day("2024-01-01"), day("2024-04-01")),
+    ]
+
+
 def test_weekly_volume_resumes_and_sets_late_calls_aside(spark, landing, target, odd, odd_folder):
     job, calls = WeeklyCallVolume(spark, str(target)), odd_tables()["fact_calls"]
     for part in (calls[:900], calls[900:]):
