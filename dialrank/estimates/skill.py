@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.functions.dates import month_start
 from dialrank.functions.measures import at_least_zero, ratio, sums
-from dialrank.operators.groups import gathered_by, with_group_totals
+from dialrank.operators.groups import with_group_totals
 from dialrank.sources.scratch import materialize
 
 _MARKET = ["segment", "language_name", "month"]
@@ -47,31 +47,29 @@ def mix_adjusted_skill(rows: DataFrame, iterations: int = 10, prior_orders: floa
     thinly evidenced skill toward 1.
 
     The sums per rep and market stay cached by rep, so an iteration shuffles only one sum per
-    market. Each iteration's rates are written out, which keeps the plan short and recovery cheap.
+    market. They and each iteration's rates are also written out, which makes recovery cheap.
     """
     labelled = rows.where("language_name IS NOT NULL")
     months = labelled.withColumn("month", month_start("activity_date"))
-    cells = gathered_by(calling_totals(months, "rep_id", *_MARKET), "rep_id")
-    due = F.col("calls") * F.col("market_rate")
+    stored = materialize(calling_totals(months, "rep_id", *_MARKET))
+    # Spark does not size a cache's partitions to the data, so they follow the files that it wrote.
+    n_partitions = max(len(stored.inputFiles()), 1)
+    cells = stored.repartition(n_partitions, "rep_id").sortWithinPartitions("rep_id").persist()
 
-    def skill(orders: Column, expected: Column) -> Column:
-        return (orders + prior_orders) / (expected + prior_orders)
-
-    cells.persist()
+    made, due = F.sum("orders"), F.sum(F.col("calls") * F.col("market_rate"))
+    market_rate = ratio(made, F.sum(F.col("calls") * F.col("skill"))).alias("market_rate")
+    own = Window.partitionBy("rep_id")
+    skill = (made.over(own) + prior_orders) / (due.over(own) + prior_orders)
     try:
-        own_cells = Window.partitionBy("rep_id")
         fitted = cells.withColumn("skill", F.lit(1.0))
         for _ in range(iterations):
-            market_rate = ratio(F.sum("orders"), F.sum(F.col("calls") * F.col("skill")))
-            markets = materialize(fitted.groupBy(*_MARKET).agg(market_rate.alias("market_rate")))
-            fitted = cells.join(markets, _MARKET, "left").withColumn(
-                "skill", skill(F.sum("orders").over(own_cells), F.sum(due).over(own_cells))
-            )
+            markets = materialize(fitted.groupBy(*_MARKET).agg(market_rate))
+            fitted = cells.join(markets, _MARKET, "left").withColumn("skill", skill)
         reps = fitted.groupBy("rep_id").agg(
             F.count("*").alias("n_markets"),
             *sums("calls", "orders"),
-            F.sum(due).alias("expected_orders"),
-            skill(F.sum("orders"), F.sum(due)).alias("skill"),
+            due.alias("expected_orders"),
+            F.max("skill").alias("skill"),
         )
         return materialize(reps)
     finally:

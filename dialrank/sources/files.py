@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Data files, partition folders, markers such as _SUCCESS, checksums, and a failed write's remains.
+_JOB_OUTPUT = re.compile(r"part-.*|\w+=.*|_[A-Za-z]\w*|\..*\.crc|\.spark-staging-.*")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file system client."""
@@ -71,6 +75,6 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     mistyped path cannot wipe out unrelated files.
     """
     for name in Location(rows.sparkSession, path).names():
-        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+        if not _JOB_OUTPUT.fullmatch(name):
             raise FileExistsError(f"refusing to replace {path}: {name} is not a job's output")
     return rows.write.mode("overwrite").option("path", str(path))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dialrank.functions.dates import week_start
 from dialrank.functions.measures import count_sum, sums
 from dialrank.operators.joins import stack
+from dialrank.session import setting
 from dialrank.sources.exports import write_dataset
 from dialrank.sources.merging import BatchMerger
 from dialrank.sources.schemas import DATE, FACTS, LONG, TEXT, TIME, extended, schema
@@ -21,6 +22,10 @@ _WEEKLY_VOLUME = schema(
     week_start=DATE, category=TEXT, language_id=LONG, n_rows=LONG, calls=LONG, n_late=LONG
 )
 
+# The weekly state is small, and each partition of it commits files in every batch. A stream
+# fixes their number when it first starts, so it must not inherit the one chosen for large shuffles.
+_STATE_PARTITIONS = 4
+
 
 class LatestCalls:
     """One row per call: its most recently loaded version, and how often and since when it came.
@@ -96,16 +101,16 @@ class WeeklyCallVolume:
             count_sum(F.when(~late, F.col("call_counter"))).alias("calls"),
             F.count_if(late).alias("n_late"),
         )
+        with setting(calls.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+            counting = (
+                checkpointed_writer(totals, self._path, "totals", interval)
+                .outputMode("complete")
+                .foreachBatch(lambda weeks, _: write_dataset(weeks, f"{self._path}/totals"))
+                .start()
+            )
         set_aside = dated.where(late).select(_CALLS.names)
-        return [
-            checkpointed_writer(totals, self._path, "totals", interval)
-            .outputMode("complete")
-            .foreachBatch(lambda weeks, _: write_dataset(weeks, f"{self._path}/totals"))
-            .start(),
-            checkpointed_writer(set_aside, self._path, "late", interval)
-            .format("parquet")
-            .start(f"{self._path}/late"),
-        ]
+        writer = checkpointed_writer(set_aside, self._path, "late", interval)
+        return [counting, writer.format("parquet").start(f"{self._path}/late")]
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(_WEEKLY_VOLUME).parquet(f"{self._path}/totals")

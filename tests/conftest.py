@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dialrank.operators.groups import MAX_WINDOW_ROWS
-from dialrank.session import session_builder
+from dialrank.session import session_builder, setting
 from tests.odd_tables import odd_tables
-from tests.support import setting, write_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,8 @@ from dialrank.operators.quantiles import weighted_quantiles
 from dialrank.operators.quartiles import Ranking, with_volume_position, with_weighted_quartiles
 from dialrank.operators.series import WeeklySeries
 from dialrank.operators.windows import Span, Tally, stretch_start, windowed_sums
-from tests.support import day, frame, setting, values
+from dialrank.session import setting
+from tests.support import day, frame, values
 
 # Each case is one group: (volume, wins) for reps 1, 2, 3 and so on, and their quartiles.
 QUARTILE_CASES = {

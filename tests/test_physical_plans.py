@@ -11,8 +11,9 @@ from dialrank.kpi import queries as kpi
 from dialrank.ranking import queries as ranking
 from dialrank.ranking.history import rank_history
 from dialrank.reports import queries as reports
+from dialrank.session import setting
 from dialrank.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, day, setting
+from tests.support import assert_as_defined, day
 
 
 @pytest.fixture

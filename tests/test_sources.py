@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialrank.operators.joins import stack
+from dialrank.session import setting
 from dialrank.sources.exports import FORMATS, export_kpi, kpi_sheet, read_kpi_export, write_dataset
 from dialrank.sources.files import Location
 from dialrank.sources.ledger import Ledger
@@ -19,7 +20,7 @@ from dialrank.sources.scratch import materialize, shared_folder, temporary_scrat
 from dialrank.sources.tables import BatchLog, SlicedTable
 from dialrank.sources.warehouse import Warehouse
 from tests.odd_tables import NAMES
-from tests.support import data_files, frame, kpi_row, rewritten_slices, setting, sheet, values
+from tests.support import data_files, frame, kpi_row, rewritten_slices, sheet, values
 
 COUNTS = schema(week=INT, n=LONG)
 
@@ -87,11 +88,13 @@ def test_a_bad_csv_fails_clearly(spark, tmp_path):
         read_kpi_export(spark, str(tmp_path), "xlsx")
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_dataset(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+@pytest.mark.parametrize("name", ["notes.txt", ".git", "_draft.md", "fact_calls.parquet"])
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    for target in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
+            write_dataset(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
