@@ -6,13 +6,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialrank.catalog import named_queries
-from dialrank.config import Period
+from dialrank.config import OPEN_ENDED, Period
 from dialrank.kpi.view import kpi_view
 from dialrank.plans.daily_table import DailyTotalsTable
 from dialrank.plans.rank_table import RankTable
@@ -49,6 +50,12 @@ _ARGUMENTS = {
     "--loaded-since": {"type": datetime.fromisoformat, "required": True, "help": "first new load"},
     "--loaded-before": {"type": datetime.fromisoformat, "required": True, "help": "end of batch"},
     "--batch": {"required": True, "help": "a name for this batch; each name is applied only once"},
+    "--column": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("NAME", "HEADER"),
+        "help": "the header that the file uses for one of the sheet's columns",
+    },
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--bundle": {"choices": BUNDLES, "default": "summary"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
@@ -58,9 +65,9 @@ _ARGUMENTS = {
 _PERIOD = ("--run-date", "--first-sunday", "--kpi-start")
 
 
-def _period(args: Namespace) -> Period:
-    dates = {name: getattr(args, name) for name in ("run_date", "first_sunday", "kpi_start")}
-    return Period(**{name: day for name, day in dates.items() if day is not None})
+def _period(args: Namespace, default: Period | None = None) -> Period:
+    dates = {name: getattr(args, name, None) for name in ("run_date", "first_sunday", "kpi_start")}
+    return replace(default or Period(), **{name: day for name, day in dates.items() if day})
 
 
 def _needed(args: Namespace, option: str) -> str:
@@ -116,7 +123,8 @@ def restate(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add the facts of some loads to the stored daily totals."""
     facts = _warehouse(spark, args).loaded(since=args.loaded_since, before=args.loaded_before)
-    changes = DailyTotalsTable(spark, args.target).merge_facts(facts, _period(args), args.batch)
+    table = DailyTotalsTable(spark, args.target)
+    changes = table.merge_facts(facts, args.batch, _period(args, OPEN_ENDED))
     changes.groupBy("change_kind").count().show()
 
 
@@ -128,7 +136,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV export into a typed table."""
-    rows = ingest_export(spark, args.export, args.target, args.quarantine)
+    columns = dict(args.column or [])
+    rows = ingest_export(spark, args.export, args.target, args.quarantine, columns=columns)
     rows.groupBy("reject_reason").count().show()
 
 
@@ -155,19 +164,22 @@ def _start_stream(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     def fed(tables: Sequence[str]) -> Warehouse:
         return _warehouse(spark, args).with_tables({table: feed(table) for table in tables})
 
-    target, period, interval = args.target, _period(args), args.interval
+    target, period, interval = args.target, _period(args, OPEN_ENDED), args.interval
     match args.job:
         case "calls":
             return [LatestCalls(spark, target).start(feed("fact_calls"), interval)]
         case "weekly-volume":
             semesters = _warehouse(spark, args)["dim_semester"]
             return WeeklyCallVolume(spark, target).start(feed("fact_calls"), semesters, interval)
-        case "ranks" | "daily-totals":
-            job = (LiveRanks if args.job == "ranks" else LiveDailyTotals)(spark, target)
+        case "ranks":
+            job = LiveRanks(spark, target)
+            return [job.start(fed(job.FEEDS), _period(args), interval)]
+        case "daily-totals":
+            job = LiveDailyTotals(spark, target)
             return [job.start(fed(job.FEEDS), period, interval)]
         case "alerts":
             job, ranks = AllocationAlerts(spark, target), RankTable(spark, _needed(args, "ranks"))
-            return [job.start(fed(job.FEEDS), period, ranks, interval)]
+            return [job.start(fed(job.FEEDS), ranks, period, interval)]
         case "milestones":
             return [ConfidenceMilestones(spark, target).start(feed("kpi_export"), interval)]
         case _:
@@ -181,9 +193,9 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     resume: ("inputs", "target", *_PERIOD),
     append: ("inputs", "target", "--run-date"),
     restate: ("inputs", "target", "--loaded-since", "--batch", *_PERIOD),
-    merge: ("inputs", "target", "--loaded-since", "--loaded-before", "--batch", *_PERIOD),
+    merge: ("inputs", "target", "--loaded-since", "--loaded-before", "--batch", "--kpi-start"),
     export: ("inputs", "target", "--ranks", "--format", *_PERIOD),
-    ingest: ("export", "target", "quarantine"),
+    ingest: ("export", "target", "quarantine", "--column"),
     publish: ("export", "target", "--bundle", "--format"),
     refresh: ("inputs", "target", "--bundle", "--stop-after", *_PERIOD),
     stream: (

@@ -100,3 +100,6 @@ class Period:
 
 # What the named queries report on unless they are given a period. Fixed, so that results repeat.
 DEFAULT_PERIOD = Period(run_date=date(2024, 6, 26))
+
+# For tables that see each fact only once, and so would lose one beyond the run date for good.
+OPEN_ENDED = Period(run_date=date(9999, 1, 1))

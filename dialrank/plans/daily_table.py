@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialrank.config import Period
+from dialrank.config import OPEN_ENDED, Period
 from dialrank.functions.measures import sums
 from dialrank.kpi.daily import DAILY_KEY, any_nonzero, daily_totals
 from dialrank.operators.joins import stack
@@ -20,6 +20,7 @@ class DailyTotalsTable:
 
     The totals are sums, and a row that is not stored is all zeros. So the totals of new facts can
     simply be added to the stored ones, and only the slices that they fall into are rewritten.
+    Use the same period throughout: a fact outside it is not picked up by a later batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, slice_by: str = "activity_date") -> None:
@@ -28,11 +29,13 @@ class DailyTotalsTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def rebuild(self, warehouse: Warehouse, period: Period) -> None:
+    def rebuild(self, warehouse: Warehouse, period: Period = OPEN_ENDED) -> None:
         """Replace the whole table with the totals of ``warehouse``."""
         self._table.replace_all(daily_totals(warehouse, period))
 
-    def merge_facts(self, new_facts: Warehouse, period: Period, batch: str) -> DataFrame:
+    def merge_facts(
+        self, new_facts: Warehouse, batch: str, period: Period = OPEN_ENDED
+    ) -> DataFrame:
         """Add the facts of a warehouse that holds only new ones, unless ``batch`` was added before.
 
         Returns the rows that the batch inserted, updated or deleted, with their values afterwards.

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialrank.config import OTHER_SEGMENT, WINDOW_WEEKS, Period, sunday_on_or_before
 from dialrank.functions.measures import sums
 from dialrank.operators.windows import Span, assign_snapshots
-from dialrank.ranking.counts import COUNTS, dated_activity, trailing
+from dialrank.ranking.counts import COUNTS, dated_activity
 from dialrank.ranking.history import RANK_KEY, rank_history
 from dialrank.sources.ledger import Ledger
 from dialrank.sources.merging import BatchMerger, Revision
@@ -121,11 +121,10 @@ class RankTable:
         return self._progress[steps[-1]]["run"] + 1 if steps else 1
 
     def _sundays_fed_by(self, facts: Warehouse, period: Period) -> list[date]:
-        tallies = trailing(*COUNTS, weeks=self._weeks)
-        activity = dated_activity(facts, period.sundays, tallies, facts["dim_semester"])
+        window, sundays = Span.trailing(self._weeks), period.sundays
+        activity = dated_activity(facts, COUNTS, window.dates(sundays), facts["dim_semester"])
         stretches = activity.select("stretch").distinct()
-        snapshots = assign_snapshots(stretches, Span.trailing(self._weeks), period.sundays)
-        return self._table.slices_of(snapshots)
+        return self._table.slices_of(assign_snapshots(stretches, window, sundays))
 
 
 def _with_old_figures(restated: DataFrame, stored: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ def _with_old_figures(restated: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _change_log(compared: DataFrame) -> DataFrame:
-    def differs(columns: Sequence[str]):
+    def differs(columns: Sequence[str]) -> Column:
         return F.struct(*columns) != F.struct(*(f"old.{column}" for column in columns))
 
     kind = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,12 @@ def export_control_totals(
 
 
 def ingest_export(
-    spark: SparkSession, source: str, table: str, quarantine: str, file_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    file_format: str = "csv",
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load an export into a Parquet ``table``, and the rows without a label into ``quarantine``.
 
@@ -57,7 +62,7 @@ def ingest_export(
     no_segment, no_language = F.isnull("segment"), F.isnull("language_name")
     reason = F.when(no_segment, "no_segment").when(no_language, "no_language")
     with temporary_scratch():
-        rows = materialize(read_kpi_export(spark, source, file_format))
+        rows = materialize(read_kpi_export(spark, source, file_format, columns))
         rejected = rows.withColumn("reject_reason", reason).where("reject_reason IS NOT NULL")
         writes = [
             partial(write_dataset, rows.where(reason.isNull()), table),

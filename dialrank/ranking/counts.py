@@ -62,20 +62,16 @@ def counted_facts(warehouse: Warehouse, measures: Iterable[str]) -> DataFrame:
 
 
 def dated_activity(
-    warehouse: Warehouse,
-    sundays: Sequence[date],
-    tallies: Mapping[str, Tally],
-    courses: DataFrame,
+    warehouse: Warehouse, measures: Iterable[str], days: tuple[date, date], courses: DataFrame
 ) -> DataFrame:
-    """The counted facts that the Sundays need, with their ``stretch`` and their course's labels.
+    """The counted facts from the first to the last of ``days``, with ``stretch`` and course labels.
 
     ``courses`` has one row per ``semester_key``; its other columns say how courses are grouped.
     Facts of other courses, or without a language, drop out. This works on streams as well.
     """
-    reach = Span.covering(tally.span for tally in tallies.values())
-    facts = counted_facts(warehouse, (tally.measure for tally in tallies.values()))
     return (
-        facts.where(within_days("activity_ts", *reach.dates(sundays)))
+        counted_facts(warehouse, measures)
+        .where(within_days("activity_ts", *days))
         .where("language_id IS NOT NULL AND rep_id IS NOT NULL")
         .join(courses, "semester_key")
         .withColumn("stretch", stretch_start(F.to_date("activity_ts")))
@@ -106,7 +102,8 @@ def window_tallies(
     """One row per Sunday, rostered rep, course labels and language, with tallies and tenure."""
     labels = [column for column in courses.columns if column != "semester_key"]
     measures = dict.fromkeys(tally.measure for tally in tallies.values())
-    activity = dated_activity(warehouse, sundays, tallies, courses)
+    days = Span.covering(tally.span for tally in tallies.values()).dates(sundays)
+    activity = dated_activity(warehouse, measures, days, courses)
     stretches = activity.groupBy("rep_id", *labels, "language_id", "stretch").agg(*sums(*measures))
     return team_windows(stretches, warehouse, sundays, tallies, labels)
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from dialrank.sources.files import Location, replacing
-from dialrank.sources.schemas import KPI, TEXT, check_schema
+from dialrank.sources.schemas import KPI, TEXT, check_schema, schema
 from dialrank.sources.warehouse import read_input, read_parquet
 
+_EXPORT = "KPI export"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -47,13 +49,31 @@ def export_kpi(kpi: DataFrame, path: str, file_format: str = "parquet") -> None:
     write_dataset(in_date_order(kpi), path, file_format)
 
 
-def read_kpi_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read an export of the KPI sheet under its declared schema."""
+def read_kpi_export(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read an export of the KPI sheet under its declared schema.
+
+    ``columns`` gives the file's own name for any column that it calls differently, for instance
+    ``{"activity_date": "Day"}``.
+    """
     _check_format(file_format)
+    names = dict(zip(KPI.names, KPI.names)) | dict(columns or {})
+    if unknown := sorted(set(names) - set(KPI.names)):
+        raise ValueError(f"the KPI sheet has no column {', '.join(unknown)}")
+    declared = schema(**{names[column.name]: column.dataType for column in KPI})
+
+    Location(spark, path).require(_EXPORT)
     if file_format == "parquet":
-        return read_parquet(spark, path, KPI, "KPI export")
-    Location(spark, path).require("KPI export")
-    return read_json(spark, path, KPI) if file_format == "json" else _read_csv(spark, str(path))
+        rows = read_parquet(spark, path, declared, _EXPORT)
+    elif file_format == "json":
+        rows = read_json(spark, path, declared)
+    else:
+        rows = _read_csv(spark, str(path), declared)
+    return rows.toDF(*KPI.names)
 
 
 def kpi_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +81,14 @@ def kpi_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "kpi_export")
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read CSV by column name, so that a hand-made export may reorder columns or add some."""
     options = {**_CSV_DIALECT, "multiLine": True}
     header = spark.read.options(**options).csv(path).columns
-    layout = StructType([KPI[n] if n in KPI.names else StructField(n, TEXT) for n in header])
-    check_schema(layout, KPI, f"KPI export at {path}")
+    types = {column.name: column.dataType for column in declared}
+    layout = schema(**{name: types.get(name, TEXT) for name in header})
+    check_schema(layout, declared, f"{_EXPORT} at {path}")
     # By default a quoted empty text turns into null. With a null marker that no text equals, only
     # a field with nothing in it does.
     strict = {"nullValue": uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(layout).options(**options, **strict).csv(path).select(KPI.names)
+    return spark.read.schema(layout).options(**options, **strict).csv(path).select(declared.names)

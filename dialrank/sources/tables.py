@@ -45,6 +45,11 @@ class SlicedTable:
         reader = reader.options(basePath=self.folder.path, mode="FAILFAST")
         return reader.load([folder.path for folder in folders]).select(self.schema.names)
 
+    def stored_slices(self) -> list[str]:
+        """The slices that have a folder, as text."""
+        prefix = f"{self.slice_column}="
+        return [n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)]
+
     def slices_of(self, rows: DataFrame) -> list[Any]:
         """The slices that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.slice_column).distinct().collect())
@@ -74,8 +79,8 @@ class SlicedTable:
         )
 
     def _existing(self, slices: Iterable[Any]) -> list[Location]:
-        wanted = {f"{self.slice_column}={value}" for value in slices}
-        return [self.folder / name for name in self.folder.names() if name in wanted]
+        found = sorted(set(map(str, slices)).intersection(self.stored_slices()))
+        return [self.folder / f"{self.slice_column}={value}" for value in found]
 
 
 class BatchLog:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType
 
 from dialrank.allocation.gaps import BALANCED, with_call_gap
-from dialrank.config import OTHER_SEGMENT, TOLERANCE_POINTS, Period
+from dialrank.config import OPEN_ENDED, OTHER_SEGMENT, TOLERANCE_POINTS, Period
 from dialrank.functions.dates import week_start
 from dialrank.functions.labels import is_ranked
 from dialrank.functions.measures import sums
@@ -51,9 +51,13 @@ class AllocationAlerts:
         self._table = SlicedTable(spark, path, _ALERTS, "rank_date")
 
     def start(
-        self, warehouse: Warehouse, period: Period, ranks: RankTable, interval: str | None = None
+        self,
+        warehouse: Warehouse,
+        ranks: RankTable,
+        period: Period = OPEN_ENDED,
+        interval: str | None = None,
     ) -> StreamingQuery:
-        """Follow a warehouse whose ``FEEDS`` are streams.
+        """Follow a warehouse whose ``FEEDS`` are streams. Facts outside ``period`` never count.
 
         A fact is tagged with the rank that is stored when it arrives, so a week's ranks must be
         appended before its facts land.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dialrank.config import WINDOW_WEEKS, Period
+from dialrank.config import OPEN_ENDED, WINDOW_WEEKS, Period
 from dialrank.functions.measures import sums
 from dialrank.operators.windows import Span, assign_snapshots
 from dialrank.ranking.counts import COUNTS, dated_activity, team_windows, trailing
@@ -43,9 +43,14 @@ class LiveRanks:
     def start(
         self, warehouse: Warehouse, period: Period, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a warehouse whose ``FEEDS`` are streams."""
-        tallies, courses = trailing(*COUNTS), segment_courses(warehouse)
-        activity = dated_activity(warehouse, period.sundays, tallies, courses)
+        """Follow a warehouse whose ``FEEDS`` are streams, and rank the Sundays of ``period``.
+
+        Later facts are counted too. Start the stream again each week, with the new run date and
+        roster, and its next batch ranks the new Sunday as well.
+        """
+        first_day, _ = _WINDOW.dates(period.sundays)
+        days = first_day, OPEN_ENDED.run_date
+        activity = dated_activity(warehouse, COUNTS, days, segment_courses(warehouse))
         absorb = partial(self._absorb, warehouse, period)
         return start_batches(activity, absorb, self._path, interval)
 
@@ -57,7 +62,9 @@ class LiveRanks:
     ) -> None:
         summed = activity.groupBy("stretch", *TRACK).agg(*sums(*COUNTS))
         stretches = self._counts.write(batch_id, summed).select("stretch").distinct()
-        sundays = self._ranks.slices_of(assign_snapshots(stretches, _WINDOW, period.sundays))
+        touched = self._ranks.slices_of(assign_snapshots(stretches, _WINDOW, period.sundays))
+        latest = max(map(date.fromisoformat, self._ranks.stored_slices()), default=date.min)
+        sundays = [sunday for sunday in period.sundays if sunday in touched or sunday > latest]
         ranks = self._ranked(warehouse, sundays) if sundays else self._ranks.read([])
         self._ranks.replace_slices(ranks, sundays)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dialrank.config import Period
+from dialrank.config import OPEN_ENDED, Period
 from dialrank.kpi.daily import KPI_FACTS, kpi_activity, sum_by_day
 from dialrank.plans.daily_table import DailyTotalsTable
 from dialrank.sources.warehouse import Warehouse
@@ -25,9 +25,9 @@ class LiveDailyTotals:
         self._table = DailyTotalsTable(spark, path, slice_by="rank_date")
 
     def start(
-        self, warehouse: Warehouse, period: Period, interval: str | None = None
+        self, warehouse: Warehouse, period: Period = OPEN_ENDED, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow a warehouse whose ``FEEDS`` are streams."""
+        """Follow a warehouse whose ``FEEDS`` are streams. Facts outside ``period`` never count."""
         return start_batches(kpi_activity(warehouse, period), self._add, self._path, interval)
 
     def read(self) -> DataFrame:

@@ -45,7 +45,7 @@ def test_the_commands_chain_from_warehouse_to_dashboard(spark, inputs, tmp_path)
 def test_merge_takes_only_the_loads_of_its_batch(spark, inputs, tmp_path):
     totals = str(tmp_path / "totals")
     batch = ["--loaded-since=2024-01-10", "--loaded-before=2024-01-11", "--batch=night-1"]
-    main(["merge", inputs, totals, RUN_DATE, *batch])
+    main(["merge", inputs, totals, *batch])
     assert values(spark.read.parquet(totals), "calls") == [(1,)]
 
 

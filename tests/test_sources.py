@@ -76,6 +76,15 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert values(kpi, "rep_id", "upsales", "segment") == [(5, Decimal("1.50"), None)]
 
 
+def test_an_export_may_use_its_own_column_names(spark, tmp_path):
+    fields = dict.fromkeys(KPI.names, "") | {"Agent No": "5"}
+    del fields["rep_id"]
+    path = write_csv(tmp_path / "foreign.csv", **fields)
+    assert values(read_kpi_export(spark, path, "csv", {"rep_id": "Agent No"}), "rep_id") == [(5,)]
+    with pytest.raises(ValueError, match="has no column agent"):
+        read_kpi_export(spark, path, "csv", {"agent": "Agent No"})
+
+
 def test_a_bad_csv_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="KPI export not found"):
         read_kpi_export(spark, str(tmp_path / "absent"), "csv")
@@ -176,4 +185,4 @@ def test_a_batch_written_again_replaces_only_itself(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), COUNTS)
     for batch, n in [(0, 1), (1, 2), (1, 3)]:
         log.write(batch, frame(spark, COUNTS, [(1, n)]))
-    assert values(log.read()) == [(1, 1), (1, 3)]
+    assert values(log.read(), "batch", "week", "n") == [(0, 1, 1), (1, 1, 3)]

@@ -117,7 +117,7 @@ def test_merge_inserts_updates_and_deletes_only_on_days_with_news(spark, tmp_pat
     before = data_files(tmp_path)
 
     for _ in range(2):
-        changes = table.merge_facts(inputs.loaded(since=JUNE), DEFAULT_PERIOD, "june")
+        changes = table.merge_facts(inputs.loaded(since=JUNE), "june", DEFAULT_PERIOD)
         expected = [(None, "update", 2), (3, "insert", 1), (4, "delete", 0)]
         assert values(changes, "rep_id", "change_kind", "calls") == expected
         assert values(table.read(), "rep_id", "calls") == [(None, 2), (1, 1), (2, 1), (3, 1)]
@@ -127,5 +127,5 @@ def test_merge_inserts_updates_and_deletes_only_on_days_with_news(spark, tmp_pat
 def test_merged_totals_equal_a_rebuild_over_all_facts(spark, odd, odd_folder, tmp_path):
     table = DailyTotalsTable(spark, str(tmp_path), slice_by="rank_date")
     table.rebuild(odd.loaded(before=JUNE), DEFAULT_PERIOD)
-    table.merge_facts(odd.loaded(since=JUNE), DEFAULT_PERIOD, "june")
+    table.merge_facts(odd.loaded(since=JUNE), "june", DEFAULT_PERIOD)
     assert_as_defined(table.read(), odd_folder, "daily_activity_totals")

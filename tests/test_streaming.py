@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dialrank.config import DEFAULT_PERIOD
+from dialrank.config import DEFAULT_PERIOD, Period
 from dialrank.plans.rank_table import RankTable
 from dialrank.sources.schemas import INPUTS
 from dialrank.sources.tables import SlicedTable
@@ -100,6 +100,17 @@ def test_live_ranks(spark, landing, target, rough_delivery, odd, odd_folder):
     assert_as_defined(job.read(), odd_folder, "live_ranks")
 
 
+def test_facts_after_the_last_sunday_count_once_the_run_date_moves_on(spark, landing, target):
+    job = LiveRanks(spark, str(target))
+    runs = {"2024-01-10": facts(1, "2024-01-02") + facts(1, "2024-01-09"), "2024-01-17": []}
+    for run_date, calls in runs.items():
+        for feed in job.FEEDS:
+            landing.drop(feed, calls if feed == "fact_calls" else [])
+        await_all(job.start(landing.feeding(warehouse(spark), job.FEEDS), Period(day(run_date))))
+    expected = [(day("2024-01-07"), 1), (day("2024-01-14"), 2)]
+    assert values(job.read(), "snapshot_date", "n_calls") == expected
+
+
 def test_live_daily_totals(spark, landing, target, rough_delivery, odd, odd_folder):
     job = LiveDailyTotals(spark, str(target))
     rough_delivery(job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), DEFAULT_PERIOD))
@@ -110,7 +121,7 @@ def test_allocation_alerts(spark, landing, target, rough_delivery, odd, odd_fold
     job, ranks = AllocationAlerts(spark, str(target)), RankTable(spark, str(tmp_path / "ranks"))
     ranks.backfill(odd, DEFAULT_PERIOD)
     rough_delivery(
-        job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), DEFAULT_PERIOD, ranks)
+        job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), ranks, DEFAULT_PERIOD)
     )
     assert_as_defined(job.read(), odd_folder, "allocation_alerts")
 
