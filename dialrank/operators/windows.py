@@ -70,10 +70,11 @@ def assign_snapshots(stretches: DataFrame, span: Span, sundays: Sequence[date])
     This is a range join to the calendar, done by arithmetic: it needs no shuffle and yields at most
     one row per week of the span, plus one.
     """
-    earliest = F.unix_date(sunday_on_or_after(F.date_sub("stretch", span.last)))
-    latest = F.unix_date(F.date_sub("stretch", span.first))
+    earliest = F.greatest(sunday_on_or_after(F.date_sub("stretch", span.last)), F.lit(min(sundays)))
+    latest = F.least(F.date_sub("stretch", span.first), F.lit(max(sundays)))
+    weeks = F.sequence(F.unix_date(earliest), F.unix_date(latest), F.lit(7))
     return (
-        stretches.withColumn("snapshot_date", F.explode(F.sequence(earliest, latest, F.lit(7))))
+        stretches.withColumn("snapshot_date", F.explode(F.when(earliest <= latest, weeks)))
         .withColumn("snapshot_date", F.date_from_unix_date("snapshot_date"))
         .where(is_one_of("snapshot_date", sundays))
     )
