@@ -12,6 +12,9 @@ from dialrank.sources.scratch import materialize
 
 _MARKET = ["segment", "language_name", "month"]
 
+# A difference this small, relative to its terms, is what doubles make of an exact zero.
+_FLOAT_ERROR = 1e-12
+
 
 def calling_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """Calls and orders per key, where there are calls. Net refunds count as no orders."""
@@ -29,10 +32,11 @@ def shrunk_rates(rows: DataFrame) -> DataFrame:
     calls, orders, mean = F.col("calls"), F.col("orders"), F.col("segment_rate")
     reps = calling_totals(rows, "segment", "rep_id").withColumn("raw_rate", ratio(orders, calls))
     pooled = ratio(F.sum(orders), F.sum(calls))
-    # The call-weighted sum of squared deviations, expanded so that it needs a single pass.
-    squares = F.sum(orders * F.col("raw_rate")) - F.sum(orders) * pooled
-    variance = ratio(squares - F.count("*") * pooled, F.sum(calls))
-    totals = {"segment_rate": pooled, "prior_calls": F.when(variance > 0, pooled / variance)}
+    # The call-weighted sum of squared deviations is expanded, so that it needs a single pass.
+    squares = F.sum(orders * F.col("raw_rate"))
+    excess = squares - (F.sum(orders) + F.count("*")) * pooled
+    prior_calls = F.when(excess > squares * _FLOAT_ERROR, ratio(F.sum(orders), excess))
+    totals = {"segment_rate": pooled, "prior_calls": prior_calls}
     prior = F.col("prior_calls")
     return with_group_totals(reps, ["segment"], totals).withColumn(
         "shrunk_rate", F.coalesce((orders + prior * mean) / (calls + prior), mean)

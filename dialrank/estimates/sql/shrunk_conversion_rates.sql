@@ -7,8 +7,8 @@ WITH callers AS (
     WINDOW peers AS (PARTITION BY segment)
 ), spread AS (
     SELECT *,
-           sum(calls * (raw_rate - segment_rate) ** 2 - segment_rate) OVER peers / sum(calls) OVER peers
-               AS between_reps
+           round(sum(calls * (raw_rate - segment_rate) ** 2 - segment_rate) OVER peers, 15)
+               / sum(calls) OVER peers AS between_reps
     FROM rated
     WINDOW peers AS (PARTITION BY segment)
 )

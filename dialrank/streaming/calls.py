@@ -11,10 +11,10 @@ from dialrank.functions.measures import count_sum, sums
 from dialrank.operators.joins import stack
 from dialrank.session import setting
 from dialrank.sources.exports import write_dataset
-from dialrank.sources.merging import BatchMerger
+from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.schemas import DATE, FACTS, LONG, TEXT, TIME, extended, schema
 from dialrank.sources.tables import SlicedTable
-from dialrank.streaming.feeds import checkpointed_writer, start_batches
+from dialrank.streaming.feeds import checkpointed_writer, pin_layout, start_batches
 
 _CALLS = FACTS["fact_calls"]
 _LATEST_CALLS = extended(_CALLS, first_loaded_at=TIME, n_deliveries=LONG, id_range=LONG)
@@ -32,8 +32,7 @@ class LatestCalls:
 
     The table is sliced by ranges of ``ids_per_slice`` ids, which wrap around after ``n_slices``.
     Since new calls get neighbouring ids, a batch rewrites few slices, where slices by hash would
-    all be rewritten each time. Choose a range about as wide as a day's ids, and then keep both
-    numbers.
+    all be rewritten each time. Choose a range about as wide as a day's ids.
     """
 
     def __init__(
@@ -41,9 +40,12 @@ class LatestCalls:
     ) -> None:
         self._path = path
         self._table = SlicedTable(spark, path, _LATEST_CALLS, "id_range")
+        self._layout = {"ids_per_slice": ids_per_slice, "n_slices": n_slices}
         self._id_range = F.expr(f"pmod(call_id div {ids_per_slice:d}, {n_slices:d})")
 
     def start(self, calls: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of call rows."""
+        pin_layout(calls.sparkSession, self._path, **self._layout)
         deliveries = calls.withColumns(
             {
                 "first_loaded_at": F.col("loaded_at"),
@@ -57,7 +59,7 @@ class LatestCalls:
         return self._table.read().drop("id_range")
 
     def _upsert(self, deliveries: DataFrame, batch_id: int) -> None:
-        def revise():
+        def revise() -> Revision:
             slices = self._table.slices_of(deliveries)
             return _latest_versions(stack([self._table.read(slices), deliveries])), slices
 

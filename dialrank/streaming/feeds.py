@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dialrank.sources.files import Location
+from dialrank.sources.ledger import Ledger
 from dialrank.sources.schemas import INPUTS
 from dialrank.sources.scratch import temporary_scratch
 
@@ -28,6 +30,15 @@ def file_feeds(
     return {table: file_feed(spark, landing, table, max_files_per_batch) for table in tables}
 
 
+def pin_layout(spark: SparkSession, target: str, **layout: int) -> None:
+    """Remember how a job slices its table, and refuse to restart it with another layout."""
+    ledger = Ledger(Location(spark, f"{target}/_checkpoints"))
+    if "layout" not in ledger:
+        ledger.record("layout", **layout)
+    elif ledger["layout"] != layout:
+        raise ValueError(f"{target} was built with {ledger['layout']}, not {layout}")
+
+
 def checkpointed_writer(
     stream: DataFrame, target: str, name: str, interval: str | None
 ) -> DataStreamWriter:

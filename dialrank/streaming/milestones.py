@@ -15,7 +15,7 @@ from dialrank.operators.joins import stack
 from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.schemas import DATE, LONG, TEXT, schema
 from dialrank.sources.tables import BatchLog, SlicedTable
-from dialrank.streaming.feeds import start_batches
+from dialrank.streaming.feeds import pin_layout, start_batches
 
 _REP = ["segment", "rep_id"]
 _VOLUMES = ("calls", "contacted")
@@ -36,12 +36,14 @@ class ConfidenceMilestones:
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8) -> None:
         self._path = path
+        self._n_buckets = n_buckets
         self._bucket = F.pmod(F.xxhash64("rep_id"), F.lit(n_buckets))
         self._days = BatchLog(spark, f"{path}/days", _DAYS)
         self._milestones = SlicedTable(spark, f"{path}/milestones", _MILESTONES, "bucket")
 
     def start(self, kpi: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of KPI rows."""
+        pin_layout(kpi.sparkSession, self._path, n_buckets=self._n_buckets)
         rows = kpi.where("segment IS NOT NULL").select(_DAYS.names)
         return start_batches(rows, self._absorb, self._path, interval)
 

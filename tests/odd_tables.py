@@ -13,7 +13,7 @@ from typing import Any
 
 from dialrank.config import SEGMENT_KEYS, sunday_on_or_before
 from dialrank.sources.schemas import FACTS
-from tests.support import Record
+from tests.support import Record, kpi_row
 
 # The first two share the pseudonym Rep-6412FE.
 REPS = [2625, 11602, -7, 0, 3, 4, 5, 6, 8, 2**40]
@@ -46,7 +46,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[Any]]:
         "dim_language": _LANGUAGES,
         "dim_rep": [(rep, NAMES[i % len(NAMES)], starts[i % 5]) for i, rep in enumerate(REPS)],
         "roster": _roster(random),
-        "kpi_export": _sheet(random),
+        "kpi_export": _sheet(random) + _borderline_segments(random),
     }
 
 
@@ -129,3 +129,23 @@ def _sheet(random: Random) -> list[Record]:
         if random.random() < 0.03:
             rows.append(row | {"rank_calls": None})
     return rows
+
+
+def _borderline_segments(random: Random, n_segments: int = 150) -> list[Record]:
+    """Segments of a few coarse rows, whose sums often tie, cancel out or sit on a threshold."""
+    return [
+        kpi_row(
+            random.randint(1, 4),
+            f"2024-05-{random.choice([5, 6, 12, 26]):02d}",
+            random.choice([-100, 0, 100, 100, 200, 300, 400]),
+            segment=f"small {segment}",
+            calls=random.choice([-1000, 0, 1000, 1000, 2000, 3000]),
+            contacted=random.choice([0, 30, 100, 100]),
+            orders=random.choice([-10, 0, 10, 20]),
+            actual_revenue=Decimal(random.choice([0, 100, 200])),
+            rank_calls=random.choice([None, 1, 1, 2, 3, 4, 4]),
+            rank_contacted=random.randint(1, 4),
+        )
+        for segment in range(n_segments)
+        for _ in range(random.randint(1, 7))
+    ]

@@ -142,6 +142,11 @@ def test_thin_evidence_is_shrunk_most(spark):
     assert rates[4] == rates[5] == 0.045
 
 
+def test_a_spread_that_noise_explains_exactly_gives_no_prior(spark):
+    days = sheet(spark, kpi_row(1, calls=1000), kpi_row(2, calls=5000, orders=10))
+    assert values(shrunk_rates(report_rows(days)), "prior_calls") == [(None,), (None,)]
+
+
 def test_an_easy_market_is_not_mistaken_for_skill(spark):
     days = [
         kpi_row(1, calls=9000, orders=900, segment="Easy"),

@@ -92,6 +92,8 @@ def test_latest_calls(spark, landing, target, rough_delivery, odd_folder):
     job = LatestCalls(spark, str(target), n_slices=3)
     rough_delivery(["fact_calls"], lambda: job.start(landing.feed("fact_calls")))
     assert_as_defined(job.read(), odd_folder, "latest_calls")
+    with pytest.raises(ValueError, match="was built with"):
+        LatestCalls(spark, str(target), n_slices=4).start(landing.feed("fact_calls"))
 
 
 def test_live_ranks(spark, landing, target, rough_delivery, odd, odd_folder):
