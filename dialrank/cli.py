@@ -226,8 +226,7 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in named_queries().items():
-            print(f"{name:32} {function.__doc__}")
+        print("\n".join(f"{name:32} {run.__doc__}" for name, run in named_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dialrank").setLevel(logging.INFO)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.config import WINDOW_WEEKS
-from dialrank.functions.dates import within_days
 from dialrank.functions.measures import ratio, sums
 from dialrank.operators.quantiles import weighted_quantiles
 from dialrank.operators.windows import Span, assign_snapshots, stretch_start
@@ -33,8 +32,7 @@ def caller_sketches(warehouse: Warehouse, first_day: date, last_day: date) -> Da
     since Spark would otherwise sort them all to build this many sketches.
     """
     return (
-        warehouse["fact_calls"]
-        .where(within_days("activity_ts", first_day, last_day))
+        warehouse.during(first_day, last_day)["fact_calls"]
         .join(warehouse["dim_semester"], "semester_key")
         .where("rep_id IS NOT NULL AND language_id IS NOT NULL AND category IS NOT NULL")
         .withColumn("stretch", stretch_start(F.to_date("activity_ts")))

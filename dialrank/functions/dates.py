@@ -49,7 +49,7 @@ def local_time(moment: date) -> Column:
 def within_days(timestamp: ColumnOrName, first: date, last: date) -> Column:
     """Whether a timestamp's date lies from ``first`` to ``last``.
 
-    The bare column is compared with constants, so that the test is pushed down to the scan.
+    The bare column is compared with constants, so that a source can apply the test itself.
     """
     timestamp = as_column(timestamp)
     return (timestamp >= local_time(first)) & (timestamp < local_time(last + timedelta(days=1)))

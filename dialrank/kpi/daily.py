@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.config import CONTACT_ACTION, NEW_ORDER_TYPE, QUALITY_LEAD_TYPE, Period
-from dialrank.functions.dates import week_start, within_days
+from dialrank.functions.dates import week_start
 from dialrank.functions.labels import segment_key
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack
@@ -71,11 +71,6 @@ def course_segments(warehouse: Warehouse) -> DataFrame:
     return courses.select("semester_key", segment_key("category").alias("segment_key"))
 
 
-def in_reporting_range(period: Period) -> Column:
-    """Whether a fact happened on a day that the KPIs cover."""
-    return within_days("activity_ts", *period.kpi_days)
-
-
 def kpi_activity(
     warehouse: Warehouse, period: Period, tables: Sequence[str] = tuple(KPI_FACTS)
 ) -> DataFrame:
@@ -84,15 +79,15 @@ def kpi_activity(
     This works on streams as well.
     """
     keys = ["activity_ts", "semester_key", "language_id", "rep_id"]
+    reported = warehouse.during(*period.kpi_days)
     facts = stack(
-        with_qualification(warehouse, table)
+        with_qualification(reported, table)
         .where("qualifies")
         .selectExpr(*keys, *(f"{c} AS {name}" for name, c in KPI_FACTS[table].measures.items()))
         for table in tables
     )
     return (
-        facts.where(in_reporting_range(period))
-        .join(course_segments(warehouse), "semester_key")
+        facts.join(course_segments(warehouse), "semester_key")
         .withColumn("activity_date", F.to_date("activity_ts"))
         .drop("activity_ts", "semester_key")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialrank.config import Period
 from dialrank.functions.dates import week_start, weeks_crossed
 from dialrank.functions.measures import at_least_zero, count_sum, percent, sums
-from dialrank.kpi.daily import in_reporting_range
 from dialrank.operators.joins import stack
 from dialrank.ranking.team import rostered_sundays
 from dialrank.sources.schemas import FACTS
@@ -24,8 +23,7 @@ def roster_gaps(warehouse: Warehouse, period: Period) -> DataFrame:
         "rep_id", "explode(rostered) AS rank_date", "true AS listed"
     )
     calls = (
-        warehouse["fact_calls"]
-        .where(in_reporting_range(period))
+        warehouse.during(*period.kpi_days)["fact_calls"]
         .withColumns({"rank_date": week_start("activity_ts"), "listed": F.lit(False)})
         .selectExpr("rep_id", "rank_date", "listed", "call_counter AS calls")
     )
@@ -52,16 +50,16 @@ def load_lag(warehouse: Warehouse, period: Period) -> DataFrame:
 
     ``loaded_share`` is the percentage of the table's rows that are in after that many Sundays.
     """
+    reported = warehouse.during(*period.kpi_days)
     facts = stack(
-        warehouse[table].select(F.lit(table).alias("table_name"), "activity_ts", "loaded_at")
+        reported[table].select(F.lit(table).alias("table_name"), "activity_ts", "loaded_at")
         for table in FACTS
     )
     lag = at_least_zero(weeks_crossed("activity_ts", "loaded_at")).alias("lag_weeks")
     table = Window.partitionBy("table_name")
     loaded = F.sum("n_rows").over(table.orderBy("lag_weeks"))
     return (
-        facts.where(in_reporting_range(period))
-        .groupBy("table_name", lag)
+        facts.groupBy("table_name", lag)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("loaded_share", percent(loaded, F.sum("n_rows").over(table)))
     )

@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.config import CONTACT_ACTION, OTHER_SEGMENT, QUALITY_LEAD_FLAG, UNRANKED, Period
-from dialrank.functions.dates import week_start
+from dialrank.functions.dates import week_start, within_days
 from dialrank.functions.labels import is_ranked
 from dialrank.functions.measures import MONEY, count_sum, money_sum, share_within, sums
-from dialrank.kpi.daily import (
-    KPI_FACTS,
-    course_segments,
-    daily_totals,
-    in_reporting_range,
-    with_qualification,
-)
+from dialrank.kpi.daily import KPI_FACTS, course_segments, daily_totals, with_qualification
 from dialrank.kpi.view import WEEKLY_KEY, with_labels
 from dialrank.operators.joins import stack, with_presence
 from dialrank.operators.series import WeeklySeries
@@ -53,7 +47,7 @@ def fact_outcomes(warehouse: Warehouse, period: Period) -> DataFrame:
     facts = with_presence(facts, "semester_key", warehouse["dim_semester"], "known_semester")
     facts = with_presence(facts, "language_id", warehouse["dim_language"], "known_language")
     fault_of_fact = (
-        F.when(_fails(in_reporting_range(period)), "out_of_range")
+        F.when(_fails(within_days("activity_ts", *period.kpi_days)), "out_of_range")
         .when(~F.col("known_semester"), "unknown_semester")
         .when(_fails(F.col("qualifies")), "not_qualifying")
         .when(~F.col("known_language"), "unknown_language")
@@ -87,8 +81,9 @@ def measure_gap(warehouse: Warehouse, period: Period) -> DataFrame:
         "contacted": ("fact_leads", quality_contact),
         "orders": ("fact_orders", F.lit(True)),
     }
+    reported = warehouse.during(*period.kpi_days)
     facts = stack(
-        with_qualification(warehouse, table).select(
+        with_qualification(reported, table).select(
             "activity_ts",
             "semester_key",
             F.lit(measure).alias("measure_name"),
@@ -100,8 +95,7 @@ def measure_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     )
     in_rank, in_view = F.col("in_rank"), F.col("in_view")
     return (
-        facts.where(in_reporting_range(period))
-        .join(course_segments(warehouse), "semester_key")
+        facts.join(course_segments(warehouse), "semester_key")
         .groupBy(week_start("activity_ts").alias("rank_date"), "segment_key", "measure_name")
         .agg(
             F.count_if(in_rank).alias("rank_count"),

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.config import CONTACT_ACTION, QUALITY_LEAD_FLAG, WINDOW_WEEKS
-from dialrank.functions.dates import within_days
 from dialrank.functions.measures import sums
 from dialrank.operators.groups import gathered_by
 from dialrank.operators.joins import stack
@@ -70,8 +69,7 @@ def dated_activity(
     Facts of other courses, or without a language, drop out. This works on streams as well.
     """
     return (
-        counted_facts(warehouse, measures)
-        .where(within_days("activity_ts", *days))
+        counted_facts(warehouse.during(*days), measures)
         .where("language_id IS NOT NULL AND rep_id IS NOT NULL")
         .join(courses, "semester_key")
         .withColumn("stretch", stretch_start(F.to_date("activity_ts")))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from dialrank.sources.files import Location, replacing
 from dialrank.sources.schemas import KPI, TEXT, check_schema, schema
-from dialrank.sources.warehouse import read_input, read_parquet
+from dialrank.sources.warehouse import read_parquet
 
 _EXPORT = "KPI export"
 _CSV_DIALECT = {
@@ -73,12 +73,12 @@ def read_kpi_export(
         rows = read_json(spark, path, declared)
     else:
         rows = _read_csv(spark, str(path), declared)
-    return rows.toDF(*KPI.names)
+    return rows.selectExpr(*(f"`{own}` AS {name}" for name, own in names.items()))
 
 
 def kpi_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI export that lies among the input tables in ``folder``."""
-    return read_input(spark, folder, "kpi_export")
+    return read_kpi_export(spark, f"{folder}/kpi_export.parquet")
 
 
 def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -91,4 +91,4 @@ def _read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame
     # By default a quoted empty text turns into null. With a null marker that no text equals, only
     # a field with nothing in it does.
     strict = {"nullValue": uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(layout).options(**options, **strict).csv(path).select(declared.names)
+    return spark.read.schema(layout).options(**options, **strict).csv(path)

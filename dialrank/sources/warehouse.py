@@ -6,19 +6,24 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialrank.functions.dates import local_time
+from dialrank.functions.dates import local_time, within_days
 from dialrank.sources.files import Location
 from dialrank.sources.schemas import FACTS, INPUTS, WAREHOUSE, check_schema
 
+# A fact table may be partitioned by the date of ``activity_ts`` or of ``loaded_at`` under these
+# names. Weekly and nightly runs then open only the partitions that they need.
+ACTIVITY_PARTITION = "activity_date"
+LOAD_PARTITION = "load_date"
+
 _checked_footers: set[tuple[str, int, str]] = set()
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType, what: str) -> DataFrame:
-    """Read Parquet under a declared schema, failing clearly where the files disagree with it.
+    """Read the declared columns and any partition columns, failing clearly if the files disagree.
 
     Spark alone would fill a missing column with nulls. Looking at the files' own schema takes a
     job, so it is repeated only once the path has changed.
@@ -29,8 +34,7 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType, what: str
     if version not in _checked_footers:
         check_schema(spark.read.parquet(location.path).schema, declared, f"{what} at {path}")
         _checked_footers.add(version)
-    rows = spark.read.schema(declared).parquet(location.path)
-    return rows if rows.columns == declared.names else rows.select(declared.names)
+    return spark.read.schema(declared).parquet(location.path)
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -45,7 +49,7 @@ class Warehouse:
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = cache(open_table)
+        self._open = cache(open_table)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -55,15 +59,16 @@ class Warehouse:
     @classmethod
     def from_catalog(cls, spark: SparkSession, prefix: str = "") -> Warehouse:
         """The catalog tables or views named ``<prefix><table>``, such as ``sales.fact_calls``."""
-        return cls(lambda table: _conformed(spark.table(prefix + table), table))
+        return cls(lambda table: _checked(spark.table(prefix + table), table))
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Warehouse:
         """Tables that the caller has read, from JDBC for instance."""
-        return cls(lambda table: _conformed(frames[table], table))
+        return cls(lambda table: _checked(frames[table], table))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._open_table(table)
+        rows, declared = self._open(table), WAREHOUSE[table].names
+        return rows if rows.columns == declared else rows.select(declared)
 
     @cached_property
     def headcount(self) -> int:
@@ -72,22 +77,36 @@ class Warehouse:
 
     def with_tables(self, frames: Mapping[str, DataFrame]) -> Warehouse:
         """The same warehouse with some tables exchanged, for streams for instance."""
-        return Warehouse(lambda table: frames[table] if table in frames else self[table])
+        return Warehouse(lambda table: frames[table] if table in frames else self._open(table))
 
     def map_facts(self, transform: Callable[[DataFrame], DataFrame]) -> Warehouse:
         """The same warehouse with ``transform`` applied to every fact table."""
-        return Warehouse(lambda table: transform(self[table]) if table in FACTS else self[table])
+        return Warehouse(lambda name: transform(self._open(name)) if name in FACTS else self[name])
+
+    def during(self, first_day: date, last_day: date) -> Warehouse:
+        """The same warehouse with only the facts that happened on these days or between them."""
+        partitions = F.col(ACTIVITY_PARTITION).between(first_day, last_day)
+        rows = within_days("activity_ts", first_day, last_day)
+        return self._narrowed(rows, ACTIVITY_PARTITION, partitions)
 
     def loaded(self, since: date | None = None, before: date | None = None) -> Warehouse:
         """The same warehouse with only the facts loaded from ``since`` until just ``before``."""
-        condition = F.lit(True)
+        rows = partitions = F.lit(True)
         if since is not None:
-            condition &= F.col("loaded_at") >= local_time(since)
+            rows &= F.col("loaded_at") >= local_time(since)
+            partitions &= F.col(LOAD_PARTITION) >= F.to_date(local_time(since))
         if before is not None:
-            condition &= F.col("loaded_at") < local_time(before)
-        return self.map_facts(lambda facts: facts.where(condition))
+            rows &= F.col("loaded_at") < local_time(before)
+            partitions &= F.col(LOAD_PARTITION) <= F.to_date(local_time(before))
+        return self._narrowed(rows, LOAD_PARTITION, partitions)
+
+    def _narrowed(self, rows: Column, partition_column: str, partitions: Column) -> Warehouse:
+        def narrow(facts: DataFrame) -> DataFrame:
+            return facts.where(rows & partitions if partition_column in facts.columns else rows)
+
+        return self.map_facts(narrow)
 
 
-def _conformed(rows: DataFrame, table: str) -> DataFrame:
+def _checked(rows: DataFrame, table: str) -> DataFrame:
     check_schema(rows.schema, WAREHOUSE[table], f"table {table}")
-    return rows.select(WAREHOUSE[table].names)
+    return rows

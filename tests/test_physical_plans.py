@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialrank.config import Period
 from dialrank.kpi import queries as kpi
@@ -12,8 +14,9 @@ from dialrank.ranking import queries as ranking
 from dialrank.ranking.history import rank_history
 from dialrank.reports import queries as reports
 from dialrank.session import setting
+from dialrank.sources.schemas import FACTS
 from dialrank.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, day
+from tests.support import assert_as_defined, day, facts, frame, values
 
 
 @pytest.fixture
@@ -47,6 +50,24 @@ def test_dates_and_columns_are_pushed_to_the_scan(spark, odd_folder, plan):
     assert not re.search("call_id|call_counter|loaded_at", scan)
 
 
+def test_partitioned_facts_are_opened_only_for_the_days_needed(spark, tmp_path):
+    calls = facts(1, "2024-01-06T23:00") + facts(2, "2024-01-07") + facts(3, "2024-03-17T23:00")
+    days = {"activity_date": F.to_date("activity_ts"), "load_date": F.to_date("loaded_at")}
+    folder = tmp_path / "fact_calls.parquet"
+    rows = frame(spark, FACTS["fact_calls"], calls).withColumns(days)
+    rows.write.partitionBy(*days).parquet(str(folder))
+    inputs = Warehouse.from_parquet(spark, str(tmp_path))
+    assert inputs["fact_calls"].schema == FACTS["fact_calls"]
+
+    # Deliberately corrupted, so that opening the first day would fail.
+    for file in (folder / "activity_date=2024-01-06").rglob("part-*"):
+        file.write_bytes(b"not parquet")
+    window = inputs.during(day("2024-01-07"), day("2024-03-17"))
+    assert values(window["fact_calls"], "rep_id") == [(2,), (3,)]
+    loads = inputs.loaded(since=day("2024-01-08"), before=datetime(2024, 1, 8, 12))
+    assert values(loads["fact_calls"], "rep_id") == [(2,)]
+
+
 def test_the_fan_out_to_sundays_is_summed_before_any_shuffle(spark, odd_folder, plan):
     text = plan(ranking.rank_window_counts(spark, odd_folder))
     assert "Exchange hashpartitioning" not in text[: text.index("Generate explode")]
