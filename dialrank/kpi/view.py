@@ -58,9 +58,9 @@ def kpi_view(warehouse: Warehouse, period: Period, ranks: DataFrame | None = Non
 
 
 def register_kpi_view(kpi: DataFrame, name: str = "kpi_daily") -> DataFrame:
-    """Make the view available to ``spark.sql`` under ``name``, and return it as SQL sees it."""
+    """Make the view available to ``spark.sql`` under ``name``, and return it."""
     kpi.createOrReplaceTempView(name)
-    return kpi.sparkSession.table(name)
+    return kpi
 
 
 def one_market(warehouse: Warehouse, segment: str, language: str) -> Warehouse:

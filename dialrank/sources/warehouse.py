@@ -77,7 +77,8 @@ class Warehouse:
 
     def with_tables(self, frames: Mapping[str, DataFrame]) -> Warehouse:
         """The same warehouse with some tables exchanged, for streams for instance."""
-        return Warehouse(lambda table: frames[table] if table in frames else self._open(table))
+        given = {table: _checked(rows, table) for table, rows in frames.items()}
+        return Warehouse(lambda table: given[table] if table in given else self._open(table))
 
     def map_facts(self, transform: Callable[[DataFrame], DataFrame]) -> Warehouse:
         """The same warehouse with ``transform`` applied to every fact table."""

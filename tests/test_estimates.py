@@ -52,10 +52,13 @@ def test_few_active_reps_are_counted_exactly(spark, odd_folder):
 
 def test_many_active_reps_are_estimated_closely_whatever_the_repeats(spark):
     calls = spark.range(300_000).select(
+        F.col("id").alias("call_id"),
         F.expr("TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(id % 13)").alias("activity_ts"),
-        F.lit(support.CODING).alias("semester_key"),
+        F.lit(support.CODING).cast("long").alias("semester_key"),
         (F.col("id") % 2).alias("language_id"),
         (F.col("id") % 100_000).alias("rep_id"),
+        F.lit(1).cast("long").alias("call_counter"),
+        F.expr("TIMESTAMP_NTZ '2024-04-01'").alias("loaded_at"),
     )
 
     def estimates(rows):

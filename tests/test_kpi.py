@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from functools import partial
+
 from dialrank.config import DEFAULT_PERIOD
 from dialrank.kpi import queries
 from dialrank.kpi.daily import daily_totals
 from dialrank.kpi.view import kpi_view, register_kpi_view
+from dialrank.session import run_together
 from dialrank.sources.schemas import RANK_HISTORY
 from tests import support
 from tests.support import day, defined_rows, facts, frame, values, warehouse
@@ -57,6 +60,12 @@ def test_two_ranks_outside_the_named_segments_double_the_row_in_sql(spark):
     assert values(rows) == [(None, "rep 1", 2)] * 2
 
 
+def test_callers_who_register_the_same_name_at_once_keep_their_own_rows(spark):
+    views = [spark.range(1).toDF(f"caller_{n}") for n in range(40)]
+    returned = run_together(spark, [partial(register_kpi_view, view, "shared") for view in views])
+    assert [view.columns for view in returned] == [view.columns for view in views]
+
+
 def test_conversion_in_one_market_is_its_part_of_the_whole_in_rank_order(spark, odd_folder):
     rows = queries.conversion_by_rank(spark, odd_folder, segment="Coding", language="English")
     expected = {
