@@ -8,8 +8,7 @@ can split. For that reason the library never forces a broadcast.
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -24,15 +23,14 @@ _materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dialrank-"))
-    return context.getCheckpointDir()
+    """A folder that all executors can reach: the checkpoint folder, or one in the SQL warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or (Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "_scratch").path
+
+
+def application_folder(spark: SparkSession) -> Location:
+    """This application's part of the shared folder."""
+    return Location(spark, shared_folder(spark)) / spark.sparkContext.applicationId
 
 
 def fresh_folder(parent: Location, label: str) -> Location:
@@ -46,18 +44,26 @@ def fresh_folder(parent: Location, label: str) -> Location:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path in this application's part of the shared folder."""
-    application = Location(spark, shared_folder(spark)) / spark.sparkContext.applicationId
-    return fresh_folder(application, label).path
+    return fresh_folder(application_folder(spark), label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a scan of a scratch table."""
     if rows in _materialized:
         return rows
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_folder(spark, "table")
+    with temporary_scratch():
+        return _stored(build(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table
 
