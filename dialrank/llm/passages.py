@@ -90,7 +90,7 @@ def remove_repeated_passages(
         "n_removed_words",
         "repeated_spans",
         "removed_spans",
-        F.coalesce("shortened", "text").alias(text),
+        F.expr("if(n_removed_words > 0, shortened, text)").alias(text),
     )
 
 
