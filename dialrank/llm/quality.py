@@ -3,7 +3,8 @@
 Prose in one language needs a steady number of characters per token, seldom falls back to bytes and
 uses many different tokens. Markup, shouting, broken encodings and loops do not. What is normal
 differs between languages, so the bands are drawn from the corpus itself: from all documents that
-pass the base rules, per language, and per script for languages that are missing or rare.
+pass the base rules, per language, and per script for languages that are missing or rare. Short texts
+vary more and have less entropy, so each doubling of length has bands of its own.
 """
 
 from __future__ import annotations
@@ -33,12 +34,13 @@ class _Measure(NamedTuple):
 
 
 _MEASURES = {
-    "chars_per_token": _Measure(0.15, rejects_low=True, rejects_high=True),
+    "chars_per_token": _Measure(0.08, rejects_low=True, rejects_high=True),
     "fallback_share": _Measure(0.02, rejects_low=False, rejects_high=True),
-    "token_entropy": _Measure(0.5, rejects_low=True, rejects_high=False),
+    "token_entropy": _Measure(0.2, rejects_low=True, rejects_high=False),
 }
 # Quartiles of rounded values need a small histogram only, however many documents a language has.
 _DECIMALS = 3
+_LONGEST_CLASS_WORDS = 2048
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class QualityRules:
     """The base rules, and how bands are drawn.
 
     A band reaches ``fence`` interquartile ranges beyond the quartiles. A language or script gets
-    bands only if it has ``min_band_documents`` that pass the base rules.
+    bands for a length only if ``min_band_documents`` of that length pass the base rules.
     """
 
     min_words: int = 50
@@ -142,11 +144,15 @@ def _measures(vocabularies: Mapping[str, str]) -> dict[str, _Measure]:
 
 
 def _groups() -> dict[str, Column]:
-    return {scope: F.concat(F.lit(f"{scope}:"), scope) for scope in ("language", "script")}
+    """The names of a document's bands, such as ``language:de:128`` for 128 to 255 words."""
+    doublings = F.length(F.bin(F.least("n_words", F.lit(_LONGEST_CLASS_WORDS)))) - 1
+    length = F.pow(F.lit(2), doublings).cast("int").cast("string")
+    scopes = "language", "script"
+    return {scope: F.concat(F.lit(f"{scope}:"), scope, F.lit(":"), length) for scope in scopes}
 
 
 def _bands(measured: DataFrame, measures: Mapping[str, _Measure], rules: QualityRules) -> DataFrame:
-    """One row per language and script, with the ``low`` and ``high`` end for each measure."""
+    """One row per band, with the ``low`` and ``high`` end for each measure."""
     sound = measured.where("NOT base_failed")
     quartiles = (
         sound.withColumn("band", F.explode(F.array_compact(F.array(*_groups().values()))))
