@@ -20,11 +20,6 @@ from dialrank.sources.scratch import materialize
 _SIDES = {"weak": WEAKEST, "strong": STRONGEST}
 _SUMS = [f"{side}_{measure}" for side in _SIDES for measure in ("calls", "cents")]
 
-# Reps are hashed into this many pools per segment, and the pools are resampled. While reps are few,
-# nearly each has a pool alone. Beyond that the work stops growing, and the interval's width stays
-# within about 2% of that from resampling reps one by one.
-_POOLS = 1024
-
 
 def advantage_interval(
     rows: DataFrame, replicates: int = 4000, level: float = 0.95, min_reps: int = 20, seed: int = 0
@@ -34,18 +29,20 @@ def advantage_interval(
     A rep who held both ranks is drawn with the sums of both. The bounds are null unless each rank
     has ``min_reps`` reps with calls.
     """
-    pools = materialize(_pools(rows, seed))
-    segments = pools.groupBy("segment").agg(
-        F.sum("n_reps").alias("n_reps"),
-        (F.least(F.sum("weak_reps"), F.sum("strong_reps")) >= min_reps).alias("enough_reps"),
+    reps = materialize(_rep_sums(rows))
+    callers = (F.count_if(F.col(f"{side}_calls") > 0) for side in _SIDES)
+    segments = reps.groupBy("segment").agg(
+        F.count("*").alias("n_reps"),
+        (F.least(*callers) >= min_reps).alias("enough_reps"),
         *(F.sum(name).alias(name) for name in _SUMS),
     )
     tail = (1 - level) / 2
-    # The pools are small on disk but much work, so they are spread over all cores first.
+    # Reps are small on disk but much work, so they are spread over all cores first. Their draws are
+    # summed on the map side, and only one row per task, segment and replicate is shuffled.
     intervals = (
-        pools.repartition(rows.sparkSession.sparkContext.defaultParallelism, "segment", "pool")
+        reps.repartition(rows.sparkSession.sparkContext.defaultParallelism, "segment", "rep_id")
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draws", _poisson(F.xxhash64("pool", "replicate", F.lit(seed))))
+        .withColumn("draws", _poisson(F.xxhash64("rep_id", "replicate", F.lit(seed))))
         .groupBy("segment", "replicate")
         .agg(*(F.sum(F.col(name) * F.col("draws")).alias(name) for name in _SUMS))
         .groupBy("segment")
@@ -65,24 +62,14 @@ def advantage_interval(
     )
 
 
-def _pools(rows: DataFrame, seed: int) -> DataFrame:
+def _rep_sums(rows: DataFrame) -> DataFrame:
     per_side = []
     for side, rank in _SIDES.items():
         held = F.col("rank_calls") == rank
         per_side.append(measure_sum("calls", held).alias(f"{side}_calls"))
         per_side.append((measure_sum("revenue", held) * 100).cast("long").alias(f"{side}_cents"))
-    pool = F.pmod(F.xxhash64("rep_id", F.lit(seed)), F.lit(_POOLS)).alias("pool")
-    return (
-        rows.where(F.col("rank_calls").isin(*_SIDES.values()))
-        .groupBy("segment", "rep_id")
-        .agg(*per_side)
-        .groupBy("segment", pool)
-        .agg(
-            F.count("*").alias("n_reps"),
-            *(F.count_if(F.col(f"{side}_calls") > 0).alias(f"{side}_reps") for side in _SIDES),
-            *(F.sum(name).alias(name) for name in _SUMS),
-        )
-    )
+    in_either_rank = rows.where(F.col("rank_calls").isin(*_SIDES.values()))
+    return in_either_rank.groupBy("segment", "rep_id").agg(*per_side)
 
 
 def _advantage() -> Column:

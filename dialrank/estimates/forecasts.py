@@ -24,9 +24,6 @@ from dialrank.sources.warehouse import Warehouse
 _REP_PRIOR_ORDERS = 5
 _SEGMENT_PRIOR_ORDERS = 20
 
-# With fewer examples of either outcome, a fitted model is no better than the rank's own average.
-_MIN_EXAMPLES = 30
-
 
 def expected_orders(rows: DataFrame, forecast_from: date) -> DataFrame:
     """The orders that a rep's calls should yield, per segment and week from ``forecast_from``.
@@ -74,7 +71,7 @@ def upper_rank_chances(
     kept = {"kept_calls": Tally("n_calls", staying), "kept_reg": Tally("n_reg", staying)}
     peer_sums = {"peer_calls": F.sum("n_calls"), "peer_reg": F.sum("n_reg")}
     ranks = caller_ranks(warehouse, sundays, kept)
-    ranks = with_group_totals(ranks, PEERS, peer_sums, warehouse.headcount)
+    ranks = with_group_totals(ranks, PEERS, peer_sums)
 
     sunday = F.col("snapshot_date")
     upper_later = RANK_SERIES.at(weeks_ahead, "rank_calls").isin(*UPPER_RANKS).eqNullSafe(True)
@@ -108,8 +105,8 @@ def _features() -> Column:
 
 
 def _with_probability(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    outcomes = (F.count_if(F.col("is_upper") == outcome) for outcome in (0, 1))
-    if training.agg(F.least(*outcomes)).first()[0] < _MIN_EXAMPLES:
+    """Unless both outcomes were seen there is nothing to tell apart, and the baseline stands."""
+    if training.select("is_upper").distinct().count() < 2:
         return unseen.withColumn("probability", F.col("baseline_probability"))
     learner = LogisticRegression(
         labelCol="is_upper", probabilityCol="chances", regParam=0.002, tol=1e-4, maxIter=30

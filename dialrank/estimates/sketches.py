@@ -84,5 +84,5 @@ def quartile_thresholds(warehouse: Warehouse, sundays: Sequence[date]) -> DataFr
     callers = counts.where("n_calls > 0").withColumn("cut_ratio", ratio("n_reg", "n_calls"))
     peers = ["snapshot_date", "category", "language_id"]
     quarters = (25, 50, 75)
-    cuts = weighted_quantiles(callers, peers, "cut_ratio", "n_calls", quarters, warehouse.headcount)
+    cuts = weighted_quantiles(callers, peers, "cut_ratio", "n_calls", quarters)
     return cuts.withColumnsRenamed({"n_rows": "n_reps", "total_weight": "total_calls"})

@@ -1,34 +1,20 @@
 """Totals, running totals, medians and top lists for groups of any size.
 
 A window sends each whole group to one task. A group here is typically all reps of a segment, which
-grows with the data and may hold a third of it, so these operators use a window over the group only
-when the caller can vouch for its size.
+grows with the data and may hold a third of it, so these operators never sort a group in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialrank.functions import ColumnOrName
 from dialrank.operators.joins import join_null_safe
 from dialrank.sources.scratch import materialize
 
-MAX_WINDOW_ROWS = "spark.dialrank.maxWindowRows"
-_DEFAULT_MAX_WINDOW_ROWS = 200_000
-
-
-def max_window_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be asked to sort."""
-    return int(spark.conf.get(MAX_WINDOW_ROWS, str(_DEFAULT_MAX_WINDOW_ROWS)))
-
-
-def fits_one_task(rows: DataFrame, largest_group: int | None) -> bool:
-    """Whether ``largest_group``, a proven bound on the rows of any group, allows plain windows."""
-    return largest_group is not None and largest_group <= max_window_rows(rows.sparkSession)
-
 
 def gathered_by(rows: DataFrame, key: str) -> DataFrame:
     """Put each key's rows side by side. For rows that are already summed to a few per key.
@@ -40,50 +26,33 @@ def gathered_by(rows: DataFrame, key: str) -> DataFrame:
 
 
 def with_group_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    totals: Mapping[str, Column],
-    largest_group: int | None = None,
+    rows: DataFrame, group: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add aggregates over each row's group, such as ``{"segment_calls": F.sum("calls")}``.
 
-    Groups of unknown or large size are aggregated on the map side and joined back.
+    Groups are aggregated on the map side and joined back.
     """
-    if fits_one_task(rows, largest_group):
-        whole_group = Window.partitionBy(*group)
-        return rows.withColumns({name: total.over(whole_group) for name, total in totals.items()})
     rows = materialize(rows)
     per_group = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
     return join_null_safe(rows, materialize(per_group), group, "left")
 
 
 def with_running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    values: Sequence[str],
-    largest_group: int | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<value>``, up to and including each row, and its group's ``total_<value>``.
 
     ``order`` must tell apart the rows of a group, and ``values`` must not be null.
 
-    Groups of unknown or large size are cut into consecutive pieces by a range shuffle, which
-    balances the pieces however skewed the groups and the values are. Each piece is summed on its
-    own, and then shifted by the total of the pieces before it.
+    Groups are cut into consecutive pieces by a range shuffle, which balances the pieces however
+    skewed the groups and the values are. Each piece is summed on its own, and then shifted by the
+    total of the pieces before it.
     """
-    if fits_one_task(rows, largest_group):
-        so_far, whole_group = _frames(group, order)
-        return rows.withColumns(
-            {f"running_{value}": F.sum(value).over(so_far) for value in values}
-            | {f"total_{value}": F.sum(value).over(whole_group) for value in values}
-        )
-
     # The ranges come from a random sample, so they are fixed before being used twice.
     piece = [*group, "_piece"]
     ranged = rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
     ranged = materialize(ranged)
-    offsets = materialize(_piece_offsets(ranged, group, values))
+    offsets = _piece_offsets(ranged, group, values)
     so_far, _ = _frames(piece, order)
     shifted = {f"running_{v}": F.col(f"_before_{v}") + F.sum(v).over(so_far) for v in values}
     return (

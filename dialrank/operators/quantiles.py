@@ -1,46 +1,29 @@
-"""Weighted quantiles with a guaranteed error, without putting a large group in order."""
+"""Exact weighted quantiles of groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.operators.groups import max_window_rows, with_running_totals
+from dialrank.operators.groups import with_running_totals
 from dialrank.operators.joins import fan_out
 
-_POINTS_PER_SHARD = 1000
-
 
 def weighted_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    weight: str,
-    percentiles: Sequence[int],
-    largest_group: int,
+    rows: DataFrame, group: Sequence[str], value: str, weight: str, percentiles: Sequence[int]
 ) -> DataFrame:
     """One row per group and ``percentile_no``, with ``n_rows``, ``total_weight`` and ``value``.
 
     The value is one of the group's own: the lowest that, with those below it, holds the
-    percentile's share of the weight. Weights must be positive integers.
-
-    A group that may be too large for one task is hashed into shards, and each shard is thinned to a
-    thousand points, until what is left fits. Each thinning adds at most 0.1% of the weight to the
-    error, and by default two are enough for billions of rows. Smaller groups are exact.
+    percentile's share of the weight. Weights must be positive integers. Equal values are merged on
+    the map side, and the distinct ones are summed in pieces, so no group has to fit a task.
     """
     points = rows.groupBy(*group, value).agg(
         F.sum(weight).alias("weight"), F.count("*").alias("n_rows")
     )
-    shard_rows = max_window_rows(rows.sparkSession)
-    while largest_group > shard_rows >= 4 * _POINTS_PER_SHARD:
-        shards = ceil(largest_group / shard_rows)
-        points = _thinned(points, group, value, shards, shard_rows)
-        largest_group = shards * _POINTS_PER_SHARD
-
-    summed = with_running_totals(points, group, [value], ["weight"], largest_group)
+    summed = with_running_totals(points, group, [value], ["weight"])
     reached = {p: F.col("running_weight") * 100 >= F.col("total_weight") * p for p in percentiles}
     cuts = summed.groupBy(*group).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -49,16 +32,3 @@ def weighted_quantiles(
     )
     one_per_cut = fan_out(cuts, ({"percentile_no": p, value: F.col(f"p{p}")} for p in percentiles))
     return one_per_cut.select(*group, "percentile_no", "n_rows", "total_weight", value)
-
-
-def _thinned(
-    points: DataFrame, group: Sequence[str], value: str, shards: int, shard_rows: int
-) -> DataFrame:
-    """Merge the points that end in the same thousandth of a shard's weight into the lowest one."""
-    sharded = points.withColumn("_shard", F.pmod(F.xxhash64(value), F.lit(shards)))
-    summed = with_running_totals(sharded, [*group, "_shard"], [value], ["weight"], shard_rows)
-    step = F.expr(f"(running_weight * {_POINTS_PER_SHARD} - 1) div total_weight").alias("_step")
-    merged = summed.groupBy(*group, "_shard", step).agg(
-        F.min(value).alias(value), F.sum("weight").alias("weight"), F.sum("n_rows").alias("n_rows")
-    )
-    return merged.drop("_shard", "_step")

@@ -8,7 +8,7 @@ two rows of equal volume get 1 and 3. A row without positive volume is unranked.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from dialrank.config import UNRANKED
 from dialrank.functions.measures import at_least_zero
-from dialrank.operators.groups import fits_one_task, with_running_totals
-from dialrank.operators.joins import join_null_safe
-from dialrank.session import run_together
+from dialrank.operators.groups import with_running_totals
+from dialrank.operators.joins import fan_out, join_null_safe
 from dialrank.sources.scratch import materialize
 
 _CUTS = (1, 2, 3)
@@ -40,12 +39,10 @@ class Ranking(NamedTuple):
         return [self.score, *self.tie_breaks]
 
 
-def with_volume_position(
-    rows: DataFrame, group: Sequence[str], ranking: Ranking, largest_group: int | None = None
-) -> DataFrame:
+def with_volume_position(rows: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
     """Add every row's ``volume_position`` and quartile. This has to put all rows in order."""
     weighted = rows.withColumn("weight", at_least_zero(ranking.volume))
-    summed = with_running_totals(weighted, group, ranking.order, ["weight"], largest_group)
+    summed = with_running_totals(weighted, group, ranking.order, ["weight"])
     # The quartile is four times the position, taken up to a whole number, in integer arithmetic so
     # that a row on a boundary is seen to be exactly on it.
     quartile = "int((4 * (2 * running_weight - weight) - 1) div (2 * total_weight)) + 1"
@@ -57,77 +54,75 @@ def with_volume_position(
 
 
 def with_weighted_quartiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    rankings: Sequence[Ranking],
-    largest_group: int | None = None,
+    rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]
 ) -> DataFrame:
-    """Add the quartile of each ranking, whose score must be a number. The result is always exact.
+    """Add the exact quartile of each ranking, whose score must be a number.
 
-    Groups that are known to fit a task are sorted, all rankings in one shuffle. Otherwise the rows
-    are not shuffled at all: it is enough to find the three rows of each group on which the cuts
-    fall, and to compare every row with those.
+    The rows are neither sorted nor shuffled. It is enough to find the three rows of each group on
+    which the cuts fall, in one search for all rankings, and to compare every row with those.
     """
-    if fits_one_task(rows, largest_group):
-        for ranking in rankings:
-            rows = with_volume_position(rows, group, ranking, largest_group).drop("volume_position")
-        return rows
-
     rows = materialize(rows)
-    searches = [partial(_cut_rows, rows, group, ranking) for ranking in rankings]
-    for ranking, cuts in zip(rankings, run_together(rows.sparkSession, searches)):
-        passed = sum(_is_above(ranking, F.col(f"cut_{k}")).cast("int") for k in _CUTS)
-        quartile = F.when(F.col(ranking.volume) > 0, passed + 1).otherwise(UNRANKED)
-        compared = join_null_safe(rows, cuts, group, "left")
-        rows = compared.select(*rows.columns, quartile.alias(ranking.name))
-    return rows
+    compared = join_null_safe(rows, materialize(_cut_rows(rows, group, rankings)), group, "left")
+    return compared.selectExpr(*rows.columns, *map(_quartile, rankings))
 
 
-def _is_above(ranking: Ranking, cut: Column) -> Column:
+def _quartile(ranking: Ranking) -> str:
     """The score nearly always decides, which spares building and comparing the whole key."""
-    score, cut_score = F.col(ranking.score), cut[ranking.score]
-    whole_key = F.struct(*ranking.order, F.lit(False).alias("stays_below"))
-    return F.when(score != cut_score, score > cut_score).otherwise(whole_key >= cut)
+    score, whole_key = ranking.score, f"struct({', '.join(ranking.order)}, false AS stays_below)"
+    passed = " + ".join(
+        f"int(if({score} != {cut}.{score}, {score} > {cut}.{score}, {whole_key} >= {cut}))"
+        for cut in (f"{ranking.name}_cut_{k}" for k in _CUTS)
+    )
+    return f"if({ranking.volume} > 0, 1 + {passed}, {UNRANKED}) AS {ranking.name}"
 
 
-def _cut_rows(rows: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
+def _cut_rows(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
     """Per group: the sort key of the row that each cut falls on, and which side that row takes.
 
     A histogram of the scores, summed on the map side, shows which bands hold a cut. Only the rows
     in those bands are put in order, and they are spread over many tasks if there are many ties.
     """
-    band = [*group, "band"]
-    weighted = rows.where(F.col(ranking.volume) > 0).select(
-        *group,
-        *ranking.order,
-        _band(ranking.score).alias("band"),
-        F.col(ranking.volume).alias("weight"),
+    variants = (
+        {"ranking_no": no, "band": _band(ranking.score), "weight": F.col(ranking.volume)}
+        for no, ranking in enumerate(rankings)
     )
-    candidates = join_null_safe(weighted, materialize(_cut_bands(weighted, group)), band)
-    ordered = with_running_totals(candidates, band, ranking.order, ["weight"])
+    band = [*group, "ranking_no", "band"]
+    weighted = fan_out(rows, variants).where("weight > 0")
+    cut_bands = materialize(_cut_bands(weighted, band[:-1]))
+    # Rankings differ in their types, so each has sort keys of its own, which are null for the rest.
+    keys = {
+        f"{ranking.name}_{column}": f"if(ranking_no = {no}, {column}, NULL)"
+        for no, ranking in enumerate(rankings)
+        for column in ranking.order
+    }
+    candidates = join_null_safe(weighted, cut_bands, band).selectExpr(
+        *cut_bands.columns, "weight", *(f"{sql} AS {name}" for name, sql in keys.items())
+    )
+    ordered = with_running_totals(candidates, band, list(keys), ["weight"])
 
-    end = F.col("band_start") + F.col("running_weight")
-    start = end - F.col("weight")
+    start, end = "(band_start + running_weight - weight)", "(band_start + running_weight)"
     cuts = []
-    for k in _CUTS:
-        stays_below = ((start + end) * 2 <= F.col("group_weight") * k).alias("stays_below")
-        key = F.when(_holds_cut(start, end, k), F.struct(*ranking.order, stays_below))
-        cuts.append(F.max(key).alias(f"cut_{k}"))
-    return materialize(ordered.where(_holds_any_cut(start, end)).groupBy(*group).agg(*cuts))
+    for (no, ranking), k in product(enumerate(rankings), _CUTS):
+        fields = [f"{ranking.name}_{column} AS {column}" for column in ranking.order]
+        fields.append(f"({start} + {end}) * 2 <= group_weight * {k} AS stays_below")
+        is_cut = f"ranking_no = {no} AND {_holds_cut(start, end, [k])}"
+        key = F.expr(f"max(if({is_cut}, struct({', '.join(fields)}), NULL))")
+        cuts.append(key.alias(f"{ranking.name}_cut_{k}"))
+    return ordered.where(_holds_cut(start, end)).groupBy(*group).agg(*cuts)
 
 
 def _cut_bands(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
     """The up to three bands of each group that hold a cut, with the weight that precedes them."""
-    bands = Window.partitionBy(*group)
+    bands = Window.partitionBy(*group).orderBy("band")
+    whole_group = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = weighted.groupBy(*group, "band").agg(F.sum("weight").alias("weight"))
     placed = histogram.withColumns(
         {
-            "band_start": F.sum("weight").over(bands.orderBy("band")) - F.col("weight"),
-            "group_weight": F.sum("weight").over(bands),
+            "band_start": F.sum("weight").over(bands) - F.col("weight"),
+            "group_weight": F.sum("weight").over(whole_group),
         }
     )
-    start = F.col("band_start")
-    return placed.where(_holds_any_cut(start, start + F.col("weight"))).drop("weight")
+    return placed.where(_holds_cut("band_start", "(band_start + weight)")).drop("weight")
 
 
 def _band(score: str) -> Column:
@@ -135,10 +130,7 @@ def _band(score: str) -> Column:
     return F.expr(f"int(signum({score}) * 100 * log1p(abs(double({score})) * 1e12))")
 
 
-def _holds_cut(start: Column, end: Column, k: int) -> Column:
-    cut = F.col("group_weight") * k
-    return (start * 4 < cut) & (cut <= end * 4)
-
-
-def _holds_any_cut(start: Column, end: Column) -> Column:
-    return F.greatest(*(_holds_cut(start, end, k) for k in _CUTS))
+def _holds_cut(start: str, end: str, cuts: Sequence[int] = _CUTS) -> str:
+    """Whether any of these cuts falls on the weight from ``start`` to ``end``."""
+    tests = (f"{start} * 4 < group_weight * {k} AND group_weight * {k} <= {end} * 4" for k in cuts)
+    return f"({' OR '.join(tests)})"

@@ -83,7 +83,7 @@ def window_sensitivity(
         comparisons.append({"window_weeks": weeks, "other_rank": other_rank})
 
     counts = segment_tallies(warehouse, sundays, tallies).withColumns(rates)
-    ranked = with_conversion_ranks(counts, PEERS, warehouse.headcount, ["calls"], rankings)
+    ranked = with_conversion_ranks(counts, PEERS, ["calls"], rankings)
     standard = ranked.where(F.greatest(*COUNTS) > 0).withColumnRenamed("rank_calls", "base_rank")
     group = ["window_weeks", "segment_key", "base_rank"]
     return (
@@ -101,7 +101,7 @@ def acquisition_agreement(warehouse: Warehouse, sundays: Sequence[date]) -> Data
     callers = counts.where("n_calls > 0").withColumn("acq_rate", rate)
     by_acquisitions = ranking_by("rank_acq", "acq_rate", wins="n_acq")
     return (
-        with_conversion_ranks(callers, PEERS, warehouse.headcount, ["calls"], [by_acquisitions])
+        with_conversion_ranks(callers, PEERS, ["calls"], [by_acquisitions])
         .groupBy("segment_key", "rank_calls", "rank_acq")
         .agg(F.count("*").alias("n_rows"), *sums("n_calls", "n_acq"))
         .withColumn("call_share", share_within("n_calls", ["segment_key"]))

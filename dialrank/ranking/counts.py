@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.config import CONTACT_ACTION, QUALITY_LEAD_FLAG, WINDOW_WEEKS
@@ -32,11 +32,15 @@ def trailing(*measures: str, weeks: int = WINDOW_WEEKS) -> dict[str, Tally]:
     return {measure: Tally(measure, Span.trailing(weeks)) for measure in measures}
 
 
+def is_quality_contact() -> Column:
+    """For a lead event joined to its status: whether a rep reached a lead flagged as quality."""
+    return (F.col("action_id") == CONTACT_ACTION) & (F.col("is_quality_lead") == QUALITY_LEAD_FLAG)
+
+
 def quality_contacts(warehouse: Warehouse) -> DataFrame:
-    """The lead events in which a rep reached a lead whose status is flagged as quality."""
-    flagged = warehouse["dim_lead_status"].where(F.col("is_quality_lead") == QUALITY_LEAD_FLAG)
-    contacts = warehouse["fact_leads"].where(F.col("action_id") == CONTACT_ACTION)
-    return contacts.join(flagged, "status_id", "left_semi")
+    """The lead events that ranks count."""
+    leads = warehouse["fact_leads"].join(warehouse["dim_lead_status"], "status_id")
+    return leads.where(is_quality_contact())
 
 
 def counted_facts(warehouse: Warehouse, measures: Iterable[str]) -> DataFrame:
@@ -106,23 +110,30 @@ def window_tallies(
     return team_windows(stretches, warehouse, sundays, tallies, labels)
 
 
-def category_counts(
-    warehouse: Warehouse, sundays: Sequence[date], weeks: int = WINDOW_WEEKS
-) -> DataFrame:
-    """Calls, quality contacts and registrations per Sunday, rep, course category and language.
+def category_courses(warehouse: Warehouse) -> DataFrame:
+    """Every course with its ``category_id``, which is the category's lowest course key.
+
+    Grouping and sorting by a number is about a quarter faster than by text.
+    """
+    category_id = F.min("semester_key").over(Window.partitionBy("category"))
+    return warehouse["dim_semester"].withColumn("category_id", category_id)
+
+
+def with_categories(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``category`` that each ``category_id`` stands for.
 
     Activity on a course without a category keeps its row, but with all counts 0: there is no group
     of peers to compare it with.
-
-    A category's lowest course key stands for it as ``category_id``, because grouping and sorting by
-    a number is about a quarter faster than by text.
     """
-    semesters = warehouse["dim_semester"]
-    category_id = F.min("semester_key").over(Window.partitionBy("category"))
-    courses = semesters.select("semester_key", category_id.alias("category_id"))
-    uncategorised = F.col("category").isNull()
-    return (
-        window_tallies(warehouse, sundays, trailing(*COUNTS, weeks=weeks), courses)
-        .join(semesters.withColumnRenamed("semester_key", "category_id"), "category_id")
-        .withColumns({n: F.when(uncategorised, 0).otherwise(F.col(n)) for n in COUNTS})
-    )
+    names = warehouse["dim_semester"].withColumnRenamed("semester_key", "category_id")
+    zeroed = {n: F.when(F.isnull("category"), 0).otherwise(F.col(n)) for n in COUNTS}
+    return counts.join(names, "category_id").withColumns(zeroed)
+
+
+def category_counts(
+    warehouse: Warehouse, sundays: Sequence[date], weeks: int = WINDOW_WEEKS
+) -> DataFrame:
+    """Calls, quality contacts and registrations per Sunday, rep, course category and language."""
+    courses = category_courses(warehouse).drop("category")
+    counts = window_tallies(warehouse, sundays, trailing(*COUNTS, weeks=weeks), courses)
+    return with_categories(counts, warehouse)

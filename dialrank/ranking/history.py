@@ -39,7 +39,6 @@ def ranking_by(name: str, score: str, volume: str = "n_calls", wins: str = "n_re
 def with_conversion_ranks(
     counts: DataFrame,
     peers: Sequence[str],
-    headcount: int,
     bases: Sequence[str] = BASES,
     further: Sequence[Ranking] = (),
 ) -> DataFrame:
@@ -47,21 +46,25 @@ def with_conversion_ranks(
     rates = {RATE_OF_BASIS[basis]: truncated_ratio("n_reg", f"n_{basis}") for basis in bases}
     rated = counts.withColumns(rates)
     rankings = [ranking_by(f"rank_{b}", RATE_OF_BASIS[b], f"n_{b}") for b in bases]
-    return with_weighted_quartiles(rated, peers, [*rankings, *further], largest_group=headcount)
+    return with_weighted_quartiles(rated, peers, [*rankings, *further])
 
 
 def rank_history(
     warehouse: Warehouse, sundays: Sequence[date], weeks: int = WINDOW_WEEKS
 ) -> DataFrame:
-    """The rows of the rank table for the given Sundays, all computed in one plan.
+    """The rows of the rank table for the given Sundays, all from one scan of the facts."""
+    return category_ranks(category_counts(warehouse, sundays, weeks))
 
-    Reps are compared within a category, and only then is the category reduced to its segment key.
-    A rep who sells two categories outside the named segments therefore has two rows with key -1.
+
+def category_ranks(counts: DataFrame) -> DataFrame:
+    """The rank table's rows for some ``category_counts``.
+
+    Reps are compared within a category, although the table shows only its segment key. A rep who
+    sells two categories outside the named segments therefore has two rows with key -1.
     """
-    counts = category_counts(warehouse, sundays, weeks)
+    keyed = counts.withColumn("segment_key", segment_key("category")).drop("category")
     peers = ["snapshot_date", "category_id", "language_id"]
-    ranked = with_conversion_ranks(counts, peers, warehouse.headcount)
-    return ranked.withColumn("segment_key", segment_key("category")).select(RANK_HISTORY.names)
+    return with_conversion_ranks(keyed, peers).select(RANK_HISTORY.names)
 
 
 def segment_courses(warehouse: Warehouse) -> DataFrame:
@@ -82,7 +85,7 @@ def segment_ranks(
 ) -> DataFrame:
     """The rank table's rows for the named segments, one per ``RANK_KEY``, ranked on ``bases``."""
     counts = segment_tallies(warehouse, sundays, trailing(*COUNTS))
-    return with_conversion_ranks(counts, PEERS, warehouse.headcount, bases)
+    return with_conversion_ranks(counts, PEERS, bases)
 
 
 def caller_ranks(
@@ -94,4 +97,4 @@ def caller_ranks(
     """
     tallies = {**trailing("n_calls", "n_reg"), **(further or {})}
     callers = segment_tallies(warehouse, sundays, tallies).where("n_calls > 0")
-    return with_conversion_ranks(callers, PEERS, warehouse.headcount, ["calls"])
+    return with_conversion_ranks(callers, PEERS, ["calls"])

@@ -53,7 +53,7 @@ def revenue_ranks(warehouse: Warehouse, sundays: Sequence[date]) -> DataFrame:
     counts = segment_tallies(warehouse, sundays, trailing(*COUNTS, "revenue"))
     rated = counts.withColumn("revenue_per_call", truncated_ratio("revenue", "n_calls", 28))
     by_revenue = ranking_by("rank_revenue", "revenue_per_call")
-    ranked = with_conversion_ranks(rated, PEERS, warehouse.headcount, ["calls"], [by_revenue])
+    ranked = with_conversion_ranks(rated, PEERS, ["calls"], [by_revenue])
     return ranked.select(
         *RANK_KEY, "n_calls", "n_reg", "revenue", "revenue_per_call", "rank_calls", "rank_revenue"
     )
@@ -70,12 +70,12 @@ def blended_ranks(
     totals = {f"peer_{measure}": F.sum(measure) for measure in ("n_calls", "n_reg", "revenue")}
     score = _index("n_reg") * order_weight + _index("revenue") * revenue_weight
     scored = (
-        with_group_totals(counts, PEERS, totals, warehouse.headcount)
+        with_group_totals(counts, PEERS, totals)
         .withColumn("blended_score", score)
         .withColumn("rounded_score", F.round("blended_score", _SCORE_DECIMALS))
     )
     by_blend = ranking_by("rank_blended", "rounded_score")
-    ranked = with_conversion_ranks(scored, PEERS, warehouse.headcount, ["calls"], [by_blend])
+    ranked = with_conversion_ranks(scored, PEERS, ["calls"], [by_blend])
     return ranked.select(*RANK_KEY, "blended_score", "rank_calls", "rank_blended")
 
 
@@ -117,5 +117,5 @@ def price_band_ranks(warehouse: Warehouse, sundays: Sequence[date]) -> DataFrame
     """The call rank within each price band: sellers of cheap courses meet only each other."""
     courses = materialize(price_bands(warehouse))
     counts = window_tallies(warehouse, sundays, trailing("n_calls", "n_reg"), courses)
-    ranked = with_conversion_ranks(counts, [*PEERS, "price_band"], warehouse.headcount, ["calls"])
+    ranked = with_conversion_ranks(counts, [*PEERS, "price_band"], ["calls"])
     return ranked.select(*RANK_KEY, "price_band", "n_calls", "n_reg", "rank_calls")

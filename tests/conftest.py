@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from dialrank.operators.groups import MAX_WINDOW_ROWS
 from dialrank.session import session_builder, setting
+from dialrank.sources import scratch
 from tests.odd_tables import odd_tables
-from tests.support import write_inputs
+from tests.support import plan_of, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -47,8 +47,19 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def split_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat every group as too large for one task."""
-    with setting(spark, MAX_WINDOW_ROWS, "0"):
-        # Left to itself, Spark would merge the pieces of such small data into one again.
-        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-            yield
+    """Keep the pieces of groups apart, which Spark would merge again for such small data."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all scratch tables that are written during the test, in order."""
+    plans, store = [], scratch._stored
+
+    def note_and_store(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_stored", note_and_store)
+    return plans

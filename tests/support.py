@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from math import isclose
 from pathlib import Path
@@ -175,3 +177,9 @@ def data_files(folder: Path) -> dict[str, set[str]]:
 
 def rewritten_slices(before: Mapping[str, set[str]], folder: Path) -> list[str]:
     return sorted(name for name, files in data_files(folder).items() if before.get(name) != files)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()

@@ -234,6 +234,14 @@ def test_rank_forecast_without_training_falls_back_to_even_odds(spark):
     assert values(rows, "is_upper", "probability") == [(None, 0.5)]
 
 
+def test_rank_forecast_is_fitted_on_a_handful_of_examples(spark):
+    calls = [c for rep in (1, 2) for when in ("2024-03-01", "2024-04-10") for c in facts(rep, when)]
+    inputs = warehouse(spark, fact_calls=calls)
+    rows = forecasts.upper_rank_chances(inputs, DEFAULT_PERIOD.sundays, day("2024-03-17")).collect()
+    assert {row.baseline_probability for row in rows} == {0, 1}
+    assert all(0 < row.probability < 1 for row in rows)
+
+
 def test_styles_are_tight_clusters_of_standardised_features(spark, samples):
     reps = queries.rep_profile_clusters(spark, str(samples / "sf0.01")).toPandas()
     features = reps.groupby("segment")[list(STYLE_FEATURES)]

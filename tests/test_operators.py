@@ -16,7 +16,6 @@ from dialrank.operators.quantiles import weighted_quantiles
 from dialrank.operators.quartiles import Ranking, with_volume_position, with_weighted_quartiles
 from dialrank.operators.series import WeeklySeries
 from dialrank.operators.windows import Span, Tally, stretch_start, windowed_sums
-from dialrank.session import setting
 from tests.support import day, frame, values
 
 # Each case is one group: (volume, wins) for reps 1, 2, 3 and so on, and their quartiles.
@@ -35,7 +34,7 @@ BY_RATE = Ranking("quartile", "rate", ["wins", "rep"], "volume")
 
 @pytest.fixture(params=["whole", "split"])
 def either_way(request):
-    """Run a test once with groups that fit a task, and once with groups that must be split."""
+    """Run a test once with each group in one piece, and once with groups in many."""
     if request.param == "split":
         request.getfixturevalue("split_groups")
 
@@ -79,7 +78,7 @@ def test_quartiles_split_volume_not_heads(spark, either_way):
         for case, (reps, _) in QUARTILE_CASES.items()
         for rep, (volume, wins) in enumerate(reps, 1)
     ]
-    ranked = with_weighted_quartiles(reps_frame(spark, rows), ["team"], [BY_RATE], largest_group=4)
+    ranked = with_weighted_quartiles(reps_frame(spark, rows), ["team"], [BY_RATE])
     found = by_team(values(ranked, "team", "rep", "quartile"))
     assert {case: [quartile for *_, quartile in reps] for case, reps in found.items()} == {
         case: quartiles for case, (_, quartiles) in QUARTILE_CASES.items()
@@ -89,7 +88,7 @@ def test_quartiles_split_volume_not_heads(spark, either_way):
 def test_several_rankings_of_skewed_groups_match_brute_force(spark, either_way):
     reps = skewed_reps()
     rankings = [BY_RATE, Ranking("by_wins", "wins", ["rep"], "volume")]
-    ranked = with_weighted_quartiles(reps_frame(spark, reps), ["team"], rankings, len(reps))
+    ranked = with_weighted_quartiles(reps_frame(spark, reps), ["team"], rankings)
     by_rate = brute_force_quartiles(reps, lambda r: (Fraction(r[3], r[2]), r[3], r[1]))
     by_wins = brute_force_quartiles(reps, lambda r: (r[3], r[1]))
     expected = [(rep, by_rate[rep], by_wins[rep]) for rep in sorted(by_rate)]
@@ -98,7 +97,7 @@ def test_several_rankings_of_skewed_groups_match_brute_force(spark, either_way):
 
 def test_position_is_the_middle_of_a_reps_volume(spark, either_way):
     reps = reps_frame(spark, [("a", 1, 10, 0), ("a", 2, 30, 3), ("a", 3, 0, 1)])
-    ranked = with_volume_position(reps, ["team"], BY_RATE, largest_group=3)
+    ranked = with_volume_position(reps, ["team"], BY_RATE)
     assert values(ranked, "rep", "volume_position") == [(1, 0.125), (2, 0.625), (3, None)]
 
 
@@ -110,21 +109,21 @@ def test_running_totals_match_brute_force(spark, either_way):
             running += volume
             expected.append((rep, running, total))
     summed = groups.with_running_totals(
-        reps_frame(spark, reps), ["team"], ["wins", "rep"], ["volume"], len(reps)
+        reps_frame(spark, reps), ["team"], ["wins", "rep"], ["volume"]
     )
     assert values(summed, "rep", "running_volume", "total_volume") == sorted(expected)
 
 
 def test_a_split_group_is_spread_over_tasks(spark, split_groups):
     one_group = spark.range(4000).selectExpr("'all' AS team", "id AS rep", "1 AS volume")
-    summed = groups.with_running_totals(one_group, ["team"], ["rep"], ["volume"], 4000)
+    summed = groups.with_running_totals(one_group, ["team"], ["rep"], ["volume"])
     per_task = summed.groupBy(F.spark_partition_id()).agg(F.count("running_volume").alias("n"))
     assert max(values(per_task, "n"))[0] < 2400
 
 
 def test_group_totals_treat_null_as_a_group(spark, either_way):
     reps = reps_frame(spark, [("a", 1, 5, 0), ("a", 2, 7, 0), (None, 3, 1, 0), (None, 4, 2, 0)])
-    totals = groups.with_group_totals(reps, ["team"], {"total": F.sum("volume")}, largest_group=2)
+    totals = groups.with_group_totals(reps, ["team"], {"total": F.sum("volume")})
     assert values(totals, "rep", "total") == [(1, 12), (2, 12), (3, 3), (4, 3)]
 
 
@@ -144,20 +143,18 @@ def test_top_lists_are_limited_before_the_shuffle(spark, capsys):
     assert "row_number(), 2, Partial" in capsys.readouterr().out
 
 
-def test_thinned_quantiles_stay_within_their_error_bound(spark):
+def test_weighted_quantiles_are_exact(spark, split_groups):
     random = Random(5)
     points = [(random.random() ** 3, int(random.paretovariate(1.2))) for _ in range(40_000)]
     rows = frame(spark, "v double, w long", points).withColumn("team", F.lit("all"))
-    with setting(spark, groups.MAX_WINDOW_ROWS, "8000"):
-        deciles = weighted_quantiles(rows, ["team"], "v", "w", range(5, 100, 10), len(points))
-        cuts = deciles.collect()
+    cuts = weighted_quantiles(rows, ["team"], "v", "w", range(5, 100, 10)).collect()
     total = sum(weight for _, weight in points)
     assert len(cuts) == 10
     for cut in cuts:
         assert (cut.n_rows, cut.total_weight) == (len(points), total)
         assert cut.v in dict(points)
-        assert 100 * sum(w for v, w in points if v < cut.v) / total <= cut.percentile_no
-        assert 100 * sum(w for v, w in points if v <= cut.v) / total >= cut.percentile_no - 0.2
+        assert 100 * sum(w for v, w in points if v < cut.v) / total < cut.percentile_no
+        assert 100 * sum(w for v, w in points if v <= cut.v) / total >= cut.percentile_no
 
 
 def test_windowed_sums_match_a_range_join(spark):
