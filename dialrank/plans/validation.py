@@ -5,16 +5,17 @@ from __future__ import annotations
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialrank.functions.dates import is_sunday
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack, with_presence
 from dialrank.session import run_together
+from dialrank.sources.checking import schema_errors
 from dialrank.sources.exports import write_dataset
 from dialrank.sources.schemas import DIMENSIONS, FACTS, WAREHOUSE
-from dialrank.sources.scratch import materialize
+from dialrank.sources.scratch import materialize, temporary_scratch
 from dialrank.sources.warehouse import Warehouse
 
 NULL_KEY = "null_key"
@@ -33,37 +34,40 @@ _DATE_COLUMNS = {**dict.fromkeys(FACTS, "activity_ts"), "roster": "snapshot_date
 def validate_warehouse(spark: SparkSession, warehouse: Warehouse, quarantine: str) -> DataFrame:
     """Report one row of counts per table, and copy its invalid rows to ``<quarantine>/<table>``.
 
-    A missing table, a missing column or a wrong type fails before anything is written. Invalid rows
-    are only reported: other jobs still read them, and apply their own rules.
+    A missing table, a missing column or a wrong type fails before anything is written; open the
+    warehouse as ``strict`` to have that checked in every file. Invalid rows are only reported: other
+    jobs still read them, and apply their own rules.
+
+    Each table is scanned twice: to count its rows per rep, and to look its keys up.
     """
-    run_together(spark, [partial(warehouse.__getitem__, table) for table in WAREHOUSE])
-    strangers = materialize(_unknown_reps(warehouse))
-    judged = {table: _with_reason(warehouse, table, strangers) for table in WAREHOUSE}
-    copies = [
-        partial(write_dataset, rows.where("reason IS NOT NULL"), f"{quarantine}/{table}")
-        for table, rows in judged.items()
-    ]
-    run_together(spark, copies)
-
-    counts = [_validity_counts(rows, table) for table, rows in judged.items()]
-    counts += [_distinct_count(warehouse[table], table) for table in WAREHOUSE]
-    return (
-        stack(counts)
-        .groupBy("table_name")
-        .agg(
-            *sums("n_rows"),
-            (F.sum("n_rows") - F.sum("n_distinct")).alias("n_repeats"),
-            *sums("n_null_key", "n_orphan", "n_valid"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-    )
+    with temporary_scratch(), schema_errors():
+        per_rep = materialize(stack(_rep_counts(warehouse[table], table) for table in WAREHOUSE))
+        sizes = per_rep.groupBy("table_name").agg(*sums("n_rows", "n_repeats"))
+        sizes = {table: counts for table, *counts in sizes.collect()}
+        # dim_rep grows with the data, so facts are joined to the few ids that it lacks.
+        used = per_rep.select("rep_id").distinct()
+        strangers = materialize(used.join(warehouse["dim_rep"], "rep_id", "left_anti"))
+
+        def report(table: str) -> DataFrame:
+            judged = _with_reason(warehouse, table, strangers)
+            return _quarantined(judged, table, f"{quarantine}/{table}", *sizes.get(table, (0, 0)))
 
+        return stack(run_together(spark, [partial(report, table) for table in WAREHOUSE]))
 
-def _unknown_reps(warehouse: Warehouse) -> DataFrame:
-    """``dim_rep`` grows with the data, so facts are joined to the few ids that it lacks."""
-    used = stack(warehouse[table].select("rep_id") for table in _DATE_COLUMNS).distinct()
-    return used.join(warehouse["dim_rep"], "rep_id", "left_anti")
+
+def _rep_counts(rows: DataFrame, table: str) -> DataFrame:
+    """Finding repeats is the one step that shuffles every row, so it is kept narrow.
+
+    One load never holds two versions of a fact, so its id and load time identify a whole row.
+    """
+    identity = [rows.columns[0], "loaded_at", "rep_id"] if table in FACTS else rows.columns
+    rep = F.col("rep_id") if table in _DATE_COLUMNS else F.lit(None).cast("long")
+    return (
+        rows.groupBy(identity)
+        .count()
+        .groupBy(F.lit(table).alias("table_name"), rep.alias("rep_id"))
+        .agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_repeats"))
+    )
 
 
 def _with_reason(warehouse: Warehouse, table: str, unknown_reps: DataFrame) -> DataFrame:
@@ -85,25 +89,23 @@ def _with_reason(warehouse: Warehouse, table: str, unknown_reps: DataFrame) -> D
     return rows.select(*columns, reason.alias("reason"))
 
 
-def _validity_counts(judged: DataFrame, table: str) -> DataFrame:
+def _quarantined(
+    judged: DataFrame, table: str, path: str, n_rows: int, n_repeats: int
+) -> DataFrame:
+    """Store the invalid rows and count them as stored. The valid ones' dates are seen in passing."""
     day = F.to_date(_DATE_COLUMNS[table]) if table in _DATE_COLUMNS else F.lit(None).cast("date")
-    reason, valid = F.col("reason"), F.isnull("reason")
-    return judged.agg(
+    valid_day, seen = F.when(F.isnull("reason"), day), Observation()
+    bounds = {"first_day": F.min(valid_day), "last_day": F.max(valid_day)}
+    observed = judged.observe(seen, *(bound.alias(name) for name, bound in bounds.items()))
+    write_dataset(observed.where("reason IS NOT NULL"), path)
+    days = seen.get if n_rows else {}
+    invalid = judged.sparkSession.read.schema("reason string").parquet(path)
+    return invalid.agg(
         F.lit(table).alias("table_name"),
-        F.count("*").alias("n_rows"),
-        F.count_if(reason == NULL_KEY).alias("n_null_key"),
-        F.count_if(reason != NULL_KEY).alias("n_orphan"),
-        F.count_if(valid).alias("n_valid"),
-        F.min(F.when(valid, day)).alias("first_day"),
-        F.max(F.when(valid, day)).alias("last_day"),
+        F.lit(n_rows).cast("long").alias("n_rows"),
+        F.lit(n_repeats).cast("long").alias("n_repeats"),
+        F.count_if(F.col("reason") == NULL_KEY).alias("n_null_key"),
+        F.count_if(F.col("reason") != NULL_KEY).alias("n_orphan"),
+        (n_rows - F.count("*")).alias("n_valid"),
+        *(F.lit(days.get(name)).cast("date").alias(name) for name in bounds),
     )
-
-
-def _distinct_count(rows: DataFrame, table: str) -> DataFrame:
-    """The one figure that shuffles every row, so it is kept apart and as narrow as possible.
-
-    One load never holds two versions of a fact, so its id and load time identify a whole row.
-    """
-    identity = [rows.columns[0], "loaded_at"] if table in FACTS else rows.columns
-    distinct = rows.select(identity).distinct()
-    return distinct.agg(F.lit(table).alias("table_name"), F.count("*").alias("n_distinct"))

@@ -8,9 +8,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dialrank.sources.checking import read_parquet, require_json_keys
 from dialrank.sources.files import Location, replacing
 from dialrank.sources.schemas import KPI, TEXT, check_schema, schema
-from dialrank.sources.warehouse import read_parquet
 
 _EXPORT = "KPI export"
 _CSV_DIALECT = {
@@ -19,7 +19,12 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}, "parquet": {}}
+# Names may hold line feeds, so a CSV file can only be read by a single task and must stay small.
+WRITE_OPTIONS = {
+    "csv": {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000},
+    "json": {"ignoreNullFields": False},
+    "parquet": {},
+}
 FORMATS = tuple(WRITE_OPTIONS)
 
 
@@ -70,6 +75,7 @@ def read_kpi_export(
     if file_format == "parquet":
         rows = read_parquet(spark, path, declared, _EXPORT)
     elif file_format == "json":
+        require_json_keys(spark, path, declared, _EXPORT)
         rows = read_json(spark, path, declared)
     else:
         rows = _read_csv(spark, str(path), declared)

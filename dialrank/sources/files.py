@@ -39,8 +39,24 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(f"{what} not found at {self.path}")
 
-    def modified_at(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+    def first_data_file(self) -> Location | None:
+        """This file, or one below this folder that Spark would read."""
+        root = self.file_system.makeQualified(self.hadoop_path).toString()
+        entries = self.file_system.listStatusIterator(self.hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            found = Location(self.spark, entry.getPath().toString())
+            if found.path == root or not entry.getPath().getName().startswith(("_", ".")):
+                if file := (found if entry.isFile() else found.first_data_file()):
+                    return file
+        return None
+
+    def tail(self, size: int) -> bytes:
+        """The file's last ``size`` bytes, or all of a shorter one."""
+        length = self.file_system.getFileStatus(self.hadoop_path).getLen()
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            stream.seek(max(length - size, 0))
+            return bytes(stream.readAllBytes())
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""

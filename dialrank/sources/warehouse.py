@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dialrank.functions.dates import local_time, within_days
-from dialrank.sources.files import Location
+from dialrank.sources.checking import read_parquet
 from dialrank.sources.schemas import FACTS, INPUTS, WAREHOUSE, check_schema
 
 # A fact table may be partitioned by the date of ``activity_ts`` or of ``loaded_at`` under these
@@ -19,27 +18,10 @@ from dialrank.sources.schemas import FACTS, INPUTS, WAREHOUSE, check_schema
 ACTIVITY_PARTITION = "activity_date"
 LOAD_PARTITION = "load_date"
 
-_checked_footers: set[tuple[str, int, str]] = set()
 
-
-def read_parquet(spark: SparkSession, path: str, declared: StructType, what: str) -> DataFrame:
-    """Read the declared columns and any partition columns, failing clearly if the files disagree.
-
-    Spark alone would fill a missing column with nulls. Looking at the files' own schema takes a
-    job, so it is repeated only once the path has changed.
-    """
-    location = Location(spark, path)
-    location.require(what)
-    version = (location.path, location.modified_at(), declared.simpleString())
-    if version not in _checked_footers:
-        check_schema(spark.read.parquet(location.path).schema, declared, f"{what} at {path}")
-        _checked_footers.add(version)
-    return spark.read.schema(declared).parquet(location.path)
-
-
-def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, table: str, strict: bool = False) -> DataFrame:
     """Read one of the declared inputs from ``<folder>/<table>.parquet``."""
-    return read_parquet(spark, f"{folder}/{table}.parquet", INPUTS[table], f"table {table}")
+    return read_parquet(spark, f"{folder}/{table}.parquet", INPUTS[table], f"table {table}", strict)
 
 
 class Warehouse:
@@ -52,9 +34,13 @@ class Warehouse:
         self._open = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """The tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(lambda table: read_input(spark, folder, table))
+    def from_parquet(cls, spark: SparkSession, folder: str, strict: bool = False) -> Warehouse:
+        """The tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
+
+        One file of a table is checked when it is opened. With ``strict``, every scan also checks
+        all the files that it reads, at the price of reading all their columns.
+        """
+        return cls(lambda table: read_input(spark, folder, table, strict))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, prefix: str = "") -> Warehouse:
@@ -70,11 +56,6 @@ class Warehouse:
         rows, declared = self._open(table), WAREHOUSE[table].names
         return rows if rows.columns == declared else rows.select(declared)
 
-    @cached_property
-    def headcount(self) -> int:
-        """The number of known reps, which no ranking group can exceed."""
-        return self["dim_rep"].count()
-
     def with_tables(self, frames: Mapping[str, DataFrame]) -> Warehouse:
         """The same warehouse with some tables exchanged, for streams for instance."""
         given = {table: _checked(rows, table) for table, rows in frames.items()}

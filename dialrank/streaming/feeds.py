@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dialrank.sources.checking import schema_errors, strict_parquet
 from dialrank.sources.files import Location
 from dialrank.sources.ledger import Ledger
 from dialrank.sources.schemas import INPUTS
@@ -16,11 +17,14 @@ from dialrank.sources.scratch import temporary_scratch
 def file_feed(
     spark: SparkSession, landing: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``<landing>/<table>``, under the declared schema."""
-    reader = spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)
+    """The Parquet files that arrive in ``<landing>/<table>``, under the declared schema.
+
+    A file that lacks a column stops the stream before any of its rows count.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(f"{landing}/{table}")
+    return strict_parquet(reader, f"{landing}/{table}", INPUTS[table], f"feed {table}")
 
 
 def file_feeds(
@@ -68,8 +72,9 @@ def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        with schema_errors():
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
