@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,17 +22,32 @@ from dialrank.plans.refresh import BUNDLES, STAGES, open_bundle, refresh_dashboa
 from dialrank.plans.transfer import ingest_export
 from dialrank.plans.validation import validate_warehouse
 from dialrank.session import session_builder
+from dialrank.sources.batch_log import COMPACT_EVERY
 from dialrank.sources.exports import FORMATS, export_kpi, read_kpi_export, write_dataset
+from dialrank.sources.scratch import temporary_scratch
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.alerts import AllocationAlerts
-from dialrank.streaming.calls import LatestCalls, WeeklyCallVolume
+from dialrank.streaming.calls import (
+    IDS_PER_SLICE,
+    LatestCalls,
+    WeeklyCallVolume,
+    small_state_session,
+)
 from dialrank.streaming.extract import LiveMonthlyExtract
 from dialrank.streaming.feeds import await_all, file_feed
 from dialrank.streaming.milestones import ConfidenceMilestones
 from dialrank.streaming.ranks import LiveRanks
 from dialrank.streaming.totals import LiveDailyTotals
 
-_STREAMS = ("calls", "weekly-volume", "ranks", "daily-totals", "alerts", "milestones", "extract")
+_STREAMS = {
+    "calls": LatestCalls,
+    "weekly-volume": WeeklyCallVolume,
+    "ranks": LiveRanks,
+    "daily-totals": LiveDailyTotals,
+    "alerts": AllocationAlerts,
+    "milestones": ConfidenceMilestones,
+    "extract": LiveMonthlyExtract,
+}
 
 _ARGUMENTS = {
     "name": {"help": "the query to run; see the command list"},
@@ -39,6 +55,7 @@ _ARGUMENTS = {
     "inputs": {"help": "the folder that holds <table>.parquet for each input"},
     "export": {"help": "an export of the KPI sheet"},
     "landing": {"help": "the folder in which <table>/ receives new Parquet files"},
+    "state": {"help": "the folder that the stream writes to"},
     "target": {"help": "where to write"},
     "quarantine": {"help": "where to write the rows that are set aside"},
     "--inputs": {"help": "the folder of the dimensions and the roster, where the job needs them"},
@@ -61,6 +78,8 @@ _ARGUMENTS = {
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
     "--interval": {"help": "keep running, such as '5 minutes'; by default catch up and stop"},
     "--max-files": {"type": int, "help": "the most files of one feed to take into a batch"},
+    "--compact-every": {"type": int, "default": COMPACT_EVERY, "help": "batches per compaction"},
+    "--ids-per-slice": {"type": int, "default": IDS_PER_SLICE, "help": "about a day's call ids"},
 }
 _PERIOD = ("--run-date", "--first-sunday", "--kpi-start")
 
@@ -95,7 +114,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check the warehouse, and copy its invalid rows to a quarantine."""
-    validate_warehouse(spark, _warehouse(spark, args), args.quarantine).show(truncate=False)
+    warehouse = Warehouse.from_parquet(spark, args.inputs, strict=True)
+    validate_warehouse(spark, warehouse, args.quarantine).show(truncate=False)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +151,9 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the daily KPI view in date order."""
     ranks = RankTable(spark, args.ranks).read() if args.ranks else None
-    export_kpi(kpi_view(_warehouse(spark, args), _period(args), ranks), args.target, args.format)
+    with temporary_scratch():
+        view = kpi_view(_warehouse(spark, args), _period(args), ranks)
+        export_kpi(view, args.target, args.format)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +176,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current as files arrive."""
-    await_all(*_start_stream(spark, args))
+    session = small_state_session(spark) if args.job == "weekly-volume" else spark
+    await_all(*_start_stream(session, args))
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Write the present result of a stream as one plain dataset."""
+    write_dataset(_STREAMS[args.job](spark, args.state).read(), args.target, args.format)
 
 
 def _start_stream(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
@@ -165,23 +193,23 @@ def _start_stream(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
         return _warehouse(spark, args).with_tables({table: feed(table) for table in tables})
 
     target, period, interval = args.target, _period(args, OPEN_ENDED), args.interval
+    logged_job = partial(_STREAMS[args.job], spark, target, compact_every=args.compact_every)
     match args.job:
         case "calls":
-            return [LatestCalls(spark, target).start(feed("fact_calls"), interval)]
+            job = logged_job(ids_per_slice=args.ids_per_slice)
+            return [job.start(feed("fact_calls"), interval)]
         case "weekly-volume":
             semesters = _warehouse(spark, args)["dim_semester"]
             return WeeklyCallVolume(spark, target).start(feed("fact_calls"), semesters, interval)
         case "ranks":
-            job = LiveRanks(spark, target)
-            return [job.start(fed(job.FEEDS), _period(args), interval)]
+            return [logged_job().start(fed(LiveRanks.FEEDS), _period(args), interval)]
         case "daily-totals":
-            job = LiveDailyTotals(spark, target)
-            return [job.start(fed(job.FEEDS), period, interval)]
+            return [logged_job().start(fed(LiveDailyTotals.FEEDS), period, interval)]
         case "alerts":
-            job, ranks = AllocationAlerts(spark, target), RankTable(spark, _needed(args, "ranks"))
-            return [job.start(fed(job.FEEDS), ranks, period, interval)]
+            ranks = RankTable(spark, _needed(args, "ranks"))
+            return [logged_job().start(fed(AllocationAlerts.FEEDS), ranks, period, interval)]
         case "milestones":
-            return [ConfidenceMilestones(spark, target).start(feed("kpi_export"), interval)]
+            return [logged_job().start(feed("kpi_export"), interval)]
         case _:
             return [LiveMonthlyExtract(spark, target).start(feed("kpi_export"), interval)]
 
@@ -206,8 +234,11 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
         "--ranks",
         "--interval",
         "--max-files",
+        "--compact-every",
+        "--ids-per-slice",
         *_PERIOD,
     ),
+    snapshot: ("job", "state", "target", "--format"),
 }
 
 

@@ -44,10 +44,6 @@ class DailyTotalsTable:
         merger.merge(batch, daily_totals(new_facts, period), _added)
         return merger.logged(batch)
 
-    def add(self, totals: DataFrame, batch: str | int) -> None:
-        """Like ``merge_facts``, for totals that are already summed, and without a log."""
-        BatchMerger(self._table, keep=any_nonzero()).merge(batch, totals, _added)
-
 
 def _added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     old, new = stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))

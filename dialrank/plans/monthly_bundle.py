@@ -7,12 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from dialrank.reports.monthly import Extract, contents, coverage, monthly_records, retention
 from dialrank.reports.rows import report_rows
 from dialrank.session import run_together
-from dialrank.sources.exports import write_dataset
-from dialrank.sources.schemas import TEXT, extended
+from dialrank.sources.exports import read_json, write_dataset
+from dialrank.sources.schemas import DATE, LONG, TEXT, extended, schema
 from dialrank.sources.scratch import materialize, temporary_scratch
 from dialrank.sources.tables import SlicedTable
 
@@ -63,6 +64,20 @@ class MonthlyBundle:
         meta = cells.agg(*contents(self.extract)).select(named)
         write_dataset(meta, f"{self._path}/meta", "json")
 
+    def published_coverage(self) -> DataFrame:
+        """The ``coverage`` of what is published. Dates are known only for the bundle as a whole."""
+        layout = schema(DateMin=DATE, DateMax=DATE, Languages=ArrayType(TEXT), Scope=TEXT)
+        meta = read_json(self._spark, f"{self._path}/meta", layout).first()
+        variant = self.extract.by_language, self.extract.scope_tag
+        if (meta.Languages is not None, meta.Scope) != variant:
+            raise ValueError(f"{self._path} holds another extract than {self.extract.variant}")
+        unpublished = {
+            "n_rows": F.lit(None).cast(LONG),
+            "date_min": F.lit(meta.DateMin).cast(DATE),
+            "date_max": F.lit(meta.DateMax).cast(DATE),
+        }
+        return coverage(self.records().withColumns(unpublished), self.extract.filters)
+
     def read(self) -> DataFrame:
         """The published records, under their short keys."""
         return self.facts.read().drop("month")

@@ -16,6 +16,7 @@ from dialrank.ranking.history import RANK_KEY, rank_history
 from dialrank.sources.ledger import Ledger
 from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.schemas import RANK_HISTORY
+from dialrank.sources.scratch import temporary_scratch
 from dialrank.sources.tables import SlicedTable
 from dialrank.sources.warehouse import Warehouse
 
@@ -44,8 +45,13 @@ class RankTable:
 
     def backfill(self, warehouse: Warehouse, period: Period) -> None:
         """Replace the whole table with the ranks of every Sunday of ``period``."""
-        self._table.replace_all(self._ranks(warehouse, period.sundays))
-        self._record(self._next_run(), period.sundays)
+        with temporary_scratch():
+            self.replace(rank_history(warehouse, period.sundays, self._weeks), period.sundays)
+
+    def replace(self, ranks: DataFrame, sundays: Sequence[date]) -> None:
+        """Like ``backfill``, for the ranks of some Sundays that are already computed."""
+        self._table.replace_all(require_keys(ranks))
+        self._record(self._next_run(), sundays)
 
     def append(self, warehouse: Warehouse, run_date: date) -> None:
         """The weekly run: store the Sunday on or before ``run_date``, replacing only that slice."""
@@ -88,6 +94,10 @@ class RankTable:
         merger.apply(batch, revise)
         return merger.logged(batch)
 
+    def versions(self) -> dict[str, str]:
+        """For each stored Sunday, as text: a mark that changes whenever it is stored again."""
+        return self._table.versions()
+
     def finished_sundays(self) -> dict[date, int]:
         """Each finished Sunday, with the number of the latest run that stored it."""
         entries = (self._progress[step] for step in self._progress.steps())
@@ -109,7 +119,8 @@ class RankTable:
         return require_keys(rank_history(warehouse, sundays, self._weeks))
 
     def _store(self, warehouse: Warehouse, sundays: Sequence[date], run: int) -> None:
-        self._table.replace_slices(self._ranks(warehouse, sundays), sundays)
+        with temporary_scratch():
+            self._table.replace_slices(self._ranks(warehouse, sundays), sundays)
         self._record(run, sundays)
 
     def _record(self, run: int, sundays: Sequence[date]) -> None:

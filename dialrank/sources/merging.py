@@ -50,7 +50,7 @@ class BatchMerger:
 
     def apply(self, batch: str | int, revise: Callable[[], Revision]) -> None:
         """Store what ``revise`` returns, unless a batch of this name has been applied before."""
-        if f"{batch}.applied" in self._ledger:
+        if self.has_applied(batch):
             return
         self._refuse_to_overtake(str(batch))
         with temporary_scratch():
@@ -61,6 +61,19 @@ class BatchMerger:
             self.table.replace_slices(kept, self._ledger[f"{batch}.staged"]["slices"])
             self._ledger.record(f"{batch}.applied")
 
+    def adopt(self, batch: str | int, describe: Callable[[], DataFrame]) -> None:
+        """If the table has rows that came from no batch, log ``describe()`` as their entry."""
+        if self.table.stored_slices() and not self._ledger.steps():
+            write_dataset(describe(), self._log_path(batch))
+            self._ledger.record("adopted")
+
+    def has_applied(self, batch: str | int) -> bool:
+        return f"{batch}.applied" in self._ledger
+
+    def is_unfinished(self, batch: str | int) -> bool:
+        """Whether the table may hold only a part of this batch."""
+        return f"{batch}.staged" in self._ledger and not self.has_applied(batch)
+
     def logged(self, batch: str | int | None = None) -> DataFrame:
         """What ``log`` kept of one batch; or of all, with the name in a column ``batch``."""
         return self.table.spark.read.parquet(self._log_path(batch))
@@ -87,6 +100,5 @@ class BatchMerger:
         """Finishing a stopped batch after a later one would undo the later one."""
         for folder in (self.table.folder / "_batches" / "staged").names():
             other = folder.rpartition("-")[0]
-            stopped = f"{other}.staged" in self._ledger and f"{other}.applied" not in self._ledger
-            if stopped and other != batch:
+            if self.is_unfinished(other) and other != batch:
                 raise RuntimeError(f"batch {other} was stopped halfway; offer it again first")

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from dialrank.sources.exports import WRITE_OPTIONS, write_dataset
 from dialrank.sources.files import Location, replacing
-from dialrank.sources.schemas import LONG, extended
 
 
 class SlicedTable:
@@ -50,6 +49,11 @@ class SlicedTable:
         prefix = f"{self.slice_column}="
         return [n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)]
 
+    def versions(self) -> dict[str, str]:
+        """A file's name for each slice. Spark names files afresh whenever it rewrites a slice."""
+        slices = self.stored_slices()
+        return {s: max(f.names(), default="") for s, f in zip(slices, self._existing(slices))}
+
     def slices_of(self, rows: DataFrame) -> list[Any]:
         """The slices that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.slice_column).distinct().collect())
@@ -81,25 +85,3 @@ class SlicedTable:
     def _existing(self, slices: Iterable[Any]) -> list[Location]:
         found = sorted(set(map(str, slices)).intersection(self.stored_slices()))
         return [self.folder / f"{self.slice_column}={value}" for value in found]
-
-
-class BatchLog:
-    """A Parquet dataset with one folder per batch, for partial sums that are added up when read.
-
-    Nothing old is ever rewritten, and a batch that is written again only replaces itself.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._spark = spark
-        self._path = str(path)
-        self._schema = schema
-
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch, and return it as stored."""
-        folder = f"{self._path}/batch={batch}"
-        write_dataset(rows.select(self._schema.names), folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def read(self) -> DataFrame:
-        """All batches, each row with the number of its ``batch``."""
-        return self._spark.read.schema(extended(self._schema, batch=LONG)).parquet(self._path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored results current as files arrive.
 
 Facts can be months late and must still count, so no job here drops rows behind a watermark. Where
-the keys grow with the data, the stored table is the state: a batch is summed, and then merged into
-only the slices that it touches. Results do not depend on the order or the size of the batches.
+the keys grow with the data, the stored table is the state: a batch is summed and appended to a log,
+which is compacted now and then. Results do not depend on the order or the size of the batches.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,9 @@ from dialrank.functions.labels import is_ranked
 from dialrank.functions.measures import sums
 from dialrank.kpi.daily import kpi_activity
 from dialrank.kpi.view import WEEKLY_KEY, attach_ranks
-from dialrank.operators.joins import stack
 from dialrank.plans.rank_table import RankTable
-from dialrank.sources.merging import BatchMerger, Revision
-from dialrank.sources.schemas import AMOUNT, DATE, INT, LONG, schema
-from dialrank.sources.scratch import materialize
+from dialrank.sources.batch_log import COMPACT_EVERY, BatchLog
+from dialrank.sources.schemas import AMOUNT, DATE, INT, LONG, TEXT, schema
 from dialrank.sources.tables import SlicedTable
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.feeds import start_batches
@@ -33,6 +32,10 @@ _ALERTS = schema(
     revenue=AMOUNT,
     call_gap=DoubleType(),
     alert=BooleanType(),
+    rank_version=TEXT,
+)
+_REP_WEEKS = schema(
+    rank_date=DATE, rep_id=LONG, segment_key=LONG, language_id=LONG, calls=LONG, revenue=AMOUNT
 )
 _SEGMENT_WEEK = ["rank_date", "segment_key"]
 
@@ -40,15 +43,24 @@ _SEGMENT_WEEK = ["rank_date", "segment_key"]
 class AllocationAlerts:
     """Calls, new-business revenue, gap and alert per week, segment and call rank.
 
-    Each batch judges the weeks that it touches afresh, so an alert that no longer holds is cleared.
+    Facts are kept as sums per rep and week, without a rank, so it does not matter whether they or
+    their ranks come first. A week is judged afresh when it gets facts, and when its ranks are
+    stored or restated. An alert that no longer holds is then cleared.
     """
 
     FEEDS = ("fact_calls", "fact_orders")
 
-    def __init__(self, spark: SparkSession, path: str, tolerance: float = TOLERANCE_POINTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tolerance: float = TOLERANCE_POINTS,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
         self._path = path
         self._tolerance = tolerance
-        self._table = SlicedTable(spark, path, _ALERTS, "rank_date")
+        self._reps = BatchLog(spark, f"{path}/reps", _REP_WEEKS, "rank_date", _by_rep, compact_every)
+        self._table = SlicedTable(spark, f"{path}/alerts", _ALERTS, "rank_date")
 
     def start(
         self,
@@ -59,9 +71,9 @@ class AllocationAlerts:
     ) -> StreamingQuery:
         """Follow a warehouse whose ``FEEDS`` are streams. Facts outside ``period`` never count.
 
-        A fact is tagged with the rank that is stored when it arrives, so a week's ranks must be
-        appended before its facts land.
+        Changes to ``ranks`` are picked up now and with every batch.
         """
+        self.refresh(ranks)
         activity = (
             kpi_activity(warehouse, period, self.FEEDS)
             .where(F.col("segment_key") != OTHER_SEGMENT)
@@ -71,19 +83,34 @@ class AllocationAlerts:
         return start_batches(activity, partial(self._absorb, ranks), self._path, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read(self._table.stored_slices()).drop("rank_version")
+
+    def refresh(self, ranks: RankTable, touched: Iterable[str] = ()) -> None:
+        """Judge the weeks whose ranks have changed, and the ``touched`` ones, once more."""
+        versions = ranks.versions()
+        stored = self._table.read(self._table.stored_slices())
+        judged_on = dict(stored.selectExpr("string(rank_date)", "rank_version").distinct().collect())
+        stale = (week for week in self._reps.slices() if versions.get(week) != judged_on.get(week))
+        if weeks := sorted({*touched, *stale}):
+            tagged = attach_ranks(self._reps.parts(weeks), ranks.read(weeks))
+            marks = (F.lit(value) for week in weeks for value in (week, versions.get(week, "")))
+            version = F.create_map(*marks)[F.col("rank_date").cast(TEXT)]
+            judged = self._judged(tagged.where(is_ranked("rank_calls")))
+            self._table.replace_slices(judged.withColumn("rank_version", version), weeks)
+
+    def compact(self) -> None:
+        """Fold the recent batches in now, while the stream is stopped."""
+        self._reps.compact()
 
     def _absorb(self, ranks: RankTable, activity: DataFrame, batch_id: int) -> None:
-        def revise() -> Revision:
-            # Facts meet the ranks as one row per rep and week, and only their own weeks' ranks.
-            reps = materialize(activity.groupBy(*WEEKLY_KEY).agg(*sums("calls", "revenue")))
-            weeks = self._table.slices_of(reps)
-            tagged = attach_ranks(reps, ranks.read(weeks)).where(is_ranked("rank_calls"))
-            return self._judged(stack([self._table.read(weeks), tagged])), weeks
-
-        BatchMerger(self._table).apply(batch_id, revise)
+        _, weeks = self._reps.append(batch_id, _by_rep(activity))
+        self.refresh(ranks, weeks)
 
     def _judged(self, rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*_SEGMENT_WEEK, "rank_calls").agg(*sums("calls", "revenue"))
         alert = (F.col("verdict") != BALANCED).eqNullSafe(True)
         return with_call_gap(totals, _SEGMENT_WEEK, self._tolerance).withColumn("alert", alert)
+
+
+def _by_rep(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WEEKLY_KEY).agg(*sums("calls", "revenue"))

@@ -8,12 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialrank.functions.dates import week_start
 from dialrank.functions.measures import count_sum, sums
-from dialrank.operators.joins import stack
-from dialrank.session import setting
+from dialrank.sources.batch_log import COMPACT_EVERY, BatchLog
 from dialrank.sources.exports import write_dataset
-from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.schemas import DATE, FACTS, LONG, TEXT, TIME, extended, schema
-from dialrank.sources.tables import SlicedTable
 from dialrank.streaming.feeds import checkpointed_writer, pin_layout, start_batches
 
 _CALLS = FACTS["fact_calls"]
@@ -22,24 +19,30 @@ _WEEKLY_VOLUME = schema(
     week_start=DATE, category=TEXT, language_id=LONG, n_rows=LONG, calls=LONG, n_late=LONG
 )
 
-# The weekly state is small, and each partition of it commits files in every batch. A stream
-# fixes their number when it first starts, so it must not inherit the one chosen for large shuffles.
+IDS_PER_SLICE = 1_000_000_000
 _STATE_PARTITIONS = 4
 
 
 class LatestCalls:
     """One row per call: its most recently loaded version, and how often and since when it came.
 
-    The table is sliced by ranges of ``ids_per_slice`` ids, which wrap around after ``n_slices``.
-    Since new calls get neighbouring ids, a batch rewrites few slices, where slices by hash would
-    all be rewritten each time. Choose a range about as wide as a day's ids.
+    A batch is appended as it is, and versions are resolved when the table is read or compacted.
+    Slices are ranges of ``ids_per_slice`` ids, which wrap around after ``n_slices``. Since new calls
+    get neighbouring ids, old slices are left alone. Choose a range about as wide as a day's ids.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ids_per_slice: int = 1_000_000, n_slices: int = 1024
+        self,
+        spark: SparkSession,
+        path: str,
+        ids_per_slice: int = IDS_PER_SLICE,
+        n_slices: int = 4096,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self._path = path
-        self._table = SlicedTable(spark, path, _LATEST_CALLS, "id_range")
+        self._log = BatchLog(
+            spark, path, _LATEST_CALLS, "id_range", _latest_versions, compact_every
+        )
         self._layout = {"ids_per_slice": ids_per_slice, "n_slices": n_slices}
         self._id_range = F.expr(f"pmod(call_id div {ids_per_slice:d}, {n_slices:d})")
 
@@ -56,14 +59,14 @@ class LatestCalls:
         return start_batches(deliveries, self._upsert, self._path, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("id_range")
+        return self._log.read().drop("id_range")
 
-    def _upsert(self, deliveries: DataFrame, batch_id: int) -> None:
-        def revise() -> Revision:
-            slices = self._table.slices_of(deliveries)
-            return _latest_versions(stack([self._table.read(slices), deliveries])), slices
+    def compact(self) -> None:
+        """Fold the recent batches in now, while the stream is stopped."""
+        self._log.compact()
 
-        BatchMerger(self._table).apply(batch_id, revise)
+    def _upsert(self, deliveries: DataFrame, batch_id: int) -> None:
+        self._log.append(batch_id, deliveries)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
@@ -75,6 +78,17 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session of its own in which to read the feed of a ``WeeklyCallVolume``.
+
+    A stream keeps as many state partitions as its session has shuffle partitions when it first
+    starts, and each commits files in every batch. The weekly state needs very few.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return session
+
+
 class WeeklyCallVolume:
     """Calls per week, category and language in ``totals``; those that came too late in ``late``.
 
@@ -103,13 +117,12 @@ class WeeklyCallVolume:
             count_sum(F.when(~late, F.col("call_counter"))).alias("calls"),
             F.count_if(late).alias("n_late"),
         )
-        with setting(calls.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-            counting = (
-                checkpointed_writer(totals, self._path, "totals", interval)
-                .outputMode("complete")
-                .foreachBatch(lambda weeks, _: write_dataset(weeks, f"{self._path}/totals"))
-                .start()
-            )
+        counting = (
+            checkpointed_writer(totals, self._path, "totals", interval)
+            .outputMode("complete")
+            .foreachBatch(lambda weeks, _: write_dataset(weeks, f"{self._path}/totals"))
+            .start()
+        )
         set_aside = dated.where(late).select(_CALLS.names)
         writer = checkpointed_writer(set_aside, self._path, "late", interval)
         return [counting, writer.format("parquet").start(f"{self._path}/late")]

@@ -15,12 +15,15 @@ from dialrank.reports.rows import date_bounds
 from dialrank.sources.merging import BatchMerger
 from dialrank.streaming.feeds import start_batches
 
+_PUBLISHED_EARLIER = -1
+
 
 class LiveMonthlyExtract:
     """A ``MonthlyBundle`` in which each batch republishes only the months that it touches.
 
     Every batch also logs the coverage of those months, so the bundle's meta follows from this small
-    log instead of from a scan of all published records.
+    log instead of from a scan of all published records. A bundle that was published earlier is
+    taken over: its records open the log, and the feed must then bring only rows that it lacks.
     """
 
     def __init__(self, spark: SparkSession, path: str, extract: Extract = BY_LANGUAGE) -> None:
@@ -39,6 +42,7 @@ class LiveMonthlyExtract:
         return self._bundle.read()
 
     def _republish(self, kpi: DataFrame, batch_id: int) -> None:
+        self._merger.adopt(_PUBLISHED_EARLIER, self._bundle.published_coverage)
         self._merger.merge(batch_id, labelled_months(kpi, self._extract), self._added)
         latest_count = F.max_by("n_records", "batch").alias("n_records")
         logged = self._merger.logged()

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialrank.config import HIGH_CONFIDENCE, MEDIUM_CONFIDENCE
+from dialrank.functions.dates import month_start
 from dialrank.functions.labels import confidence, reaches
 from dialrank.functions.measures import sums
+from dialrank.operators.groups import top_per_group
 from dialrank.operators.joins import stack
-from dialrank.sources.merging import BatchMerger, Revision
+from dialrank.sources.batch_log import COMPACT_EVERY, BatchLog
 from dialrank.sources.schemas import DATE, LONG, TEXT, schema
-from dialrank.sources.tables import BatchLog, SlicedTable
+from dialrank.sources.scratch import materialize
 from dialrank.streaming.feeds import pin_layout, start_batches
 
 _REP = ["segment", "rep_id"]
@@ -22,56 +24,74 @@ _VOLUMES = ("calls", "contacted")
 _THRESHOLDS = {"medium_date": MEDIUM_CONFIDENCE, "high_date": HIGH_CONFIDENCE}
 
 _TOTALS = {"segment": TEXT, "rep_id": LONG, "calls": LONG, "contacted": LONG}
-_DAYS = schema(**_TOTALS, activity_date=DATE)
-_MILESTONES = schema(**_TOTALS, confidence=TEXT, medium_date=DATE, high_date=DATE, bucket=LONG)
+_DAYS = schema(**_TOTALS, activity_date=DATE, month=DATE)
+_MILESTONES = schema(
+    **_TOTALS, confidence=TEXT, medium_date=DATE, high_date=DATE, bucket=LONG, batch=LONG
+)
 
 
 class ConfidenceMilestones:
-    """Two tables: each rep's volumes per day in ``days``, and their ``milestones``.
+    """Two logs: each rep's volumes per day in ``days``, and their ``milestones``.
 
-    A late row can move a milestone, so running totals alone would not do as state. Instead the
-    stored results are wound back to the batch's earliest day, and the days from there on replayed.
-    Older days are not read again.
+    A late row can move a milestone, so running totals alone would not do as state. Instead each rep
+    of a batch is wound back to their own earliest day in it, and replayed from there. Other reps
+    are neither replayed nor written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 8) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, n_buckets: int = 8, compact_every: int = COMPACT_EVERY
+    ) -> None:
         self._path = path
         self._n_buckets = n_buckets
         self._bucket = F.pmod(F.xxhash64("rep_id"), F.lit(n_buckets))
-        self._days = BatchLog(spark, f"{path}/days", _DAYS)
-        self._milestones = SlicedTable(spark, f"{path}/milestones", _MILESTONES, "bucket")
+        log = partial(BatchLog, spark, compact_every=compact_every)
+        self._days = log(f"{path}/days", _DAYS, "month", _by_day)
+        self._milestones = log(f"{path}/milestones", _MILESTONES, "bucket", _newest)
 
     def start(self, kpi: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of KPI rows."""
         pin_layout(kpi.sparkSession, self._path, n_buckets=self._n_buckets)
-        rows = kpi.where("segment IS NOT NULL").select(_DAYS.names)
+        rows = kpi.where("segment IS NOT NULL").select(*_TOTALS, "activity_date")
         return start_batches(rows, self._absorb, self._path, interval)
 
     def read(self) -> DataFrame:
-        return self._milestones.read().drop("bucket")
+        return self._milestones.read().drop("bucket", "batch")
+
+    def compact(self) -> None:
+        """Fold the recent batches in now, while the stream is stopped."""
+        self._days.compact()
+        self._milestones.compact()
 
     def _absorb(self, rows: DataFrame, batch_id: int) -> None:
-        def revise() -> Revision:
-            days = rows.groupBy(*_REP, "activity_date").agg(*sums(*_VOLUMES))
-            arrived = self._days.write(batch_id, days)
-            reach = arrived.agg(F.min("activity_date"), F.collect_set(self._bucket))
-            since, buckets = reach.first()
-            affected = (F.col("activity_date") >= F.lit(since)) & self._bucket.isin(buckets)
-            recent = self._days.read().where(affected)
-            counted = recent.where(F.col("batch") != batch_id)
-            opening = _wound_back(self._milestones.read(buckets), counted, since)
-            return _replayed(stack([opening, recent])).withColumn("bucket", self._bucket), buckets
+        if batch_id in self._milestones:
+            return
+        arrived, months = self._days.append(batch_id, _by_day(rows))
+        touched = materialize(arrived.groupBy(*_REP).agg(F.min("activity_date").alias("since")))
+        days = self._days.parts(m for m in self._days.slices() if months and m >= min(months))
+        recent = days.join(touched, _REP).where("activity_date >= since")
+        stored = _newest(self._milestones.parts(self._milestones.slices()).join(touched, _REP))
+        replayed = _replayed(stack([_wound_back(stored, recent, arrived), recent]))
+        stamps = {"bucket": self._bucket, "batch": F.lit(batch_id).cast(LONG)}
+        self._milestones.append(batch_id, replayed.withColumns(stamps))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy(*_REP, "activity_date").agg(*sums(*_VOLUMES))
+    return days.withColumn("month", month_start("activity_date"))
+
 
-        BatchMerger(self._milestones).apply(batch_id, revise)
+def _newest(results: DataFrame) -> DataFrame:
+    return top_per_group(results, _REP, [F.desc("batch")], 1)
 
 
-def _wound_back(stored: DataFrame, counted: DataFrame, since: date | None) -> DataFrame:
-    """Undated rows that add up to each rep's results before ``since``.
+def _wound_back(stored: DataFrame, recent: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Undated rows that add up to each rep's results before their day ``since``.
 
-    ``counted`` holds the days from then on that the stored results already include.
+    The stored results include the ``recent`` days from then on, all but those that just ``arrived``.
     """
-    standing = {name: F.when(F.col(name) < F.lit(since), F.col(name)) for name in _THRESHOLDS}
-    undone = counted.groupBy(*_REP).agg(*((-F.sum(volume)).alias(volume) for volume in _VOLUMES))
+    standing = {name: F.when(F.col(name) < F.col("since"), F.col(name)) for name in _THRESHOLDS}
+    negated = recent.withColumns({volume: -F.col(volume) for volume in _VOLUMES})
+    undone = stack([negated, arrived]).groupBy(*_REP).agg(*sums(*_VOLUMES))
     return stack([stored.withColumns(standing), undone])
 
 

@@ -13,32 +13,37 @@ from pyspark.sql.types import StructType
 
 from dialrank.config import OPEN_ENDED, WINDOW_WEEKS, Period
 from dialrank.functions.measures import sums
+from dialrank.operators.joins import stack
 from dialrank.operators.windows import Span, assign_snapshots
 from dialrank.ranking.counts import COUNTS, dated_activity, team_windows, trailing
 from dialrank.ranking.history import PEERS, RANK_KEY, TRACK, segment_courses, with_conversion_ranks
-from dialrank.sources.schemas import DATE, LONG, RANK_HISTORY, schema
-from dialrank.sources.tables import BatchLog, SlicedTable
+from dialrank.sources.batch_log import COMPACT_EVERY, BatchLog
+from dialrank.sources.schemas import DATE, LONG, RANK_HISTORY, extended, schema
+from dialrank.sources.scratch import materialize
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.feeds import start_batches
 
 _WINDOW = Span.trailing(WINDOW_WEEKS)
+_MARKET = ["segment_key", "language_id"]
 _STRETCHES = schema(stretch=DATE, **dict.fromkeys([*TRACK, *COUNTS], LONG))
 _RANKS = StructType([RANK_HISTORY[c] for c in (*RANK_KEY, *COUNTS, "rank_contacted", "rank_calls")])
 
 
 class LiveRanks:
-    """Two tables: ``counts`` per rep and stretch of a week, and the ``ranks`` derived from them.
+    """Two logs: ``counts`` per rep and stretch of a week, and the ``ranks`` derived from them.
 
     A rank depends on all of a rep's peers, so it cannot be patched row by row. Each batch is added
-    to the counts, and the Sundays that it feeds are ranked again from those, not from the facts.
+    to the counts, and the groups that it feeds are ranked again from those. Their new version is
+    appended, and other groups are neither ranked nor written.
     """
 
     FEEDS = ("fact_calls", "fact_leads", "fact_orders")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> None:
         self._path = path
-        self._counts = BatchLog(spark, f"{path}/counts", _STRETCHES)
-        self._ranks = SlicedTable(spark, f"{path}/ranks", _RANKS, "snapshot_date")
+        log = partial(BatchLog, spark, compact_every=compact_every)
+        self._counts = log(f"{path}/counts", _STRETCHES, "stretch", _added_up)
+        self._ranks = log(f"{path}/ranks", extended(_RANKS, batch=LONG), "snapshot_date", _newest)
 
     def start(
         self, warehouse: Warehouse, period: Period, interval: str | None = None
@@ -55,21 +60,53 @@ class LiveRanks:
         return start_batches(activity, absorb, self._path, interval)
 
     def read(self) -> DataFrame:
-        return self._ranks.read()
+        return self._ranks.read().where("rep_id IS NOT NULL").drop("batch")
+
+    def compact(self) -> None:
+        """Fold the recent batches in now, while the stream is stopped."""
+        self._counts.compact()
+        self._ranks.compact()
 
     def _absorb(
         self, warehouse: Warehouse, period: Period, activity: DataFrame, batch_id: int
     ) -> None:
-        summed = activity.groupBy("stretch", *TRACK).agg(*sums(*COUNTS))
-        stretches = self._counts.write(batch_id, summed).select("stretch").distinct()
-        touched = self._ranks.slices_of(assign_snapshots(stretches, _WINDOW, period.sundays))
-        latest = max(map(date.fromisoformat, self._ranks.stored_slices()), default=date.min)
-        sundays = [sunday for sunday in period.sundays if sunday in touched or sunday > latest]
-        ranks = self._ranked(warehouse, sundays) if sundays else self._ranks.read([])
-        self._ranks.replace_slices(ranks, sundays)
-
-    def _ranked(self, warehouse: Warehouse, sundays: Sequence[date]) -> DataFrame:
-        # Parquet's statistics let this filter skip the batches that are too old to matter.
-        stretches = self._counts.read().where(F.col("stretch").between(*_WINDOW.dates(sundays)))
-        counts = team_windows(stretches, warehouse, sundays, trailing(*COUNTS), ["segment_key"])
-        return with_conversion_ranks(counts, PEERS, warehouse.headcount)
+        arrived, stretches = self._counts.append(batch_id, _added_up(activity))
+        latest = max(self._ranks.slices(), default="")
+        new = [sunday for sunday in period.sundays if str(sunday) > latest]
+        sundays = [s for s in period.sundays if s in new or _feeding(stretches, [s])]
+        ranks = self._ranks.parts([])
+        if sundays:
+            counts = self._counts.parts(_feeding(self._counts.slices(), sundays))
+            touched = [_groups(arrived, sundays), *([_groups(counts, new)] if new else [])]
+            groups = materialize(stack(touched).distinct())
+            # A row without a rep replaces a group's old version even if nobody is left in it.
+            ranks = stack([_ranked(counts, groups, warehouse, sundays), groups])
+        self._ranks.append(batch_id, ranks.withColumn("batch", F.lit(batch_id).cast(LONG)))
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stretch", *TRACK).agg(*sums(*COUNTS))
+
+
+def _newest(ranks: DataFrame) -> DataFrame:
+    versions = ranks.groupBy(*PEERS).agg(F.max("batch").alias("batch"))
+    return ranks.join(versions, versions.columns, "left_semi")
+
+
+def _feeding(stretches: Sequence[str], sundays: Sequence[date]) -> list[str]:
+    """The stretches that lie in the window of any of these Sundays."""
+    windows = [_WINDOW.dates([sunday]) for sunday in sundays]
+    return [s for s in stretches if any(a <= date.fromisoformat(s) <= b for a, b in windows)]
+
+
+def _groups(counts: DataFrame, sundays: Sequence[date]) -> DataFrame:
+    stretches = counts.select("stretch", *_MARKET).distinct()
+    return assign_snapshots(stretches, _WINDOW, sundays).select(PEERS)
+
+
+def _ranked(
+    counts: DataFrame, groups: DataFrame, warehouse: Warehouse, sundays: Sequence[date]
+) -> DataFrame:
+    in_market = counts.join(groups, _MARKET, "left_semi")
+    windows = team_windows(in_market, warehouse, sundays, trailing(*COUNTS), ["segment_key"])
+    return with_conversion_ranks(windows.join(groups, PEERS, "left_semi"), PEERS)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialrank.config import OPEN_ENDED, Period
-from dialrank.kpi.daily import KPI_FACTS, kpi_activity, sum_by_day
-from dialrank.plans.daily_table import DailyTotalsTable
+from dialrank.kpi.daily import KPI_FACTS, any_nonzero, kpi_activity, sum_by_day
+from dialrank.sources.batch_log import COMPACT_EVERY, BatchLog
+from dialrank.sources.schemas import DAILY_TOTALS
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.feeds import start_batches
 
@@ -15,14 +16,14 @@ from dialrank.streaming.feeds import start_batches
 class LiveDailyTotals:
     """A late fact updates its own day, and a row whose sums cancel out is removed.
 
-    Late facts reach back over many days in every batch, so the table is sliced by week.
+    Late facts reach back over many weeks in every batch, so a batch only appends its own sums.
     """
 
     FEEDS = tuple(KPI_FACTS)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> None:
         self._path = path
-        self._table = DailyTotalsTable(spark, path, slice_by="rank_date")
+        self._log = BatchLog(spark, path, DAILY_TOTALS, "rank_date", _added_up, compact_every)
 
     def start(
         self, warehouse: Warehouse, period: Period = OPEN_ENDED, interval: str | None = None
@@ -31,7 +32,15 @@ class LiveDailyTotals:
         return start_batches(kpi_activity(warehouse, period), self._add, self._path, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._log.read()
+
+    def compact(self) -> None:
+        """Fold the recent batches in now, while the stream is stopped."""
+        self._log.compact()
 
     def _add(self, activity: DataFrame, batch_id: int) -> None:
-        self._table.add(sum_by_day(activity), batch_id)
+        self._log.append(batch_id, _added_up(activity))
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return sum_by_day(rows).where(any_nonzero())

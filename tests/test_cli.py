@@ -54,6 +54,7 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     twice = arrow_table(INPUTS["fact_calls"], CALLS * 2)
     pq.write_table(twice, tmp_path / "fact_calls" / "first.parquet")
     main(["stream", "calls", str(tmp_path), str(tmp_path / "latest")])
-    assert values(spark.read.parquet(str(tmp_path / "latest")), "n_deliveries") == [(2,)] * 4
+    main(["snapshot", "calls", str(tmp_path / "latest"), str(tmp_path / "plain")])
+    assert values(spark.read.parquet(str(tmp_path / "plain")), "n_deliveries") == [(2,)] * 4
     with pytest.raises(SystemExit, match="needs --inputs"):
         main(["stream", "ranks", str(tmp_path), str(tmp_path / "ranks")])

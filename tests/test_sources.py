@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from dialrank.operators.joins import stack
 from dialrank.session import setting
+from dialrank.sources import exports
+from dialrank.sources.batch_log import BatchLog
 from dialrank.sources.exports import FORMATS, export_kpi, kpi_sheet, read_kpi_export, write_dataset
 from dialrank.sources.files import Location
 from dialrank.sources.ledger import Ledger
 from dialrank.sources.merging import BatchMerger
 from dialrank.sources.schemas import INT, KPI, LONG, SchemaError, schema
 from dialrank.sources.scratch import materialize, shared_folder, temporary_scratch
-from dialrank.sources.tables import BatchLog, SlicedTable
+from dialrank.sources.tables import SlicedTable
 from dialrank.sources.warehouse import Warehouse
 from tests.odd_tables import NAMES
 from tests.support import data_files, frame, kpi_row, rewritten_slices, sheet, values
@@ -63,6 +66,26 @@ def test_export_is_in_date_order_across_its_files(spark, odd_folder, tmp_path):
     assert len(files) > 1 and days == sorted(days)
 
 
+def test_csv_comes_in_bounded_files_in_date_order(spark, tmp_path, monkeypatch):
+    assert exports.WRITE_OPTIONS["csv"]["maxRecordsPerFile"] <= 1_000_000
+    monkeypatch.setitem(exports.WRITE_OPTIONS["csv"], "maxRecordsPerFile", 2)
+    days = [f"2024-03-0{n}" for n in range(1, 6)]
+    export_kpi(sheet(spark, *(kpi_row(1, when) for when in reversed(days))), str(tmp_path), "csv")
+    files = [file.read_text().splitlines()[1:] for file in sorted(tmp_path.glob("part-*"))]
+    assert max(map(len, files)) == 2
+    assert [line[:10] for lines in files for line in lines] == days
+
+
+def test_a_json_file_may_omit_nulls_but_not_a_whole_column(spark, tmp_path):
+    record = dict.fromkeys(KPI.names)
+    (tmp_path / "a.json").write_text(f"{json.dumps(record)}\n{json.dumps({'rep_id': 5})}\n")
+    assert values(read_kpi_export(spark, str(tmp_path), "json"), "rep_id") == [(None,), (5,)]
+    del record["calls"]
+    (tmp_path / "b.json").write_text(json.dumps(record))
+    with pytest.raises(SchemaError, match="column calls is missing in .*b.json"):
+        read_kpi_export(spark, str(tmp_path), "json")
+
+
 def write_csv(path: Path, **fields: str) -> str:
     path.write_bytes(f"{','.join(fields)}\r\n{','.join(fields.values())}\r\n".encode())
     return str(path)
@@ -106,13 +129,12 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, name):
     assert (tmp_path / name).read_text() == "keep me"
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    settings = {"spark.checkpoint.dir": "hdfs:/shared"}
-    configured = SimpleNamespace(sparkContext=context, conf=settings)
-    assert shared_folder(configured) == "hdfs:/shared"
+def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w"})
+    assert shared_folder(session) == "hdfs:/w/_scratch"
+    session.conf["spark.checkpoint.dir"] = "hdfs:/shared"
+    assert shared_folder(session) == "hdfs:/shared"
 
 
 def test_only_scratch_made_inside_the_block_is_removed(spark):
@@ -181,8 +203,46 @@ def test_a_batch_that_died_while_overwriting_is_finished_exactly(spark, table, m
     assert values(table.read()) == [(1, 12), (2, 24), (3, 30)]
 
 
-def test_a_batch_written_again_replaces_only_itself(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), COUNTS)
-    for batch, n in [(0, 1), (1, 2), (1, 3)]:
-        log.write(batch, frame(spark, COUNTS, [(1, n)]))
-    assert values(log.read(), "batch", "week", "n") == [(0, 1, 1), (1, 1, 3)]
+@pytest.fixture
+def log(spark, tmp_path):
+    def added_up(rows):
+        return rows.groupBy("week").agg(F.sum("n").alias("n"))
+
+    return BatchLog(spark, str(tmp_path), COUNTS, "week", added_up, compact_every=2)
+
+
+def test_a_logged_batch_counts_once(spark, log):
+    for batch, n in [(0, 1), (1, 2), (1, 2)]:
+        stored, slices = log.append(batch, frame(spark, COUNTS, [(1, n)]))
+    assert (values(stored), slices) == ([(1, 2)], ["1"])
+    assert values(log.read()) == [(1, 3)] and 1 in log and 2 not in log
+    with pytest.raises(ValueError, match="comes after"):
+        log.append(0, stored)
+
+
+def test_compaction_bounds_the_folders_and_spares_untouched_slices(spark, log, tmp_path):
+    for batch in range(7):
+        log.append(batch, frame(spark, COUNTS, [(1 if batch else 9, 10)]))
+        if batch == 2:
+            before = data_files(tmp_path / "settled")
+    assert len(list((tmp_path / "recent").iterdir())) == 2
+    assert rewritten_slices(before, tmp_path / "settled") == ["1"]
+    assert values(log.read()) == [(1, 60), (9, 10)] and log.slices() == ["1", "9"]
+    assert values(log.parts([1])) == [(1, 10), (1, 50)]
+
+
+def test_a_stopped_compaction_is_never_read_and_is_finished_first(spark, log, monkeypatch):
+    replace_slices = SlicedTable.replace_slices
+
+    def write_then_die(table, rows, slices):
+        replace_slices(table, rows, slices)
+        raise ConnectionError
+
+    log.append(0, frame(spark, COUNTS, [(1, 1)]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SlicedTable, "replace_slices", write_then_die)
+        log.compact()
+    with pytest.raises(RuntimeError, match="being compacted"):
+        log.read()
+    log.append(1, frame(spark, COUNTS, [(1, 2)]))
+    assert values(log.read()) == [(1, 3)]

@@ -11,9 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dialrank.config import DEFAULT_PERIOD, Period
+from dialrank.plans.monthly_bundle import MonthlyBundle
 from dialrank.plans.rank_table import RankTable
-from dialrank.sources.schemas import INPUTS
-from dialrank.sources.tables import SlicedTable
+from dialrank.reports.monthly import BY_LANGUAGE, BY_SEGMENT
+from dialrank.sources.batch_log import BatchLog
+from dialrank.sources.ledger import Ledger
+from dialrank.sources.schemas import INPUTS, SchemaError
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.alerts import AllocationAlerts
 from dialrank.streaming.calls import LatestCalls, WeeklyCallVolume
@@ -33,10 +36,10 @@ class Landing:
     def __init__(self, spark, folder: Path) -> None:
         self._spark, self._folder, self._file_no = spark, folder, count()
 
-    def drop(self, table, rows) -> None:
+    def drop(self, table, rows, without=()) -> None:
         (self._folder / table).mkdir(parents=True, exist_ok=True)
         file = self._folder / table / f"{next(self._file_no)}.parquet"
-        pq.write_table(support.arrow_table(INPUTS[table], rows), file)
+        pq.write_table(support.arrow_table(INPUTS[table], rows).drop_columns(without), file)
 
     def feed(self, table):
         return file_feed(self._spark, str(self._folder), table, max_files_per_batch=1)
@@ -64,13 +67,14 @@ def odd(spark, odd_folder):
 def rough_delivery(landing, monkeypatch):
     """Deliver odd tables in two shuffled parts, of another size for each feed.
 
-    The first run dies just after it has written to its table, before anything records that.
+    The first run dies just after it has written to a table, before anything records that.
     """
-    replace_slices = SlicedTable.replace_slices
+    record = Ledger.record
 
-    def write_then_die(table, rows, slices):
-        replace_slices(table, rows, slices)
-        raise ConnectionError("stopped for the test")
+    def die_before_recording(ledger, step, **details):
+        if step in ("0", "0.applied"):
+            raise ConnectionError("stopped for the test")
+        record(ledger, step, **details)
 
     def deliver(names, start):
         tables = odd_tables()
@@ -79,7 +83,7 @@ def rough_delivery(landing, monkeypatch):
             landing.drop(name, tables[name][:cut])
         crash = pytest.raises(StreamingQueryException, match="stopped for the test")
         with monkeypatch.context() as patch, crash:
-            patch.setattr(SlicedTable, "replace_slices", write_then_die)
+            patch.setattr(Ledger, "record", die_before_recording)
             await_all(start())
         for name, cut in cuts.items():
             landing.drop(name, tables[name][cut:])
@@ -88,8 +92,77 @@ def rough_delivery(landing, monkeypatch):
     return deliver
 
 
+def second_batch(spark, log):
+    return spark.read.parquet(str(log / "recent" / "slot-1"))
+
+
+def test_a_late_call_leaves_all_stored_files_untouched(spark, landing, target):
+    job, calls = LatestCalls(spark, str(target)), facts(1, "2024-01-02", 3)
+    landing.drop("fact_calls", calls)
+    await_all(job.start(landing.feed("fact_calls")))
+    job.compact()
+    before = set(target.rglob("part-*"))
+    landing.drop("fact_calls", [calls[0] | {"call_counter": 9, "loaded_at": datetime(2024, 5, 1)}])
+    await_all(job.start(landing.feed("fact_calls")))
+    assert before < set(target.rglob("part-*")) and second_batch(spark, target).count() == 1
+    assert values(job.read(), "call_counter", "n_deliveries") == [(1, 1), (1, 1), (9, 2)]
+
+
+def test_a_file_without_a_column_stops_the_stream(spark, landing, target):
+    job = LatestCalls(spark, str(target))
+    landing.drop("fact_calls", facts(1, "2024-01-02", call_counter=None))
+    await_all(job.start(landing.feed("fact_calls")))
+    landing.drop("fact_calls", facts(2, "2024-01-02"), without=["call_counter"])
+    with pytest.raises(SchemaError, match="column call_counter is missing in .*1.parquet"):
+        await_all(job.start(landing.feed("fact_calls")))
+    assert values(job.read(), "rep_id") == [(1,)]
+
+
+def test_a_late_fact_ranks_only_its_own_groups_again(spark, landing, target):
+    job, period = LiveRanks(spark, str(target)), Period(day("2024-01-17"))
+    first = facts(1, "2024-01-02") + facts(2, "2024-01-02", language_id=support.SPANISH)
+    for calls in (first, facts(3, "2024-01-09")):
+        for feed in job.FEEDS:
+            landing.drop(feed, calls if feed == "fact_calls" else [])
+        await_all(job.start(landing.feeding(warehouse(spark), job.FEEDS), period))
+    written = values(second_batch(spark, target / "ranks"), "snapshot_date", "language_id")
+    assert set(written) == {(day("2024-01-14"), support.ENGLISH)}
+    assert values(job.read(), "rep_id", "rank_calls") == [(1, 1), (1, 2), (2, 2), (2, 2), (3, 3)]
+
+
+def test_alerts_wait_for_their_ranks_and_follow_restatements(spark, landing, target, tmp_path):
+    job, ranks = AllocationAlerts(spark, str(target)), RankTable(spark, str(tmp_path / "ranks"))
+    early = facts(1, "2024-01-07", 5)
+    landing.drop("fact_orders", [])
+
+    def run():
+        await_all(job.start(landing.feeding(warehouse(spark), job.FEEDS), ranks))
+        return values(job.read(), "rank_calls", "calls")
+
+    landing.drop("fact_calls", early)
+    assert run() == []
+    ranks.append(warehouse(spark, fact_calls=early), day("2024-01-07"))
+    landing.drop("fact_calls", facts(1, "2024-01-08"))
+    assert run() == [(2, 6)]
+    ranks.append(warehouse(spark, fact_calls=early + facts(2, "2024-01-06", 5)), day("2024-01-07"))
+    assert run() == [(1, 6)]
+
+
+def test_a_published_bundle_is_taken_over_with_all_its_months(spark, landing, target):
+    published = support.sheet(spark, *(kpi_row(1, f"2024-0{n}-05", calls=n) for n in (1, 2)))
+    MonthlyBundle(spark, str(target), BY_LANGUAGE).publish(published)
+    landing.drop("kpi_export", [kpi_row(1, "2024-03-05", calls=3), kpi_row(2, "2024-02-09")])
+    with pytest.raises(StreamingQueryException, match="holds another extract"):
+        other = LiveMonthlyExtract(spark, str(target), BY_SEGMENT)
+        await_all(other.start(landing.feed("kpi_export")))
+    await_all(LiveMonthlyExtract(spark, str(target)).start(landing.feed("kpi_export")))
+    meta = spark.read.json(str(target / "meta")).first()
+    assert (meta.Months, meta.TotalRows) == (["2024-01", "2024-02", "2024-03"], 4)
+    assert (meta.DateMin, meta.DateMax) == ("2024-01-05", "2024-03-05")
+
+
 def test_latest_calls(spark, landing, target, rough_delivery, odd_folder):
-    job = LatestCalls(spark, str(target), n_slices=3)
+    job = LatestCalls(spark, str(target), n_slices=3, compact_every=1)
     rough_delivery(["fact_calls"], lambda: job.start(landing.feed("fact_calls")))
     assert_as_defined(job.read(), odd_folder, "latest_calls")
     with pytest.raises(ValueError, match="was built with"):
@@ -97,7 +170,7 @@ def test_latest_calls(spark, landing, target, rough_delivery, odd_folder):
 
 
 def test_live_ranks(spark, landing, target, rough_delivery, odd, odd_folder):
-    job = LiveRanks(spark, str(target))
+    job = LiveRanks(spark, str(target), compact_every=1)
     rough_delivery(job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), DEFAULT_PERIOD))
     assert_as_defined(job.read(), odd_folder, "live_ranks")
 
@@ -114,7 +187,7 @@ def test_facts_after_the_last_sunday_count_once_the_run_date_moves_on(spark, lan
 
 
 def test_live_daily_totals(spark, landing, target, rough_delivery, odd, odd_folder):
-    job = LiveDailyTotals(spark, str(target))
+    job = LiveDailyTotals(spark, str(target), compact_every=1)
     rough_delivery(job.FEEDS, lambda: job.start(landing.feeding(odd, job.FEEDS), DEFAULT_PERIOD))
     assert_as_defined(job.read(), odd_folder, "daily_activity_totals")
 
@@ -129,7 +202,7 @@ def test_allocation_alerts(spark, landing, target, rough_delivery, odd, odd_fold
 
 
 def test_confidence_milestones(spark, landing, target, rough_delivery, odd_folder):
-    job = ConfidenceMilestones(spark, str(target))
+    job = ConfidenceMilestones(spark, str(target), compact_every=1)
     rough_delivery(["kpi_export"], lambda: job.start(landing.feed("kpi_export")))
     assert_as_defined(job.read(), odd_folder, "confidence_milestones")
 
@@ -172,6 +245,26 @@ def test_a_late_row_moves_a_milestone_and_leaves_other_reps_alone(spark, landing
         await_all(job.start(landing.feed("kpi_export")))
     expected = [(1, 400, day("2024-02-01")), (2, 200, day("2024-05-01"))]
     assert values(job.read(), "rep_id", "calls", "medium_date") == expected
+    assert values(second_batch(spark, target / "milestones"), "rep_id") == [(1,)]
+
+
+@pytest.mark.parametrize("logs_written", [1, 2])
+def test_milestones_count_a_repeated_batch_once(spark, landing, target, monkeypatch, logs_written):
+    append, appended = BatchLog.append, count(1)
+
+    def append_then_die(log, batch, rows):
+        stored = append(log, batch, rows)
+        if next(appended) == logs_written:
+            raise ConnectionError("stopped for the test")
+        return stored
+
+    monkeypatch.setattr(BatchLog, "append", append_then_die)
+    job = ConfidenceMilestones(spark, str(target))
+    landing.drop("kpi_export", [kpi_row(calls=7)])
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        await_all(job.start(landing.feed("kpi_export")))
+    await_all(job.start(landing.feed("kpi_export")))
+    assert values(job.read(), "calls") == [(7,)]
 
 
 def test_milestones_build_on_earlier_batches_and_can_be_taken_back(spark, landing, target):
