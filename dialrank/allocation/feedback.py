@@ -12,7 +12,6 @@ from dialrank.config import LIVE_SEGMENTS, OTHER_SEGMENT, Period
 from dialrank.functions.dates import period_start
 from dialrank.functions.labels import is_among
 from dialrank.functions.measures import lift, measure_sum, percent, ratio, sums
-from dialrank.kpi.daily import daily_totals
 from dialrank.kpi.view import WEEKLY_KEY
 from dialrank.operators.groups import with_group_totals
 from dialrank.operators.series import WeeklySeries
@@ -23,11 +22,11 @@ from dialrank.sources.warehouse import Warehouse
 ARMS = ("experiment", "control")
 
 
-def rank_feedback(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
+def rank_feedback(
+    warehouse: Warehouse, period: Period, totals: DataFrame, ranks: DataFrame
+) -> DataFrame:
     """Each rostered rep's share of the week's calls, beside their rank and share a week earlier."""
-    named = daily_totals(warehouse, period).where(
-        (F.col("segment_key") != OTHER_SEGMENT) & F.isnotnull("language_id")
-    )
+    named = totals.where((F.col("segment_key") != OTHER_SEGMENT) & F.isnotnull("language_id"))
     weekly_calls = named.groupBy(*WEEKLY_KEY).agg(*sums("calls"))
     weeks = on_roster(weekly_calls, rostered_sundays(warehouse, *period.kpi_days), "rank_date")
     peers = ["rank_date", "segment_key", "language_id"]

@@ -74,7 +74,7 @@ def course_segments(warehouse: Warehouse) -> DataFrame:
 def kpi_activity(
     warehouse: Warehouse, period: Period, tables: Sequence[str] = tuple(KPI_FACTS)
 ) -> DataFrame:
-    """One row per qualifying fact, with its ``DAILY_KEY`` and its measures; others' are null.
+    """One row per qualifying fact, with ``DAILY_KEY``, course and measures; others' are null.
 
     This works on streams as well.
     """
@@ -89,7 +89,7 @@ def kpi_activity(
     return (
         facts.join(course_segments(warehouse), "semester_key")
         .withColumn("activity_date", F.to_date("activity_ts"))
-        .drop("activity_ts", "semester_key")
+        .drop("activity_ts")
     )
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from dialrank.config import Period
 from dialrank.functions.dates import week_start, weeks_crossed
-from dialrank.functions.measures import at_least_zero, count_sum, percent, sums
+from dialrank.functions.measures import count_sum, percent, sums
 from dialrank.operators.joins import stack
 from dialrank.ranking.team import rostered_sundays
 from dialrank.sources.schemas import FACTS
 from dialrank.sources.warehouse import Warehouse
 
+SETTLED, UNSETTLED, NO_DATE, IMPOSSIBLE_DATE = "settled", "unsettled", "no_date", "impossible_date"
+
 
 def roster_gaps(warehouse: Warehouse, period: Period) -> DataFrame:
     """Per week: how the reps on the roster differ from the reps who have call rows.
@@ -45,21 +47,37 @@ def roster_gaps(warehouse: Warehouse, period: Period) -> DataFrame:
     return weeks.withColumn("unlisted_call_share", percent("unlisted_calls", "calls"))
 
 
-def load_lag(warehouse: Warehouse, period: Period) -> DataFrame:
-    """Each fact table's rows by the number of Sundays that passed before they were loaded.
+def load_lag(warehouse: Warehouse, settle_weeks: int = 16, max_lag_weeks: int = 520) -> DataFrame:
+    """All rows of each fact table, by ``status`` and the Sundays that passed before their load.
+
+    A week is ``settled`` once it lies ``settle_weeks`` before the table's last load. The late rows
+    of younger weeks are still to come, so only settled weeks say how late facts really are:
+    ``loaded_share`` is the percentage of their rows that are in after that many Sundays.
 
-    ``loaded_share`` is the percentage of the table's rows that are in after that many Sundays.
+    Rows without a time have ``no_date``. Those dated after their own load, or more than
+    ``max_lag_weeks`` before it, have an ``impossible_date``. Neither kind has a lag.
     """
-    reported = warehouse.during(*period.kpi_days)
     facts = stack(
-        reported[table].select(F.lit(table).alias("table_name"), "activity_ts", "loaded_at")
+        warehouse[table].select(F.lit(table).alias("table_name"), "activity_ts", "loaded_at")
         for table in FACTS
     )
-    lag = at_least_zero(weeks_crossed("activity_ts", "loaded_at")).alias("lag_weeks")
-    table = Window.partitionBy("table_name")
-    loaded = F.sum("n_rows").over(table.orderBy("lag_weeks"))
+    lag = weeks_crossed("activity_ts", "loaded_at")
+    is_impossible = (F.col("activity_ts") > F.col("loaded_at")) | (lag > max_lag_weeks)
+    fault = F.when(lag.isNull(), NO_DATE).when(is_impossible, IMPOSSIBLE_DATE)
+    weeks = facts.groupBy(
+        "table_name",
+        fault.alias("fault"),
+        F.when(fault.isNull(), week_start("activity_ts")).alias("week"),
+        week_start("loaded_at").alias("load_week"),
+    ).agg(F.count("*").alias("n_rows"))
+
+    age = weeks_crossed("week", F.max("load_week").over(Window.partitionBy("table_name")))
+    status = F.coalesce("fault", F.when(age >= settle_weeks, SETTLED).otherwise(UNSETTLED))
+    alike = Window.partitionBy("table_name", "status")
+    loaded = percent(F.sum("n_rows").over(alike.orderBy("lag_weeks")), F.sum("n_rows").over(alike))
     return (
-        facts.groupBy("table_name", lag)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("loaded_share", percent(loaded, F.sum("n_rows").over(table)))
+        weeks.withColumn("status", status)
+        .groupBy("table_name", "status", weeks_crossed("week", "load_week").alias("lag_weeks"))
+        .agg(*sums("n_rows"), F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+        .withColumn("loaded_share", F.when(F.col("status") == SETTLED, loaded))
     )

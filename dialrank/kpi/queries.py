@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialrank.config import DEFAULT_PERIOD, Period
 from dialrank.kpi import feed_health, reconciliation
+from dialrank.kpi.activity import DailyActivity
 from dialrank.kpi.daily import daily_totals
 from dialrank.kpi.view import kpi_view, one_market, rank_conversion, register_kpi_view
-from dialrank.ranking.history import segment_ranks
 from dialrank.sources.warehouse import Warehouse
 
 
@@ -65,8 +65,9 @@ def unranked_activity_causes(
 ) -> DataFrame:
     """Why some activity carries no call rank, and which rank its rep last held."""
     warehouse = Warehouse.from_parquet(spark, folder)
-    ranks = segment_ranks(warehouse, period.sundays, ["calls"])
-    return reconciliation.unranked_activity(warehouse, period, ranks)
+    activity = DailyActivity(warehouse, period)
+    ranks = activity.segment_ranks(["calls"])
+    return reconciliation.unranked_activity(warehouse, period, activity.totals(), ranks)
 
 
 def roster_coverage(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -74,6 +75,6 @@ def roster_coverage(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     return feed_health.roster_gaps(Warehouse.from_parquet(spark, folder), period)
 
 
-def fact_load_lag(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def fact_load_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How many weeks facts take to be loaded, and so how long a Sunday's ranks stay provisional."""
-    return feed_health.load_lag(Warehouse.from_parquet(spark, folder), period)
+    return feed_health.load_lag(Warehouse.from_parquet(spark, folder))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.config import CONTACT_ACTION, OTHER_SEGMENT, QUALITY_LEAD_FLAG, UNRANKED, Period
+from dialrank.config import OTHER_SEGMENT, UNRANKED, Period
 from dialrank.functions.dates import week_start, within_days
 from dialrank.functions.labels import is_ranked
 from dialrank.functions.measures import MONEY, count_sum, money_sum, share_within, sums
-from dialrank.kpi.daily import KPI_FACTS, course_segments, daily_totals, with_qualification
+from dialrank.kpi.daily import KPI_FACTS, course_segments, with_qualification
 from dialrank.kpi.view import WEEKLY_KEY, with_labels
 from dialrank.operators.joins import stack, with_presence
 from dialrank.operators.series import WeeklySeries
+from dialrank.ranking.counts import is_quality_contact
 from dialrank.ranking.history import TRACK
 from dialrank.ranking.team import is_rostered, rostered_sundays
 from dialrank.sources.warehouse import Warehouse
@@ -73,12 +74,9 @@ def fact_outcomes(warehouse: Warehouse, period: Period) -> DataFrame:
 
 def measure_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     """Per week, segment and measure: the rows that ranks count against the view's sum."""
-    quality_contact = (F.col("action_id") == CONTACT_ACTION) & (
-        F.col("is_quality_lead") == QUALITY_LEAD_FLAG
-    )
     counted_by_ranks = {
         "calls": ("fact_calls", F.lit(True)),
-        "contacted": ("fact_leads", quality_contact),
+        "contacted": ("fact_leads", is_quality_contact()),
         "orders": ("fact_orders", F.lit(True)),
     }
     reported = warehouse.during(*period.kpi_days)
@@ -107,13 +105,15 @@ def measure_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def unranked_activity(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
+def unranked_activity(
+    warehouse: Warehouse, period: Period, totals: DataFrame, ranks: DataFrame
+) -> DataFrame:
     """The named segments' weeks without a call rank: why, and the rep's last real rank.
 
     ``ranks`` has one row per ``RANK_KEY``. Finding the last rank is an as-of join, done by putting
     ranks and activity on one timeline per rep, segment and language.
     """
-    named = daily_totals(warehouse, period).where(F.col("segment_key") != OTHER_SEGMENT)
+    named = totals.where(F.col("segment_key") != OTHER_SEGMENT)
     active = with_labels(named, warehouse, period).select(*WEEKLY_KEY, "calls", "stat_revenue")
     ranked = ranks.select(F.col("snapshot_date").alias("rank_date"), *TRACK, "rank_calls")
     timeline = (

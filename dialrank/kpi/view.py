@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dialrank.config import Period
 from dialrank.functions.measures import rates, sums
+from dialrank.kpi.activity import DailyActivity
 from dialrank.kpi.daily import course_segments, daily_totals
-from dialrank.ranking.history import TRACK, rank_history
+from dialrank.ranking.history import TRACK
 from dialrank.ranking.team import on_roster, rostered_sundays
 from dialrank.sources.schemas import KPI
 from dialrank.sources.warehouse import Warehouse
@@ -45,16 +46,24 @@ def with_labels(rows: DataFrame, warehouse: Warehouse, period: Period) -> DataFr
     return rostered.join(warehouse["dim_rep"].select("rep_id", "rep_name"), "rep_id")
 
 
-def keyed_kpi_view(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
+def keyed_kpi_view(
+    warehouse: Warehouse, period: Period, totals: DataFrame, ranks: DataFrame
+) -> DataFrame:
     """The view's rows, which here still carry ``segment_key`` and ``language_id``."""
-    return with_labels(attach_ranks(daily_totals(warehouse, period), ranks), warehouse, period)
+    return with_labels(attach_ranks(totals, ranks), warehouse, period)
 
 
 def kpi_view(warehouse: Warehouse, period: Period, ranks: DataFrame | None = None) -> DataFrame:
-    """The daily KPI view, on a stored rank table or, without one, on freshly computed ranks."""
+    """The daily KPI view, on a stored rank table or, without one, on freshly computed ranks.
+
+    Either way, each fact table is scanned once.
+    """
     if ranks is None:
-        ranks = rank_history(warehouse, period.sundays)
-    return keyed_kpi_view(warehouse, period, ranks).select(KPI.names)
+        activity = DailyActivity(warehouse, period)
+        totals, ranks = activity.totals(), activity.ranks()
+    else:
+        totals = daily_totals(warehouse, period)
+    return keyed_kpi_view(warehouse, period, totals, ranks).select(KPI.names)
 
 
 def register_kpi_view(kpi: DataFrame, name: str = "kpi_daily") -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from dialrank.config import Period
-from dialrank.kpi.view import kpi_view
+from dialrank.kpi.activity import DailyActivity
+from dialrank.kpi.view import keyed_kpi_view
 from dialrank.plans.monthly_bundle import MonthlyBundle
 from dialrank.plans.rank_table import RankTable
 from dialrank.plans.summary_bundle import SummaryBundle
@@ -16,6 +18,7 @@ from dialrank.reports.monthly import EXTRACTS
 from dialrank.sources.exports import export_kpi, read_kpi_export
 from dialrank.sources.files import Location
 from dialrank.sources.ledger import Ledger
+from dialrank.sources.scratch import temporary_scratch
 from dialrank.sources.warehouse import Warehouse
 
 STAGES = ("ranks", "export", "publish")
@@ -51,22 +54,25 @@ def refresh_dashboard(
     ranks = RankTable(spark, f"{target}/private/ranks")
     export = f"{target}/private/kpi_export"
     published = open_bundle(spark, f"{target}/public/{bundle}", bundle)
+    activity = DailyActivity(warehouse, period)
+    view = partial(keyed_kpi_view, warehouse, period)
     actions = {
-        "ranks": lambda: ranks.backfill(warehouse, period),
-        "export": lambda: export_kpi(kpi_view(warehouse, period, ranks.read()), export),
+        "ranks": lambda: ranks.replace(activity.ranks(), period.sundays),
+        "export": lambda: export_kpi(view(activity.totals(), ranks.read()), export),
         "publish": lambda: published.publish(read_kpi_export(spark, export)),
     }
 
     progress = Ledger(Location(spark, f"{target}/private/progress"))
     dates = {name: day.isoformat() for name, day in asdict(period).items()}
     refresh = _open_refresh(progress, {"folder": str(folder), "bundle": bundle, **dates})
-    for stage in STAGES[: STAGES.index(stop_after) + 1]:
-        if f"{refresh}.{stage}" in progress:
-            _log.info("%s: reusing the finished stage %s", refresh, stage)
-            continue
-        _log.info("%s: running the stage %s", refresh, stage)
-        actions[stage]()
-        progress.record(f"{refresh}.{stage}")
+    with temporary_scratch():
+        for stage in STAGES[: STAGES.index(stop_after) + 1]:
+            if f"{refresh}.{stage}" in progress:
+                _log.info("%s: reusing the finished stage %s", refresh, stage)
+                continue
+            _log.info("%s: running the stage %s", refresh, stage)
+            actions[stage]()
+            progress.record(f"{refresh}.{stage}")
     return published
 
 

@@ -60,12 +60,16 @@ class SummaryBundle:
             run_together(self._spark, [partial(self._write, *entry) for entry in sections.items()])
 
     def _sections(self, rows: DataFrame) -> dict[str, DataFrame]:
-        ranks = summary.rank_report(rows)
+        steps = [
+            partial(materialize, summary.rank_report(rows)),
+            partial(scorecard, rows, self._pseudonyms),
+        ]
+        ranks, scores = run_together(self._spark, steps)
         return {
             "totals": summary.grand_totals(rows),
             "segments": summary.segment_totals(rows),
             **{name: ranks.where(F.col("basis") == basis) for basis, name in RANK_SECTIONS.items()},
-            "employees": publishable(scorecard(rows, self._pseudonyms)),
+            "employees": publishable(scores),
         }
 
     def _write(self, section: str, records: DataFrame) -> None:

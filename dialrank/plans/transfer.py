@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +15,19 @@ from dialrank.operators.joins import stack
 from dialrank.session import run_together
 from dialrank.sources.exports import FORMATS, in_date_order, read_kpi_export, write_dataset
 from dialrank.sources.schemas import KPI, TEXT, extended
-from dialrank.sources.scratch import checkpointed, materialize, temporary_scratch
+from dialrank.sources.scratch import materialize, temporary_scratch
 
 QUARANTINED_KPI = extended(KPI, reject_reason=TEXT)
 
 
 def export_formats(kpi: DataFrame, target: str, formats: Sequence[str] = FORMATS) -> None:
     """Export the sheet in date order to ``<target>/<format>``. It is computed and sorted once."""
-    ordered = checkpointed(in_date_order(kpi))
+    ordered = in_date_order(kpi).persist(StorageLevel.DISK_ONLY)
     writes = [partial(write_dataset, ordered, f"{target}/{name}", name) for name in formats]
-    run_together(kpi.sparkSession, writes)
+    try:
+        run_together(kpi.sparkSession, writes)
+    finally:
+        ordered.unpersist()
 
 
 def export_control_totals(

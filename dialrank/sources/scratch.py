@@ -3,7 +3,7 @@
 Writing a result that is needed twice cuts its lineage in a way that survives the loss of any
 executor. It also gives the result a true size, so Spark broadcasts it exactly when it is below
 ``spark.sql.autoBroadcastJoinThreshold``, and otherwise joins by a shuffle whose hot partitions it
-can split. For that reason the library never forces a broadcast.
+can split. For that reason the library forces a broadcast only for data of a fixed size.
 """
 
 from __future__ import annotations
@@ -68,21 +68,12 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return table
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for sorted rows whose partitions and order must be kept."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """Remove the fresh folders made inside the block once it has succeeded.
 
-    For work that repeats without end, such as a stream's batches. After a failure the folders stay,
-    since the next attempt may need them.
+    For jobs that store their own output. After a failure the folders stay, since the next attempt
+    may need them.
     """
     made: list[Location] = []
     token = _made_in_scope.set(made)

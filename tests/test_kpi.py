@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from dialrank.config import DEFAULT_PERIOD
 from dialrank.kpi import queries
 from dialrank.kpi.daily import daily_totals
+from dialrank.kpi.feed_health import load_lag, roster_gaps
 from dialrank.kpi.view import kpi_view, register_kpi_view
 from dialrank.session import run_together
 from dialrank.sources.schemas import RANK_HISTORY
@@ -76,3 +78,27 @@ def test_conversion_in_one_market_is_its_part_of_the_whole_in_rank_order(spark,
     found = {row.rank_calls: row.calls for row in rows.collect()}
     assert found == expected
     assert list(found) == [None, -1, 1, 2, 3, 4]
+
+
+def test_load_lag_accounts_for_every_row_and_trusts_only_settled_weeks(spark):
+    def loaded(when, load, n=1):
+        return facts(1, when, n, loaded_at=datetime.fromisoformat(load))
+
+    calls = loaded("2023-10-03", "2023-10-04", 3) + loaded("2023-10-07", "2023-10-15")
+    calls += loaded("2024-06-18", "2024-06-19") + facts(1, "2024-03-01", activity_ts=None)
+    calls += loaded("1970-01-01", "2024-03-01") + loaded("2025-03-01", "2024-03-01")
+    lags = load_lag(warehouse(spark, fact_calls=calls))
+    assert values(lags, "status", "lag_weeks", "n_rows", "loaded_share") == [
+        ("impossible_date", None, 2, None),
+        ("no_date", None, 1, None),
+        ("settled", 0, 3, 75),
+        ("settled", 2, 1, 100),
+        ("unsettled", 0, 1, None),
+    ]
+
+
+def test_roster_gaps_count_idle_reps_and_the_calls_of_unlisted_ones(spark):
+    roster = [(rep, day("2024-03-03")) for rep in (1, 1, 2)]
+    calls = facts(1, "2024-03-05", 3) + facts(3, "2024-03-09") + facts(None, "2024-03-05")
+    weeks = roster_gaps(warehouse(spark, fact_calls=calls, roster=roster), DEFAULT_PERIOD)
+    assert values(weeks) == [(day("2024-03-03"), 2, 2, 1, 1, 4, 1, 25)]

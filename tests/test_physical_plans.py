@@ -8,24 +8,23 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from dialrank.allocation import queries as allocation
 from dialrank.config import Period
+from dialrank.estimates.sketches import quartile_thresholds
 from dialrank.kpi import queries as kpi
+from dialrank.operators.joins import stack
 from dialrank.ranking import queries as ranking
+from dialrank.ranking.counts import category_counts
 from dialrank.ranking.history import rank_history
 from dialrank.reports import queries as reports
 from dialrank.session import setting
 from dialrank.sources.schemas import FACTS
 from dialrank.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, day, facts, frame, values
+from tests.support import assert_as_defined, day, facts, frame, plan_of, values
 
 
-@pytest.fixture
-def plan(capsys):
-    def explain(rows, mode="simple"):
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
+def scanned_facts(*plans):
+    return sorted(re.findall(r"fact_\w+(?=\.parquet)", "".join(plans)))
 
 
 @pytest.fixture
@@ -35,16 +34,37 @@ def nothing_is_small(spark):
 
 
 @pytest.mark.parametrize("run_date", ["2024-01-01", "2026-05-06"])
-def test_each_fact_is_scanned_once_however_many_sundays(spark, odd_folder, plan, run_date):
+def test_each_fact_is_scanned_once_however_many_sundays(spark, odd_folder, stored_plans, run_date):
     sundays = Period(run_date=day(run_date)).sundays
-    text = plan(rank_history(Warehouse.from_parquet(spark, odd_folder), sundays), "formatted")
-    scanned = re.findall(r"fact_\w+(?=\.parquet)", text)
-    assert sorted(scanned) == ["fact_calls", "fact_leads", "fact_orders"]
+    last = plan_of(rank_history(Warehouse.from_parquet(spark, odd_folder), sundays))
+    assert scanned_facts(*stored_plans, last) == ["fact_calls", "fact_leads", "fact_orders"]
+
+
+@pytest.mark.parametrize("query", [kpi.kpi_daily_view, allocation.allocation_buckets])
+def test_ranks_and_view_share_one_scan_of_each_fact(spark, odd_folder, stored_plans, query):
+    last = plan_of(query(spark, odd_folder))
+    assert scanned_facts(*stored_plans, last) == sorted(FACTS)
+
+
+def test_idle_reps_change_neither_results_nor_method(spark, odd_folder, stored_plans):
+    few = Warehouse.from_parquet(spark, odd_folder)
+    idle = spark.range(10**9, 10**9 + 300_000).toDF("rep_id")
+    many = few.with_tables({"dim_rep": stack([few["dim_rep"], idle])})
+
+    def run(inputs):
+        stored_plans.clear()
+        sundays = [day("2024-03-17")]
+        ranks, cuts = rank_history(inputs, sundays), quartile_thresholds(inputs, sundays)
+        steps = [re.findall("Window|rangepartitioning", plan) for plan in stored_plans]
+        return values(ranks), values(cuts), steps
+
+    ranks, cuts, steps = run(few)
+    assert ranks and cuts and run(many) == (ranks, cuts, steps)
 
 
-def test_dates_and_columns_are_pushed_to_the_scan(spark, odd_folder, plan):
-    ranks = rank_history(Warehouse.from_parquet(spark, odd_folder), [day("2024-03-17")])
-    (scan,) = [node for node in plan(ranks, "formatted").split("\n\n") if "fact_calls" in node]
+def test_dates_and_columns_are_pushed_to_the_scan(spark, odd_folder):
+    counts = category_counts(Warehouse.from_parquet(spark, odd_folder), [day("2024-03-17")])
+    (scan,) = [node for node in plan_of(counts).split("\n\n") if "fact_calls" in node]
     assert "GreaterThanOrEqual(activity_ts,2024-01-07T00:00)" in scan
     assert "LessThan(activity_ts,2024-03-18T00:00)" in scan
     assert not re.search("call_id|call_counter|loaded_at", scan)
@@ -68,19 +88,20 @@ def test_partitioned_facts_are_opened_only_for_the_days_needed(spark, tmp_path):
     assert values(loads["fact_calls"], "rep_id") == [(2,)]
 
 
-def test_the_fan_out_to_sundays_is_summed_before_any_shuffle(spark, odd_folder, plan):
-    text = plan(ranking.rank_window_counts(spark, odd_folder))
+def test_the_fan_out_to_sundays_is_summed_before_any_shuffle(spark, odd_folder):
+    text = plan_of(ranking.rank_window_counts(spark, odd_folder), "simple")
     assert "Exchange hashpartitioning" not in text[: text.index("Generate explode")]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "query", [kpi.kpi_daily_view, kpi.fact_to_view_reconciliation, reports.rep_scorecard]
 )
-def test_no_broadcast_is_forced_or_needed(spark, odd_folder, plan, nothing_is_small, query):
+def test_no_broadcast_is_forced_or_needed(spark, odd_folder, stored_plans, query):
     rows = query(spark, odd_folder)
-    assert not re.search("Broadcast|Cartesian|Python", plan(rows))
+    assert not re.search("Broadcast|Cartesian|Python", "".join([*stored_plans, plan_of(rows)]))
     assert_as_defined(rows, odd_folder, query.__name__)
 
 
-def test_no_window_spans_all_reps_of_a_segment(spark, odd_folder, plan):
-    assert "Window" not in plan(reports.rep_scorecard(spark, odd_folder))
+def test_no_window_spans_all_reps_of_a_segment(spark, odd_folder):
+    assert "Window" not in plan_of(reports.rep_scorecard(spark, odd_folder))

@@ -5,10 +5,12 @@ from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dialrank.config import Period
 from dialrank.functions.labels import Pseudonyms
+from dialrank.plans import queries
 from dialrank.plans.monthly_bundle import MonthlyBundle
 from dialrank.plans.pseudonyms import directory
 from dialrank.plans.refresh import refresh_dashboard
@@ -18,7 +20,11 @@ from dialrank.plans.validation import validate_warehouse
 from dialrank.reports.monthly import BY_LANGUAGE, BY_SEGMENT, live_extract
 from dialrank.reports.reslice import Selection
 from dialrank.sources.exports import kpi_sheet, write_dataset
+from dialrank.sources.files import Location
+from dialrank.sources.schemas import FACTS, SchemaError
+from dialrank.sources.scratch import shared_folder
 from tests.support import (
+    arrow_table,
     assert_as_defined,
     day,
     dimensions,
@@ -144,6 +150,35 @@ def test_quarantine_gives_each_invalid_row_its_first_reason(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "roster")), "reason") == [("not_a_sunday",)]
 
 
+@pytest.mark.parametrize("column", ["activity_ts", "order_counter", "stat_revenue"])
+def test_validation_finds_a_column_that_one_of_several_files_lacks(spark, tmp_path, column):
+    inputs = Path(write_inputs(tmp_path / "inputs", dimensions()))
+    folder = tmp_path / "fact_orders.parquet"
+    folder.mkdir()
+    for table in inputs.iterdir():
+        if table.name != folder.name:
+            (tmp_path / table.name).write_bytes(table.read_bytes())
+    orders = arrow_table(FACTS["fact_orders"], facts(1, "2024-03-01"))
+    for name in "ab":
+        pq.write_table(orders, folder / f"{name}.parquet")
+    opened = Path(Location(spark, str(folder)).first_data_file().path).name
+    (other,) = (file for file in folder.iterdir() if file.name != opened)
+    pq.write_table(orders.drop_columns(column), other)
+
+    with pytest.raises(SchemaError, match=f"column {column} is missing in .*{other.name}"):
+        queries.warehouse_load_validate(spark, str(tmp_path), str(tmp_path / "quarantine"))
+    assert not (tmp_path / "quarantine").exists()
+
+
+@pytest.mark.parametrize(
+    "job", [queries.rank_history_backfill, queries.kpi_view_export, queries.dashboard_refresh_summary]
+)
+def test_a_job_leaves_no_intermediate_behind(spark, odd_folder, tmp_path, job):
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    assert job(spark, odd_folder, Period(day("2024-01-10")), str(tmp_path)).count() > 0
+    assert set(Path(shared_folder(spark)).glob("*/*")) == before
+
+
 @pytest.fixture
 def refresh(spark, tmp_path):
     calls = facts(1, "2024-01-07", 2, semester_key=330) + facts(1, "2024-01-09", semester_key=330)
