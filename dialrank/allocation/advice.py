@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialrank.allocation.gaps import OVER_ALLOCATED, UNDER_ALLOCATED, with_call_gap
 from dialrank.allocation.ranks import Move, uplift_scenarios, validity
 from dialrank.allocation.reps import opportunities
+from dialrank.allocation.shifts import SHIFT, shift_readiness
 from dialrank.functions.labels import HIGH, MEDIUM, Pseudonyms, confidence, rank_label
 from dialrank.functions.measures import sums
 from dialrank.operators.joins import stack
@@ -31,14 +32,17 @@ TOPICS = (
 )
 
 _HOLD = "Hold the present allocation until the sample is larger."
+_HOLD_RANKS = "Hold the ranks' shares until the ranks are proven to predict revenue here."
+_RANK_MOVES = ("under_allocated", "over_allocated", "uplift")
 _TRIAL_POINTS = 10
 
 
 def headlines(rows: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFrame:
     """A segment's findings, at most one per topic, each with a figure, a sentence and advice.
 
-    Advice to move calls is withheld where the segment's sample is too small. Reps appear only under
-    their pseudonyms, so the result can be published.
+    Advice to move calls is withheld where the segment's sample is too small, and advice to move
+    them between ranks also where the ranks are not proven. Reps appear only under their pseudonyms,
+    so the result can be published.
     """
     reps = materialize(condense(rows))
     ranks = materialize(condense(reps, ["segment"]))
@@ -55,10 +59,13 @@ def headlines(rows: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFra
             _misplaced_reps(scores),
         ]
     )
-    premature = (F.col("severity") == ACT) & (F.col("confidence") != HIGH)
+    unproven = F.col("topic").isin(*_RANK_MOVES) & (F.col("decision") != SHIFT)
+    objection = F.when(F.col("confidence") != HIGH, _HOLD).when(unproven, _HOLD_RANKS)
+    premature = (F.col("severity") == ACT) & objection.isNotNull()
+    standing = segments.join(shift_readiness(ranks), "segment", "left")
     topic_no = F.array_position(F.lit(list(TOPICS)), F.col("topic"))
     in_order = Window.partitionBy("segment").orderBy(topic_no)
-    return findings.join(segments.select("segment", "confidence"), "segment").select(
+    return findings.join(standing.select("segment", "confidence", "decision"), "segment").select(
         "segment",
         F.row_number().over(in_order).alias("place"),
         "topic",
@@ -67,7 +74,7 @@ def headlines(rows: DataFrame, pseudonyms: Pseudonyms = Pseudonyms()) -> DataFra
         "metric",
         "value",
         "finding",
-        F.when(premature, _HOLD).otherwise(F.col("advice")).alias("advice"),
+        F.when(premature, objection).otherwise(F.col("advice")).alias("advice"),
     )
 
 

@@ -19,8 +19,9 @@ from dialrank.config import (
 )
 from dialrank.functions.exact import points
 from dialrank.functions.labels import HIGH, reaches
-from dialrank.functions.measures import MONEY, at_least_zero, count_sum, percent
+from dialrank.functions.measures import MONEY, at_least_zero, count_sum, percent, ratio, sums
 from dialrank.kpi.view import keyed_kpi_view
+from dialrank.operators.groups import with_group_totals
 from dialrank.operators.joins import fan_out
 from dialrank.ranking.history import RANK_KEY
 from dialrank.reports.rows import report_rows
@@ -35,6 +36,12 @@ def _is_explore() -> Column:
     return F.col("rank_calls").isin(WEAKEST, UNRANKED) | (F.col("is_new_hire") == 1)
 
 
+def is_proven() -> Column:
+    """For a scorecard row with a rank: R3 or R4, high confidence and a positive revenue lift."""
+    is_upper, is_reliable = F.col("rank_calls").isin(*UPPER_RANKS), F.col("confidence") == HIGH
+    return (is_upper & is_reliable & (revenue_multiple() > points(100))).eqNullSafe(True)
+
+
 def exposure_shortfalls(ranks: DataFrame, floor: Sample = MEDIUM_CONFIDENCE) -> DataFrame:
     """The rank rows with too little volume for a reliable next rank, and how much they lack.
 
@@ -52,32 +59,31 @@ def exposure_shortfalls(ranks: DataFrame, floor: Sample = MEDIUM_CONFIDENCE) ->
     return shortfalls.where("calls_short > 0 OR contacts_short > 0")
 
 
-def assign_buckets(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
+def assign_buckets(
+    warehouse: Warehouse, period: Period, totals: DataFrame, ranks: DataFrame
+) -> DataFrame:
     """The bucket of each rep who is ranked on the last Sunday, in every high-confidence segment.
 
-    The rank is that of the language in which the rep calls most. ``ranks`` is read twice, so it
-    should be the stored rank table or otherwise materialised.
+    The rank is that of the language in which the rep calls most, and ``n_contacted`` counts that
+    Sunday's window in all languages.
     """
     call_ranks = ranks.withColumn("rank_contacted", F.lit(None).cast("int"))
-    view = keyed_kpi_view(warehouse, period, call_ranks).withColumn("segment", F.col("segment_key"))
+    view = keyed_kpi_view(warehouse, period, totals, call_ranks)
+    view = view.withColumn("segment", F.col("segment_key"))
     scores = (
         scorecard(report_rows(view.where(F.col("segment_key") != OTHER_SEGMENT)))
         .where(reaches(HIGH_CONFIDENCE, "segment_calls", "segment_contacted"))
         .withColumnRenamed("segment", "segment_key")
     )
-    busiest_first = F.struct(-F.col("n_calls"), "language_id", "rank_calls", "is_new_hire")
+    main = ["language_id", "rank_calls", "is_new_hire"]
+    busiest_first = F.struct(-F.col("n_calls"), *main)
     current = (
         ranks.where(F.col("snapshot_date") == period.last_sunday)
         .groupBy("segment_key", "rep_id")
-        .agg(F.min(busiest_first).alias("main"))
-        .select("segment_key", "rep_id", "main.language_id", "main.rank_calls", "main.is_new_hire")
-    )
-    proven = (
-        F.col("rank_calls").isin(*UPPER_RANKS)
-        & (F.col("confidence") == HIGH)
-        & (revenue_multiple() > points(100))
+        .agg(F.min(busiest_first).alias("main"), *sums("n_contacted"))
+        .select("segment_key", "rep_id", *(f"main.{column}" for column in main), "n_contacted")
     )
-    bucket = F.when(_is_explore(), EXPLORE).when(proven, EXPLOIT).otherwise(DEVELOP)
+    bucket = F.when(_is_explore(), EXPLORE).when(is_proven(), EXPLOIT).otherwise(DEVELOP)
     return current.join(scores, ["segment_key", "rep_id"]).select(
         *current.columns, "calls", "confidence", "revenue_lift", bucket.alias("bucket_name")
     )
@@ -112,3 +118,32 @@ def bucket_plan(buckets: DataFrame, targets: Mapping[str, int] = TARGET_SHARES)
         target.alias("target_calls"),
         (target - F.col("actual.calls")).cast(MONEY).alias("calls_to_move"),
     )
+
+
+def contact_quotas(
+    buckets: DataFrame,
+    targets: Mapping[str, int] = TARGET_SHARES,
+    floor: int = MEDIUM_CONFIDENCE.contacted,
+) -> DataFrame:
+    """Each rep's contacts for the next window, if the segment has as many as in the last one.
+
+    A bucket gets its target share; an empty one's stays unplaced. Where that share allows it, each
+    rep gets ``floor`` contacts, and the rest in proportion to what they had. Where it does not, or
+    nobody had any, the bucket's reps share equally.
+    """
+    budgeted = with_group_totals(buckets, ["segment_key"], {"budget": F.sum("n_contacted")})
+    sizes = {"n_reps": F.count("*"), "had": F.sum("n_contacted")}
+    share = F.create_map(*(F.lit(value) for entry in targets.items() for value in entry))
+    exact_budget = F.col("budget").cast("decimal(20,0)")
+    contacts = (exact_budget * share[F.col("bucket_name")] / 100).cast(MONEY)
+    remainder = contacts - floor * F.col("n_reps")
+    weighted = F.when(remainder >= 0, floor + remainder * ratio("n_contacted", "had"))
+    return with_group_totals(budgeted, ["segment_key", "bucket_name"], sizes).select(
+        "segment_key",
+        "rep_id",
+        "bucket_name",
+        "n_contacted",
+        contacts.alias("bucket_contacts"),
+        (remainder >= 0).alias("floor_met"),
+        F.coalesce(weighted, ratio(contacts, "n_reps")).alias("target_contacts"),
+    )

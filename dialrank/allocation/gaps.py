@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.config import HIGH_CONFIDENCE, RANK_CAP_PERCENT, RANK_FLOOR_PERCENT, TOLERANCE_POINTS
+from dialrank.config import TOLERANCE_POINTS
 from dialrank.functions.exact import Quotient, points
-from dialrank.functions.labels import reaches
-from dialrank.functions.measures import at_least_zero, percent, ratio, shares_within, zero_if_null
+from dialrank.functions.measures import percent, shares_within
 from dialrank.operators.series import WeeklySeries
 from dialrank.reports.rows import call_rank_totals
 from dialrank.reports.summary import RANK_CELL
@@ -69,46 +68,3 @@ def weekly_gaps(rows: DataFrame, tolerance: float = TOLERANCE_POINTS) -> DataFra
     duration = F.when(F.col("verdict") != BALANCED, F.datediff("rank_date", "since") / 7 + 1)
     alert_weeks = duration.otherwise(0).cast("long").alias("alert_weeks")
     return runs.select(*weeks.columns, "call_gap", "verdict", alert_weeks)
-
-
-def shift_plan(
-    rows: DataFrame,
-    step: float = 10,
-    floor: float = RANK_FLOOR_PERCENT,
-    cap: float = RANK_CAP_PERCENT,
-) -> DataFrame:
-    """Per segment and call rank: the points and calls to move, the revenue effect, and an action.
-
-    Ranks move toward their share of revenue, but never out past ``floor`` or ``cap`` percent of the
-    calls. What some give up the others get, ``step`` points at most in all, and each takes part in
-    proportion to its room. Segments without high confidence hold.
-    """
-    segment = Window.partitionBy("segment")
-    share, earned = F.col("call_share"), F.col("revenue_share")
-    ranks = with_call_gap(call_rank_totals(rows, ["calls", "contacted", "revenue"]), ["segment"])
-    reliable = reaches(HIGH_CONFIDENCE, "all_calls", F.sum("contacted").over(segment))
-    movable = reliable & (F.col("all_revenue") > 0) & (F.col("calls") > 0)
-    rooms = {
-        "room_up": at_least_zero(F.when(movable, F.least(earned, F.lit(cap)) - share)),
-        "room_down": at_least_zero(F.when(movable, share - F.greatest(earned, F.lit(floor)))),
-    }
-    moved = F.least(F.lit(step), *(F.sum(room).over(segment) for room in rooms))
-    up, down = (zero_if_null(ratio(room, F.sum(room).over(segment))) for room in rooms)
-    shift = F.col("shift_points")
-    calls_to_move = shift * F.col("all_calls") / 100
-    action = F.when(calls_to_move >= 1, "increase").when(calls_to_move <= -1, "reduce")
-    return (
-        ranks.withColumns(rooms)
-        .withColumn("shift_points", moved * (up - down))
-        .select(
-            "segment",
-            "rank_calls",
-            "calls",
-            "call_share",
-            "revenue_share",
-            "shift_points",
-            calls_to_move.alias("calls_to_move"),
-            zero_if_null(calls_to_move * ratio("revenue", "calls")).alias("revenue_effect"),
-            action.otherwise("hold").alias("action"),
-        )
-    )

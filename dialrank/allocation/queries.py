@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialrank.allocation import buckets, gaps, ranks, reps
+from dialrank.allocation import buckets, gaps, ranks, reps, shifts
 from dialrank.allocation.advice import headlines
 from dialrank.allocation.feedback import rank_feedback
 from dialrank.allocation.targets import call_targets
+from dialrank.allocation.yields import yield_gap_causes
 from dialrank.config import DEFAULT_PERIOD, Period
-from dialrank.ranking.history import RANK_KEY, segment_ranks
+from dialrank.kpi.activity import DailyActivity
+from dialrank.ranking.history import caller_ranks, segment_ranks
 from dialrank.reports.rows import report_rows
 from dialrank.reports.scorecard import scorecard
 from dialrank.reports.summary import rank_totals
 from dialrank.sources.exports import kpi_sheet
-from dialrank.sources.scratch import materialize
 from dialrank.sources.warehouse import Warehouse
 
 
@@ -28,9 +29,19 @@ def weekly_allocation_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.weekly_gaps(report_rows(kpi_sheet(spark, folder)))
 
 
+def segment_shift_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which segments may move calls by rank, which must hold, and which go first."""
+    return shifts.shift_readiness(report_rows(kpi_sheet(spark, folder)))
+
+
+def proven_rep_call_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """The move of calls from weak ranks to proven reps, rep by rep, valued per week and year."""
+    return shifts.call_transfers(kpi_sheet(spark, folder))
+
+
 def rank_shift_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How many calls each rank should gain or give up next, and what that would earn."""
-    return gaps.shift_plan(report_rows(kpi_sheet(spark, folder)))
+    return shifts.shift_plan(report_rows(kpi_sheet(spark, folder)))
 
 
 def rank_validity(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +106,14 @@ def allocation_buckets(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each currently ranked rep's bucket: exploit, develop or explore."""
-    warehouse = Warehouse.from_parquet(spark, folder)
-    weekly = segment_ranks(warehouse, period.sundays, ["calls"])
-    weekly = materialize(weekly.select(*RANK_KEY, "rank_calls", "n_calls", "is_new_hire"))
-    return buckets.assign_buckets(warehouse, period, weekly)
+    return _buckets(spark, folder, period).drop("n_contacted")
+
+
+def rep_contact_quotas(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each rep's contacts for the next ten weeks under 70/20/10, and where thirty are too many."""
+    return buckets.contact_quotas(_buckets(spark, folder, period))
 
 
 def allocation_plan(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -109,4 +124,20 @@ def allocation_plan(spark: SparkSession, folder: str, period: Period = DEFAULT_P
 def feedback_audit(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """This week's share of calls against last week's rank: do the ranks reinforce themselves?"""
     warehouse = Warehouse.from_parquet(spark, folder)
-    return rank_feedback(warehouse, period, segment_ranks(warehouse, period.sundays, ["calls"]))
+    activity = DailyActivity(warehouse, period)
+    return rank_feedback(warehouse, period, activity.totals(), activity.segment_ranks(["calls"]))
+
+
+def rank_yield_gap_causes(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Whether a rank's revenue per contact is due to closing, to its courses or to its prices."""
+    warehouse = Warehouse.from_parquet(spark, folder)
+    return yield_gap_causes(warehouse, period, caller_ranks(warehouse, period.sundays))
+
+
+def _buckets(spark: SparkSession, folder: str, period: Period) -> DataFrame:
+    warehouse = Warehouse.from_parquet(spark, folder)
+    activity = DailyActivity(warehouse, period)
+    weekly = activity.segment_ranks(["calls"])
+    return buckets.assign_buckets(warehouse, period, activity.totals(), weekly)

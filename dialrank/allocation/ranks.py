@@ -13,7 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialrank.config import RANK_CAP_PERCENT, RANK_FLOOR_PERCENT, RANKS, STRONGEST, WEAKEST
+from dialrank.config import (
+    EXEMPT_LIFT_PERCENT,
+    RANK_CAP_PERCENT,
+    RANK_FLOOR_PERCENT,
+    RANKS,
+    STRONGEST,
+    WEAKEST,
+)
 from dialrank.functions.exact import Quotient, points, ratio_sort_key
 from dialrank.functions.labels import is_ranked, rank_label
 from dialrank.functions.measures import RATES, measure_sum, percent, rates, ratio, sums
@@ -120,38 +127,45 @@ def share_limits(
     rows: DataFrame,
     floor: float = RANK_FLOOR_PERCENT,
     cap: float = RANK_CAP_PERCENT,
-    exempt_lift: float = 50,
+    exempt_lift: float = EXEMPT_LIFT_PERCENT,
 ) -> DataFrame:
     """Check each call rank's percentage of its segment's calls against a floor and a cap.
 
     The floor keeps every rank under test. A rank may exceed the cap only if its revenue per call is
     positive and at least ``exempt_lift`` percent above that of the next best rank.
     """
+    share = Quotient.of("calls", "all_calls")
+    compared = with_cap_exemption(every_call_rank(rows), exempt_lift)
+    return compared.where("all_calls > 0").select(
+        "segment",
+        "rank_calls",
+        "calls",
+        percent("calls", "all_calls").alias("call_share"),
+        *rates("revenue_per_call"),
+        ratio("next_revenue", "next_calls").alias("next_best"),
+        (share < points(floor)).alias("under_floor"),
+        ((share > points(cap)) & ~F.col("is_exempt")).alias("over_cap"),
+    )
+
+
+def with_cap_exemption(ranks: DataFrame, exempt_lift: float = EXEMPT_LIFT_PERCENT) -> DataFrame:
+    """Add ``all_calls``, the next best rank's sums and ``is_exempt`` to ``every_call_rank``."""
     calls, revenue = F.col("calls"), F.col("revenue")
     exact_rate = ratio_sort_key(F.when(calls > 0, revenue).otherwise(-revenue), F.abs(calls))
     best_first = Window.partitionBy("segment").orderBy(
         F.when(calls != 0, exact_rate).desc_nulls_last(), F.desc("rank_calls")
     )
-    compared = every_call_rank(rows).withColumns(
+    compared = ranks.withColumns(
         {
             "all_calls": F.sum(calls).over(Window.partitionBy("segment")),
             "next_calls": F.lead(calls).over(best_first),
             "next_revenue": F.lead(revenue).over(best_first),
         }
     )
-    share, rate = Quotient.of(calls, "all_calls"), Quotient.of(revenue, calls)
+    rate = Quotient.of(revenue, calls)
     hurdle = Quotient.of("next_revenue", "next_calls") * (1 + points(exempt_lift))
     exempt = (rate > Fraction(0)) & (rate - hurdle >= Fraction(0))
-    return compared.where("all_calls > 0").select(
-        "segment",
-        "rank_calls",
-        "calls",
-        percent(calls, "all_calls").alias("call_share"),
-        *rates("revenue_per_call"),
-        ratio("next_revenue", "next_calls").alias("next_best"),
-        (share < points(floor)).alias("under_floor"),
-        ((share > points(cap)) & ~exempt.eqNullSafe(True)).alias("over_cap"),
-    )
+    return compared.withColumn("is_exempt", exempt.eqNullSafe(True))
 
 
 def adjacent_separation(rows: DataFrame, critical_z: float = 1.96) -> DataFrame:

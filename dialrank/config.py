@@ -47,6 +47,9 @@ RANK_CAP_PERCENT = 40
 REP_CAP_PERCENT = 15
 TOLERANCE_POINTS = 10
 
+# By how many percent a rank must out-earn the next best one to be free of the cap.
+EXEMPT_LIFT_PERCENT = 50
+
 
 class Sample(NamedTuple):
     """A least amount of evidence; both volumes must be reached."""

@@ -18,6 +18,7 @@ from dialrank.functions import ColumnOrName, as_column
 _WIDE_INTEGER = "decimal(38,0)"
 _STORED_PLACES = 12
 _LONG_PLACES = 18
+_WIDE_PLACES = 6
 
 
 def _hundredths(value: ColumnOrName) -> Column:
@@ -84,6 +85,15 @@ class Quotient:
             F.when(other.numerator != 0, self.denominator * other.numerator),
         )
 
+    def sort_key(self) -> Column:
+        """A value that ties for equal fractions, and sorts others by their first 36 decimals."""
+        rest = F.when(self.denominator < 0, -self.numerator).otherwise(self.numerator)
+        denominator, parts = F.abs(self.denominator), []
+        for _ in range(1 + 2 * _LONG_PLACES // _WIDE_PLACES):
+            parts.append(_whole_quotient(rest, denominator))
+            rest = (rest % denominator) * 10**_WIDE_PLACES
+        return F.when(parts[0].isNotNull(), F.array(*parts))
+
     def _compare(self, bound: Fraction) -> Column:
         difference = self.numerator * bound.denominator - self.denominator * bound.numerator
         return F.signum(difference) * F.signum(self.denominator)

@@ -19,10 +19,15 @@ from dialrank.plans.summary_bundle import SummaryBundle
 from dialrank.plans.transfer import export_control_totals, export_formats
 from dialrank.plans.validation import validate_warehouse
 from dialrank.reports.monthly import BY_LANGUAGE, BY_SEGMENT, Extract, live_extract
-from dialrank.reports.reslice import Selection, ranks_from_extract, reps_from_extract
+from dialrank.reports.reslice import (
+    Selection,
+    ranks_from_extract,
+    reps_from_extract,
+    summary_from_extract,
+)
 from dialrank.reports.summary import RANK_CELL
 from dialrank.sources.exports import kpi_sheet, write_dataset
-from dialrank.sources.scratch import scratch_folder
+from dialrank.sources.scratch import scratch_folder, temporary_scratch
 from dialrank.sources.warehouse import Warehouse
 
 DEFAULT_SELECTION = Selection("2024-04", "2025-03", languages=LIVE_LANGUAGES)
@@ -33,7 +38,7 @@ def warehouse_load_validate(
 ) -> DataFrame:
     """Count each input's repeated, keyless and orphaned rows, and copy the invalid ones aside."""
     quarantine = target or scratch_folder(spark, "quarantine")
-    return validate_warehouse(spark, Warehouse.from_parquet(spark, folder), quarantine)
+    return validate_warehouse(spark, Warehouse.from_parquet(spark, folder, strict=True), quarantine)
 
 
 def rank_history_backfill(
@@ -50,7 +55,8 @@ def kpi_view_export(
 ) -> DataFrame:
     """Export the KPI view as CSV, JSON Lines and Parquet, with control totals for each."""
     target = target or scratch_folder(spark, "kpi-export")
-    export_formats(kpi_view(Warehouse.from_parquet(spark, folder), period), target)
+    with temporary_scratch():
+        export_formats(kpi_view(Warehouse.from_parquet(spark, folder), period), target)
     return export_control_totals(spark, target)
 
 
@@ -126,6 +132,17 @@ def monthly_reslice_reps(
     return reps_from_extract(selection.of(records))
 
 
+def monthly_reslice_summary(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    selection: Selection = DEFAULT_SELECTION,
+) -> DataFrame:
+    """Publish the monthly extract, then compute a selection's totals and rank tables from it."""
+    records = _published(spark, folder, BY_LANGUAGE, target).records()
+    return summary_from_extract(selection.of(records))
+
+
 def dashboard_refresh_summary(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.config import RANKS
 from dialrank.functions.labels import confidence, is_among
-from dialrank.functions.measures import rates, shares_within, sums
+from dialrank.functions.measures import SHARES, percent, rates, shares_within, sums
+from dialrank.operators.joins import fan_out, stack
+from dialrank.reports.rows import MEASURES
 from dialrank.reports.scorecard import ranked_sums, with_baseline
+from dialrank.reports.summary import RANK_RATES
+from dialrank.sources.scratch import materialize
 
 _SUMS = ("calls", "contacted", "orders", "revenue")
 
@@ -33,14 +37,41 @@ class Selection:
         )
 
 
-def _has_call_rank() -> Column:
-    return is_among("call_label", [f"R{rank}" for rank in RANKS])
+def _is_rank(label: str) -> Column:
+    return is_among(label, [f"R{rank}" for rank in RANKS])
+
+
+def summary_from_extract(records: DataFrame) -> DataFrame:
+    """The summary's grand totals, segment totals and both rank tables, told apart by ``section``.
+
+    Each row has the six sums, its distinct pseudonyms, shares and rates. A rank's shares are of its
+    table's total for the segment, and all others are of the grand totals.
+    """
+    reps = records.groupBy("segment", "rep", "call_label", "contact_label").agg(*sums(*MEASURES))
+    reps = materialize(reps)
+    labels = {
+        "segments": F.lit(None).cast("string"),
+        "seg_rank_calls": F.col("call_label"),
+        "seg_rank_contacted": F.col("contact_label"),
+    }
+    cell = ["section", "segment", "rank_label"]
+    figures = [*sums(*MEASURES), F.count_distinct("rep").alias("n_reps")]
+    parts = (
+        fan_out(reps, ({"section": name, "rank_label": label} for name, label in labels.items()))
+        .where(F.isnull("rank_label") | _is_rank("rank_label"))
+        .groupBy(*cell)
+        .agg(*figures)
+    )
+    whole = Window.partitionBy("section", F.when(F.isnotnull("rank_label"), F.col("segment")))
+    shares = (percent(m, F.sum(m).over(whole)).alias(name) for name, m in SHARES.items())
+    rows = stack([parts, reps.agg(F.lit("totals").alias("section"), *figures)])
+    return rows.select("*", *shares, *rates(*RANK_RATES))
 
 
 def ranks_from_extract(records: DataFrame) -> DataFrame:
     """Sums, pseudonyms, shares and rates per segment and call rank."""
     return (
-        records.where(_has_call_rank())
+        records.where(_is_rank("call_label"))
         .groupBy("segment", F.col("call_label").alias("rank_label"))
         .agg(*sums(*_SUMS), F.count_distinct("rep").alias("n_reps"))
         .select(
@@ -54,7 +85,9 @@ def ranks_from_extract(records: DataFrame) -> DataFrame:
 def reps_from_extract(records: DataFrame) -> DataFrame:
     """Sums, confidence and revenue lift per segment and pseudonym."""
     reps = records.groupBy("segment", "rep").agg(
-        *sums(*_SUMS), F.count_distinct("month").alias("n_months"), *ranked_sums(_has_call_rank())
+        *sums(*_SUMS),
+        F.count_distinct("month").alias("n_months"),
+        *ranked_sums(_is_rank("call_label")),
     )
     return with_baseline(reps).select(
         "segment",

@@ -11,7 +11,7 @@ from dialrank.reports.rows import MEASURES, RANK_PAIR, condense, date_bounds, pe
 
 RANK_CELL = ["basis", "segment", "rank_label"]
 
-_RANK_RATES = (
+RANK_RATES = (
     "revenue_per_call",
     "revenue_per_contact",
     "orders_per_100_calls",
@@ -19,7 +19,7 @@ _RANK_RATES = (
     "acq_per_100_calls",
     "acq_per_100_contacts",
 )
-RANK_REPORT_COLUMNS = [*RANK_CELL, *MEASURES, "n_reps", *SHARES, *_RANK_RATES]
+RANK_REPORT_COLUMNS = [*RANK_CELL, *MEASURES, "n_reps", *SHARES, *RANK_RATES]
 
 
 def _distinct_reps() -> Column:
@@ -53,7 +53,7 @@ def rank_report(rows: DataFrame) -> DataFrame:
     A rep counts under every rank that they held.
     """
     cells = per_basis(condense(rows)).groupBy(*RANK_CELL).agg(*sums(*MEASURES), _distinct_reps())
-    return cells.select("*", *shares_within(["basis", "segment"], *SHARES), *rates(*_RANK_RATES))
+    return cells.select("*", *shares_within(["basis", "segment"], *SHARES), *rates(*RANK_RATES))
 
 
 def rank_workload(rows: DataFrame) -> DataFrame:

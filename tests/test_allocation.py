@@ -6,9 +6,9 @@ from random import Random
 import pytest
 from pytest import approx
 
-from dialrank.allocation import gaps, queries, ranks, reps
+from dialrank.allocation import gaps, queries, ranks, reps, shifts
 from dialrank.allocation.advice import headlines
-from dialrank.allocation.buckets import bucket_plan
+from dialrank.allocation.buckets import bucket_plan, contact_quotas
 from dialrank.allocation.feedback import compare_arms
 from dialrank.allocation.targets import call_targets
 from dialrank.reports.rows import report_rows
@@ -54,12 +54,86 @@ def test_a_missing_week_ends_an_alert(spark):
 
 def test_shift_plan_moves_a_limited_step_and_only_on_good_evidence(spark):
     figures = [(1000, 100), (1000, 200), (1000, 250), (1000, 450)]
-    rows = rows_of(spark, *by_rank(*figures, contacted=25), *by_rank(*figures, segment="Thin"))
-    plan = values(gaps.shift_plan(rows), "segment", "rank_calls", "shift_points", "action")
+    rows = rows_of(spark, *by_rank(*figures, contacted=100), *by_rank(*figures, segment="Thin"))
+    plan = values(shifts.shift_plan(rows), "segment", "rank_calls", "shift_points", "action")
     assert [shift for _, _, shift, _ in plan] == approx([-7.5, -2.5, 0, 10, 0, 0, 0, 0])
     assert [action for *_, action in plan[:4]] == ["reduce", "reduce", "hold", "increase"]
 
 
+def test_shift_plan_mends_breaches_first_and_favours_r4_only_where_ranks_are_proven(spark):
+    segments = {
+        "absent": [(6000, 600), (4000, 410)],
+        "exempt": [(1000, 100), (1000, 100), (3000, 300), (5000, 9000)],
+        "proven": [(4800, 1000), (2500, 1000), (2400, 6000), (300, 7000)],
+        "unproven": [(4800, 480), (2500, 250), (2400, 240), (300, 3000)],
+    }
+    days = [
+        row
+        for name, figures in segments.items()
+        for row in by_rank(*((10 * c, r) for c, r in figures), segment=name, contacted=100)
+    ]
+    targets = defaultdict(list)
+    for row in shifts.shift_plan(rows_of(spark, *days)).orderBy("rank_calls").collect():
+        assert row.shift_points == approx(row.target_share - row.call_share)
+        targets[row.segment].append(row.target_share)
+
+    # From 48/25/24/3, mending frees six points, and takes eight of the step's ten.
+    assert targets["unproven"] == approx([40, 25 + 6 * 15 / 31, 24 + 6 * 16 / 31, 5])
+    assert targets["absent"] == approx([40, 40, 15, 5])
+    assert targets["exempt"] == approx([10, 10, 30, 50])
+    weakest, *_, strongest = targets["proven"]
+    assert 38 <= weakest < 40 and strongest > 5 and sum(targets["proven"]) == approx(100)
+
+
+def test_readiness_pools_the_lower_ranks_and_breaks_exact_ties_by_name(spark):
+    rising = [(1000, 200), (1000, 100), (1000, 160), (3000, 540)]
+    rows = rows_of(
+        spark,
+        *by_rank(*rising, segment="b", contacted=100),
+        *by_rank(*((7 * c, 3 * r) for c, r in rising), segment="a", contacted=100),
+        *by_rank(*rising, segment="few contacts", contacted=99),
+        *by_rank(*rising[:2], (1000, 150), rising[3], segment="flat", contacted=100),
+    )
+    assert values(shifts.shift_readiness(rows), "segment", "decision", "shift_priority") == [
+        ("a", "shift", 1),
+        ("b", "shift", 2),
+        ("few contacts", "too_small", None),
+        ("flat", "investigate", None),
+    ]
+
+
+def test_calls_go_only_to_proven_reps_and_are_valued_at_their_own_rates(spark):
+    days = [
+        proven(1, 2000, 4400, rank_calls=1),
+        proven(2, 2000, 4600, rank_calls=2),
+        proven(3, 2000, 5000, rank_calls=3),
+        proven(4, 2000, 12780, rank_calls=4),
+        kpi_row(5, calls=100, contacted=10, revenue=900, rank_calls=4),
+    ]
+    moves = shifts.call_transfers(sheet(spark, *days)).where("scenario = 'fixed_700'").collect()
+    assert {m.rep_id: m.calls_moved for m in moves} == approx({1: -700, 2: 0, 3: 0, 4: 700, 5: 0})
+    assert sum(move.weekly_gain for move in moves) == approx(700 * (6.39 - 2.20)) == 2933
+    assert sum(move.yearly_gain for move in moves) == approx(52 * 2933)
+
+
+def test_contact_quotas_give_the_floor_first_where_a_bucket_can_afford_it(spark):
+    held = [("explore", 10), ("explore", 30), ("exploit", 960)]
+    members = [(1, rep, *own) for rep, own in enumerate(held)]
+    members += [(2, 3, "develop", 0), (2, 4, "develop", 100)]
+    schema = "segment_key long, rep_id long, bucket_name string, n_contacted long"
+    quotas = contact_quotas(frame(spark, schema, members))
+    expected = [(0, True, 40), (1, True, 60), (2, True, 700), (3, False, 10), (4, False, 10)]
+    assert values(quotas, "rep_id", "floor_met", "target_contacts") == expected
+
+
+def test_the_causes_of_a_yield_gap_multiply_to_it(odd_folder):
+    cells = [c for c in defined_rows(odd_folder, "rank_yield_gap_causes") if None not in c.values()]
+    assert cells
+    for cell in cells:
+        causes = cell["closing_index"] * cell["mix_index"] * cell["price_index"]
+        assert cell["yield_index"] == approx(causes)
+
+
 def test_validity_needs_a_strict_rise_through_all_four_ranks(spark):
     rows = rows_of(
         spark,
@@ -213,7 +287,12 @@ def test_call_targets_match_a_search_for_the_factor(spark, split_groups):
 
 def test_headlines_advise_action_only_on_a_reliable_sample(spark):
     figures = [(1000, 1000), (1000, 2000), (1000, 2500), (1000, 4500)]
-    rows = rows_of(spark, *by_rank(*figures, contacted=100), *by_rank(*figures, segment="Thin"))
+    rows = rows_of(
+        spark,
+        *by_rank(*figures, contacted=100),
+        *by_rank(*figures, segment="Thin"),
+        *by_rank(*figures[:2], (1000, 900), figures[3], segment="Unproven", contacted=100),
+    )
     found = {(row.segment, row.topic): row for row in headlines(rows).collect()}
 
     starved = found["Coding", "under_allocated"]
@@ -222,6 +301,7 @@ def test_headlines_advise_action_only_on_a_reliable_sample(spark):
     assert found["Coding", "rank_validity"].value == 4.5
     assert found["Coding", "uplift"].value == approx(1400)
     assert found["Coding", "best_rep"].finding.startswith("Rep-A87FF6 leads")
+    assert found["Unproven", "under_allocated"].advice.startswith("Hold the ranks' shares")
     assert found["Thin", "under_allocated"].advice.startswith("Hold")
     assert all(row.severity != "act" for row in found.values() if row.segment == "Thin")
 
