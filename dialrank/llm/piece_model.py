@@ -11,6 +11,8 @@ from math import inf
 
 from sentencepiece import SentencePieceProcessor
 
+from dialrank.llm.words import remembering
+
 SPACE = "▁"
 
 # Field numbers and values of the model file's protocol buffer.
@@ -20,7 +22,7 @@ _DUMMY_PREFIX, _TRIMS_SPACES = 3, 4
 _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 18
+_REMEMBERED_PAIRS = 1 << 18
 
 
 class PieceAutomaton:
@@ -72,7 +74,8 @@ class PieceModel:
         sections = _fields(content)
         trainer, normalizer = (_fields(sections.get(n, b"")) for n in (_TRAINER, _NORMALIZER))
         kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        if kind not in (_UNIGRAM, _BPE) or _USER_SYMBOLS in trainer or trainer.get(_SPACE_AS_SUFFIX):
+        is_unusual = _USER_SYMBOLS in trainer or trainer.get(_SPACE_AS_SUFFIX)
+        if kind not in (_UNIGRAM, _BPE) or is_unusual:
             raise ValueError("expected a unigram or BPE model with no user symbols or space suffix")
         self.merges_pairs = kind == _BPE
         self.drops_first_space = any(normalizer.get(n, 1) for n in (_DUMMY_PREFIX, _TRIMS_SPACES))
@@ -100,8 +103,8 @@ class PieceModel:
         self.splits_at_newlines = bool(self.byte_ids) and not any("\n" in p for p in self.ids)
         self._automaton = PieceAutomaton(self.ids)
         self._endings = lru_cache(None)(self._automaton.endings)
-        self._stay_apart = lru_cache(_REMEMBERED)(self._stay_apart)
-        self.packed_ids = lru_cache(_REMEMBERED)(self.packed_ids)
+        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self.packed_ids = remembering(self.packed_ids)
 
     def segment(self, text: str) -> list[str]:
         """The best way to cut normalised text into pieces and unknown characters, in one pass.

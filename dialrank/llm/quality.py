@@ -3,8 +3,8 @@
 Prose in one language needs a steady number of characters per token, seldom falls back to bytes and
 uses many different tokens. Markup, shouting, broken encodings and loops do not. What is normal
 differs between languages, so the bands are drawn from the corpus itself: from all documents that
-pass the base rules, per language, and per script for languages that are missing or rare. Short texts
-vary more and have less entropy, so each doubling of length has bands of its own.
+pass the base rules, per language, and per script for languages that are missing or rare. Short
+texts vary more and have less entropy, so each doubling of length has bands of its own.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ def judge_quality(
     it failed. Without any band, the base rules alone decide.
 
     Null and empty texts have no words and fail the base rules. Each row gets its own result, also
-    with a null or repeated key, and counts towards the bands. Other columns are ignored.
+    with a null or repeated key. Copies count once towards the bands, so that one text cannot set
+    the norm for its language. Other columns are ignored.
     """
     stated = F.col(language) if language else F.lit(None)
     texts = docs.select(
@@ -80,8 +81,8 @@ def judge_quality(
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    measured = measure_texts(texts, vocabularies).drop("text").withColumn("base_failed", base_failed)
-    measured = materialize(measured)
+    measured = measure_texts(texts, vocabularies).drop("text")
+    measured = materialize(measured.withColumn("base_failed", base_failed))
 
     measures = _measures(vocabularies)
     bands = materialize(_bands(measured, measures, rules))
@@ -106,7 +107,9 @@ def judge_quality(
     )
 
 
-def measure_texts(docs: DataFrame, vocabularies: Mapping[str, str], text: str = "text") -> DataFrame:
+def measure_texts(
+    docs: DataFrame, vocabularies: Mapping[str, str], text: str = "text"
+) -> DataFrame:
     """Add the measures of each whole text, in place of any columns of the same names.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters ``#*$%&|<>``,
@@ -153,13 +156,13 @@ def _groups() -> dict[str, Column]:
 
 def _bands(measured: DataFrame, measures: Mapping[str, _Measure], rules: QualityRules) -> DataFrame:
     """One row per band, with the ``low`` and ``high`` end for each measure."""
-    sound = measured.where("NOT base_failed")
+    sound = measured.where("NOT base_failed").drop("id").distinct()
     quartiles = (
         sound.withColumn("band", F.explode(F.array_compact(F.array(*_groups().values()))))
         .groupBy("band")
         .agg(
             F.count("*").alias("n_documents"),
-            *(F.percentile(F.round(name, _DECIMALS), [0.25, 0.75]).alias(name) for name in measures),
+            *(F.percentile(F.round(m, _DECIMALS), [0.25, 0.75]).alias(m) for m in measures),
         )
         .where(F.col("n_documents") >= rules.min_band_documents)
     )

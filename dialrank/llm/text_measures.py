@@ -1,4 +1,4 @@
-"""What the quality rules measure in a batch of texts: repetition, script and tokeniser fertility."""
+"""What the quality rules measure in a batch of texts: repetition, script and fertility."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import base64
 import unicodedata
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from dialrank.llm import arrays
-from dialrank.llm.words import Words
+from dialrank.llm.words import Words, remembering
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -24,7 +23,8 @@ RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
-_REMEMBERED_WORDS = 1 << 18
+# Merging slows down with a word's length, so longer words are tokenised in parts of this size.
+_PART_CHARACTERS = 1000
 
 _Tokeniser = tuple[Callable[[str], list[int]], np.ndarray]
 
@@ -80,8 +80,14 @@ class FertilityMeter:
     """
 
     def __init__(self, content: bytes, is_rank_file: bool) -> None:
-        encode, self._is_fallback = (_rank_file if is_rank_file else _piece_model)(content)
-        self._packed = lru_cache(_REMEMBERED_WORDS)(lambda word: array("i", encode(word)).tobytes())
+        self._encode, self._is_fallback = (_rank_file if is_rank_file else _piece_model)(content)
+        self._packed = remembering(self._packed)
+
+    def _packed(self, word: str) -> bytes:
+        tokens = array("i")
+        for at in range(0, len(word), _PART_CHARACTERS):
+            tokens.fromlist(self._encode(word[at : at + _PART_CHARACTERS]))
+        return tokens.tobytes()
 
     def measure(self, words: Words, word_chars: np.ndarray) -> dict[str, pa.Array]:
         """Each text's three measures, the entropy in bits; null for a text without tokens."""

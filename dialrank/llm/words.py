@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from dialrank.llm import arrays
 
 _NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IN_TERM = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_REMEMBERED_WORDS = 1 << 18
+_LONGEST_REMEMBERED = 32
 
 
 class Words:
@@ -54,7 +57,7 @@ class Words:
         return arrays.ranges(self.bounds[:-1], np.maximum(self.counts - size + 1, 0))
 
     def character_spans(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code points that the words ``first:stop`` take up, counted from their text's start."""
+        """The code points that the words ``first:stop`` take up in their own text."""
         trailing_bytes = np.flatnonzero(self.data >> 6 == 0b10)
         offsets = self.text_bounds[self.owners[first]], self.starts[first], self.ends[stop - 1]
         origin, start, end = (at - np.searchsorted(trailing_bytes, at) for at in offsets)
@@ -79,3 +82,9 @@ class Terms(Words):
         inside[signs[:, None] + np.arange(2)] = False
         inside[marks[:, None] + np.arange(3)] = False
         return inside
+
+
+def remembering(tokenize: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """The same function with a cache of bounded size, which takes short words only."""
+    cached = lru_cache(_REMEMBERED_WORDS)(tokenize)
+    return lambda word: cached(word) if len(word) <= _LONGEST_REMEMBERED else tokenize(word)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from math import log2
 from random import Random
@@ -38,13 +39,14 @@ def test_counts_match_brute_force(measured):
         repeated = {at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(3)}
         assert (row.n_words, row.word_chars) == (len(words), len("".join(words)))
         assert row.n_symbols == sum(character in "#*$%&|<>" for character in text or "")
-        assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert row.n_dup_lines == len(lines) - len(set(lines))
+        assert row.n_repeat_words == len(repeated)
 
 
 def test_fertility_matches_the_tokenizer(measured):
     model = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
     for text, row in zip(TEXTS, measured):
-        tokens = model.encode(" ".join(WORD.findall(text or "")))
+        tokens = model.encode(" ".join(re.findall(r"[^\x20\x09-\x0D]{1,1000}", text or "")))
         found = row.piece_chars_per_token, row.piece_fallback_share, row.piece_token_entropy
         if not tokens:
             assert found == (None, None, None) and row.script is None
@@ -72,9 +74,11 @@ def test_bands_follow_the_language_or_else_the_script(spark):
         (None, None, False, None),
     ]
     odd = [document(100 + n, text, language) for n, (text, language, _, _) in enumerate(cases)]
-    docs = frame(spark, support.DOCUMENTS, [*clean, clean[0], *odd, document(None, "")])
+    flood = [document(200 + n, cases[0][0]) for n in range(150)]
+    docs = frame(spark, support.DOCUMENTS, [*clean, clean[0], *odd, *flood, document(None, "")])
     docs = with_clashes(docs, "kept", "band", "id", "language").coalesce(1)
     rows = in_order(judge_quality(docs, {"piece": vocabulary_path(PIECE_MODEL)}))
     assert all(row.kept for row in rows[:91]) and rows[-1].base_failed
-    assert [(row.kept, row.band) for row in rows[91:-1]] == [case[2:] for case in cases]
+    assert [(row.kept, row.band) for row in rows[91:100]] == [case[2:] for case in cases]
+    assert not any(row.kept for row in rows[100:])
     assert "piece_fallback_share" in rows[92].out_of_band
