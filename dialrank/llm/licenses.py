@@ -108,6 +108,20 @@ def _fingerprints(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
     return grams[positions], positions
 
 
+def _distinct_votes(ballots: np.ndarray, postings: np.ndarray) -> np.ndarray:
+    """For each vote, at least as many as there are different fingerprints in any band around it.
+
+    A text that repeats one phrase of a template is thus no candidate. Every band lies within a
+    block of one of two staggered grids.
+    """
+    width, most = 2 * _MAX_BAND, np.zeros(len(ballots), np.int64)
+    for shift in (0, width):
+        blocks, _ = arrays.factorized((ballots + shift) // (2 * width))
+        _, different = arrays.factorized(blocks << 32 | postings)
+        most = np.maximum(most, np.bincount(different.to_numpy() >> 32)[blocks])
+    return most
+
+
 class _TemplateIndex:
     """The templates' words, and their fingerprints in order, each with its template and place."""
 
@@ -121,7 +135,7 @@ class _TemplateIndex:
         self.min_coverage = min_coverage
         self.licenses = [template.license for template in templates]
         self.words = np.split(terms.hashes, terms.bounds[1:-1])
-        self.required = [set(own.tolist()) for own in np.split(required.hashes, required.bounds[1:])]
+        self.required = [set(r.tolist()) for r in np.split(required.hashes, required.bounds[1:])]
         self.bands = np.clip(terms.counts // 4, _MIN_BAND, _MAX_BAND)
 
         hashes, positions = _fingerprints(terms)
@@ -156,6 +170,9 @@ class _TemplateIndex:
         templates, places = self.owners[postings], self.places[postings]
 
         ballots = (templates << 40) + positions - places
+        backed = _distinct_votes(ballots, postings) >= self.votes_needed[templates]
+        hits = np.column_stack([templates, positions, places])[backed]
+        ballots, templates = ballots[backed], templates[backed]
         offsets, voters, votes = np.unique(ballots, return_index=True, return_counts=True)
         band, total = self.bands[templates[voters]], arrays.bounds_of(votes)
         nearby = total[np.searchsorted(offsets, offsets + band, "right")]
@@ -163,8 +180,8 @@ class _TemplateIndex:
         # A stray vote next to a well-supported offset needs no alignment of its own.
         needed = self.votes_needed[templates[voters]]
         chosen = np.flatnonzero((nearby >= needed) & (votes * (2 * band + 1) >= nearby))
-        voters = voters[chosen[np.lexsort((-votes[chosen], templates[voters[chosen]]))]]
-        return np.column_stack([templates[voters], positions[voters], places[voters]]).tolist()
+        best_first = chosen[np.lexsort((-votes[chosen], templates[voters[chosen]]))]
+        return hits[voters[best_first]].tolist()
 
     def _aligned(self, terms: Terms, template: int, position: int, place: int) -> _Match | None:
         wanted, band = self.words[template].tolist(), int(self.bands[template])

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pytest import approx
 
+from dialrank.llm import licenses
 from dialrank.llm.license_templates import Template, standard_templates
 from dialrank.llm.licenses import align, scan_licenses
+from dialrank.llm.words import Terms
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashes, words
 
 
@@ -40,10 +43,10 @@ def test_every_template_is_found_as_itself_with_its_span(spark):
 def test_edited_copies_are_found_with_their_coverage(spark):
     random = Random(3)
     wording = [f"{word}{n}" for n, word in enumerate(words(random, 100))]
-    texts, coverages = [], []
+    texts, coverages, edits = [], [], ["", "new", "a b"]
     for n_lost in [*range(21), 30]:
         lost = random.sample(range(5, 95), n_lost)
-        edited = [random.choice(["", "new", "a b"]) if n in lost else w for n, w in enumerate(wording)]
+        edited = [random.choice(edits) if n in lost else word for n, word in enumerate(wording)]
         texts.append(prose(random, 30) + "\n# " + "\n# ".join(edited).upper())
         coverages.append([1 - n_lost / 100] * (n_lost <= 20))
     rows = in_order(scan_licenses(documents(spark, texts), [Template("own", " ".join(wording))]))
@@ -67,6 +70,12 @@ def test_similar_notices_are_told_apart_and_odd_texts_match_nothing(spark):
         assert row.licenses == sorted(set(expected))
 
 
+def test_repeating_one_phrase_of_a_template_starts_no_alignment(monkeypatch):
+    monkeypatch.delattr(licenses, "align")
+    index = licenses._TemplateIndex(standard_templates(), min_coverage=0.8)
+    assert not list(index.matches(Terms(pa.array(["of the software " * 20_000]))))
+
+
 def test_a_template_too_short_to_fingerprint_is_refused(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(documents(spark, []), [Template("MIT", "MIT License")])
