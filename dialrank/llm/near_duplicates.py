@@ -111,7 +111,8 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     """Every document that is not the first of its group, with that first one."""
     sketches = sketches.where("id IS NOT NULL AND n_shingles > 0")
     copies = _exact_copies(sketches)
-    members = _shared_buckets(sketches.join(copies, ["id", "digest"], "anti"))
+    version = ["id", "digest"]
+    members = _shared_buckets(sketches.dropDuplicates(version).join(copies, version, "anti"))
     sets = _full_sets(texts.join(members.select("id").distinct(), "id", "semi"), similarity)
 
     verify = partial(_verified_links, sets=sets, threshold=similarity.threshold)
@@ -131,7 +132,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     members = sketches.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
     meetings = F.sum("count").over(Window.partitionBy("id"))
-    members = materialize(members.join(sizes, "bucket").distinct().withColumn("meetings", meetings))
+    members = materialize(members.join(sizes, "bucket").withColumn("meetings", meetings))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("meetings", "id")).alias("hub"))
     return materialize(members.join(materialize(hubs), "bucket").drop("count", "meetings"))
 
