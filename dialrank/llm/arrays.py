@@ -89,10 +89,18 @@ def factorized(values: pa.Array | np.ndarray) -> tuple[np.ndarray, pa.Array]:
 
 
 def counted_per_row(
-    values: np.ndarray, bounds: np.ndarray
+    values: np.ndarray, bounds: np.ndarray, repeats: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's distinct values in order, their counts, and the bounds. For 32-bit values."""
-    keys, counts = np.unique(owners_of(bounds) << 32 | values.astype(np.int64), return_counts=True)
+    """Each row's distinct values in order, their counts, and the bounds. For 32-bit values.
+
+    ``repeats`` may say how often each value counts.
+    """
+    keys = owners_of(bounds) << 32 | values.astype(np.int64)
+    if repeats is None:
+        keys, counts = np.unique(keys, return_counts=True)
+    else:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, repeats).astype(np.int64)
     return keys & 0xFFFFFFFF, counts, np.searchsorted(keys, np.arange(len(bounds)) << 32)
 
 

@@ -37,6 +37,16 @@ def valid_text(column: ColumnOrName) -> Column:
     return F.make_valid_utf8(as_column(column).cast("string"))
 
 
+def uniform(*columns: ColumnOrName) -> Column:
+    """A draw from [0, 1) that is a hash of the columns, and so the same in every retry."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
+def may_be_among_lowest(draw: Column, wanted: int, population: Column | int) -> Column:
+    """A filter that leaves about twice the ``wanted`` lowest draws, however many rows there are."""
+    return draw * population < 2 * wanted + 100
+
+
 def spare_name() -> str:
     """A column name that cannot clash with any of the caller's."""
     return f"_{uuid4().hex}"

@@ -18,12 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, one_per_key, valid_text, with_computed
+from dialrank.llm.batches import (
+    Columns,
+    may_be_among_lowest,
+    one_per_key,
+    uniform,
+    valid_text,
+    with_computed,
+)
 from dialrank.llm.words import Terms
 from dialrank.operators.groups import top_per_group
+from dialrank.sources.scratch import materialize, temporary_scratch
 
 UNDETERMINED = "und"
 
+_LETTER = r"\p{L}"
 _SUBWORD_BYTES = (2, 3, 4)
 _BUCKETS = 1 << 17
 _DIMENSIONS = 16
@@ -71,7 +80,8 @@ def train_language_model(
     teach nothing, and of rows that share a key one is used. Without examples the model knows no
     language.
     """
-    table = _examples(docs, max_examples, max_per_language, key, text, language).toArrow()
+    with temporary_scratch():
+        table = _examples(docs, max_examples, max_per_language, key, text, language).toArrow()
     table = table.sort_by([("id", "ascending"), ("length", "ascending")])
     languages, wanted = np.unique(table["language"].to_numpy(), return_inverse=True)
     buckets, bounds = arrays.from_lists(table["buckets"])
@@ -107,7 +117,7 @@ def identify_language(
 
     def identify(texts: pa.Array) -> Columns:
         own = shared.value
-        has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False), bool)
+        has_letter = np.array(pc.match_substring_regex(texts, _LETTER).fill_null(False), bool)
         is_known = has_letter & bool(own.languages)
         means, sizes = _mean_embeddings(own.embeddings, Terms(texts))
         logits = means @ own.output
@@ -131,12 +141,14 @@ def _examples(
         F.col(key).alias("id"),
         F.col(language).cast("string").alias("language"),
         F.col(text).alias("text"),
-    ).where(r"id IS NOT NULL AND language IS NOT NULL AND text RLIKE '\\p{L}'")
-    order = [F.xxhash64("id"), "id"]
-    placed = top_per_group(labelled.drop("text"), ["language"], order, per_language)
-    chosen = placed.orderBy("place", "language").limit(limit)
-    chosen = chosen.groupBy("id", "language").agg(F.min("place").alias("place"))
-    sample = one_per_key(labelled.join(F.broadcast(chosen), ["id", "language"]), "id", "text")
+    ).dropna(subset=["id", "language"])
+    sizes, draw = materialize(labelled.groupBy("language").count()), uniform("id")
+    likely = labelled.drop("text").join(sizes, "language")
+    likely = likely.where(may_be_among_lowest(draw, per_language, F.col("count"))).distinct()
+    chosen = top_per_group(likely, ["language"], [draw, "id"], per_language).drop("count")
+    chosen = chosen.orderBy("place", "language").limit(limit)
+    sample = labelled.join(F.broadcast(chosen), ["id", "language"])
+    sample = one_per_key(sample.where(F.col("text").rlike(_LETTER)), "id", "text")
 
     words, length = F.col("words"), F.col("length")
     start = F.pmod(F.hash("id", length), F.greatest(F.size(words) - length + 1, F.lit(1))) + 1
@@ -147,10 +159,10 @@ def _examples(
 
     def count(texts: pa.Array) -> Columns:
         terms = Terms(texts)
-        buckets, fits, byte_bounds = _subwords(terms)
-        per_word = arrays.bounds_of(fits.sum(axis=1))[byte_bounds]
-        buckets, bounds = arrays.take_rows(buckets[fits], per_word, terms.codes)
-        buckets, counts, bounds = arrays.counted_per_row(buckets, bounds[terms.bounds])
+        codes, repeats, text_bounds = arrays.counted_per_row(terms.codes, terms.bounds)
+        buckets, word_bounds = arrays.take_rows(*_subwords(terms), codes)
+        repeats = np.repeat(repeats, np.diff(word_bounds))
+        buckets, counts, bounds = arrays.counted_per_row(buckets, word_bounds[text_bounds], repeats)
         return {
             "buckets": arrays.to_lists(buckets, bounds),
             "counts": arrays.to_lists(counts, bounds),
@@ -160,19 +172,19 @@ def _examples(
     return counted.drop("text", "words")
 
 
-def _subwords(terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the distinct words, in angle brackets: the buckets of the subwords that
-    start there, and whether they end within the word. Then the words' bounds."""
+def _subwords(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the subwords of each distinct word in angle brackets, and their bounds."""
     data, bounds = arrays.from_strings(pc.binary_join_element_wise("<", terms.distinct, ">", ""))
     hashes = np.column_stack([arrays.gram_hashes(data, size) for size in _SUBWORD_BYTES])
     remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-    return hashes.view(np.int64) & _BUCKETS - 1, remaining[:, None] >= _SUBWORD_BYTES, bounds
+    buckets = hashes.view(np.int64)[remaining[:, None] >= _SUBWORD_BYTES] & _BUCKETS - 1
+    counts = sum(np.maximum(np.diff(bounds) - size + 1, 0) for size in _SUBWORD_BYTES)
+    return buckets, arrays.bounds_of(counts)
 
 
 def _mean_embeddings(embeddings: np.ndarray, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
     """Each text's mean embedding and number of subwords, summing each distinct word only once."""
-    buckets, fits, byte_bounds = _subwords(terms)
-    buckets, per_word = buckets[fits], arrays.bounds_of(fits.sum(axis=1))[byte_bounds]
+    buckets, per_word = _subwords(terms)
     sizes = arrays.row_sums(np.diff(per_word)[terms.codes], terms.bounds)
     sums = []
     for dimension in embeddings.T:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, spare_name, valid_text, with_computed
+from dialrank.llm.batches import Columns, spare_name, uniform, valid_text, with_computed
 from dialrank.llm.words import Terms
 
 # A weight for each level, as text; or an exponent for the levels' present shares, where 1 keeps
@@ -79,7 +79,7 @@ def plan_mix(
     others. Token counts that are null or negative count as 0. No document is repeated, so a level
     that is too small for its target is taken whole, and ``largest_miss`` says by how much.
 
-    A corpus with more than ``max_cells`` combinations of levels is refused; group rare levels first.
+    A corpus with more than ``max_cells`` combinations of levels is refused; pool rare ones first.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("give at least one target, and a budget share above 0 and at most 1")
@@ -112,8 +112,8 @@ def draw_mix(
     chance = spare_name()
     levels = {names[column]: pa.array(own, pa.string()) for column, own in plan.levels.items()}
     cells = docs.sparkSession.createDataFrame(pa.table(levels | {chance: plan.probabilities}))
-    same_cell = [F.col(column).cast("string").eqNullSafe(F.col(own)) for column, own in names.items()]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 11) / 2.0**53
+    same_cell = [F.col(c).cast("string").eqNullSafe(F.col(own)) for c, own in names.items()]
+    draw = uniform(F.lit(seed), key, text)
     probability = F.coalesce(chance, F.lit(0.0))
     return (
         docs.join(F.broadcast(cells), same_cell, "left")

@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, one_per_key, valid_text, with_computed
+from dialrank.llm.batches import (
+    Columns,
+    may_be_among_lowest,
+    one_per_key,
+    uniform,
+    valid_text,
+    with_computed,
+)
 from dialrank.llm.chain import MIN_EVIDENCE, Link, SparseRows, evidence, fit_chain, run_chain
 from dialrank.llm.words import Terms
 from dialrank.sources.scratch import materialize, temporary_scratch
@@ -128,7 +135,9 @@ def _examples(
     targets = F.array(*(F.max(F.col(name).cast("double")) >= 0.5 for name in categories))
     known = labels.dropna(subset=[key, *categories]).groupBy(F.col(key).alias("id"))
     known = known.agg(targets.alias("targets")).join(texts.select("id"), "id", "semi")
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(limit)
+    known, draw = materialize(known), uniform("id")
+    likely = known.where(may_be_among_lowest(draw, limit, known.count()))
+    chosen = likely.orderBy(draw, "id").limit(limit)
     examples = texts.where("text IS NOT NULL").join(F.broadcast(chosen), "id")
     return one_per_key(examples, "id", "text").withColumn("text", valid_text("text"))
 

@@ -16,7 +16,7 @@ def training(spark):
     """One language has most of the rows."""
     random, languages = Random(1), ["aa"] * 600 + ["bb", "cc"] * 60
     rows = [document(n, prose(random, 40, own), own) for n, own in enumerate(languages)]
-    rows += [rows[0], document(None, "x", "dd"), document(900, "12", "dd"), document(901, "x", None)]
+    rows += [rows[0], document(None, "x", "dd"), document(-1, "12", "dd"), document(-2, "x", None)]
     return with_clashes(frame(spark, support.DOCUMENTS, rows), "id", "language", "place")
 
 
