@@ -34,7 +34,8 @@ class SparseRows(NamedTuple):
     def only(self, columns: np.ndarray) -> SparseRows:
         """The same rows without the entries of columns that are not flagged."""
         kept = columns[self.columns]
-        return SparseRows(self.columns[kept], self.values[kept], arrays.bounds_of(kept)[self.bounds])
+        bounds = arrays.bounds_of(kept)[self.bounds]
+        return SparseRows(self.columns[kept], self.values[kept], bounds)
 
 
 class Link(NamedTuple):

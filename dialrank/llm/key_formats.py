@@ -85,7 +85,7 @@ def _der_format(data: bytes) -> str | None:
 
 
 def _openssh_format(data: bytes) -> str | None:
-    """Cipher, key derivation and its options, a count of public keys, those, and the secret part."""
+    """Cipher, key derivation and its options, the counted public keys, and the secret part."""
 
     def number(at: int) -> int:
         if at + 4 > len(data):

@@ -67,8 +67,8 @@ def remove_repeated_passages(
     text. Spans are in code points, end exclusive, and ``n_repeated_words`` and ``n_removed_words``
     count their words. Words compare exactly; the white space between them does not matter.
 
-    Null and short texts have no spans and stay as they are, as do rows with a null key. Of rows that
-    share a key, the one whose text sorts first is returned. Other columns are ignored.
+    Null and short texts have no spans and stay as they are, as do rows with a null key. Of rows
+    that share a key, the one whose text sorts first is returned. Other columns are ignored.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), valid_text(text).alias("text"))
     texts = one_per_key(rows, "id", "text")
@@ -134,10 +134,10 @@ def _with_context(texts: DataFrame, suffixes: DataFrame, rule: PassageRule) -> D
         words = Words(batch)
         _, positions, firsts, lasts = _suffixes(words, rule)
         wanted, bounds = arrays.from_lists(lists)
-        owners, wanted_at = arrays.owners_of(bounds), wanted.field("position").to_numpy()
-        chosen_in = words.owners[positions]
+        owners, chosen_in = arrays.owners_of(bounds), words.owners[positions]
+        requested = owners << 32 | wanted.field("position").to_numpy()
         chosen = chosen_in << 32 | positions - words.bounds[chosen_in]
-        _, all_own, all_asked = np.intersect1d(chosen, owners << 32 | wanted_at, return_indices=True)
+        _, all_own, all_asked = np.intersect1d(chosen, requested, return_indices=True)
         for done in range(0, len(all_own), _CONTEXTS_PER_BATCH):
             own, asked = (a[done : done + _CONTEXTS_PER_BATCH] for a in (all_own, all_asked))
             starts = words.starts[firsts[own]]
@@ -170,12 +170,12 @@ class _SortedSuffixes:
         self._places = np.argsort(order)
 
     def classes(self, length: int) -> np.ndarray:
-        """A number for each row, which is equal for rows that share their first ``length`` words."""
+        """A number for each row, equal for rows that share their first ``length`` words."""
         return np.cumsum(self._common < length)[self._places]
 
 
 def _match_shard(shard: pa.Table, rule: PassageRule) -> Columns:
-    """Decide every window of the shard's suffixes; column ``c`` starts ``reach - c`` words early."""
+    """Decide every window of the shard; column ``c`` starts ``reach - c`` words early."""
     words = Words(shard["context"].combine_chunks())
     ids, leads, is_split = (shard[name].to_numpy() for name in ("id", "lead", "is_split"))
     n, width = len(ids), rule.reach + 1

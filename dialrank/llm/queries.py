@@ -39,7 +39,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's repetition and tokeniser fertility, and whether it is good enough to keep."""
+    """Every document's repetition and tokeniser fertility, and whether it is worth keeping."""
     vocabularies = {
         "piece": vocabulary_path(PIECE_MODEL, tokenizers),
         "byte": vocabulary_path(MULTILINGUAL_RANKS, tokenizers),

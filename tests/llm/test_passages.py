@@ -8,8 +8,17 @@ import pytest
 
 from dialrank.llm import passages
 from dialrank.llm.passages import PassageRule, remove_repeated_passages
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, WORD, document, documents, in_order, prose
-from tests.llm.support import with_clashes, words
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    WORD,
+    document,
+    documents,
+    in_order,
+    prose,
+    with_clashes,
+    words,
+)
 from tests.support import frame
 
 
@@ -28,7 +37,8 @@ def brute_force(texts, size):
                 removed[number].update(range(at, at + size))
 
     def spans(own, covered):
-        runs = (list(run) for inside, run in groupby(range(len(own)), covered.__contains__) if inside)
+        stretches = groupby(range(len(own)), covered.__contains__)
+        runs = (list(run) for inside, run in stretches if inside)
         return [(own[run[0]].start(), own[run[-1]].end()) for run in runs]
 
     for number, (text, own) in enumerate(zip(texts, matches)):
@@ -47,7 +57,7 @@ def test_passages_from_fifty_words_on_are_cut_from_all_but_their_first_holder(sp
         for n, blank in enumerate([" ", "\n ", " "])
     ]
     texts += [*ODD_TEXTS * 2, f"{prose(random, 60)} " * 2]
-    rows = [document(*numbered) for numbered in [*enumerate(texts), (3, texts[3]), (None, texts[3])]]
+    rows = [document(*pair) for pair in [*enumerate(texts), (3, texts[3]), (None, texts[3])]]
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "id", "matches", "shortened")
     found = [tuple(row) for row in in_order(remove_repeated_passages(docs))]
     assert found == [*brute_force(texts, 50), (None, 0, 0, [], [], texts[3])]

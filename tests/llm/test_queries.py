@@ -13,7 +13,7 @@ from dialrank.llm.corpus import MIX_BUDGET_SHARE
 from dialrank.session import run_together
 from tests.llm.support import write_corpus
 
-ON_DOCUMENTS = [query for query in public_functions(queries).values() if "embed" not in query.__name__]
+ON_DOCUMENTS = set(public_functions(queries).values()) - {queries.nearest_embeddings}
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from math import inf, nan
 from random import Random
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ def test_sparse_search_over_many_tiles_matches_brute_force(spark, number, exclud
 
 @pytest.mark.parametrize("size", [0, 1, 8])
 def test_odd_embeddings_match_the_definition(spark, tmp_path, size):
-    vectors = [[-0.001, 0.5], [1, None], None, [float("nan"), 1], [float("inf"), 1], [], [1], [2, 2]]
+    vectors = [[-0.001, 0.5], [1, None], None, [nan, 1], [inf, 1], [], [1], [2, 2]]
     table = {
         "vec_id": pa.array(range(0, 25 * size, 25), pa.int64()),
         "embedding": pa.array(vectors[:size], pa.list_(pa.float32())),

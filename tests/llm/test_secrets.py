@@ -20,7 +20,8 @@ NOISE = Random(1).randbytes
 
 def der(tag, *parts):
     content = b"".join(parts)
-    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
+    size = len(content)
+    length = bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")
     return bytes([tag]) + length + content
 
 
@@ -38,11 +39,12 @@ def token(header, *parts):
 
 
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
+CIPHER = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 RSA = der(0x30, der(2, b"\0"), *(der(2, NOISE(40)) for _ in range(8)))
 KEYS = {
     "pkcs1": RSA,
     "pkcs8": der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)),
-    "pkcs8-encrypted": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, RSA)),
+    "pkcs8-encrypted": der(0x30, CIPHER, der(4, NOISE(320))),
     "sec1": der(0x30, der(2, b"\1"), der(4, NOISE(32)), der(0xA0, der(6, NOISE(8)))),
     "openssh": b"openssh-key-v1\0"
     + ssh_strings(b"none", b"none", b"")
@@ -98,8 +100,9 @@ def test_pattern_findings_match_brute_force(spark, tmp_path):
     pieces = "Token|PASSWD|apikey|api_Key|secret|=|:| |'|\"|AKIA|0123456789|abcdef|Q|é|\n"
     texts = ["".join(random.choices(pieces.split("|"), k=60)) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=token=abcdef", "token:token:abcdef", "token='" + "a1" * 12]
+    names = "(?i:password|passwd|secret|token|api_?key)"
     patterns = {
-        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (names + r"""["']? *[:=] *["']?([\w+/.=-]+)""", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }

@@ -16,7 +16,7 @@ from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashe
 from tests.support import frame
 
 # A vocabulary made up for the test, in which the longest piece is often not the best.
-SCORES = {"▁": -3.0, "a": -2.1, "b": -2.3, "c": -4.7, "ab": -2.9, "bc": -1.3, "abc": -6.1, "▁a": -4.3}
+SCORES = {"▁": -3, "a": -2.1, "b": -2.3, "c": -4.7, "ab": -2.9, "bc": -1.3, "abc": -6.1, "▁a": -4.3}
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +90,8 @@ def test_a_literal_space_mark_is_reported_as_lossy(spark, model_path):
 
 def test_any_ids_decode_as_in_sentencepiece(spark, model_path, library):
     random = Random(4)
-    lists = [[random.randrange(random.choice([3, 260, 32_000])) for _ in range(9)] for _ in range(99)]
+    limits = 3, 260, 32_000
+    lists = [[random.randrange(random.choice(limits)) for _ in range(9)] for _ in range(99)]
     rows = frame(spark, "doc_id long, token_ids array<int>", enumerate([*lists, [-1, None, 10**6]]))
     decoded = [row.decoded for row in in_order(decode(rows.coalesce(1), model_path))]
     assert decoded == library.decode([*lists, [library.unk_id()] * 3])
