@@ -18,12 +18,12 @@ _SUMS = ("contacted", "orders", "revenue")
 
 
 def yield_gap_causes(warehouse: Warehouse, period: Period, ranks: DataFrame) -> DataFrame:
-    """Per segment and call rank: revenue per contact as a multiple of the segment's, and its causes.
+    """Per segment and call rank: revenue per contact against the segment's, and the causes.
 
-    ``closing_index`` compares orders per contact, ``mix_index`` the usual price of the courses sold,
-    and ``price_index`` what was paid for them with that usual price, which is the course's mean over
-    all four ranks. The three multiply to ``yield_index``. A weak closer needs coaching, whereas a
-    cheap mix only says which leads a rank was given.
+    ``closing_index`` compares orders per contact, ``mix_index`` the usual price of the courses
+    sold, and ``price_index`` what was paid for them with that usual price, which is the course's
+    mean over all four ranks. The three multiply to ``yield_index``. A weak closer needs coaching,
+    whereas a cheap mix only says which leads a rank was given.
     """
     # Only orders need their course, so a rep's contacts shrink to one row a week.
     is_order = F.isnotnull("orders") | F.isnotnull("revenue")

@@ -35,8 +35,8 @@ def validate_warehouse(spark: SparkSession, warehouse: Warehouse, quarantine: st
     """Report one row of counts per table, and copy its invalid rows to ``<quarantine>/<table>``.
 
     A missing table, a missing column or a wrong type fails before anything is written; open the
-    warehouse as ``strict`` to have that checked in every file. Invalid rows are only reported: other
-    jobs still read them, and apply their own rules.
+    warehouse as ``strict`` to have that checked in every file. Invalid rows are only reported:
+    other jobs still read them, and apply their own rules.
 
     Each table is scanned twice: to count its rows per rep, and to look its keys up.
     """
@@ -92,7 +92,7 @@ def _with_reason(warehouse: Warehouse, table: str, unknown_reps: DataFrame) -> D
 def _quarantined(
     judged: DataFrame, table: str, path: str, n_rows: int, n_repeats: int
 ) -> DataFrame:
-    """Store the invalid rows and count them as stored. The valid ones' dates are seen in passing."""
+    """Store the invalid rows and count them as stored. Valid rows' dates are seen in passing."""
     day = F.to_date(_DATE_COLUMNS[table]) if table in _DATE_COLUMNS else F.lit(None).cast("date")
     valid_day, seen = F.when(F.isnull("reason"), day), Observation()
     bounds = {"first_day": F.min(valid_day), "last_day": F.max(valid_day)}

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from dialrank.sources.exports import write_dataset
 from dialrank.sources.files import Location
 from dialrank.sources.ledger import Ledger
-from dialrank.sources.merging import BatchMerger
+from dialrank.sources.merging import BatchMerger, Revision
 from dialrank.sources.tables import SlicedTable
 
 COMPACT_EVERY = 16
@@ -68,8 +68,12 @@ class BatchLog:
         """Fold the recent batches into the settled slices. A stopped compaction is finished."""
         newest, pending = self._newest()
         slices = _touched(pending)
+
+        def fold() -> Revision:
+            return self._combine(self._parts(slices, pending)), slices
+
         if pending:
-            self._merger.apply(newest, lambda: (self._combine(self._parts(slices, pending)), slices))
+            self._merger.apply(newest, fold)
 
     def slices(self) -> list[str]:
         """The slices that any batch has touched, as text."""
@@ -113,7 +117,7 @@ class BatchLog:
     def _pending(self) -> _Pending:
         newest, pending = self._newest()
         if pending and self._merger.is_unfinished(newest):
-            raise RuntimeError("the table is being compacted; if that was stopped, compact it again")
+            raise RuntimeError("the table is being compacted; if that stopped, compact it again")
         return pending if pending and not self._merger.has_applied(newest) else {}
 
 

@@ -59,7 +59,9 @@ class AllocationAlerts:
     ) -> None:
         self._path = path
         self._tolerance = tolerance
-        self._reps = BatchLog(spark, f"{path}/reps", _REP_WEEKS, "rank_date", _by_rep, compact_every)
+        self._reps = BatchLog(
+            spark, f"{path}/reps", _REP_WEEKS, "rank_date", _by_rep, compact_every
+        )
         self._table = SlicedTable(spark, f"{path}/alerts", _ALERTS, "rank_date")
 
     def start(
@@ -89,7 +91,8 @@ class AllocationAlerts:
         """Judge the weeks whose ranks have changed, and the ``touched`` ones, once more."""
         versions = ranks.versions()
         stored = self._table.read(self._table.stored_slices())
-        judged_on = dict(stored.selectExpr("string(rank_date)", "rank_version").distinct().collect())
+        stored = stored.selectExpr("string(rank_date)", "rank_version")
+        judged_on = dict(stored.distinct().collect())
         stale = (week for week in self._reps.slices() if versions.get(week) != judged_on.get(week))
         if weeks := sorted({*touched, *stale}):
             tagged = attach_ranks(self._reps.parts(weeks), ranks.read(weeks))

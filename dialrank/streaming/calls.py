@@ -27,8 +27,8 @@ class LatestCalls:
     """One row per call: its most recently loaded version, and how often and since when it came.
 
     A batch is appended as it is, and versions are resolved when the table is read or compacted.
-    Slices are ranges of ``ids_per_slice`` ids, which wrap around after ``n_slices``. Since new calls
-    get neighbouring ids, old slices are left alone. Choose a range about as wide as a day's ids.
+    Slices are ranges of ``ids_per_slice`` ids, which wrap around after ``n_slices``. New calls get
+    neighbouring ids, so old slices are left alone. Choose a range about as wide as a day's ids.
     """
 
     def __init__(

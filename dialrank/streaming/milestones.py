@@ -87,7 +87,7 @@ def _newest(results: DataFrame) -> DataFrame:
 def _wound_back(stored: DataFrame, recent: DataFrame, arrived: DataFrame) -> DataFrame:
     """Undated rows that add up to each rep's results before their day ``since``.
 
-    The stored results include the ``recent`` days from then on, all but those that just ``arrived``.
+    The stored results include the ``recent`` days from then on, but for what just ``arrived``.
     """
     standing = {name: F.when(F.col(name) < F.col("since"), F.col(name)) for name in _THRESHOLDS}
     negated = recent.withColumns({volume: -F.col(volume) for volume in _VOLUMES})

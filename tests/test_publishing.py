@@ -171,7 +171,8 @@ def test_validation_finds_a_column_that_one_of_several_files_lacks(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "job", [queries.rank_history_backfill, queries.kpi_view_export, queries.dashboard_refresh_summary]
+    "job",
+    [queries.rank_history_backfill, queries.kpi_view_export, queries.dashboard_refresh_summary],
 )
 def test_a_job_leaves_no_intermediate_behind(spark, odd_folder, tmp_path, job):
     before = set(Path(shared_folder(spark)).glob("*/*"))
