@@ -36,7 +36,7 @@ from dialrank.sources.scratch import materialize, temporary_scratch
 # Cue words that sort toxic examples into categories, for labels that say only "toxic or not".
 CATEGORY_CUES = {
     "profanity": ("fuck", "fucking", "shit", "bitch", "bastard", "asshole", "damn", "crap"),
-    "threat": ("kill", "murder", "shoot", "stab", "strangle", "hurt", "die"),
+    "threat": ("kill", "murder", "shoot", "stab", "strangle", "hurt"),
     "insult": ("idiot", "stupid", "moron", "dumb", "fool", "imbecile", "loser", "jerk"),
     "degrading": ("scum", "trash", "filth", "vermin", "subhuman", "worthless", "disgusting"),
 }
