@@ -6,7 +6,9 @@ similar enough. Candidate pairs are never listed, since a bucket may hold a thir
 1. Documents with equal sets are joined at once, and one stands for them all.
 2. Each candidate is compared with one hub, the most central document of its buckets. This joins
    most of any group of copies, at a cost in proportion to its size.
-3. Buckets that still hold several components are searched exhaustively, in tiles of bounded size.
+3. Where many are left over, each is compared with one block of its group, for as long as that keeps
+   halving their number.
+4. Buckets that still hold several components are searched exhaustively, in tiles of bounded size.
    The buckets of one hub's component are searched together, so that no band repeats another's work.
 
 No bucket is capped: any two documents that share one end up compared or connected.
@@ -18,6 +20,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,12 @@ _SEARCH_BLOCK = 500_000
 _DOCUMENT_WEIGHT = 400
 _MATRIX_CELLS = 1 << 22
 
+# The blocks that a block shares tiles with, if probes meet all of their group or a single block.
+_EVERY_BLOCK = "sequence(0, n_probing + if(is_probe, n_other, 0) - 1)"
+_ONE_BLOCK = """CASE WHEN is_probe THEN array(n_probing + block % n_other)
+                     WHEN block < 2 * n_probing
+                     THEN sequence(block - n_probing, n_probing - 1, n_other) END"""
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -116,9 +125,16 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     sets = _full_sets(texts.join(members.select("id").distinct(), "id", "semi"), similarity)
 
     verify = partial(_verified_links, sets=sets, threshold=similarity.threshold)
-    around_hubs = connected_components(verify(_hub_groups(members), _HUB_BLOCK))
-    remaining = verify(_unsettled_groups(members, around_hubs), _SEARCH_BLOCK)
-    return connected_components(copies.drop("digest").union(around_hubs).union(remaining))
+    found = connected_components(verify(*_blocked(_hub_groups(members), _HUB_BLOCK), _EVERY_BLOCK))
+    backlog = inf
+    while True:
+        groups, blocks = _blocked(_unsettled_groups(members, found), _SEARCH_BLOCK)
+        before, backlog = backlog, blocks.agg(F.sum(F.col("n_probing") - 1)).first()[0]
+        if not backlog or backlog > before / 2:
+            break
+        found = connected_components(found.union(verify(groups, blocks, _ONE_BLOCK)))
+    remaining = verify(groups, blocks, _EVERY_BLOCK)
+    return connected_components(copies.drop("digest").union(found).union(remaining))
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
@@ -170,27 +186,31 @@ def _unsettled_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.selectExpr(*columns).distinct()
 
 
-def _verified_links(
-    groups: DataFrame, block_size: int, sets: DataFrame, threshold: float
-) -> DataFrame:
-    """Compare each group's probes with all its documents; return links that span what matched.
-
-    Probes and other documents are hashed into separate blocks. A tile is a block of probes together
-    with one other block.
-    """
+def _blocked(groups: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The groups, and into how many blocks each one's probes and its other documents are hashed."""
     groups = materialize(groups)
     weight = f"least(size + {_DOCUMENT_WEIGHT}, {block_size})"
     blocks = groups.groupBy("group").agg(
         F.expr(f"ceil(sum(if(is_probe, {weight}, 0)) / {block_size})").alias("n_probing"),
         F.expr(f"ceil(sum(if(is_probe, 0, {weight})) / {block_size})").alias("n_other"),
     )
+    return groups, materialize(blocks)
+
+
+def _verified_links(
+    groups: DataFrame, blocks: DataFrame, partners: str, sets: DataFrame, threshold: float
+) -> DataFrame:
+    """Compare probes with all documents of their tiles; return links that span what matched.
+
+    A tile is a block of probes together with one other block.
+    """
     block = "if(is_probe, pmod(xxhash64(id), n_probing), n_probing + pmod(xxhash64(id), n_other))"
-    partner = "explode(sequence(0, n_probing + if(is_probe, n_other, 0) - 1))"
     tiles = (
-        groups.join(materialize(blocks), "group")
+        groups.join(blocks, "group")
         .join(sets, "id")
-        .selectExpr("*", f"{block} AS block", f"{partner} AS partner")
-        .where("block != partner OR n_probing + n_other = 1")
+        .selectExpr("*", f"{block} AS block")
+        .selectExpr("*", f"explode({partners}) AS partner")
+        .where("block != partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("group", "low", "high", "component", "is_probe", "shingles")
     )
