@@ -25,7 +25,12 @@ _materialized: WeakSet[DataFrame] = WeakSet()
 def shared_folder(spark: SparkSession) -> str:
     """A folder that all executors can reach: the checkpoint folder, or one in the SQL warehouse."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return named or (Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "_scratch").path
+    if named:
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return (Location(spark, warehouse) / "_scratch").path
 
 
 def application_folder(spark: SparkSession) -> Location:

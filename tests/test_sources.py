@@ -129,10 +129,13 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, name):
     assert (tmp_path / name).read_text() == "keep me"
 
 
-def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
+def test_scratch_goes_to_the_checkpoint_folder_or_else_a_shared_warehouse():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w"})
     assert shared_folder(session) == "hdfs:/w/_scratch"
+    session.conf["spark.sql.warehouse.dir"] = "file:/home/spark-warehouse"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
     session.conf["spark.checkpoint.dir"] = "hdfs:/shared"
     assert shared_folder(session) == "hdfs:/shared"
 
