@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from array import array
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable
 from functools import lru_cache
 from math import inf
 
 from sentencepiece import SentencePieceProcessor
 
-from dialrank.llm.words import remembering
-
 SPACE = "▁"
 
 # Field numbers and values of the model file's protocol buffer.
@@ -22,14 +19,16 @@ _DUMMY_PREFIX, _TRIMS_SPACES = 3, 4
 _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 19
+_REMEMBERED_TEXTS, _LONGEST_REMEMBERED = 1 << 18, 32
 
 
 class PieceAutomaton:
     """An Aho-Corasick automaton, whose states are the prefixes of the pieces.
 
     ``fail`` leads to a state's longest proper suffix that is a state, and ``output`` to the longest
-    that is a whole piece. ``piece`` is the piece that a state spells, if any. State 0 is the start.
+    that is a whole piece. ``piece`` is the piece that a state spells, if any, and ``first_match``
+    is the state itself in that case, or else its output. State 0 is the start.
     """
 
     def __init__(self, pieces: Iterable[str]) -> None:
@@ -52,19 +51,13 @@ class PieceAutomaton:
                 suffix = self.fail[child] = self.step(self.fail[state], character)
                 self.output[child] = suffix if self.piece[suffix] else self.output[suffix]
                 waiting.append(child)
+        self.first_match = [n if own else self.output[n] for n, own in enumerate(self.piece)]
 
     def step(self, state: int, character: str) -> int:
         while state and character not in self.moves[state]:
             state = self.fail[state]
         return self.moves[state].get(character, 0)
 
-    def endings(self, state: int) -> list[str]:
-        """The pieces that end in this state, longest first, by following its output links."""
-        pieces = [self.piece[state]] if self.piece[state] else []
-        while state := self.output[state]:
-            pieces.append(self.piece[state])
-        return pieces
-
 
 class PieceModel:
     """A unigram or BPE model. The SentencePiece library only reads the file and normalises text."""
@@ -99,12 +92,11 @@ class PieceModel:
         self.scores = {piece: reader.get_score(number) for piece, number in self.ids.items()}
         self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
 
-        self.splits_at_spaces = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.splits_at_newlines = bool(self.byte_ids) and not any("\n" in p for p in self.ids)
-        self._automaton = PieceAutomaton(self.ids)
-        self._endings = lru_cache(None)(self._automaton.endings)
-        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self.packed_ids = remembering(self.packed_ids)
+        # With their single characters, so that some piece ends in every state but the start.
+        self._automaton = PieceAutomaton([*self.ids, *sorted(set("".join(self.ids)))])
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tested = 0
+        self._remembered_ids = lru_cache(_REMEMBERED_TEXTS)(self._packed_ids)
 
     def segment(self, text: str) -> list[str]:
         """The best way to cut normalised text into pieces and unknown characters, in one pass.
@@ -114,20 +106,26 @@ class PieceModel:
         follow one from which merging would keep it apart. Exactly one path passes that test, and
         it is the result of merging the whole text.
         """
-        step, endings, scores = self._automaton.step, self._endings, self.scores
+        automaton, may_follow, is_bpe = self._automaton, self._may_follow, self.merges_pairs
+        moves, pieces, output = automaton.moves, automaton.piece, automaton.output
         best, last, state = [0.0], [""], 0
         for character in text:
-            state = step(state, character)
-            pieces = endings(state) if character in scores else [*endings(state), character]
-            top_score, top_piece = -inf, ""
-            for piece in pieces:
-                if self.merges_pairs and not self._stay_apart(last[-len(piece)], piece):
-                    continue
-                score = best[-len(piece)] + scores.get(piece, self.unknown_score)
+            state = moves[state].get(character) or automaton.step(state, character)
+            match = automaton.first_match[state]
+            top_score, top_piece = -inf if match else best[-1] + self.unknown_score, character
+            while match:
+                piece, match = pieces[match], output[match]
+                start = -len(piece)
+                if is_bpe:
+                    is_allowed = may_follow[piece].get(last[start])
+                    if is_allowed is None:
+                        is_allowed = self._test_pair(last[start], piece)
+                    if not is_allowed:
+                        continue
+                    match = 0
+                score = best[start] + self.scores.get(piece, self.unknown_score)
                 if score > top_score:
                     top_score, top_piece = score, piece
-                if self.merges_pairs:
-                    break
             best.append(top_score)
             last.append(top_piece)
 
@@ -139,16 +137,26 @@ class PieceModel:
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of normalised text as 32-bit integers. Unknown characters fall back to bytes."""
+        is_short = len(text) <= _LONGEST_REMEMBERED
+        return self._remembered_ids(text) if is_short else self._packed_ids(text)
+
+    def _packed_ids(self, text: str) -> bytes:
         ids = array("i")
         for piece in self.segment(text):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             elif self.byte_ids:
                 ids.extend(self.byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self.unknown_id:
+            else:
                 ids.append(self.unknown_id)
         return ids.tobytes()
 
+    def _test_pair(self, left: str, right: str) -> bool:
+        self._pairs_tested += 1
+        if self._pairs_tested % _REMEMBERED_PAIRS == 0:
+            self._may_follow.clear()
+        return self._may_follow[right].setdefault(left, self._stay_apart(left, right))
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pair first, gives just these two."""
         parts, score = list(left + right), self.scores.get

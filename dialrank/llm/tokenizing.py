@@ -1,8 +1,8 @@
 """Turning a corpus into SentencePiece ids, and back.
 
-Where the vocabulary shows that no piece reaches across the start of a word or a line feed, texts
-are cut there. Each distinct chunk of a batch is then searched once, and workers remember the
-frequent ones.
+Texts are cut between any two characters that no piece holds side by side, which for most
+vocabularies leaves words and punctuation. Each distinct chunk of a batch is then searched once, and
+workers remember the frequent ones.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from dialrank.llm.batches import Columns, valid_text, with_computed
 from dialrank.llm.piece_model import SPACE, PieceModel
 from dialrank.llm.vocabularies import broadcast_vocabulary
 
+_NEIGHBOUR_SLOTS = 1 << 22
 # Python stands in for each stray byte with a surrogate, and SentencePiece with U+FFFD.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -86,23 +87,36 @@ def _encoded(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     codes, chunks = arrays.factorized(arrays.to_strings(data, cuts))
     packed = list(map(model.packed_ids, chunks.to_numpy(zero_copy_only=False)))
     ids, bounds = arrays.take_rows(*arrays.unpacked(packed, np.int32), codes)
-    return ids, bounds[np.searchsorted(cuts, text_bounds)]
+    bounds = bounds[np.searchsorted(cuts, text_bounds)]
+    # Without byte fallback, a run of unknown characters is one unknown piece.
+    stays = ids != model.unknown_id
+    stays[arrays.runs(~stays, bounds)[0]] = True
+    return ids[stays], arrays.bounds_of(stays)[bounds]
 
 
 def _chunk_bounds(model: PieceModel, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
+    character_starts = np.flatnonzero(data >> 6 != 0b10)
+    is_cut[character_starts[1:]] = _separable(model)[_neighbour_hashes(data.tobytes().decode())]
     is_cut[text_bounds] = True
-    if model.splits_at_spaces:
-        first, second, third = mark = SPACE.encode()
-        leads = np.flatnonzero(data == first)
-        spaces = leads[(data[leads + 1] == second) & (data[leads + 2] == third)]
-        is_cut[spaces[np.diff(spaces, prepend=-len(mark)) != len(mark)]] = True
-    if model.splits_at_newlines:
-        newlines = np.flatnonzero(data == ord("\n"))
-        is_cut[newlines] = is_cut[newlines + 1] = True
     return np.flatnonzero(is_cut)
 
 
+def _neighbour_hashes(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (points[:-1] * np.uint32(1021) + points[1:]) % np.uint32(_NEIGHBOUR_SLOTS)
+
+
+@lru_cache(maxsize=2)
+def _separable(model: PieceModel) -> np.ndarray:
+    """By hash: whether no piece has these neighbours. A collision only forgoes a cut."""
+    hashes = _neighbour_hashes("".join(model.ids))
+    piece_starts = arrays.bounds_of(list(map(len, model.ids)))[1:-1]
+    separable = np.ones(_NEIGHBOUR_SLOTS, bool)
+    separable[np.delete(hashes, piece_starts - 1)] = False
+    return separable
+
+
 @lru_cache(maxsize=2)
 def _surfaces(model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of every id; and then again, as they read at the start of a text."""

@@ -50,7 +50,11 @@ def test_output_links_name_every_piece_that_ends_at_a_position():
     for end, character in enumerate(text, 1):
         state = automaton.step(state, character)
         expected = sorted(filter(text[:end].endswith, pieces), key=len, reverse=True)
-        assert automaton.endings(state) == expected
+        found, match = [], automaton.first_match[state]
+        while match:
+            found.append(automaton.piece[match])
+            match = automaton.output[match]
+        assert found == expected
 
 
 def test_viterbi_finds_the_best_of_all_segmentations():
