@@ -15,6 +15,7 @@ _MIN_LIFT = 2.0
 MIN_EVIDENCE = 10.0
 
 _STEPS = 250
+_REVIEW_EVERY = 25
 _STEP_SIZE = 0.4
 _LASSO, _RIDGE = 0.1, 0.005
 
@@ -89,14 +90,20 @@ def fit_link(rows: SparseRows, width: int, earlier: np.ndarray, wanted: np.ndarr
     if not wanted.any():
         return Link(np.zeros(width), np.zeros(earlier.shape[1]), -np.inf)
     rows = rows.only(_is_telling(rows, width, wanted))
-    owners = arrays.owners_of(rows.bounds)
     values, momentum, scale = np.zeros((3, width + earlier.shape[1] + 1))
     values[-1] = np.log(wanted.sum() / (len(wanted) - wanted.sum() + 1))
+
+    def gradient_over(own: SparseRows) -> np.ndarray:
+        errors = Link(values[:width], values[width:-1], values[-1]).predict(own, earlier) - wanted
+        by_entry = own.values * np.repeat(errors, np.diff(own.bounds))
+        weights = np.append(np.bincount(own.columns, by_entry, width), errors @ earlier)
+        return np.append(weights + _LASSO + _RIDGE * values[:-1], errors.sum())
+
     for step in range(1, _STEPS + 1):
-        errors = Link(values[:width], values[width:-1], values[-1]).predict(rows, earlier) - wanted
-        by_feature = np.bincount(rows.columns, rows.values * errors[owners], width)
-        gradient = np.concatenate([by_feature, errors @ earlier, [errors.sum()]])
-        gradient[:-1] += _LASSO + _RIDGE * values[:-1]
+        # Most weights stay at 0, so their features are only looked at now and then.
+        if step % _REVIEW_EVERY == 1:
+            in_play = rows.only((values > 0)[:width] | (gradient_over(rows) < 0)[:width])
+        gradient = gradient_over(in_play)
         momentum += (gradient - momentum) / min(step, 10)
         scale += (gradient**2 - scale) / min(step, 20)
         values -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
