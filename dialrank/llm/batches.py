@@ -72,9 +72,10 @@ def with_computed(
     layout = to_arrow_schema(added)
 
     @F.arrow_udf(added)
-    def computed(*columns: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(compute(*part), layout) for part in _slices(columns)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in _slices(batch if isinstance(batch, tuple) else [batch]):
+                yield pa.RecordBatch.from_pydict(compute(*part), layout).to_struct_array()
 
     # Behind a generator the function runs once, even if a later filter uses its result.
     names = {spare_name(): name for name in added.names}

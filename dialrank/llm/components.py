@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids that are never null. Every task runs union-find on the links
     that it holds, and the large-star and small-star steps of Kiveris et al. (2014) join the tasks'
     trees until all are flat. The steps are an aggregation and a join, so that even a node with a
-    third of all links is spread over many tasks. Every round is stored in the shared folder.
+    third of all links is spread over many tasks. Every pass is stored in the shared folder.
     """
-    forest = materialize(map_slices(links, _union_find, LINKS))
+    forest = materialize(map_slices(links.distinct(), _union_find, LINKS))
     while not _is_flat(forest):
         forest = materialize(map_slices(_small_star(_large_star(forest)), _union_find, LINKS))
     return forest
