@@ -24,12 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     trees until all are flat. The steps are an aggregation and a join, so that even a node with a
     third of all links is spread over many tasks. Every pass is stored in the shared folder.
     """
-    forest = materialize(map_slices(links.distinct(), _union_find, LINKS))
+    forest = _local_trees(links)
     while not _is_flat(forest):
-        forest = materialize(map_slices(_small_star(_large_star(forest)), _union_find, LINKS))
+        forest = _local_trees(_small_star(_large_star(forest)))
     return forest
 
 
+def _local_trees(links: DataFrame) -> DataFrame:
+    """Stored links are read back in few, full batches, in which union-find gets furthest."""
+    return materialize(map_slices(materialize(links), _union_find, LINKS))
+
+
 def _union_find(one_end: pa.Array, other_end: pa.Array) -> Iterator[Columns]:
     """Hang roots below smaller roots and compress all paths, for all links of a batch at once."""
     ids, ends = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)

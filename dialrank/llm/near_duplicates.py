@@ -40,6 +40,8 @@ _HUB_BLOCK = 50_000
 _SEARCH_BLOCK = 500_000
 _DOCUMENT_WEIGHT = 400
 _MATRIX_CELLS = 1 << 22
+# Up to so many blocks of probes, searching a group exhaustively is cheaper than another pass.
+_FEW_BLOCKS = 4
 
 # The blocks that a block shares tiles with, if probes meet all of their group or a single block.
 _EVERY_BLOCK = "sequence(0, n_probing + if(is_probe, n_other, 0) - 1)"
@@ -129,7 +131,8 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     backlog = inf
     while True:
         groups, blocks = _blocked(_unsettled_groups(members, found), _SEARCH_BLOCK)
-        before, backlog = backlog, blocks.agg(F.sum(F.col("n_probing") - 1)).first()[0]
+        crowded = blocks.where(F.col("n_probing") > _FEW_BLOCKS)
+        before, backlog = backlog, crowded.agg(F.sum("n_probing")).first()[0]
         if not backlog or backlog > before / 2:
             break
         found = connected_components(found.union(verify(groups, blocks, _ONE_BLOCK)))

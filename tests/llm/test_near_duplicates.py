@@ -84,6 +84,7 @@ def test_components_of_long_paths_and_a_hot_node(spark, split_groups):
 def test_groups_match_brute_force_when_buckets_span_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_HUB_BLOCK", 5000)
     monkeypatch.setattr(near_duplicates, "_SEARCH_BLOCK", 10_000)
+    monkeypatch.setattr(near_duplicates, "_FEW_BLOCKS", 1)
     random = Random(3)
 
     def edited(text, n):
