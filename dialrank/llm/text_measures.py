@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import unicodedata
-from array import array
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from dialrank.llm import arrays
-from dialrank.llm.words import Words, remembering
+from dialrank.llm.words import Words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -25,8 +25,11 @@ _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
 # Merging slows down with a word's length, so longer words are tokenised in parts of this size.
 _PART_CHARACTERS = 1000
+# How many 32-bit numbers a worker keeps about the words that it has tokenised.
+_KNOWN_SIZE = 6_000_000
 
-_Tokeniser = tuple[Callable[[str], list[int]], np.ndarray]
+_Encode = Callable[[list[str]], list[list[int]]]
+_Tokeniser = tuple[_Encode, np.ndarray]
 
 
 def plain_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -80,19 +83,13 @@ class FertilityMeter:
     """
 
     def __init__(self, content: bytes, is_rank_file: bool) -> None:
-        self._encode, self._is_fallback = (_rank_file if is_rank_file else _piece_model)(content)
-        self._packed = remembering(self._packed)
-
-    def _packed(self, word: str) -> bytes:
-        tokens = array("i")
-        for at in range(0, len(word), _PART_CHARACTERS):
-            tokens.fromlist(self._encode(word[at : at + _PART_CHARACTERS]))
-        return tokens.tobytes()
+        encode, self._is_fallback = (_rank_file if is_rank_file else _piece_model)(content)
+        self._known = _KnownWords(encode)
 
     def measure(self, words: Words, word_chars: np.ndarray) -> dict[str, pa.Array]:
         """Each text's three measures, the entropy in bits; null for a text without tokens."""
-        packed = list(map(self._packed, words.distinct.to_numpy(zero_copy_only=False)))
-        tokens, word_bounds = arrays.take_rows(*arrays.unpacked(packed, np.int32), words.codes)
+        per_word = self._known.tokens(words.distinct, words.distinct_hashes)
+        tokens, word_bounds = arrays.take_rows(*per_word, words.codes)
         tokens, counts, bounds = arrays.counted_per_row(tokens, word_bounds[words.bounds])
         n_tokens = arrays.row_sums(counts, bounds)
         divisor = np.maximum(n_tokens, 1)
@@ -105,10 +102,44 @@ class FertilityMeter:
         return {name: pa.array(values, mask=n_tokens == 0) for name, values in measures.items()}
 
 
+class _KnownWords:
+    """The tokens of the words seen lately, in flat arrays beside the words' sorted hashes."""
+
+    def __init__(self, encode: _Encode) -> None:
+        self._encode = encode
+        self._forget()
+
+    def tokens(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens and bounds of distinct words. Only new ones go to the tokeniser."""
+        if len(self._tokens) + 4 * len(self._hashes) > _KNOWN_SIZE:
+            self._forget()
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        is_new = places == np.searchsorted(self._hashes, hashes[order], "right")
+        self._learn(words.take(order[is_new]), hashes[order[is_new]], places[is_new])
+        rows = np.empty(len(order), np.int64)
+        rows[order] = self._rows[places + np.cumsum(is_new) - is_new]
+        return arrays.take_rows(self._tokens, self._bounds, rows)
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray, places: np.ndarray) -> None:
+        size, spelled = _PART_CHARACTERS, words.to_numpy(zero_copy_only=False)
+        parts = [word[at : at + size] for word in spelled for at in range(0, len(word), size)]
+        tokens, bounds = arrays.from_lists(pa.array(self._encode(parts), pa.list_(pa.int32())))
+        ends = bounds[np.cumsum((pc.utf8_length(words).to_numpy() + size - 1) // size)]
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._rows = np.insert(self._rows, places, len(self._rows) + np.arange(len(words)))
+        self._bounds = np.append(self._bounds, len(self._tokens) + ends)
+        self._tokens = np.append(self._tokens, tokens)
+
+    def _forget(self) -> None:
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._tokens, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+
 def _piece_model(content: bytes) -> _Tokeniser:
     model = SentencePieceProcessor(model_proto=content)
     is_fallback = [model.is_byte(token) or model.is_unknown(token) for token in range(len(model))]
-    return model.encode, np.array(is_fallback)
+    return partial(model.encode, num_threads=1), np.array(is_fallback)
 
 
 def _rank_file(content: bytes) -> _Tokeniser:
@@ -120,4 +151,4 @@ def _rank_file(content: bytes) -> _Tokeniser:
     encoding = tiktoken.Encoding(
         "fertility", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return lambda word: encoding.encode_ordinary(" " + word), is_fallback
+    return lambda words: [encoding.encode_ordinary(" " + word) for word in words], is_fallback

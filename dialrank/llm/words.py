@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,6 @@ from dialrank.llm import arrays
 
 _NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IN_TERM = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 32
 
 
 class Words:
@@ -47,10 +44,14 @@ class Words:
         """The text that each word stands in."""
         return arrays.owners_of(self.bounds)
 
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word, which is the same in every batch."""
+        return arrays.string_hashes(self.distinct)
+
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which is the same in every batch."""
-        return arrays.string_hashes(self.distinct)[self.codes]
+        return self.distinct_hashes[self.codes]
 
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text begin."""
@@ -82,9 +83,3 @@ class Terms(Words):
         inside[signs[:, None] + np.arange(2)] = False
         inside[marks[:, None] + np.arange(3)] = False
         return inside
-
-
-def remembering(tokenize: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """The same function with a cache of bounded size, which takes short words only."""
-    cached = lru_cache(_REMEMBERED_WORDS)(tokenize)
-    return lambda word: cached(word) if len(word) <= _LONGEST_REMEMBERED else tokenize(word)
