@@ -24,6 +24,23 @@ def with_presence(rows: DataFrame, key: str, dimension: DataFrame, name: str) ->
     return rows.join(known, F.col(key) == F.col(name), "left").withColumn(name, F.isnotnull(name))
 
 
+def with_skewed_presence(
+    rows: DataFrame, key: str, dimension: DataFrame, name: str, frequent: DataFrame
+) -> DataFrame:
+    """``with_presence`` for an integer key whose ``frequent`` values may hold most of the rows.
+
+    ``frequent`` has each such value once, with its flag, and must be small enough to broadcast.
+    Their rows, and those without a key, meet ``dimension`` under a hash of the whole row instead,
+    so that they are spread over all tasks if that join needs a shuffle.
+    """
+    settled = F.broadcast(frequent.toDF("_frequent", "_settled"))
+    flagged = rows.join(settled, F.col(key) == F.col("_frequent"), "left")
+    known_flag = F.when(F.isnull(key), False).otherwise(F.col("_settled"))
+    probe = F.when(known_flag.isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns))
+    looked_up = with_presence(flagged.withColumn("_probe", probe), "_probe", dimension, name)
+    return looked_up.select(*rows.columns, F.coalesce(known_flag, name).alias(name))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dialrank.functions.dates import is_sunday
 from dialrank.functions.measures import sums
-from dialrank.operators.joins import stack, with_presence
+from dialrank.operators.joins import stack, with_presence, with_skewed_presence
 from dialrank.session import run_together
 from dialrank.sources.checking import schema_errors
 from dialrank.sources.exports import write_dataset
@@ -29,6 +29,8 @@ _LOOKUPS = {
     "first_order_type_id": "dim_order_type",
 }
 _DATE_COLUMNS = {**dict.fromkeys(FACTS, "activity_ts"), "roster": "snapshot_date"}
+# A rep is busy with more than one in so many of all rows, so there are fewer busy reps than this.
+_BUSY_ONE_IN = 100_000
 
 
 def validate_warehouse(spark: SparkSession, warehouse: Warehouse, quarantine: str) -> DataFrame:
@@ -47,9 +49,12 @@ def validate_warehouse(spark: SparkSession, warehouse: Warehouse, quarantine: st
         # dim_rep grows with the data, so facts are joined to the few ids that it lacks.
         used = per_rep.select("rep_id").distinct()
         strangers = materialize(used.join(warehouse["dim_rep"], "rep_id", "left_anti"))
+        all_rows = sum(n_rows for n_rows, _ in sizes.values())
+        busy = per_rep.where(F.col("n_rows") > all_rows // _BUSY_ONE_IN).select("rep_id").distinct()
+        busy = materialize(with_presence(busy, "rep_id", strangers, "is_stranger"))
 
         def report(table: str) -> DataFrame:
-            judged = _with_reason(warehouse, table, strangers)
+            judged = _with_reason(warehouse, table, strangers, busy)
             return _quarantined(judged, table, f"{quarantine}/{table}", *sizes.get(table, (0, 0)))
 
         return stack(run_together(spark, [partial(report, table) for table in WAREHOUSE]))
@@ -70,7 +75,9 @@ def _rep_counts(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _with_reason(warehouse: Warehouse, table: str, unknown_reps: DataFrame) -> DataFrame:
+def _with_reason(
+    warehouse: Warehouse, table: str, unknown_reps: DataFrame, busy_reps: DataFrame
+) -> DataFrame:
     """The table with a ``reason``: the first fault of each row, or null for a valid one."""
     rows, columns = warehouse[table], WAREHOUSE[table].names
     if table in DIMENSIONS:
@@ -82,7 +89,7 @@ def _with_reason(warehouse: Warehouse, table: str, unknown_reps: DataFrame) -> D
     for key in lookups:
         rows = with_presence(rows, key, warehouse[_LOOKUPS[key]], f"known_{key}")
         reason = reason.when(~F.col(f"known_{key}"), f"unknown_{key}")
-    rows = with_presence(rows, "rep_id", unknown_reps, "is_stranger")
+    rows = with_skewed_presence(rows, "rep_id", unknown_reps, "is_stranger", busy_reps)
     reason = reason.when(F.col("is_stranger"), "unknown_rep_id")
     if table == "roster":
         reason = reason.when(~is_sunday("snapshot_date"), "not_a_sunday")

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from math import ceil
@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialrank.operators import groups
-from dialrank.operators.joins import fan_out, join_null_safe
+from dialrank.operators.joins import fan_out, join_null_safe, with_presence, with_skewed_presence
 from dialrank.operators.quantiles import weighted_quantiles
 from dialrank.operators.quartiles import Ranking, with_volume_position, with_weighted_quartiles
 from dialrank.operators.series import WeeklySeries
 from dialrank.operators.windows import Span, Tally, stretch_start, windowed_sums
+from dialrank.session import setting
 from tests.support import day, frame, values
 
 # Each case is one group: (volume, wins) for reps 1, 2, 3 and so on, and their quartiles.
@@ -200,6 +201,18 @@ def test_null_keys_match_in_a_null_safe_join(spark):
     assert values(joined) == [(None, 2, 20), ("", 3, None), ("x", 1, 10)]
 
 
+@pytest.mark.parametrize("hot", ["3", "4", "NULL"])
+def test_a_frequent_key_is_looked_up_without_meeting_in_one_task(spark, split_groups, hot):
+    rows = spark.range(4000).selectExpr("id", f"if(id % 4 > 0, {hot}, id % 501) AS rep")
+    listed = spark.range(0, 501, 3)
+    frequent = frame(spark, "rep long, is_listed boolean", [(3, True), (4, False)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        flagged = with_skewed_presence(rows, "rep", listed, "is_listed", frequent)
+        found = values(flagged.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == values(with_presence(rows, "rep", listed, "is_listed"))
+    assert max(Counter(row[-1] for row in found).values()) < 1000
+
+
 def test_fan_out_mixes_constants_and_columns(spark):
     rows = frame(spark, "a int, b int", [(1, 2)])
     variants = [{"side": "left", "v": F.col("a")}, {"side": "right", "v": F.col("b")}]
