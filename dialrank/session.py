@@ -22,6 +22,8 @@ def session_builder(app_name: str = "dialrank") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Rows fan out tenfold after some shuffles, so even a small partition is worth its own task.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+        # Every sum and sort of a task claims a page, by default up to 64 MB, however few its rows.
+        .config("spark.buffer.pageSize", "4m")
         # One refresh compiles more classes than the default cache of 100 can keep.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording the Python call site of every column expression makes plans slow to build.
