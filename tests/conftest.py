@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from dialrank.session import session_builder, setting
+from dialrank.session import session_builder
 from dialrank.sources import scratch
 from tests.odd_tables import odd_tables
-from tests.support import plan_of, write_inputs
+from tests.support import plan_of, setting, write_inputs
 
 
 @pytest.fixture(scope="session")

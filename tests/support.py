@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from io import StringIO
@@ -179,6 +179,20 @@ def rewritten_slices(before: Mapping[str, set[str]], folder: Path) -> list[str]:
     return sorted(name for name, files in data_files(folder).items() if before.get(name) != files)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the duration of the block."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)

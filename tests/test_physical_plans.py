@@ -17,10 +17,9 @@ from dialrank.ranking import queries as ranking
 from dialrank.ranking.counts import category_counts
 from dialrank.ranking.history import rank_history
 from dialrank.reports import queries as reports
-from dialrank.session import setting
 from dialrank.sources.schemas import FACTS
 from dialrank.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, day, facts, frame, plan_of, values
+from tests.support import assert_as_defined, day, facts, frame, plan_of, setting, values
 
 
 def scanned_facts(*plans):
