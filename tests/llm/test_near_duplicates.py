@@ -11,9 +11,8 @@ from dialrank.definitions import definition
 from dialrank.llm import arrays, near_duplicates, queries, superminhash
 from dialrank.llm.components import connected_components
 from dialrank.llm.near_duplicates import Similarity, near_duplicate_groups
-from dialrank.session import setting
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, WORD, document, run_sql, with_clashes, words
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, setting, values
 
 
 def shingles(text, size):
