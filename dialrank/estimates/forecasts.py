@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,7 +81,6 @@ def upper_rank_chances(
     )
     base_rate = F.coalesce(F.avg(F.when(sunday <= train_until, F.col("is_upper"))), F.lit(0.5))
     examples = with_group_totals(examples, ["rank_calls"], {"baseline_probability": base_rate})
-    examples = examples.withColumn("features", array_to_vector("x"))
 
     training = examples.where((sunday <= train_until) & F.isnotnull("is_upper"))
     scored = _with_probability(training, examples.where(sunday >= train_until + horizon))
@@ -108,8 +107,10 @@ def _with_probability(training: DataFrame, unseen: DataFrame) -> DataFrame:
     """Unless both outcomes were seen there is nothing to tell apart, and the baseline stands."""
     if training.select("is_upper").distinct().count() < 2:
         return unseen.withColumn("probability", F.col("baseline_probability"))
-    learner = LogisticRegression(
-        labelCol="is_upper", probabilityCol="chances", regParam=0.002, tol=1e-4, maxIter=30
-    )
-    scored = learner.fit(training).transform(unseen)
-    return scored.withColumn("probability", vector_to_array("chances")[1])
+    learner = LogisticRegression(labelCol="is_upper", regParam=0.002, tol=1e-4, maxIter=30)
+    model = learner.fit(training.withColumn("features", array_to_vector("x")))
+    # Only the weights go to the executors. The model holds its session, which cannot be serialised
+    # once any job has used an Observation.
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = sum(F.col("x")[n] * weight for n, weight in weights) + model.intercept
+    return unseen.withColumn("probability", 1 / (1 + F.exp(-log_odds)))

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -234,6 +235,14 @@ def test_rank_forecast_without_training_falls_back_to_even_odds(spark):
     assert values(rows, "is_upper", "probability") == [(None, 0.5)]
 
 
+def test_rank_forecast_runs_in_a_session_that_has_observed_metrics(spark, odd_folder):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    forecast = queries.upper_rank_forecast(spark, odd_folder)
+    chances = values(forecast, "probability", "baseline_probability")
+    assert all(0 < own < 1 for own, _ in chances)
+    assert any(own != baseline for own, baseline in chances)
+
+
 def test_rank_forecast_is_fitted_on_a_handful_of_examples(spark):
     calls = [c for rep in (1, 2) for when in ("2024-03-01", "2024-04-10") for c in facts(rep, when)]
     inputs = warehouse(spark, fact_calls=calls)
