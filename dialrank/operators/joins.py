@@ -41,6 +41,25 @@ def with_skewed_presence(
     return looked_up.select(*rows.columns, F.coalesce(known_flag, name).alias(name))
 
 
+def is_frequent(keys: DataFrame, count: str, at_most: int) -> Column:
+    """A filter for the rows with over one ``at_most``-th of ``count``, which cannot be more."""
+    return F.col(count) > (keys.agg(F.sum(count)).first()[0] or 0) // at_most
+
+
+def join_skewed(
+    rows: DataFrame, keys: DataFrame, key: str, count: str, max_broadcast: int = 10_000
+) -> DataFrame:
+    """An inner join with a table that has each ``key`` once, with the ``count`` of its rows.
+
+    The most frequent keys are broadcast, so their rows stay spread as they are. The other keys are
+    too rare to crowd a task of a shuffle. Both inputs are read twice, and should be stored tables.
+    """
+    frequent = is_frequent(keys, count, max_broadcast)
+    crowded = F.broadcast(keys.where(frequent))
+    others = rows.join(crowded, key, "anti").join(keys.where(~frequent), key)
+    return rows.join(crowded, key).unionByName(others)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
