@@ -5,7 +5,8 @@ A ragged array is a flat array of values with ``bounds``: row ``i`` is ``bounds[
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive rows whose sizes add up to at most ``budget`` plus that of one row."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // budget)) + 1
+    return starmap(slice, pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each row's values, which may be vectors; zero for an empty row."""
     filled = np.flatnonzero(np.diff(bounds))

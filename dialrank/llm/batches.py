@@ -2,34 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import closing
-from io import BytesIO
-from itertools import pairwise
-from pathlib import Path
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dialrank.functions import ColumnOrName, as_column
+from dialrank.llm import arrays
 from dialrank.operators.groups import top_per_group
-from dialrank.sources.scratch import application_folder
-
-Columns = Mapping[str, Any]
+from dialrank.operators.tasks import Columns, supply_library
 
 _SLICE_SIZE = 1 << 20
-_PACKAGE = Path(__file__).parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def valid_text(column: ColumnOrName) -> Column:
@@ -67,7 +55,7 @@ def with_computed(
     ``compute`` gets one Arrow array per input and returns a value for each of their rows. Only the
     inputs travel to Python, and the first of them, a text or a list, decides how rows are sliced.
     """
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     added = StructType.fromDDL(schema)
     layout = to_arrow_schema(added)
 
@@ -87,7 +75,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[..., Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` yields, any number of them, from slices of all columns."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,19 +87,6 @@ def map_slices(
     return rows.mapInArrow(computed, schema)
 
 
-def map_groups(
-    rows: DataFrame, keys: Iterable[str], compute: Callable[[pa.Table], Columns], schema: str
-) -> DataFrame:
-    """The rows that ``compute`` makes of each group. The caller has to bound the groups' size."""
-    _supply_library(rows.sparkSession)
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def computed(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(compute(group), layout)
-
-    return rows.groupBy(*keys).applyInArrow(computed, schema)
-
-
 def _slices(columns: Iterable[pa.Array]) -> Iterator[list[pa.Array]]:
     """Cut a batch between rows, so that working arrays stay small however long the batch is."""
     first, *_ = columns
@@ -119,21 +94,5 @@ def _slices(columns: Iterable[pa.Array]) -> Iterator[list[pa.Array]]:
         yield list(columns)
         return
     length = pc.list_value_length if pa.types.is_nested(first.type) else pc.binary_length
-    slice_numbers = np.cumsum(length(first).fill_null(0).to_numpy()) // _SLICE_SIZE
-    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(first)]):
-        yield [column[start:stop] for column in columns]
-
-
-def _supply_library(spark: SparkSession) -> None:
-    """Send the package to the executors once, unless it was itself submitted as an archive."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    target = application_folder(spark) / f"{_PACKAGE.name}-{uuid4().hex}.zip"
-    with closing(target.file_system.create(target.hadoop_path)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
-    _supplied.add(spark.sparkContext)
+    for rows in arrays.chunks(length(first).fill_null(0).to_numpy(), _SLICE_SIZE):
+        yield [column[rows] for column in columns]

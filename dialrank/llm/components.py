@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.llm.batches import Columns, map_slices
+from dialrank.llm.batches import map_slices
 from dialrank.operators.joins import fan_out
+from dialrank.operators.tasks import Columns
 from dialrank.sources.scratch import materialize
 
 LINKS = "id long, component long"
@@ -32,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _local_trees(links: DataFrame) -> DataFrame:
     """Stored links are read back in few, full batches, in which union-find gets furthest."""
-    return materialize(map_slices(materialize(links), _union_find, LINKS))
+    return materialize(map_slices(materialize(links), lambda *ends: [union_find(*ends)], LINKS))
 
 
-def _union_find(one_end: pa.Array, other_end: pa.Array) -> Iterator[Columns]:
+def union_find(one_end: pa.Array | np.ndarray, other_end: pa.Array | np.ndarray) -> Columns:
     """Hang roots below smaller roots and compress all paths, for all links of a batch at once."""
     ids, ends = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
     left, right = np.split(ends, 2)
@@ -46,7 +45,7 @@ def _union_find(one_end: pa.Array, other_end: pa.Array) -> Iterator[Columns]:
             parent = parent[parent]
         left, right = parent[left], parent[right]
     below = np.flatnonzero(ids != ids[parent])
-    yield {"id": ids[below], "component": ids[parent[below]]}
+    return {"id": ids[below], "component": ids[parent[below]]}
 
 
 def _lowest_parents(forest: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
 from dialrank.llm.batches import (
-    Columns,
     may_be_among_lowest,
     one_per_key,
     uniform,
@@ -28,6 +27,7 @@ from dialrank.llm.batches import (
 )
 from dialrank.llm.words import Terms
 from dialrank.operators.groups import top_per_group
+from dialrank.operators.tasks import Columns
 from dialrank.sources.scratch import materialize, temporary_scratch
 
 UNDETERMINED = "und"

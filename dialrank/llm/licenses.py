@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, valid_text, with_computed
+from dialrank.llm.batches import valid_text, with_computed
 from dialrank.llm.license_templates import Template, standard_templates
 from dialrank.llm.words import Terms
+from dialrank.operators.tasks import Columns
 
 # Any run of _GRAM + _WINDOW - 1 words that a text shares with a template gives a vote.
 _GRAM, _WINDOW = 2, 2

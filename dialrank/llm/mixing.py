@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, spare_name, uniform, valid_text, with_computed
+from dialrank.llm.batches import spare_name, uniform, valid_text, with_computed
 from dialrank.llm.words import Terms
+from dialrank.operators.tasks import Columns
 
 # A weight for each level, as text; or an exponent for the levels' present shares, where 1 keeps
 # them as they are and 0 makes them equal.

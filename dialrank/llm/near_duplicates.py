@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, map_groups, one_per_key, valid_text, with_computed
+from dialrank.llm.batches import one_per_key, valid_text, with_computed
 from dialrank.llm.components import LINKS, connected_components
 from dialrank.llm.superminhash import band_keys, shingle_sets
 from dialrank.operators.joins import fan_out
+from dialrank.operators.tasks import Columns, map_groups
 from dialrank.sources.scratch import materialize, materialize_outcome
 
 # Sizes of a tile's two blocks, in shingles. Counting some more for each document bounds the rows.

@@ -21,15 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import (
-    Columns,
-    map_groups,
-    map_slices,
-    one_per_key,
-    valid_text,
-    with_computed,
-)
+from dialrank.llm.batches import map_slices, one_per_key, valid_text, with_computed
 from dialrank.llm.words import Words
+from dialrank.operators.tasks import Columns, map_groups
 from dialrank.sources.scratch import materialize, materialize_outcome
 
 _SHARD_SUFFIXES = 1024

@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.llm.batches import Columns, valid_text, with_computed
+from dialrank.llm.batches import valid_text, with_computed
 from dialrank.llm.text_measures import COUNTS, FertilityMeter, main_scripts, plain_counts
 from dialrank.llm.vocabularies import broadcast_vocabulary
 from dialrank.llm.words import Words
+from dialrank.operators.tasks import Columns
 from dialrank.sources.scratch import materialize
 
 

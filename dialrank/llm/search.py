@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, map_groups
 from dialrank.operators.groups import top_per_group
+from dialrank.operators.tasks import Columns, map_groups
 
 
 def quantized(

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.llm.batches import Columns, spare_name, valid_text, with_computed
+from dialrank.llm.batches import spare_name, valid_text, with_computed
 from dialrank.llm.key_formats import from_base64, private_key_format, token_format
+from dialrank.operators.tasks import Columns
 
 _NAMES = "(?i:password|passwd|secret|token|api_?key)"
 # Each kind's pattern, whose group is the secret itself, and the least length of that group.

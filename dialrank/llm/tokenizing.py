@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import Columns, valid_text, with_computed
+from dialrank.llm.batches import valid_text, with_computed
 from dialrank.llm.piece_model import SPACE, PieceModel
 from dialrank.llm.vocabularies import broadcast_vocabulary
+from dialrank.operators.tasks import Columns
 
 _NEIGHBOUR_SLOTS = 1 << 22
 # Python stands in for each stray byte with a surrogate, and SentencePiece with U+FFFD.

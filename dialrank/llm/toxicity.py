@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
 from dialrank.llm.batches import (
-    Columns,
     may_be_among_lowest,
     one_per_key,
     uniform,
@@ -31,6 +30,7 @@ from dialrank.llm.batches import (
 )
 from dialrank.llm.chain import MIN_EVIDENCE, Link, SparseRows, evidence, fit_chain, run_chain
 from dialrank.llm.words import Terms
+from dialrank.operators.tasks import Columns
 from dialrank.sources.scratch import materialize, temporary_scratch
 
 # Cue words that sort toxic examples into categories, for labels that say only "toxic or not".

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from dialrank.sources.files import Location
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MERGES = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _MAX_BYTES = 64 << 20
@@ -18,6 +19,8 @@ _MAX_BYTES = 64 << 20
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, by default the local folder that TOKENIZER_DIR names."""
+    if not folder and not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR to it")
     return f"{folder or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 

@@ -64,6 +64,15 @@ def in_order(rows: DataFrame, key: str = "doc_id") -> list[Row]:
     return sorted(rows.collect(), key=lambda row: (row[key] is None, row[key]))
 
 
+def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            merged = groups[one] | groups[other]
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def write_corpus(
     folder: Path, docs: Iterable[Sequence[Any]], labels: Iterable[Sequence[Any]] = ()
 ) -> str:

@@ -11,7 +11,16 @@ from dialrank.definitions import definition
 from dialrank.llm import arrays, near_duplicates, queries, superminhash
 from dialrank.llm.components import connected_components
 from dialrank.llm.near_duplicates import Similarity, near_duplicate_groups
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, WORD, document, run_sql, with_clashes, words
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    WORD,
+    document,
+    run_sql,
+    smallest_reachable,
+    with_clashes,
+    words,
+)
 from tests.support import assert_same_rows, frame, setting, values
 
 
@@ -20,15 +29,6 @@ def shingles(text, size):
     return {tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))}
 
 
-def smallest_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            merged = groups[one] | groups[other]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
 def overlapping_pairs(n_pairs, shared, own):
     """Random sets, of which each two in a row have ``shared`` elements in common."""
     draw = np.random.default_rng(1).integers
