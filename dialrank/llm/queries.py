@@ -14,9 +14,11 @@ from dialrank.llm.passages import remove_repeated_passages
 from dialrank.llm.quality import judge_quality
 from dialrank.llm.search import quantized, top_k_search
 from dialrank.llm.secrets import PATTERN_KINDS, scan_secrets
+from dialrank.llm.simhash import simhash_groups
+from dialrank.llm.token_alignment import align_tokens, with_link_support
 from dialrank.llm.tokenizing import encode
 from dialrank.llm.toxicity import score_toxicity
-from dialrank.llm.vocabularies import MULTILINGUAL_RANKS, PIECE_MODEL, vocabulary_path
+from dialrank.llm.vocabularies import BYTE_MERGES, MULTILINGUAL_RANKS, PIECE_MODEL, vocabulary_path
 
 
 def sentencepiece_tokens(
@@ -101,3 +103,26 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     predicted = identify_language(docs, train_language_model(docs.where("NOT held_out")))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash, and its group of documents linked by three differing bits or less."""
+    groups = simhash_groups(read_table(spark, folder, "documents"), max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How every document's tokens line up under two vocabularies, and how usual its links are."""
+    paths = (vocabulary_path(name, tokenizers) for name in (BYTE_MERGES, PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read_table(spark, folder, "documents"), *paths).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        F.size("link_a").cast("long").alias("n_links"),
+        digest.alias("groups_sha256"),
+        "id_pairs",
+    )
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return with_link_support(aligned).select("doc_id", *counts, "groups_sha256")
