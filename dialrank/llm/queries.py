@@ -106,7 +106,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's SimHash, and its group of documents linked by three differing bits or less."""
+    """Every document's SimHash, and its group, linked by three differing bits or fewer."""
     groups = simhash_groups(read_table(spark, folder, "documents"), max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
