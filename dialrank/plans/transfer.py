@@ -13,6 +13,7 @@ from dialrank.functions.dates import month_label, month_start
 from dialrank.functions.measures import count_sum, sums
 from dialrank.operators.joins import stack
 from dialrank.session import run_together
+from dialrank.sources.checking import schema_errors
 from dialrank.sources.exports import FORMATS, in_date_order, read_kpi_export, write_dataset
 from dialrank.sources.schemas import KPI, TEXT, extended
 from dialrank.sources.scratch import materialize, temporary_scratch
@@ -59,14 +60,15 @@ def ingest_export(
 ) -> DataFrame:
     """Load an export into a Parquet ``table``, and the rows without a label into ``quarantine``.
 
-    The whole source is parsed before either target is touched, so a malformed file leaves the last
-    good load in place. Returns both as stored, with a ``reject_reason`` that is null for usable
-    rows.
+    The whole source is parsed before either target is touched, so a file that is malformed or lacks
+    a column leaves the last good load in place. Returns both as stored, with a ``reject_reason``
+    that is null for usable rows.
     """
     no_segment, no_language = F.isnull("segment"), F.isnull("language_name")
     reason = F.when(no_segment, "no_segment").when(no_language, "no_language")
     with temporary_scratch():
-        rows = materialize(read_kpi_export(spark, source, file_format, columns))
+        with schema_errors():
+            rows = materialize(read_kpi_export(spark, source, file_format, columns, strict=True))
         rejected = rows.withColumn("reject_reason", reason).where("reject_reason IS NOT NULL")
         writes = [
             partial(write_dataset, rows.where(reason.isNull()), table),

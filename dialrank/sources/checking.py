@@ -29,7 +29,7 @@ _ABSENT = {
     TIME: "TIMESTAMP_NTZ '1601-02-03 04:05:06.789012'",
 }
 _SCAN_FAULT = re.compile(
-    r"\[USER_RAISED_EXCEPTION\] (.*: column \w+ is missing in \S+)"
+    r"\[USER_RAISED_EXCEPTION\] (.*: column .+ is missing in \S+)"
     r"|PARQUET_COLUMN_DATA_TYPE_MISMATCH\] (.*)"
 )
 
@@ -62,8 +62,8 @@ def strict_parquet(
         StructField(c.name, c.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[c.dataType]})
         for c in declared
     ]
-    tests = (f"WHEN `{c.name}` = {_ABSENT[c.dataType]} THEN '{c.name}'" for c in declared)
-    missing = F.expr(f"CASE {' '.join(tests)} END")
+    tests = {c.name: F.expr(f"`{c.name}` = {_ABSENT[c.dataType]}") for c in declared}
+    missing = F.coalesce(*(F.when(is_absent, name) for name, is_absent in tests.items()))
     fault = F.format_string(f"{what}: column %s is missing in %s", missing, "_metadata.file_path")
     rows = reader.schema(StructType(fields)).parquet(path)
     rows = rows.where(F.when(missing.isNull(), True).otherwise(F.raise_error(fault)))

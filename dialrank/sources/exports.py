@@ -59,11 +59,13 @@ def read_kpi_export(
     path: str,
     file_format: str = "parquet",
     columns: Mapping[str, str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read an export of the KPI sheet under its declared schema.
 
     ``columns`` gives the file's own name for any column that it calls differently, for instance
-    ``{"activity_date": "Day"}``.
+    ``{"activity_date": "Day"}``. Every CSV or JSON file is checked for missing columns. Of Parquet
+    files one is, or with ``strict`` all are, at the price of reading all their columns.
     """
     _check_format(file_format)
     names = dict(zip(KPI.names, KPI.names)) | dict(columns or {})
@@ -73,7 +75,7 @@ def read_kpi_export(
 
     Location(spark, path).require(_EXPORT)
     if file_format == "parquet":
-        rows = read_parquet(spark, path, declared, _EXPORT)
+        rows = read_parquet(spark, path, declared, _EXPORT, strict)
     elif file_format == "json":
         require_json_keys(spark, path, declared, _EXPORT)
         rows = read_json(spark, path, declared)

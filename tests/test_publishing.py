@@ -21,7 +21,7 @@ from dialrank.reports.monthly import BY_LANGUAGE, BY_SEGMENT, live_extract
 from dialrank.reports.reslice import Selection
 from dialrank.sources.exports import kpi_sheet, write_dataset
 from dialrank.sources.files import Location
-from dialrank.sources.schemas import FACTS, SchemaError
+from dialrank.sources.schemas import FACTS, KPI, SchemaError
 from dialrank.sources.scratch import shared_folder
 from tests.support import (
     arrow_table,
@@ -135,6 +135,25 @@ def test_ingest_splits_the_export_without_losing_a_row(spark, odd_folder, tmp_pa
     assert values(reasons) == [(False, "no_language"), (True, "no_segment")]
 
 
+def test_ingest_fails_on_any_parquet_file_that_lacks_a_column(spark, tmp_path):
+    source, table, quarantine = (tmp_path / name for name in ("export", "table", "quarantine"))
+    headers = {"calls": "Rep's Calls"}
+    whole = arrow_table(KPI, [kpi_row(calls=None)]).rename_columns(headers)
+    source.mkdir()
+
+    def ingest(lacking):
+        for n in range(3):
+            rows = whole.drop_columns(headers["calls"]) if n == lacking else whole
+            pq.write_table(rows, source / f"{n}.parquet")
+        ingest_export(spark, *map(str, (source, table, quarantine)), "parquet", headers)
+
+    ingest(lacking=None)
+    for lacking in range(3):
+        with pytest.raises(SchemaError, match="column Rep's Calls is missing"):
+            ingest(lacking)
+    assert values(spark.read.parquet(str(table)), "calls") == [(None,)] * 3
+
+
 def test_quarantine_gives_each_invalid_row_its_first_reason(spark, tmp_path):
     inputs = warehouse(
         spark,
