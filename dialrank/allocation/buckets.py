@@ -31,6 +31,9 @@ from dialrank.sources.warehouse import Warehouse
 EXPLOIT, DEVELOP, EXPLORE = "exploit", "develop", "explore"
 TARGET_SHARES = {EXPLOIT: 70, DEVELOP: 20, EXPLORE: 10}
 
+# The sums behind a revenue lift, by which rules on it are decided exactly.
+LIFT_SUMS = ("revenue", "baseline_revenue", "baseline_calls")
+
 
 def _is_explore() -> Column:
     return F.col("rank_calls").isin(WEAKEST, UNRANKED) | (F.col("is_new_hire") == 1)
@@ -85,7 +88,12 @@ def assign_buckets(
     )
     bucket = F.when(_is_explore(), EXPLORE).when(is_proven(), EXPLOIT).otherwise(DEVELOP)
     return current.join(scores, ["segment_key", "rep_id"]).select(
-        *current.columns, "calls", "confidence", "revenue_lift", bucket.alias("bucket_name")
+        *current.columns,
+        "calls",
+        "confidence",
+        "revenue_lift",
+        bucket.alias("bucket_name"),
+        *LIFT_SUMS,
     )
 
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dialrank.allocation import buckets, gaps, ranks, reps, shifts
+from dialrank.allocation import buckets, gaps, ranks, reps, shifts, trials
 from dialrank.allocation.advice import headlines
 from dialrank.allocation.feedback import rank_feedback
+from dialrank.allocation.joint import AllocationRules, JointPlan
 from dialrank.allocation.targets import call_targets
 from dialrank.allocation.yields import yield_gap_causes
-from dialrank.config import DEFAULT_PERIOD, Period
+from dialrank.config import DEFAULT_PERIOD, LIVE_SEGMENTS, Period
 from dialrank.kpi.activity import DailyActivity
 from dialrank.ranking.history import caller_ranks, segment_ranks
 from dialrank.reports.rows import report_rows
 from dialrank.reports.scorecard import scorecard
 from dialrank.reports.summary import rank_totals
 from dialrank.sources.exports import kpi_sheet
+from dialrank.sources.scratch import scratch_folder
 from dialrank.sources.warehouse import Warehouse
 
 
@@ -106,7 +110,7 @@ def allocation_buckets(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each currently ranked rep's bucket: exploit, develop or explore."""
-    return _buckets(spark, folder, period).drop("n_contacted")
+    return _buckets(spark, folder, period).drop("n_contacted", *buckets.LIFT_SUMS)
 
 
 def rep_contact_quotas(
@@ -121,6 +125,48 @@ def allocation_plan(spark: SparkSession, folder: str, period: Period = DEFAULT_P
     return buckets.bucket_plan(allocation_buckets(spark, folder, period))
 
 
+def joint_call_allocation(
+    spark: SparkSession,
+    folder: str,
+    period: Period = DEFAULT_PERIOD,
+    rules: AllocationRules = AllocationRules(),
+) -> DataFrame:
+    """One call target per rep that meets 70/20/10, the rank limits and the rep cap together."""
+    return JointPlan(_buckets(spark, folder, period), rules).targets()
+
+
+def joint_allocation_limits(
+    spark: SparkSession,
+    folder: str,
+    period: Period = DEFAULT_PERIOD,
+    rules: AllocationRules = AllocationRules(),
+) -> DataFrame:
+    """The limits that shape each segment's joint plan, or that rule out any plan."""
+    return JointPlan(_buckets(spark, folder, period), rules).limits()
+
+
+def trial_arm_assignment(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    seed: int = 7,
+    segments: Sequence[str] = LIVE_SEGMENTS,
+) -> DataFrame:
+    """Draw and store each fortnight's experiment and control reps, balanced by segment and rank."""
+    target = target or scratch_folder(spark, "trial-arms")
+    trials.store_assignment(kpi_sheet(spark, folder), target, seed, segments)
+    return trials.read_assignment(spark, target)
+
+
+def trial_significance(
+    spark: SparkSession, folder: str, assignment: DataFrame | None = None
+) -> DataFrame:
+    """How much more each trial's experiment reps earned, and how often chance alone gives that."""
+    if assignment is None:
+        assignment = trial_arm_assignment(spark, folder)
+    return trials.decide_trials(kpi_sheet(spark, folder), assignment)
+
+
 def feedback_audit(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """This week's share of calls against last week's rank: do the ranks reinforce themselves?"""
     warehouse = Warehouse.from_parquet(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.config import HIGH_CONFIDENCE, LIVE_SEGMENTS, REP_CAP_PERCENT
@@ -45,6 +45,12 @@ def opportunities(scores: DataFrame, lift: float = 20) -> DataFrame:
     )
 
 
+def is_top_performer(exempt_lift: float) -> Column:
+    """For a scorecard row: high confidence, and a revenue lift of at least ``exempt_lift``."""
+    proven = (F.col("confidence") == HIGH) & (revenue_multiple() >= 1 + points(exempt_lift))
+    return proven.eqNullSafe(True)
+
+
 def share_cap(
     scores: DataFrame, cap: float = REP_CAP_PERCENT, exempt_lift: float = 50
 ) -> DataFrame:
@@ -52,11 +58,10 @@ def share_cap(
 
     High-confidence reps with a revenue lift of at least ``exempt_lift`` are allowed more.
     """
-    proven = (F.col("confidence") == HIGH) & (revenue_multiple() >= 1 + points(exempt_lift))
     too_many = Quotient.of("calls", "segment_calls") > points(cap)
     excess = F.col("calls") - F.col("segment_calls") * cap / 100
     return (
-        scores.withColumn("exempt", proven.eqNullSafe(True))
+        scores.withColumn("exempt", is_top_performer(exempt_lift))
         .withColumn("over_cap", too_many.eqNullSafe(True) & ~F.col("exempt"))
         .select(
             "segment",
