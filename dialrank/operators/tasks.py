@@ -49,5 +49,5 @@ def supply_library(spark: SparkSession) -> None:
     target = application_folder(spark) / f"{_PACKAGE.name}-{uuid4().hex}.zip"
     with closing(target.file_system.create(target.hadoop_path)) as stream:
         stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
+    spark.sparkContext.addPyFile(target.uri)
     _supplied.add(spark.sparkContext)

@@ -31,6 +31,11 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -41,7 +46,7 @@ class Location:
 
     def first_data_file(self) -> Location | None:
         """This file, or one below this folder that Spark would read."""
-        root = self.file_system.makeQualified(self.hadoop_path).toString()
+        root = self.uri
         entries = self.file_system.listStatusIterator(self.hadoop_path)
         while entries.hasNext():
             entry = entries.next()
@@ -84,13 +89,17 @@ class Location:
             raise FileExistsError(f"{self.path} was already written, perhaps by another run")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose ``save()`` replaces the dataset at ``path`` with ``rows``.
+def require_replaceable(folder: Location) -> None:
+    """Refuse a target that holds anything but the output of an earlier Spark write.
 
-    A target that holds anything but the output of an earlier Spark write is refused, so that a
-    mistyped path cannot wipe out unrelated files.
+    A mistyped path thus cannot wipe out unrelated files.
     """
-    for name in Location(rows.sparkSession, path).names():
+    for name in folder.names():
         if not _JOB_OUTPUT.fullmatch(name):
-            raise FileExistsError(f"refusing to replace {path}: {name} is not a job's output")
+            raise FileExistsError(f"refusing to replace {folder.path}: {name} is no job's output")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose ``save()`` replaces the dataset at ``path``, if that is replaceable."""
+    require_replaceable(Location(rows.sparkSession, path))
     return rows.write.mode("overwrite").option("path", str(path))

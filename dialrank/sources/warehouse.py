@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialrank.config import sunday_on_or_before
 from dialrank.functions.dates import local_time, within_days
 from dialrank.sources.checking import read_parquet
 from dialrank.sources.schemas import FACTS, INPUTS, WAREHOUSE, check_schema
 
-# A fact table may be partitioned by the date of ``activity_ts`` or of ``loaded_at`` under these
-# names. Weekly and nightly runs then open only the partitions that they need.
+# A fact table may be partitioned by the date or week of ``activity_ts``, or the date of
+# ``loaded_at``, under these names. Runs then open only the partitions that they need.
 ACTIVITY_PARTITION = "activity_date"
+WEEK_PARTITION = "week_start"
 LOAD_PARTITION = "load_date"
 
 
@@ -67,9 +70,9 @@ class Warehouse:
 
     def during(self, first_day: date, last_day: date) -> Warehouse:
         """The same warehouse with only the facts that happened on these days or between them."""
-        partitions = F.col(ACTIVITY_PARTITION).between(first_day, last_day)
-        rows = within_days("activity_ts", first_day, last_day)
-        return self._narrowed(rows, ACTIVITY_PARTITION, partitions)
+        firsts = {ACTIVITY_PARTITION: first_day, WEEK_PARTITION: sunday_on_or_before(first_day)}
+        partitions = {name: F.col(name).between(first, last_day) for name, first in firsts.items()}
+        return self._narrowed(within_days("activity_ts", first_day, last_day), partitions)
 
     def loaded(self, since: date | None = None, before: date | None = None) -> Warehouse:
         """The same warehouse with only the facts loaded from ``since`` until just ``before``."""
@@ -80,11 +83,12 @@ class Warehouse:
         if before is not None:
             rows &= F.col("loaded_at") < local_time(before)
             partitions &= F.col(LOAD_PARTITION) <= F.to_date(local_time(before))
-        return self._narrowed(rows, LOAD_PARTITION, partitions)
+        return self._narrowed(rows, {LOAD_PARTITION: partitions})
 
-    def _narrowed(self, rows: Column, partition_column: str, partitions: Column) -> Warehouse:
+    def _narrowed(self, rows: Column, partitions: Mapping[str, Column]) -> Warehouse:
         def narrow(facts: DataFrame) -> DataFrame:
-            return facts.where(rows & partitions if partition_column in facts.columns else rows)
+            applicable = (test for column, test in partitions.items() if column in facts.columns)
+            return facts.where(reduce(and_, applicable, rows))
 
         return self.map_facts(narrow)
 

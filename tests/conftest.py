@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
@@ -52,6 +53,12 @@ def split_groups(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.fixture
 def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """The plans of all scratch tables that are written during the test, in order."""
