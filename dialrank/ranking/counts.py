@@ -120,14 +120,15 @@ def category_courses(warehouse: Warehouse) -> DataFrame:
 
 
 def with_categories(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the ``category`` that each ``category_id`` stands for.
-
-    Activity on a course without a category keeps its row, but with all counts 0: there is no group
-    of peers to compare it with.
-    """
+    """Add the ``category`` that each ``category_id`` stands for."""
     names = warehouse["dim_semester"].withColumnRenamed("semester_key", "category_id")
+    return zero_uncategorised(counts.join(names, "category_id"))
+
+
+def zero_uncategorised(counts: DataFrame) -> DataFrame:
+    """Activity without a ``category`` keeps its row, but with all counts 0: it has no peers."""
     zeroed = {n: F.when(F.isnull("category"), 0).otherwise(F.col(n)) for n in COUNTS}
-    return counts.join(names, "category_id").withColumns(zeroed)
+    return counts.withColumns(zeroed)
 
 
 def category_counts(

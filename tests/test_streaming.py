@@ -20,6 +20,7 @@ from dialrank.sources.schemas import INPUTS, SchemaError
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.alerts import AllocationAlerts
 from dialrank.streaming.calls import LatestCalls, WeeklyCallVolume
+from dialrank.streaming.closeout import WindowCloseout
 from dialrank.streaming.extract import LiveMonthlyExtract
 from dialrank.streaming.feeds import await_all, file_feed, file_feeds
 from dialrank.streaming.milestones import ConfidenceMilestones
@@ -303,3 +304,63 @@ def test_a_week_closes_at_midnight_a_fortnight_after_its_start(spark, landing, t
     await_all(*job.start(landing.feed("fact_calls"), warehouse(spark)["dim_semester"]))
     assert values(job.read(), "week_start", "n_rows", "n_late") == [(day("2024-03-03"), 1, 1)]
     assert values(job.late_calls(), "rep_id") == [(2,)]
+
+
+@pytest.fixture
+def closeout(spark, landing, target):
+    """Deliver some rows of each feed, run the closeout on them, and give its progress reports."""
+
+    def deliver(static, **rows):
+        job = WindowCloseout(spark, str(target))
+        for feed in job.FEEDS:
+            landing.drop(feed, rows.get(feed, []))
+        queries = job.start(landing.feeding(static, job.FEEDS), DEFAULT_PERIOD)
+        await_all(*queries)
+        return queries[0].recentProgress
+
+    return deliver
+
+
+def test_a_sunday_closes_on_the_fifteenth_day_and_leaves_the_state(spark, closeout, target):
+    job, static = WindowCloseout(spark, str(target)), warehouse(spark)
+    night = {"loaded_at": datetime(2024, 1, 21, 23)}
+    calls = facts(1, "2024-01-07T23:00", 2, **night) + facts(1, "2024-01-21T23:00", **night)
+    calls += facts(1, "2024-01-07T22:59:59", **night) + facts(1, "2025-01-01", 3, **night)
+    closeout(static, fact_calls=calls, fact_orders=facts(1, "2024-01-20", activity_ts=None))
+    set_aside = [("future", 3, 0), ("late", 1, 0), ("undated", 0, 1)]
+    assert values(job.read(), "status", "n_calls", "n_reg") == set_aside
+
+    # A lead that counts for nothing still shows that time has moved on.
+    closeout(static, fact_leads=facts(None, "2024-01-22", action_id=1, semester_key=None))
+    assert values(job.closed(), "snapshot_date", "n_calls") == [(day("2024-01-07"), 2)]
+
+    files = support.data_files(target / "closed")
+    progress = closeout(static, fact_calls=facts(2, "2024-06-04"))
+    assert "2024-01-07" not in support.rewritten_slices(files, target / "closed")
+    windows = values(job.closed(), "snapshot_date", "n_calls")
+    assert [n_calls for _, n_calls in windows] == [2, 2, *[3] * 9, 1, 1]
+    assert progress[-1].stateOperators[0].numRowsTotal == 10
+
+
+def test_closed_windows_equal_the_batch_counts_across_a_crash(
+    spark, closeout, target, odd, odd_folder, monkeypatch
+):
+    tables, record = odd_tables(), Ledger.record
+
+    def loads(is_wanted):
+        feeds = WindowCloseout.FEEDS
+        return {t: [row for row in tables[t] if is_wanted(row["loaded_at"])] for t in feeds}
+
+    def die_before_recording(ledger, step, **details):
+        if step.isdigit():
+            raise ConnectionError("stopped for the test")
+        record(ledger, step, **details)
+
+    crash = pytest.raises(StreamingQueryException, match="stopped for the test")
+    with monkeypatch.context() as patch, crash:
+        patch.setattr(Ledger, "record", die_before_recording)
+        closeout(odd, **loads(lambda loaded: loaded < datetime(2024, 3, 6)))
+    job = WindowCloseout(spark, str(target))
+    assert support.data_files(target / "closed") and job.closed().isEmpty()
+    closeout(odd, **loads(lambda loaded: loaded >= datetime(2024, 3, 6)))
+    assert_as_defined(job.read(), odd_folder, "closed_windows")
