@@ -21,24 +21,30 @@ from dialrank.sources.warehouse import Warehouse
 
 ARMS = ("experiment", "control")
 
+_WEEKLY_PEERS = ["rank_date", "segment_key", "language_id"]
+
+
+def weekly_call_shares(warehouse: Warehouse, period: Period, totals: DataFrame) -> DataFrame:
+    """Each rostered rep's ``calls`` in a week, segment and language, and their ``call_share``."""
+    named = totals.where((F.col("segment_key") != OTHER_SEGMENT) & F.isnotnull("language_id"))
+    weekly_calls = named.groupBy(*WEEKLY_KEY).agg(*sums("calls"))
+    weeks = on_roster(weekly_calls, rostered_sundays(warehouse, *period.kpi_days), "rank_date")
+    compared = with_group_totals(weeks, _WEEKLY_PEERS, {"all_calls": F.sum("calls")})
+    return compared.withColumn("call_share", percent("calls", "all_calls"))
+
 
 def rank_feedback(
     warehouse: Warehouse, period: Period, totals: DataFrame, ranks: DataFrame
 ) -> DataFrame:
     """Each rostered rep's share of the week's calls, beside their rank and share a week earlier."""
-    named = totals.where((F.col("segment_key") != OTHER_SEGMENT) & F.isnotnull("language_id"))
-    weekly_calls = named.groupBy(*WEEKLY_KEY).agg(*sums("calls"))
-    weeks = on_roster(weekly_calls, rostered_sundays(warehouse, *period.kpi_days), "rank_date")
-    peers = ["rank_date", "segment_key", "language_id"]
     last_week = ranks.selectExpr(
         "date_add(snapshot_date, 7) AS rank_date", *TRACK, "rank_calls AS prior_rank"
     )
     return (
-        with_group_totals(weeks, peers, {"all_calls": F.sum("calls")})
-        .withColumn("call_share", percent("calls", "all_calls"))
+        weekly_call_shares(warehouse, period, totals)
         .withColumn("prior_share", WeeklySeries(TRACK, "rank_date").at(-1, "call_share"))
         .join(last_week, WEEKLY_KEY, "left")
-        .select(*peers, "rep_id", "calls", "call_share", "prior_rank", "prior_share")
+        .select(*_WEEKLY_PEERS, "rep_id", "calls", "call_share", "prior_rank", "prior_share")
     )
 
 

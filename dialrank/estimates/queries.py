@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dialrank.config import DEFAULT_PERIOD, WINDOW_WEEKS, Period
 from dialrank.estimates import forecasts, sketches, skill
 from dialrank.estimates.bootstrap import advantage_interval
+from dialrank.estimates.discontinuity import rank_cut_effects
+from dialrank.estimates.response import response_curves
 from dialrank.estimates.styles import selling_styles
 from dialrank.operators.windows import Span
 from dialrank.reports.rows import report_rows
@@ -76,3 +78,15 @@ def upper_rank_forecast(
 def rep_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The proven reps, grouped into four selling styles."""
     return selling_styles(report_rows(kpi_sheet(spark, folder)))
+
+
+def rank_cut_call_effect(
+    spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Whether a rank itself brings calls: the jump in next week's share at each quartile cut."""
+    return rank_cut_effects(Warehouse.from_parquet(spark, folder), period)
+
+
+def call_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How a rep's revenue responds to more calls, and the ten-point move at marginal yield."""
+    return response_curves(report_rows(kpi_sheet(spark, folder)))
