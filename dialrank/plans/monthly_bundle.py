@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from dialrank.reports.monthly import Extract, contents, coverage, monthly_records, retention
 from dialrank.reports.rows import report_rows
@@ -30,7 +30,9 @@ class MonthlyBundle:
         self._path = path
         self.extract = extract
         layout = extended(extract.published_schema, month=TEXT)
-        self.facts = SlicedTable(spark, f"{path}/facts", layout, "month", "json")
+        # In the order of arrival, records could give away the order of the reps' ids.
+        order = [extract.short_keys[label] for label in extract.labels]
+        self.facts = SlicedTable(spark, f"{path}/facts", layout, "month", "json", order)
 
     def publish(self, kpi: DataFrame, generated_at: datetime | None = None) -> None:
         """Replace the bundle with the extract of ``kpi``."""
@@ -45,6 +47,20 @@ class MonthlyBundle:
                 writes.append(partial(write_dataset, kept, f"{self._path}/retention", "json"))
             run_together(self._spark, writes)
 
+    def publish_renamed(self, source: MonthlyBundle, rep: Column) -> None:
+        """Replace the bundle with a copy of another, in which the reps are called ``rep``."""
+        if source.facts.folder.uri == self.facts.folder.uri:
+            raise ValueError("a bundle cannot be renamed in place, where a stop would lose it")
+        with temporary_scratch():
+            cells = source.published_coverage()
+            records = materialize(source.records().withColumn("rep", rep))
+            self.facts.replace_all(self.with_short_keys(records))
+            self.write_meta(cells)
+        if self.extract.scope_tag is not None:
+            layout = schema(rows_before=LONG, rows_after=LONG, percent_kept=DoubleType())
+            kept = read_json(self._spark, f"{source._path}/retention", layout)
+            write_dataset(kept, f"{self._path}/retention", "json")
+
     def write_meta(self, cells: DataFrame, generated_at: datetime | None = None) -> None:
         """Describe the facts, given their ``coverage``, under the keys that the dashboard reads."""
         moment = (generated_at or datetime.now(timezone.utc)).astimezone(timezone.utc)

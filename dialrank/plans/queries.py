@@ -6,15 +6,20 @@ Without a ``target``, the output goes to a fresh folder under ``spark.checkpoint
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialrank.config import DEFAULT_PERIOD, LIVE_LANGUAGES, LIVE_SEGMENTS, Period
 from dialrank.kpi.view import kpi_view
+from dialrank.operators.joins import stack
+from dialrank.plans.keyed_bundle import KeyedBundle
 from dialrank.plans.monthly_bundle import MonthlyBundle
 from dialrank.plans.pseudonyms import directory
 from dialrank.plans.rank_table import RankTable
 from dialrank.plans.refresh import refresh_dashboard
+from dialrank.plans.store import WarehouseStore, weekly_audit
 from dialrank.plans.summary_bundle import SummaryBundle
 from dialrank.plans.transfer import export_control_totals, export_formats
 from dialrank.plans.validation import validate_warehouse
@@ -50,6 +55,20 @@ def rank_history_backfill(
     return table.read()
 
 
+def warehouse_colocated_store(
+    spark: SparkSession,
+    folder: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Store facts, roster and ranks as tables arranged by week and rep, and audit each week."""
+    target = target or scratch_folder(spark, "store")
+    store = WarehouseStore(spark, database or f"store_{uuid4().hex}", target)
+    store.replace(Warehouse.from_parquet(spark, folder, strict=True), period)
+    return weekly_audit(store)
+
+
 def kpi_view_export(
     spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
@@ -68,6 +87,21 @@ def pseudonym_directory(spark: SparkSession, folder: str, target: str | None = N
     return spark.read.schema(entries.schema).parquet(target)
 
 
+def keyed_pseudonym_rotation(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    old_key: str = "first-example-key",
+    new_key: str = "second-example-key",
+) -> DataFrame:
+    """Publish the monthly extract under keyed pseudonyms, change the key, and audit both."""
+    target = target or scratch_folder(spark, "keyed")
+    old = KeyedBundle(spark, f"{target}/old", old_key)
+    old.publish(kpi_sheet(spark, folder))
+    editions = {"old": old, "new": old.rotate(f"{target}/new", new_key)}
+    return stack(e.audit().select(F.lit(n).alias("edition"), "*") for n, e in editions.items())
+
+
 def summary_bundle_publish(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from dialrank.config import LIVE_LANGUAGES, LIVE_SEGMENTS
 from dialrank.functions.dates import month_label, month_start
+from dialrank.functions.keyed import KeyedPseudonyms
 from dialrank.functions.labels import Pseudonyms, is_among, rank_label
 from dialrank.functions.measures import MONEY_MEASURES, count_sum, percent, sums
 from dialrank.operators.joins import stack
@@ -46,7 +47,7 @@ class Extract:
     segments: Sequence[str] | None = None
     languages: Sequence[str] | None = None
     scope_tag: str | None = None
-    pseudonyms: Pseudonyms = Pseudonyms()
+    pseudonyms: Pseudonyms | KeyedPseudonyms = Pseudonyms()
 
     def __post_init__(self) -> None:
         if self.languages is not None and not self.by_language:

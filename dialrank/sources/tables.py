@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ class SlicedTable:
 
     It is a plain Spark folder, which any reader can open. The number of slices is bounded by the
     calendar or the bucket count, so lists of slices stay short however large the table grows.
+    ``order`` may name columns by which the rows of each file are sorted.
     """
 
     def __init__(
@@ -26,12 +27,14 @@ class SlicedTable:
         schema: StructType,
         slice_column: str,
         file_format: str = "parquet",
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = schema
         self.slice_column = slice_column
         self.file_format = file_format
+        self._order = order
 
     def read(self, slices: Iterable[Any] | None = None) -> DataFrame:
         """The whole table, or only the given slices, which need not exist yet."""
@@ -74,6 +77,8 @@ class SlicedTable:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small slice one file, and spreads a large one over many tasks.
         balanced = rows.select(self.schema.names).hint("rebalance", self.slice_column)
+        if self._order:
+            balanced = balanced.sortWithinPartitions(self.slice_column, *self._order)
         (
             replacing(balanced, self.folder.path)
             .format(self.file_format)

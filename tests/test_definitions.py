@@ -28,8 +28,12 @@ UNDEFINED = [
     "capped_call_allocation",
     "expected_orders_model",
     "headline_insights",
+    "joint_allocation_limits",
+    "joint_call_allocation",
+    "keyed_pseudonym_rotation",
     "rank_advantage_bootstrap",
     "rep_profile_clusters",
+    "trial_significance",
     "upper_rank_forecast",
 ]
 
