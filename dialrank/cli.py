@@ -13,17 +13,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dialrank.allocation.trials import decide_trials, read_assignment, store_assignment
 from dialrank.catalog import named_queries
-from dialrank.config import OPEN_ENDED, Period
+from dialrank.config import LIVE_SEGMENTS, OPEN_ENDED, Period
+from dialrank.kpi.lasting_view import install_kpi_view
 from dialrank.kpi.view import kpi_view
 from dialrank.plans.daily_table import DailyTotalsTable
+from dialrank.plans.keyed_bundle import KeyedBundle
 from dialrank.plans.rank_table import RankTable
 from dialrank.plans.refresh import BUNDLES, STAGES, open_bundle, refresh_dashboard
+from dialrank.plans.store import WarehouseStore
 from dialrank.plans.transfer import ingest_export
 from dialrank.plans.validation import validate_warehouse
 from dialrank.session import session_builder
 from dialrank.sources.batch_log import COMPACT_EVERY
 from dialrank.sources.exports import FORMATS, export_kpi, read_kpi_export, write_dataset
+from dialrank.sources.files import Location
 from dialrank.sources.scratch import temporary_scratch
 from dialrank.sources.warehouse import Warehouse
 from dialrank.streaming.alerts import AllocationAlerts
@@ -33,6 +38,7 @@ from dialrank.streaming.calls import (
     WeeklyCallVolume,
     small_state_session,
 )
+from dialrank.streaming.closeout import WindowCloseout
 from dialrank.streaming.extract import LiveMonthlyExtract
 from dialrank.streaming.feeds import await_all, file_feed
 from dialrank.streaming.milestones import ConfidenceMilestones
@@ -43,6 +49,7 @@ _STREAMS = {
     "calls": LatestCalls,
     "weekly-volume": WeeklyCallVolume,
     "ranks": LiveRanks,
+    "closeout": WindowCloseout,
     "daily-totals": LiveDailyTotals,
     "alerts": AllocationAlerts,
     "milestones": ConfidenceMilestones,
@@ -58,6 +65,16 @@ _ARGUMENTS = {
     "state": {"help": "the folder that the stream writes to"},
     "target": {"help": "where to write"},
     "quarantine": {"help": "where to write the rows that are set aside"},
+    "store": {"help": "the folder of the co-located tables"},
+    "statement": {"help": "a query in Spark SQL"},
+    "assignment": {"help": "a stored table of trials' arms"},
+    "edition": {"help": "a monthly extract under keyed pseudonyms"},
+    "--database": {"default": "sales", "help": "the name of the store in the catalog"},
+    "--buckets": {"type": int, "help": "buckets per table; by default one per 50 million calls"},
+    "--seed": {"type": int, "required": True, "help": "the same seed draws the same arms"},
+    "--segments": {"nargs": "+", "default": LIVE_SEGMENTS, "help": "the segments on trial"},
+    "--key-file": {"required": True, "help": "a file that holds the key of the pseudonyms"},
+    "--new-key-file": {"required": True, "help": "a file that holds the key to change to"},
     "--inputs": {"help": "the folder of the dimensions and the roster, where the job needs them"},
     "--ranks": {"help": "a stored rank table"},
     "--output": {"help": "write the result here instead of showing its first rows"},
@@ -82,6 +99,8 @@ _ARGUMENTS = {
     "--ids-per-slice": {"type": int, "default": IDS_PER_SLICE, "help": "about a day's call ids"},
 }
 _PERIOD = ("--run-date", "--first-sunday", "--kpi-start")
+_LOADS = ("--loaded-since", "--loaded-before", "--batch")
+_RESULT = ("--output", "--format")
 
 
 def _period(args: Namespace, default: Period | None = None) -> Period:
@@ -99,17 +118,35 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse.from_parquet(spark, _needed(args, "inputs"))
 
 
+def _attached_store(spark: SparkSession, args: Namespace) -> WarehouseStore:
+    """The store, entered in the catalog with its view unless a metastore has kept them."""
+    tables = WarehouseStore(spark, args.database, args.store)
+    if not spark.catalog.databaseExists(args.database):
+        tables.attach()
+        install_kpi_view(spark, args.database, kpi_start=_period(args).kpi_start)
+    return tables
+
+
+def _key(spark: SparkSession, file: str) -> str:
+    """Keys come from files, since anybody on a machine can read a command's arguments."""
+    return Location(spark, file).read_text().strip()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_dataset(result, args.output, args.format)
+    else:
+        result.show(50, truncate=False)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
     function = named_queries().get(args.name)
     if function is None:
         raise SystemExit(f"there is no query called {args.name}; see the command list")
     takes_period = "period" in inspect.signature(function).parameters
-    result = function(spark, args.inputs, **({"period": _period(args)} if takes_period else {}))
-    if args.output:
-        write_dataset(result, args.output, args.format)
-    else:
-        result.show(50, truncate=False)
+    options = {"period": _period(args)} if takes_period else {}
+    _deliver(function(spark, args.inputs, **options), args)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +211,61 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_dashboard(spark, args.inputs, _period(args), args.target, args.bundle, args.stop_after)
 
 
+def store(spark: SparkSession, args: Namespace) -> None:
+    """Store the warehouse and its ranks as co-located tables, and install the view kpi_daily."""
+    source, period = Warehouse.from_parquet(spark, args.inputs, strict=True), _period(args)
+    tables = WarehouseStore(spark, args.database, args.store)
+    tables.replace(source, period, args.buckets)
+    tables.replace_dimensions(source)
+    install_kpi_view(spark, args.database, kpi_start=period.kpi_start)
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Add some loads to the store, renew its look-ups and roster, and rank the latest Sunday."""
+    source = Warehouse.from_parquet(spark, args.inputs, strict=True)
+    tables = _attached_store(spark, args)
+    tables.add_facts(source.loaded(args.loaded_since, args.loaded_before), args.batch)
+    tables.replace_dimensions(source)
+    tables.replace_roster(source)
+    tables.append_ranks(args.run_date or date.today())
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the store's tables or its view kpi_daily."""
+    _attached_store(spark, args)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(args.database)
+    _deliver(session.sql(args.statement), args)
+
+
+def assign(spark: SparkSession, args: Namespace) -> None:
+    """Draw and store the arms of each fortnight's trial."""
+    store_assignment(read_kpi_export(spark, args.export), args.target, args.seed, args.segments)
+
+
+def decide(spark: SparkSession, args: Namespace) -> None:
+    """Give the effect and p-value of each finished trial."""
+    arms = read_assignment(spark, args.assignment)
+    _deliver(decide_trials(read_kpi_export(spark, args.export), arms), args)
+
+
+def pseudonymise(spark: SparkSession, args: Namespace) -> None:
+    """Publish the monthly extract under keyed pseudonyms."""
+    kpi = read_kpi_export(spark, args.export, args.format)
+    KeyedBundle(spark, args.target, _key(spark, args.key_file)).publish(kpi)
+
+
+def rotate(spark: SparkSession, args: Namespace) -> None:
+    """Publish a keyed extract again under another key."""
+    edition = KeyedBundle(spark, args.edition, _key(spark, args.key_file))
+    edition.rotate(args.target, _key(spark, args.new_key_file))
+
+
+def reveal(spark: SparkSession, args: Namespace) -> None:
+    """Give the rep behind each token of a keyed extract."""
+    _deliver(KeyedBundle(spark, args.edition, _key(spark, args.key_file)).audit(), args)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a result current as files arrive."""
     session = small_state_session(spark) if args.job == "weekly-volume" else spark
@@ -203,6 +295,8 @@ def _start_stream(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
             return WeeklyCallVolume(spark, target).start(feed("fact_calls"), semesters, interval)
         case "ranks":
             return [logged_job().start(fed(LiveRanks.FEEDS), _period(args), interval)]
+        case "closeout":
+            return WindowCloseout(spark, target).start(fed(WindowCloseout.FEEDS), period, interval)
         case "daily-totals":
             return [logged_job().start(fed(LiveDailyTotals.FEEDS), period, interval)]
         case "alerts":
@@ -215,17 +309,25 @@ def _start_stream(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
-    query: ("name", "inputs", "--output", "--format", *_PERIOD),
+    query: ("name", "inputs", *_RESULT, *_PERIOD),
     validate: ("inputs", "quarantine"),
     backfill: ("inputs", "target", *_PERIOD),
     resume: ("inputs", "target", *_PERIOD),
     append: ("inputs", "target", "--run-date"),
     restate: ("inputs", "target", "--loaded-since", "--batch", *_PERIOD),
-    merge: ("inputs", "target", "--loaded-since", "--loaded-before", "--batch", "--kpi-start"),
+    merge: ("inputs", "target", *_LOADS, "--kpi-start"),
     export: ("inputs", "target", "--ranks", "--format", *_PERIOD),
     ingest: ("export", "target", "quarantine", "--column"),
     publish: ("export", "target", "--bundle", "--format"),
     refresh: ("inputs", "target", "--bundle", "--stop-after", *_PERIOD),
+    store: ("inputs", "store", "--database", "--buckets", *_PERIOD),
+    load: ("inputs", "store", "--database", *_LOADS, "--run-date"),
+    sql: ("store", "statement", "--database", "--kpi-start", *_RESULT),
+    assign: ("export", "target", "--seed", "--segments"),
+    decide: ("export", "assignment", *_RESULT),
+    pseudonymise: ("export", "target", "--key-file", "--format"),
+    rotate: ("edition", "target", "--key-file", "--new-key-file"),
+    reveal: ("edition", "--key-file", *_RESULT),
     stream: (
         "job",
         "landing",

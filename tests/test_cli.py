@@ -8,7 +8,7 @@ import pytest
 from dialrank.catalog import named_queries
 from dialrank.cli import main
 from dialrank.sources.schemas import INPUTS
-from tests.support import arrow_table, dimensions, facts, values, write_inputs
+from tests.support import arrow_table, dimensions, facts, kpi_row, values, write_inputs
 
 RUN_DATE = "--run-date=2024-01-10"
 CALLS = facts(1, "2024-01-07", 3) + facts(1, "2024-01-07", loaded_at=datetime(2024, 1, 10, 2))
@@ -58,3 +58,33 @@ def test_stream_catches_up_and_stops(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "plain")), "n_deliveries") == [(2,)] * 4
     with pytest.raises(SystemExit, match="needs --inputs"):
         main(["stream", "ranks", str(tmp_path), str(tmp_path / "ranks")])
+
+
+def test_a_store_takes_loads_and_answers_sql_in_a_later_application(spark, inputs, tmp_path):
+    first = write_inputs(tmp_path / "first", dimensions() | {"fact_calls": CALLS[:3]})
+    store, output = str(tmp_path / "store"), str(tmp_path / "answer")
+    main(["store", first, store, "--run-date=2024-01-03", "--buckets=1"])
+    batch = ["--loaded-since=2024-01-10", "--loaded-before=2024-01-11", "--batch=night-1"]
+    main(["load", inputs, store, RUN_DATE, *batch])
+    statement = "SELECT calls, rank_calls FROM kpi_daily"
+    main(["sql", store, statement, "--database=unknown_so_far", "--output", output])
+    assert values(spark.read.parquet(output)) == [(4, 2)]
+
+
+def test_trials_and_keyed_editions_start_from_an_export(spark, tmp_path):
+    days = "2024-01-13", "2024-01-27"
+    rows = [kpi_row(rep, when, 10 * rep, calls=1) for rep in (1, 2) for when in days]
+    export = write_inputs(tmp_path / "inputs", {"kpi_export": rows}) + "/kpi_export.parquet"
+    arms, old, new, output = (str(tmp_path / name) for name in "abcd")
+    main(["assign", export, arms, "--seed=1", "--segments", "Coding"])
+    main(["decide", export, arms, "--output", output])
+    assert values(spark.read.parquet(output), "chance_sd", "p_value") == [(10, 1)]
+
+    # These keys are made up for the test.
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(f"the {name} key\n")
+    old_key, new_key = (str(tmp_path / name) for name in ("old", "new"))
+    main(["pseudonymise", export, old, "--key-file", old_key])
+    main(["rotate", old, new, "--key-file", old_key, "--new-key-file", new_key])
+    main(["reveal", new, "--key-file", new_key, "--output", output])
+    assert values(spark.read.parquet(output), "rep_id", "revenue") == [(1, 20), (2, 40)]
