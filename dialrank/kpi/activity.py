@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from dialrank.ranking.counts import (
     with_categories,
 )
 from dialrank.ranking.history import PEERS, category_ranks, with_conversion_ranks
+from dialrank.session import run_together
 from dialrank.sources.schemas import DAILY_MEASURES, DAILY_TOTALS
 from dialrank.sources.scratch import materialize
 from dialrank.sources.warehouse import Warehouse
@@ -72,8 +73,10 @@ class DailyActivity:
     @cached_property
     def _days(self) -> DataFrame:
         courses = category_courses(self._warehouse)
+        # Opening a table means listing its files and reading a footer, which need not take turns.
+        opening = (partial(self._facts, table) for table in KPI_FACTS)
         return materialize(
-            stack(map(self._facts, KPI_FACTS))
+            stack(run_together(courses.sparkSession, opening))
             .join(courses.withColumn("segment_key", segment_key("category")), "semester_key")
             .groupBy(*DAILY_KEY, "category_id")
             .agg(*sums(*DAILY_MEASURES, *COUNTS))

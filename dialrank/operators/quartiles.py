@@ -8,19 +8,18 @@ two rows of equal volume get 1 and 3. A row without positive volume is unranked.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.config import UNRANKED
 from dialrank.functions.measures import at_least_zero
 from dialrank.operators.groups import with_running_totals
-from dialrank.operators.joins import fan_out, join_null_safe
+from dialrank.operators.joins import join_null_safe
 from dialrank.sources.scratch import materialize
 
-_CUTS = (1, 2, 3)
+_PIECE_ROWS = 1 << 18
 
 
 class Ranking(NamedTuple):
@@ -38,99 +37,78 @@ class Ranking(NamedTuple):
     def order(self) -> list[str]:
         return [self.score, *self.tie_breaks]
 
+    @property
+    def sort_key(self) -> str:
+        return f"struct({', '.join(self.order)})"
+
 
 def with_volume_position(rows: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
-    """Add every row's ``volume_position`` and quartile. This has to put all rows in order."""
+    """Add every row's ``volume_position`` and quartile."""
     weighted = rows.withColumn("weight", at_least_zero(ranking.volume))
     summed = with_running_totals(weighted, group, ranking.order, ["weight"])
-    # The quartile is four times the position, taken up to a whole number, in integer arithmetic so
-    # that a row on a boundary is seen to be exactly on it.
-    quartile = "int((4 * (2 * running_weight - weight) - 1) div (2 * total_weight)) + 1"
-    added = {
-        "volume_position": "if(weight > 0, (running_weight - weight / 2) / total_weight, NULL)",
-        ranking.name: f"if(weight > 0, {quartile}, {UNRANKED})",
-    }
-    return summed.selectExpr(*rows.columns, *(f"{sql} AS {name}" for name, sql in added.items()))
+    position = "if(weight > 0, (running_weight - weight / 2) / total_weight, NULL)"
+    quartile = _quartile(ranking, "running_weight", "total_weight")
+    return summed.selectExpr(*rows.columns, f"{position} AS volume_position", quartile)
 
 
 def with_weighted_quartiles(
     rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]
 ) -> DataFrame:
-    """Add the exact quartile of each ranking, whose score must be a number.
+    """Add the exact quartile of each ranking.
 
-    The rows are neither sorted nor shuffled. It is enough to find the three rows of each group on
-    which the cuts fall, in one search for all rankings, and to compare every row with those.
+    A hash picks one row in ``_PIECE_ROWS`` as a splitter. The splitters cut each group into pieces
+    of about that size, however large it is and however its scores are spread or tied. A task sorts
+    a piece, and adds the volume of the pieces before it.
     """
     rows = materialize(rows)
-    compared = join_null_safe(rows, materialize(_cut_rows(rows, group, rankings)), group, "left")
-    return compared.selectExpr(*rows.columns, *map(_quartile, rankings))
-
-
-def _quartile(ranking: Ranking) -> str:
-    """The score nearly always decides, which spares building and comparing the whole key."""
-    score, whole_key = ranking.score, f"struct({', '.join(ranking.order)}, false AS stays_below)"
-    passed = " + ".join(
-        f"int(if({score} != {cut}.{score}, {score} > {cut}.{score}, {whole_key} >= {cut}))"
-        for cut in (f"{ranking.name}_cut_{k}" for k in _CUTS)
-    )
-    return f"if({ranking.volume} > 0, 1 + {passed}, {UNRANKED}) AS {ranking.name}"
-
-
-def _cut_rows(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
-    """Per group: the sort key of the row that each cut falls on, and which side that row takes.
-
-    A histogram of the scores, summed on the map side, shows which bands hold a cut. Only the rows
-    in those bands are put in order, and they are spread over many tasks if there are many ties.
+    ranked = join_null_safe(rows, materialize(_pieces(rows, group, rankings)), group, "left")
+    layout, quartiles = [], []
+    for ranking in rankings:
+        name, weight = ranking.name, f"greatest({ranking.volume}, 0)"
+        earlier = f"filter({name}_pieces, piece -> piece.end < {ranking.sort_key})"
+        layout += [
+            f"array_size({earlier}) AS {name}_piece",
+            f"{_volume_of(earlier)} AS {name}_before",
+            f"{_volume_of(f'{name}_pieces')} AS {name}_total",
+        ]
+        piece = f"PARTITION BY {', '.join(group)}, {name}_piece ORDER BY {', '.join(ranking.order)}"
+        so_far, whole = (
+            f"sum({weight}) OVER ({piece} ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
+            for last in ("CURRENT ROW", "UNBOUNDED FOLLOWING")
+        )
+        sums = f"coalesce({name}_before, 0) + {so_far}", f"coalesce({name}_total, {whole})"
+        quartiles.append(_quartile(ranking, *sums))
+    return ranked.selectExpr(*rows.columns, *layout).selectExpr(*rows.columns, *quartiles)
+
+
+def _quartile(ranking: Ranking, running: str, total: str) -> str:
+    """Four times the position, rounded up in integers, so that a boundary is met exactly."""
+    quartile = f"int((4 * (2 * ({running}) - {ranking.volume}) - 1) div (2 * {total})) + 1"
+    return f"if({ranking.volume} > 0, {quartile}, {UNRANKED}) AS {ranking.name}"
+
+
+def _volume_of(pieces: str) -> str:
+    return f"aggregate({pieces}, 0L, (total, piece) -> total + piece.weight)"
+
+
+def _pieces(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
+    """Per group with splitters: each ranking's pieces, with their ``weight`` and their ``end``.
+
+    The end is a splitter's sort key, or null for the last piece. Any other group is a single piece.
     """
-    variants = (
-        {"ranking_no": no, "band": _band(ranking.score), "weight": F.col(ranking.volume)}
-        for no, ranking in enumerate(rankings)
-    )
-    band = [*group, "ranking_no", "band"]
-    weighted = fan_out(rows, variants).where("weight > 0")
-    cut_bands = materialize(_cut_bands(weighted, band[:-1]))
-    # Rankings differ in their types, so each has sort keys of its own, which are null for the rest.
-    keys = {
-        f"{ranking.name}_{column}": f"if(ranking_no = {no}, {column}, NULL)"
-        for no, ranking in enumerate(rankings)
-        for column in ranking.order
-    }
-    candidates = join_null_safe(weighted, cut_bands, band).selectExpr(
-        *cut_bands.columns, "weight", *(f"{sql} AS {name}" for name, sql in keys.items())
-    )
-    ordered = with_running_totals(candidates, band, list(keys), ["weight"])
-
-    start, end = "(band_start + running_weight - weight)", "(band_start + running_weight)"
-    cuts = []
-    for (no, ranking), k in product(enumerate(rankings), _CUTS):
-        fields = [f"{ranking.name}_{column} AS {column}" for column in ranking.order]
-        fields.append(f"({start} + {end}) * 2 <= group_weight * {k} AS stays_below")
-        is_cut = f"ranking_no = {no} AND {_holds_cut(start, end, [k])}"
-        key = F.expr(f"max(if({is_cut}, struct({', '.join(fields)}), NULL))")
-        cuts.append(key.alias(f"{ranking.name}_cut_{k}"))
-    return ordered.where(_holds_cut(start, end)).groupBy(*group).agg(*cuts)
-
-
-def _cut_bands(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The up to three bands of each group that hold a cut, with the weight that precedes them."""
-    bands = Window.partitionBy(*group).orderBy("band")
-    whole_group = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = weighted.groupBy(*group, "band").agg(F.sum("weight").alias("weight"))
-    placed = histogram.withColumns(
-        {
-            "band_start": F.sum("weight").over(bands) - F.col("weight"),
-            "group_weight": F.sum("weight").over(whole_group),
-        }
-    )
-    return placed.where(_holds_cut("band_start", "(band_start + weight)")).drop("weight")
-
-
-def _band(score: str) -> Column:
-    """Bands 1% wide, in the order of their scores: 230 per power of ten, however many rows."""
-    return F.expr(f"int(signum({score}) * 100 * log1p(abs(double({score})) * 1e12))")
-
-
-def _holds_cut(start: str, end: str, cuts: Sequence[int] = _CUTS) -> str:
-    """Whether any of these cuts falls on the weight from ``start`` to ``end``."""
-    tests = (f"{start} * 4 < group_weight * {k} AND group_weight * {k} <= {end} * 4" for k in cuts)
-    return f"({' OR '.join(tests)})"
+    picked = rows.where(f"xxhash64({', '.join(group)}, {rankings[0].sort_key}) % {_PIECE_ROWS} = 0")
+    keys = (F.expr(f"collect_list({r.sort_key}) AS {r.name}_keys") for r in rankings)
+    split = join_null_safe(rows, picked.groupBy(*group).agg(*keys), group)
+
+    # Rankings differ in their types, so each has a column of ends, which is null for the rest.
+    turns = (f"struct('{r.name}' AS ranking, greatest({r.volume}, 0) AS weight)" for r in rankings)
+    ends, pieces = [], []
+    for ranking in rankings:
+        name, is_own = ranking.name, f"ranking = '{ranking.name}'"
+        end = f"array_min(filter({name}_keys, key -> key >= {ranking.sort_key}))"
+        piece = f"if({is_own}, struct({name}_end AS end, weight), NULL)"
+        ends.append(F.expr(f"if({is_own}, {end}, NULL) AS {name}_end"))
+        pieces.append(F.expr(f"collect_list({piece}) AS {name}_pieces"))
+    in_turn = split.selectExpr("*", f"inline(array({', '.join(turns)}))")
+    weights = in_turn.groupBy(*group, "ranking", *ends).agg(F.expr("sum(weight) AS weight"))
+    return weights.groupBy(*group).agg(*pieces)

@@ -33,10 +33,11 @@ BY_RATE = Ranking("quartile", "rate", ["wins", "rep"], "volume")
 
 
 @pytest.fixture(params=["whole", "split"])
-def either_way(request):
+def either_way(request, monkeypatch):
     """Run a test once with each group in one piece, and once with groups in many."""
     if request.param == "split":
         request.getfixturevalue("split_groups")
+        monkeypatch.setattr("dialrank.operators.quartiles._PIECE_ROWS", 3)
 
 
 def reps_frame(spark, rows):
