@@ -106,8 +106,8 @@ def standard_templates() -> list[Template]:
         Template("Unlicense", _UNLICENSE),
     ]
     notices = [
-        ("MIT", "the MIT License"),
-        ("ISC", "the ISC License"),
+        ("MIT", "MIT License"),
+        ("ISC", "ISC License"),
         ("BSD-2-Clause", "BSD 2-Clause"),
         ("BSD-3-Clause", "BSD 3-Clause"),
         ("Apache-2.0", "Apache License, Version 2.0"),

@@ -1,14 +1,16 @@
-"""Finding license texts and notices, even where they are rewrapped or lightly edited.
+"""Finding license texts and notices, even where they are rewrapped, edited or interrupted.
 
-Templates are winnowed (Schleimer et al., 2003) into an inverted index of fingerprints. A document's
-own fingerprints vote for a template at an offset, and where enough votes agree, a local alignment
-within a band around that offset measures how much of the template is there. Case, punctuation and
-comment marks do not matter. The index is broadcast, so the scan needs no shuffle.
+Templates are winnowed (Schleimer et al., 2003) into an inverted index of fingerprints. A document
+that holds enough of a template's fingerprints is a candidate. It is aligned with the template in
+bands around the diagonals of those fingerprints, and an alignment may jump from one band to
+another, so text of any length can stand in the middle of a license. Case, punctuation and comment
+marks do not matter. The index is broadcast, so the scan needs no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,188 +24,185 @@ from dialrank.llm.license_templates import Template, standard_templates
 from dialrank.llm.words import Terms
 from dialrank.operators.tasks import Columns
 
+# A matched word gains this much. Skipping words costs 1 for each, but never more than LONG_GAP.
+MATCH, LONG_GAP = 2, 24
+
 # Any run of _GRAM + _WINDOW - 1 words that a text shares with a template gives a vote.
 _GRAM, _WINDOW = 2, 2
-_MIN_BAND, _MAX_BAND = 2, 24
 _MAX_TEMPLATE_WORDS = 2_000_000
-_MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 _MATCHES = "array<struct<license: string, start: long, end: long, coverage: double>>"
 
 
-class Alignment(NamedTuple):
-    """A stretch ``first:stop`` of a text's words, with a bit for each template word it matches."""
-
-    score: int = 0
-    matched: int = 0
-    first: int = 0
-    stop: int = 0
-
-
 class _Match(NamedTuple):
     score: int
     coverage: float
-    first: int
-    stop: int
     license: str
+    words: np.ndarray
 
 
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] | None = None,
     min_coverage: float = 0.8,
+    band: int = 24,
     text: str = "text",
 ) -> DataFrame:
     """Add the ``license_matches`` of each whole text, in order, and the distinct ``licenses``.
 
     A match has its span in code points, end exclusive, and its ``coverage``: the share of the
-    template's words that it holds in order. Where matches overlap, the better alignment wins, then
-    the higher coverage, then the earlier template. Null and empty texts have no matches. Rows are
-    independent, and columns of the same names as the new ones are replaced.
+    template's words that it holds in order. A word is matched only within ``band`` words of where
+    some fingerprint says that it should be. Where matches claim the same word, the better alignment
+    wins, then the higher coverage, then the earlier template.
+
+    Null and empty texts have no matches. Rows are independent, so repeated rows are repeated and an
+    empty table stays empty. Columns of the same names as the new ones are replaced.
     """
     templates = standard_templates() if templates is None else templates
-    index = docs.sparkSession.sparkContext.broadcast(_TemplateIndex(templates, min_coverage))
+    index = docs.sparkSession.sparkContext.broadcast(_TemplateIndex(templates, min_coverage, band))
 
     def scan(texts: pa.Array) -> Columns:
         terms = Terms(texts)
-        matches = sorted(_best_apart(index.value.matches(terms), terms), key=lambda m: m.first)
-        first, stop = np.array([(m.first, m.stop) for m in matches], np.int64).reshape(-1, 2).T
-        spans = zip(matches, *terms.character_spans(first, stop))
+        matches = sorted(_best_apart(index.value.matches(terms), terms), key=lambda m: m.words[0])
+        first, last = np.array([m.words[[0, -1]] for m in matches], np.int64).reshape(-1, 2).T
+        spans = zip(terms.owners[first], matches, *terms.character_spans(first, last + 1))
         found = [[] for _ in range(len(texts))]
-        for match, start, end in spans:
-            found[terms.owners[match.first]].append((match.license, start, end, match.coverage))
+        for owner, match, start, end in spans:
+            found[owner].append((match.license, start, end, match.coverage))
         return {"license_matches": found}
 
     scanned = with_computed(docs, scan, f"license_matches {_MATCHES}", valid_text(text))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct("license_matches.license")))
 
 
-def align(template: Sequence[int], words: Sequence[int], offset: int, band: int) -> Alignment:
-    """The best local alignment in which template word ``i`` stays near word ``i + offset``."""
-    best = nothing = Alignment()
-    above: dict[int, Alignment] = {}
-    for i, wanted in enumerate(template):
-        row: dict[int, Alignment] = {}
-        for j in range(max(i + offset - band, 0), min(i + offset + band + 1, len(words))):
-            before = above.get(j - 1, nothing)
-            if words[j] == wanted:
-                first = before.first if before.score else j
-                cell = Alignment(before.score + _MATCH, before.matched | 1 << i, first, j + 1)
-            else:
-                cell = Alignment(before.score + _MISMATCH, *before[1:])
-            beside = max(above.get(j, nothing), row.get(j - 1, nothing))
-            if beside.score + _GAP > cell.score:
-                cell = Alignment(beside.score + _GAP, *beside[1:])
-            if cell.score > 0:
-                row[j] = cell
-                best = max(best, cell)
-        above = row
-    return best
-
-
-def _fingerprints(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of the word pairs that winnowing keeps."""
-    grams = arrays.gram_hashes(terms.hashes, _GRAM)
-    chosen = arrays.minimisers(grams, _WINDOW)[terms.window_starts(_GRAM + _WINDOW - 1)]
-    positions = chosen[np.diff(chosen, prepend=-1) > 0]
-    return grams[positions], positions
-
-
-def _distinct_votes(ballots: np.ndarray, postings: np.ndarray) -> np.ndarray:
-    """For each vote, at least as many as there are different fingerprints in any band around it.
-
-    A text that repeats one phrase of a template is thus no candidate. Every band lies within a
-    block of one of two staggered grids.
+def local_alignments(places: np.ndarray, positions: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    """Chain cells at which a template's word equals a text's, given in the order of the text.
+
+    Yields the score and the cells of the best chain that ends in each cell, highest first. A chain
+    is left out if it runs into a cell of an earlier one.
     """
-    width, most = 2 * _MAX_BAND, np.zeros(len(ballots), np.int64)
-    for shift in (0, width):
-        blocks, _ = arrays.factorized((ballots + shift) // (2 * width))
-        _, different = arrays.factorized(blocks << 32 | postings)
-        most = np.maximum(most, np.bincount(different.to_numpy() >> 32)[blocks])
-    return most
+    scores, parents = np.full(len(places), MATCH), np.full(len(places), -1)
+    # From cells this far back every jump costs the same, so only the best of each place is kept.
+    distant, settled = np.full(places.max(initial=0) + 1, -1), 0
+    for start, stop in pairwise([*np.flatnonzero(np.diff(positions, prepend=-1)), len(places)]):
+        while positions[settled] < positions[start] - LONG_GAP:
+            rival = distant[places[settled]]
+            if rival < 0 or scores[settled] >= scores[rival]:
+                distant[places[settled]] = settled
+            settled += 1
+        if len(earlier := np.append(distant[distant >= 0], np.arange(settled, start))[::-1]):
+            skipped = places[start:stop, None] - places[earlier] - 1
+            gaps = np.maximum(skipped, positions[start] - positions[earlier] - 1)
+            carried = (scores[earlier] - np.minimum(gaps, LONG_GAP)) * (skipped >= 0)
+            best = carried.max(axis=1, initial=0)
+            scores[start:stop] += best
+            parents[start:stop] = np.where(best > 0, earlier[carried.argmax(axis=1)], -1)
+
+    seen: set[int] = set()
+    for end in np.argsort(-scores, kind="stable").tolist():
+        cell, chain = end, []
+        while cell >= 0 and cell not in seen:
+            chain.append(cell)
+            cell = int(parents[cell])
+        seen.update(chain)
+        if cell < 0:
+            yield int(scores[end]), chain[::-1]
+
+
+class _Postings:
+    """Where each of some hashes occurs."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._entries = np.argsort(hashes, kind="stable")
+        self._distinct, counts = np.unique(hashes, return_counts=True)
+        self._bounds = arrays.bounds_of(counts)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every entry that equals one of ``hashes``, and which of them it equals."""
+        rows = np.searchsorted(self._distinct[:-1], hashes)
+        known = np.flatnonzero(self._distinct[rows] == hashes)
+        entries, bounds = arrays.take_rows(self._entries, self._bounds, rows[known])
+        return entries, np.repeat(known, np.diff(bounds))
 
 
 class _TemplateIndex:
-    """The templates' words, and their fingerprints in order, each with its template and place."""
+    """The templates' words, and their fingerprints, each with its template and place."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
+    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int) -> None:
         terms = Terms(pa.array([template.text for template in templates], pa.string()))
         required = Terms(pa.array([template.required for template in templates], pa.string()))
-        if not templates or terms.counts.min() < _GRAM + _WINDOW - 1:
-            raise ValueError(f"give templates of at least {_GRAM + _WINDOW - 1} words each")
+        if not templates or terms.counts.min() < _GRAM:
+            raise ValueError(f"give templates of at least {_GRAM} words each")
         if len(terms.codes) > _MAX_TEMPLATE_WORDS:
             raise ValueError(f"one scan takes templates of {_MAX_TEMPLATE_WORDS} words in all")
-        self.min_coverage = min_coverage
-        self.licenses = [template.license for template in templates]
-        self.words = np.split(terms.hashes, terms.bounds[1:-1])
-        self.required = [set(r.tolist()) for r in np.split(required.hashes, required.bounds[1:])]
-        self.bands = np.clip(terms.counts // 4, _MIN_BAND, _MAX_BAND)
-
-        hashes, positions = _fingerprints(terms)
-        order = np.argsort(hashes, kind="stable")
-        self.fingerprints, counts = np.unique(hashes, return_counts=True)
-        self.posting_bounds = arrays.bounds_of(counts)
-        self.owners = terms.owners[positions[order]]
-        self.places = positions[order] - terms.bounds[self.owners]
+        self._min_coverage = min_coverage
+        self._band = band
+        self._licenses = [template.license for template in templates]
+        self._lengths = terms.counts
+        self._words = [_Postings(own) for own in np.split(terms.hashes, terms.bounds[1:-1])]
+        self._required = np.split(required.hashes, required.bounds[1:-1])
+
+        grams = arrays.gram_hashes(terms.hashes, _GRAM)
+        winnowed = arrays.minimisers(grams, _WINDOW)[terms.window_starts(_GRAM + _WINDOW - 1)]
+        chosen = np.union1d(winnowed, terms.bounds[:-1][terms.counts == _GRAM])
+        self._fingerprints = _Postings(grams[chosen])
+        self._owners = terms.owners[chosen]
+        self._places = chosen - terms.bounds[self._owners]
         # Each missing word can take three pairs' votes along. One common pair alone says little.
-        possible = np.bincount(self.owners)
+        possible = np.bincount(self._owners)
         share = max(1 - 3 * (1 - min_coverage), 0.2) / 2
-        self.votes_needed = np.maximum(np.ceil(share * possible), np.minimum(possible, 2))
-        self.votes_needed[possible <= 3] = 1
+        self._votes_needed = np.where(possible > 3, np.maximum(np.ceil(share * possible), 2), 1)
 
     def matches(self, terms: Terms) -> Iterator[_Match]:
-        """Align the candidates, skipping those inside a stretch that their template has matched."""
-        matched_by = np.full(len(terms.codes), -1)
-        for template, position, place in self._candidates(terms):
-            if matched_by[position] != template:
-                if match := self._aligned(terms, template, position, place):
-                    matched_by[match.first : match.stop] = template
-                    yield match
-
-    def _candidates(self, terms: Terms) -> list[list[int]]:
-        """Per template, best first: a word of the batch and the template's word that it may be."""
-        hashes, positions = _fingerprints(terms)
-        entries = np.searchsorted(self.fingerprints[:-1], hashes)
-        known = self.fingerprints[entries] == hashes
-        lengths = np.diff(self.posting_bounds)[entries[known]]
-        postings = arrays.ranges(self.posting_bounds[entries[known]], lengths)
-        positions = np.repeat(positions[known], lengths)
-        templates, places = self.owners[postings], self.places[postings]
-
-        ballots = (templates << 40) + positions - places
-        backed = _distinct_votes(ballots, postings) >= self.votes_needed[templates]
-        hits = np.column_stack([templates, positions, places])[backed]
-        ballots, templates = ballots[backed], templates[backed]
-        offsets, voters, votes = np.unique(ballots, return_index=True, return_counts=True)
-        band, total = self.bands[templates[voters]], arrays.bounds_of(votes)
-        nearby = total[np.searchsorted(offsets, offsets + band, "right")]
-        nearby -= total[np.searchsorted(offsets, offsets - band)]
-        # A stray vote next to a well-supported offset needs no alignment of its own.
-        needed = self.votes_needed[templates[voters]]
-        chosen = np.flatnonzero((nearby >= needed) & (votes * (2 * band + 1) >= nearby))
-        best_first = chosen[np.lexsort((-votes[chosen], templates[voters[chosen]]))]
-        return hits[voters[best_first]].tolist()
-
-    def _aligned(self, terms: Terms, template: int, position: int, place: int) -> _Match | None:
-        wanted, band = self.words[template].tolist(), int(self.bands[template])
-        owner, origin = terms.owners[position], position - place
-        first = max(origin - band, int(terms.bounds[owner]))
-        words = terms.hashes[first : min(origin + len(wanted) + band, terms.bounds[owner + 1])]
-        words, required = words.tolist(), self.required[template]
-        if not required.issubset(words):
-            return None
-        found = align(wanted, words, origin - first, band)
-        matched = [word for i, word in enumerate(wanted) if found.matched >> i & 1]
-        coverage = len(matched) / len(wanted)
-        if coverage < self.min_coverage or not required.issubset(matched):
-            return None
-        stretch = first + found.first, first + found.stop
-        return _Match(found.score, coverage, *stretch, self.licenses[template])
+        """Align each text with the templates of which it holds enough different fingerprints."""
+        starts = terms.window_starts(_GRAM)
+        entries, hits = self._fingerprints.look_up(arrays.gram_hashes(terms.hashes, _GRAM)[starts])
+        ballots = terms.owners[starts[hits]] * len(self._licenses) + self._owners[entries]
+        order = np.argsort(ballots, kind="stable")
+        entries, positions = entries[order], starts[hits[order]]
+        ballots, counts = np.unique(ballots, return_counts=True)
+        bounds = arrays.bounds_of(counts)
+        votes = np.diff(arrays.counted_per_row(entries, bounds)[2])
+        texts, templates = np.divmod(ballots, len(self._licenses))
+        for n in np.flatnonzero(votes >= self._votes_needed[templates]):
+            first, stop = terms.bounds[texts[n] : texts[n] + 2]
+            words, own = terms.hashes[first:stop], slice(bounds[n], bounds[n + 1])
+            for match in self._aligned(templates[n], words, entries[own], positions[own] - first):
+                yield match._replace(words=match.words + first)
+
+    def _aligned(
+        self, template: int, words: np.ndarray, entries: np.ndarray, hits: np.ndarray
+    ) -> Iterator[_Match]:
+        """All matches in one text. One may hide another, so the rest is aligned again."""
+        required, is_free = self._required[template], np.ones(len(words), bool)
+        may_hold_more = np.isin(required, words).all()
+        while may_hold_more:
+            diagonals = (hits - self._places[entries])[is_free[hits]]
+            places, positions = self._cells(template, words, is_free, diagonals)
+            n_free = is_free.sum()
+            for score, chain in local_alignments(places, positions):
+                matched, coverage = positions[chain], len(chain) / self._lengths[template]
+                is_match = coverage >= self._min_coverage and is_free[matched].all()
+                if is_match and np.isin(required, words[matched]).all():
+                    is_free[matched] = False
+                    yield _Match(score, coverage, self._licenses[template], matched)
+            votes_left = len(np.unique(entries[is_free[hits]]))
+            may_hold_more = is_free.sum() < n_free and votes_left >= self._votes_needed[template]
+
+    def _cells(
+        self, template: int, words: np.ndarray, is_free: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where the template's words equal free words of the text, in the diagonals' bands."""
+        places, positions = self._words[template].look_up(words)
+        diagonals, own = np.unique(diagonals), positions - places
+        below = np.searchsorted(diagonals, own - self._band)
+        usable = is_free[positions] & (below < np.searchsorted(diagonals, own + self._band + 1))
+        return places[usable], positions[usable]
 
 
 def _best_apart(matches: Iterator[_Match], terms: Terms) -> Iterator[_Match]:
     taken = np.zeros(len(terms.codes), bool)
     for match in sorted(matches, key=lambda match: (-match.score, -match.coverage)):
-        if not taken[match.first : match.stop].any():
-            taken[match.first : match.stop] = True
+        if not taken[match.words].any():
+            taken[match.words] = True
             yield match

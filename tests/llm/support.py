@@ -35,7 +35,7 @@ ODD_TEXTS = [
     "a\x00b c d   e\x1cf\x85g",
     "İSTANBUL ǅ straße 👩‍👩‍👧 漢字かな é",
     "x" * 30_000,
-    "la " * 3000,
+    "la " * 25_000,
 ]
 
 

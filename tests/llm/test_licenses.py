@@ -1,32 +1,94 @@
 from __future__ import annotations
 
+import re
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pytest import approx
 
 from dialrank.llm import licenses
 from dialrank.llm.license_templates import Template, standard_templates
-from dialrank.llm.licenses import align, scan_licenses
+from dialrank.llm.licenses import LONG_GAP, MATCH, local_alignments, scan_licenses
 from dialrank.llm.words import Terms
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashes, words
 
 
-def full_alignment_score(one, other):
-    table = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
-    for i, a in enumerate(one, 1):
-        for j, b in enumerate(other, 1):
-            diagonal = table[i - 1][j - 1] + (2 if a == b else -1)
-            table[i][j] = max(0, diagonal, table[i - 1][j] - 1, table[i][j - 1] - 1)
-    return max(map(max, table))
+def terms(text):
+    return re.findall("[a-z0-9]+", text.lower())
 
 
-def test_a_wide_band_gives_the_full_alignment():
+MIT = terms(standard_templates()[0].text)
+
+
+def full_alignment(template, text):
+    """The best local alignment's score and its places in the text, from the whole table."""
+    nothing = (0, ())
+    row, best = [nothing] * (len(text) + 1), [nothing] * (len(text) + 1)
+    for wanted in template:
+        above, best_above, row, best = row, best, [nothing], [nothing]
+        for j, word in enumerate(text):
+            options = [(score - 1, path) for score, path in (above[j], above[j + 1], row[j])]
+            if word == wanted:
+                jump = best_above[j][0] - LONG_GAP, best_above[j][1]
+                options += [(score + MATCH, (*path, j)) for score, path in (above[j], jump)]
+            row.append(max(nothing, *options, key=lambda option: option[0]))
+            best.append(max(row[-1], best[j], best_above[j + 1], key=lambda option: option[0]))
+    return best[-1]
+
+
+def matched(spark, texts):
+    rows = in_order(scan_licenses(documents(spark, texts).coalesce(1)))
+    return [[(match.license, match.coverage) for match in row.license_matches] for row in rows]
+
+
+def test_chaining_all_cells_gives_the_full_alignment():
     random = Random(1)
-    for _ in range(100):
-        one, other = random.choices(range(4), k=12), random.choices(range(4), k=15)
-        assert align(one, other, offset=0, band=15).score == full_alignment_score(one, other)
+    for n in range(100):
+        one = random.choices(range(9), k=40)
+        other = random.choices(range(9), k=15) if n % 2 else one[:20] + [9] * n + one[18:]
+        positions, places = np.nonzero(np.equal.outer(other, one))
+        assert next(local_alignments(places, positions))[0] == full_alignment(one, other)[0]
+
+
+def test_the_scan_equals_aligning_every_template_with_every_text(spark):
+    random, templates, lists = Random(4), standard_templates(), []
+    for template in templates[:7] * 2 + random.sample(templates[7:], 10):
+        own = terms(template.text)
+        for at in random.sample(range(len(own)), len(own) // random.choice([8, 15, 40])):
+            own[at] = "other"
+        if len(own) > 50:
+            own[25:25] = words(random, random.choice([5, 25, 60]))
+        lists.append(words(random, 5) + own + words(random, 5))
+
+    for text, found in zip(lists, matched(spark, map(" ".join, lists)), strict=True):
+        expected = []
+        for template in templates:
+            wanted, required = terms(template.text), set(terms(template.required))
+            score, path = full_alignment(wanted, text)
+            if len(path) >= 0.8 * len(wanted) and required <= {text[at] for at in path}:
+                expected.append((score, len(path) / len(wanted), template.license))
+        assert found == [(name, coverage) for _, coverage, name in sorted(expected)[-1:]]
+
+
+def test_text_of_any_length_may_interrupt_a_license(spark):
+    random = Random(5)
+    texts = [" ".join(MIT[:80] + words(random, n) + MIT[80:]) for n in (24, 25, 200, 20_000)]
+    assert matched(spark, texts) == [[("MIT", 1)]] * 4
+    nested = " ".join([*MIT[:80], "CC0 1.0", *MIT[80:], *MIT])
+    assert matched(spark, [nested]) == [[("MIT", 1), ("CC0-1.0", 1), ("MIT", 1)]]
+
+
+def test_a_row_does_not_depend_on_its_neighbours(spark):
+    texts = [" ".join(MIT[:4]), " ".join(MIT[4:]), " ".join(MIT[4:]), "MIT", "License"]
+    expected = [[], *[[("MIT", approx(1 - 4 / len(MIT)))]] * 2, [], []]
+    assert matched(spark, texts) == expected == matched(spark, texts[::-1])[::-1]
+
+
+def test_of_equal_matches_the_earlier_template_wins(spark):
+    twins = [Template(name, "free for all") for name in ("second", "first")]
+    assert scan_licenses(documents(spark, ["Free for all!"]), twins).first().licenses == ["second"]
 
 
 def test_every_template_is_found_as_itself_with_its_span(spark):
@@ -59,6 +121,7 @@ def test_similar_notices_are_told_apart_and_odd_texts_match_nothing(spark):
         "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
         "the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
         "Released under the XYZ License, Version 2.0. Some rights reserved.": [],
+        "MIT License": ["MIT"],
         "all rights": [],
         "reserved": [],
         "All rights reserved. " * 3 + "The MIT license": ["All-Rights-Reserved"] * 3 + ["MIT"],
@@ -71,11 +134,11 @@ def test_similar_notices_are_told_apart_and_odd_texts_match_nothing(spark):
 
 
 def test_repeating_one_phrase_of_a_template_starts_no_alignment(monkeypatch):
-    monkeypatch.delattr(licenses, "align")
-    index = licenses._TemplateIndex(standard_templates(), min_coverage=0.8)
+    monkeypatch.delattr(licenses, "local_alignments")
+    index = licenses._TemplateIndex(standard_templates(), min_coverage=0.8, band=24)
     assert not list(index.matches(Terms(pa.array(["of the software " * 20_000]))))
 
 
 def test_a_template_too_short_to_fingerprint_is_refused(spark):
-    with pytest.raises(ValueError, match="at least 3 words"):
-        scan_licenses(documents(spark, []), [Template("MIT", "MIT License")])
+    with pytest.raises(ValueError, match="at least 2 words"):
+        scan_licenses(documents(spark, []), [Template("MIT", "MIT")])
