@@ -4,7 +4,8 @@ Prose in one language needs a steady number of characters per token, seldom fall
 uses many different tokens. Markup, shouting, broken encodings and loops do not. What is normal
 differs between languages, so the bands are drawn from the corpus itself: from all documents that
 pass the base rules, per language, and per script for languages that are missing or rare. Short
-texts vary more and have less entropy, so each doubling of length has bands of its own.
+texts vary more and have less entropy, so each doubling of length has bands of its own. Where too
+few documents have that length, those of all lengths are used, and failing that, stated defaults.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,29 +29,33 @@ from dialrank.sources.scratch import materialize
 
 
 class _Measure(NamedTuple):
-    """The least spread that a band assumes, and on which of its sides it rejects."""
+    """The least spread that a band assumes, on which sides it rejects, and its default ends."""
 
     min_spread: float
     rejects_low: bool
     rejects_high: bool
+    default: tuple[float, float]
+    grows_with_length: bool = False
 
 
 _MEASURES = {
-    "chars_per_token": _Measure(0.08, rejects_low=True, rejects_high=True),
-    "fallback_share": _Measure(0.02, rejects_low=False, rejects_high=True),
-    "token_entropy": _Measure(0.2, rejects_low=True, rejects_high=False),
+    "chars_per_token": _Measure(0.08, rejects_low=True, rejects_high=True, default=(0.4, 8)),
+    "fallback_share": _Measure(0.02, rejects_low=False, rejects_high=True, default=(0, 0.75)),
+    "token_entropy": _Measure(
+        0.2, rejects_low=True, rejects_high=False, default=(3.5, inf), grows_with_length=True
+    ),
 }
 # Quartiles of rounded values need a small histogram only, however many documents a language has.
 _DECIMALS = 3
-_LONGEST_CLASS_WORDS = 2048
+_ANY_LENGTH = "any"
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The base rules, and how bands are drawn.
 
-    A band reaches ``fence`` interquartile ranges beyond the quartiles. A language or script gets
-    bands for a length only if ``min_band_documents`` of that length pass the base rules.
+    A band reaches ``fence`` interquartile ranges beyond the quartiles. It is drawn only from at
+    least ``min_band_documents`` documents that pass the base rules.
     """
 
     min_words: int = 50
@@ -70,11 +76,13 @@ def judge_quality(
 
     ``vocabularies`` maps short names to the paths of SentencePiece models or ``.tiktoken`` files.
     ``band`` names the group that a document was held against, and ``out_of_band`` the measures that
-    it failed. Without any band, the base rules alone decide.
+    it failed. It is the first that exists of: language and length, script and length, language,
+    script, and ``default``, which allows 0.4 to 8 characters per token, 75% fallback tokens and no
+    less than 3.5 bits of entropy. So every document is judged, and all its words are read whole.
 
     Null and empty texts have no words and fail the base rules. Each row gets its own result, also
     with a null or repeated key. Copies count once towards the bands, so that one text cannot set
-    the norm for its language. Other columns are ignored.
+    the norm for its language. Other columns are ignored, and an empty table gives no rows.
     """
     stated = F.col(language) if language else F.lit(None)
     texts = docs.select(
@@ -87,10 +95,12 @@ def judge_quality(
 
     measures = _measures(vocabularies)
     bands = materialize(_bands(measured, measures, rules))
-    for scope, group in _groups().items():
-        own = bands.select(F.struct("*").alias(f"by_{scope}"))
-        measured = measured.join(own, group == F.col(f"by_{scope}.band"), "left")
-    band = F.coalesce("by_language", "by_script")
+    for n, group in enumerate(_groups()):
+        own = bands.select(F.struct("*").alias(f"choice_{n}"))
+        measured = measured.join(own, group == F.col(f"choice_{n}.band"), "left")
+    defaults = (_ends(*measure.default).alias(name) for name, measure in measures.items())
+    choices = (name for name in measured.columns if name.startswith("choice_"))
+    band = F.coalesce(*choices, F.struct(F.lit("default").alias("band"), *defaults))
     breaches = [
         F.when(~F.col(name).between(band[name]["low"], band[name]["high"]), name)
         for name in measures
@@ -147,19 +157,25 @@ def _measures(vocabularies: Mapping[str, str]) -> dict[str, _Measure]:
     return {f"{name}_{own}": measure for name in vocabularies for own, measure in _MEASURES.items()}
 
 
-def _groups() -> dict[str, Column]:
-    """The names of a document's bands, such as ``language:de:128`` for 128 to 255 words."""
-    doublings = F.length(F.bin(F.least("n_words", F.lit(_LONGEST_CLASS_WORDS)))) - 1
-    length = F.pow(F.lit(2), doublings).cast("int").cast("string")
-    scopes = "language", "script"
-    return {scope: F.concat(F.lit(f"{scope}:"), scope, F.lit(":"), length) for scope in scopes}
+def _groups() -> list[Column]:
+    """A document's bands, the closest first: ``language:de:128`` is for 128 to 255 words."""
+    doubling = F.pow(F.lit(2), F.length(F.bin("n_words")) - 1).cast("long").cast("string")
+    return [
+        F.concat(F.lit(f"{scope}:"), scope, F.lit(":"), length)
+        for length in (doubling, F.lit(_ANY_LENGTH))
+        for scope in ("language", "script")
+    ]
+
+
+def _ends(low: Column | float, high: Column | float) -> Column:
+    return F.struct(F.lit(low), F.lit(high)).cast("struct<low: double, high: double>")
 
 
 def _bands(measured: DataFrame, measures: Mapping[str, _Measure], rules: QualityRules) -> DataFrame:
     """One row per band, with the ``low`` and ``high`` end for each measure."""
     sound = measured.where("NOT base_failed").drop("id").distinct()
     quartiles = (
-        sound.withColumn("band", F.explode(F.array_compact(F.array(*_groups().values()))))
+        sound.withColumn("band", F.explode(F.array_compact(F.array(*_groups()))))
         .groupBy("band")
         .agg(
             F.count("*").alias("n_documents"),
@@ -171,8 +187,9 @@ def _bands(measured: DataFrame, measures: Mapping[str, _Measure], rules: Quality
     def ends(name: str, measure: _Measure) -> Column:
         lower, upper = F.col(name)[0], F.col(name)[1]
         reach = F.greatest(upper - lower, F.lit(measure.min_spread)) * rules.fence
-        low = lower - reach if measure.rejects_low else F.lit(float("-inf"))
-        high = upper + reach if measure.rejects_high else F.lit(float("inf"))
-        return F.struct(low.alias("low"), high.alias("high")).alias(name)
+        low = lower - reach if measure.rejects_low else -inf
+        high = upper + reach if measure.rejects_high else inf
+        is_unfit = F.col("band").endswith(f":{_ANY_LENGTH}") & measure.grows_with_length
+        return F.when(is_unfit, _ends(*measure.default)).otherwise(_ends(low, high)).alias(name)
 
     return quartiles.select("band", *(ends(name, measure) for name, measure in measures.items()))

@@ -23,8 +23,6 @@ RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
-# Merging slows down with a word's length, so longer words are tokenised in parts of this size.
-_PART_CHARACTERS = 1000
 # How many 32-bit numbers a worker keeps about the words that it has tokenised.
 _KNOWN_SIZE = 6_000_000
 
@@ -122,13 +120,11 @@ class _KnownWords:
         return arrays.take_rows(self._tokens, self._bounds, rows)
 
     def _learn(self, words: pa.Array, hashes: np.ndarray, places: np.ndarray) -> None:
-        size, spelled = _PART_CHARACTERS, words.to_numpy(zero_copy_only=False)
-        parts = [word[at : at + size] for word in spelled for at in range(0, len(word), size)]
-        tokens, bounds = arrays.from_lists(pa.array(self._encode(parts), pa.list_(pa.int32())))
-        ends = bounds[np.cumsum((pc.utf8_length(words).to_numpy() + size - 1) // size)]
+        encoded = self._encode(words.to_numpy(zero_copy_only=False).tolist())
+        tokens, bounds = arrays.from_lists(pa.array(encoded, pa.list_(pa.int32())))
         self._hashes = np.insert(self._hashes, places, hashes)
         self._rows = np.insert(self._rows, places, len(self._rows) + np.arange(len(words)))
-        self._bounds = np.append(self._bounds, len(self._tokens) + ends)
+        self._bounds = np.append(self._bounds, len(self._tokens) + bounds[1:])
         self._tokens = np.append(self._tokens, tokens)
 
     def _forget(self) -> None:

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from math import log2
 from random import Random
@@ -46,7 +45,7 @@ def test_counts_match_brute_force(measured):
 def test_fertility_matches_the_tokenizer(measured):
     model = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
     for text, row in zip(TEXTS, measured):
-        tokens = model.encode(" ".join(re.findall(r"[^\x20\x09-\x0D]{1,1000}", text or "")))
+        tokens = model.encode(" ".join(WORD.findall(text or "")))
         found = row.piece_chars_per_token, row.piece_fallback_share, row.piece_token_entropy
         if not tokens:
             assert found == (None, None, None) and row.script is None
@@ -61,17 +60,21 @@ def test_bands_follow_the_language_or_else_the_script(spark):
     random = Random(1)
     languages = ["aa", "bb", "cc"] * 30
     clean = [document(n, prose(random, 200, own), own) for n, own in enumerate(languages)]
+    emoji = " ".join(chr(random.randrange(0x1F400, 0x1F500)) * 2 for _ in range(3000))
     # The first two texts are deliberately corrupted for the test.
     cases = [
         (prose(random, 200).replace(" ", "%$# "), "aa", False, "language:aa:128"),
         (prose(random, 200).replace("ka", ""), "aa", False, "language:aa:128"),
         (prose(random, 200, "cc"), None, True, "script:CYRILLIC:128"),
         (prose(random, 200, "cc"), "rare", True, "script:CYRILLIC:128"),
-        (" ".join(map(str, range(200))), None, True, None),
-        (prose(random, 49), "aa", False, None),
-        (prose(random, 50), "aa", True, None),
+        (" ".join(map(str, range(200))), None, False, "default"),
+        (prose(random, 49), "aa", False, "language:aa:any"),
+        (prose(random, 50), "aa", True, "language:aa:any"),
         ((prose(random, 100) + " ") * 2, "aa", False, "language:aa:128"),
-        (None, None, False, None),
+        (None, None, False, "default"),
+        (prose(random, 3000, "cc"), "rare", True, "script:CYRILLIC:any"),
+        (emoji, "aa", False, "language:aa:any"),
+        (emoji, None, False, "default"),
     ]
     odd = [document(100 + n, text, language) for n, (text, language, _, _) in enumerate(cases)]
     flood = [document(200 + n, cases[0][0]) for n in range(150)]
@@ -79,6 +82,6 @@ def test_bands_follow_the_language_or_else_the_script(spark):
     docs = with_clashes(docs, "kept", "band", "id", "language").coalesce(1)
     rows = in_order(judge_quality(docs, {"piece": vocabulary_path(PIECE_MODEL)}))
     assert all(row.kept for row in rows[:91]) and rows[-1].base_failed
-    assert [(row.kept, row.band) for row in rows[91:100]] == [case[2:] for case in cases]
-    assert not any(row.kept for row in rows[100:])
+    assert [(row.kept, row.band) for row in rows[91:103]] == [case[2:] for case in cases]
+    assert not any(row.kept for row in rows[103:])
     assert "piece_fallback_share" in rows[92].out_of_band
