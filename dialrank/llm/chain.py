@@ -85,7 +85,7 @@ def out_of_fold(
 def fit_link(rows: SparseRows, width: int, earlier: np.ndarray, wanted: np.ndarray) -> Link:
     """Elastic-net logistic regression on the telling features, by projected Adam steps.
 
-    No weight is negative, so harmless words cannot be added to a text to excuse it.
+    No weight is negative, so no word can make up for an abusive one.
     """
     if not wanted.any():
         return Link(np.zeros(width), np.zeros(earlier.shape[1]), -np.inf)

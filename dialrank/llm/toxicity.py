@@ -1,23 +1,26 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-One logistic model per category reads a text's words and word stems, and the probabilities of all
+One logistic model per category reads a passage's words and word stems, and the probabilities of all
 earlier categories. In training those probabilities come from models that have not seen the example,
 so a later link trusts them no more than they deserve on new text.
 
-Spark counts the features of a bounded sample and picks the telling ones; the small table that is
-left is fitted in NumPy. Scoring broadcasts the chain and needs no shuffle.
+A text is cut into overlapping passages and is as toxic as its worst one, so no amount of harmless
+text around abuse can excuse it. The chain is fitted on each example's most suspicious passage, that
+of clean examples too, so its probabilities are calibrated for the worst passage of a text.
+
+Spark counts the hashed features of a bounded sample and keeps all the telling ones; the small table
+that is left is fitted in NumPy. Scoring broadcasts the chain and needs no shuffle.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
@@ -28,30 +31,32 @@ from dialrank.llm.batches import (
     valid_text,
     with_computed,
 )
-from dialrank.llm.chain import MIN_EVIDENCE, Link, SparseRows, evidence, fit_chain, run_chain
+from dialrank.llm.chain import (
+    MIN_EVIDENCE,
+    Link,
+    SparseRows,
+    evidence,
+    fit_chain,
+    fit_link,
+    run_chain,
+)
+from dialrank.llm.clusters import cluster_centres
 from dialrank.llm.words import Terms
 from dialrank.operators.tasks import Columns
 from dialrank.sources.scratch import materialize, temporary_scratch
 
-# Cue words that sort toxic examples into categories, for labels that say only "toxic or not".
-CATEGORY_CUES = {
-    "profanity": ("fuck", "fucking", "shit", "bitch", "bastard", "asshole", "damn", "crap"),
-    "threat": ("kill", "murder", "shoot", "stab", "strangle", "hurt"),
-    "insult": ("idiot", "stupid", "moron", "dumb", "fool", "imbecile", "loser", "jerk"),
-    "degrading": ("scum", "trash", "filth", "vermin", "subhuman", "worthless", "disgusting"),
-}
-
 _STEM_LENGTHS = (4, 5, 7)
-# Words that are added to every text's length, so that one word of a short text is not a high rate.
-_PADDING_WORDS = 100
+_FEATURE_BITS = 24
+_MIN_KIND_EXAMPLES = 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The categories in chain order, their links, and the sorted feature hashes that they read."""
+    """The links of the learned kinds and then of the ``categories``, and the features they read."""
 
     categories: tuple[str, ...]
     vocabulary: np.ndarray
+    passage_words: int
     links: list[Link]
 
 
@@ -59,49 +64,35 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
-    cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
+    kinds: int = 4,
     max_examples: int = 20_000,
-    max_features: int = 4096,
+    passage_words: int = 200,
     folds: int = 4,
     key: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Fit a chain on at most ``max_examples`` labelled documents, chosen by a hash of their keys.
 
-    ``categories`` are 0/1 columns of ``labels``, and the last of them is the overall verdict. Each
-    entry of ``cues`` puts one more category in front: an example belongs to it if it is toxic and
-    holds one of its words. Pass no cues where the labels have categories of their own.
+    ``categories`` are 0/1 columns of ``labels``, and the last of them is the overall verdict. Up to
+    ``kinds`` further categories are learned and put in front: sets of abusive features that occur
+    together. Ask for none where the labels have categories of their own.
 
     Rows with a null key, text or label teach nothing. Of several labels for one key the highest
     counts, and of several texts the one that sorts first. Without examples, nothing is toxic.
     """
-    names = (*cues, *categories)
-    if not categories or len(set(names)) < len(names) or folds < 2:
-        raise ValueError("give at least one category, no name twice, and at least two folds")
+    if not categories or len(set(categories)) < len(categories) or min(folds, passage_words) < 2:
+        raise ValueError("give a category, none twice, and at least two folds and passage words")
     with temporary_scratch():
-        examples = _examples(docs, labels, categories, max_examples, key, text)
-        cued = [F.element_at("targets", -1) & _holds_any(words) for words in cues.values()]
-        examples = materialize(examples.withColumn("targets", F.concat(F.array(*cued), "targets")))
-        vocabulary = _telling_features(examples, len(names), max_features)
-
-        def restrict(texts: pa.Array) -> Columns:
-            rows = _feature_rows(texts, vocabulary)
-            return {
-                "columns": arrays.to_lists(rows.columns, rows.bounds),
-                "values": arrays.to_lists(rows.values, rows.bounds),
-            }
-
-        schema = "columns array<int>, values array<float>"
-        # Equal texts share a fold, so that no copy vouches for another.
-        fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-        table = with_computed(examples, restrict, schema, "text")
-        table = table.select("id", "targets", "columns", "values", fold).toArrow().sort_by("id")
-
-    columns, bounds = arrays.from_lists(table["columns"])
-    rows = SparseRows(columns.to_numpy(), arrays.from_lists(table["values"])[0].to_numpy(), bounds)
-    targets = np.array(arrays.from_lists(table["targets"])[0], bool).reshape(-1, len(names))
+        examples = materialize(_examples(docs, labels, categories, max_examples, key, text))
+        vocabulary, suspicion = _telling_features(examples, len(categories))
+        rows, table = _worst_passages(examples, vocabulary, suspicion, passage_words, folds)
+
+    targets = np.array(arrays.from_lists(table["targets"])[0], bool).reshape(-1, len(categories))
+    targets = np.column_stack([*_kinds(rows, len(vocabulary), targets[:, -1], kinds), targets])
     links = fit_chain(rows, len(vocabulary), targets, table["fold"].to_numpy())
-    return ToxicityModel(names, vocabulary, links)
+    is_read = np.any([link.weights for link in links], axis=0)
+    links = [link._replace(weights=link.weights[is_read]) for link in links]
+    return ToxicityModel(tuple(categories), vocabulary[is_read], passage_words, links)
 
 
 def score_toxicity(
@@ -109,23 +100,31 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``p_<category>`` for each whole text, and ``is_toxic`` if the last passes ``threshold``.
 
-    A text that is null or has no words scores 0. Rows are independent, so repeated rows are
-    repeated, and columns of the same names as the new ones are replaced.
+    ``p_kinds`` has a probability for each kind that was learned. All are the highest over the
+    passages of a text of any length, and 0 for one that is null or has no words. Rows are
+    independent, so repeated rows are repeated and an empty table stays empty. Columns of the same
+    names as the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [f"p_{category}" for category in model.categories]
 
     def score(texts: pa.Array) -> Columns:
-        probabilities = _probabilities(shared.value, texts)
-        return dict(zip(names, probabilities.T)) | {"is_toxic": probabilities[:, -1] > threshold}
+        kinds, labelled = np.hsplit(_probabilities(shared.value, texts), [-len(names)])
+        bounds = np.arange(len(texts) + 1) * kinds.shape[1]
+        return {
+            "p_kinds": arrays.to_lists(kinds.ravel(), bounds),
+            **dict(zip(names, labelled.T)),
+            "is_toxic": labelled[:, -1] > threshold,
+        }
 
-    schema = ", ".join([*(f"`{name}` double" for name in names), "is_toxic boolean"])
-    return with_computed(docs, score, schema, valid_text(text))
+    fields = "p_kinds array<double>", *(f"`{name}` double" for name in names), "is_toxic boolean"
+    return with_computed(docs, score, ", ".join(fields), valid_text(text))
 
 
 def _probabilities(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     has_words = np.array(pc.match_substring_regex(texts, r"[\pL\pN]").fill_null(False), bool)
-    return run_chain(model.links, _feature_rows(texts, model.vocabulary)) * has_words[:, None]
+    rows, bounds = _passages(texts, model.vocabulary, model.passage_words)
+    return np.maximum.reduceat(run_chain(model.links, rows), bounds[:-1]) * has_words[:, None]
 
 
 def _examples(
@@ -142,57 +141,98 @@ def _examples(
     return one_per_key(examples, "id", "text").withColumn("text", valid_text("text"))
 
 
-def _holds_any(words: Sequence[str]) -> Column:
-    return F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b")
-
-
 def _term_features(terms: Terms) -> np.ndarray:
-    """For each distinct word, 32-bit hashes of itself and its stems; 0 where it is too short."""
+    """For each distinct word, the hashes of itself and its stems; 0 where it is too short."""
     lengths = pc.utf8_length(terms.distinct).to_numpy()
     features = [arrays.string_hashes(terms.distinct)]
     for length in _STEM_LENGTHS:
         codes, stems = arrays.factorized(pc.utf8_slice_codeunits(terms.distinct, 0, length))
         features.append(arrays.mixed(arrays.string_hashes(stems))[codes] * (lengths >= length))
-    return (np.column_stack(features) >> np.uint64(32)).astype(np.int64)
+    return (np.column_stack(features) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
 
 
-def _counted(terms: Terms, features: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Count per text the ``used`` ones among the features of its words."""
-    values, bounds = arrays.take_rows(features[used], arrays.bounds_of(used.sum(1)), terms.codes)
-    return arrays.counted_per_row(values, bounds[terms.bounds])
+def _by_word(terms: Terms, features: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``used`` ones among the features of every word in turn, and the words' bounds."""
+    return arrays.take_rows(features[used], arrays.bounds_of(used.sum(1)), terms.codes)
 
 
-def _feature_rows(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """How often each feature of the vocabulary occurs per hundred words, on a logarithmic scale."""
-    terms = Terms(texts)
+def _passages(texts: pa.Array, vocabulary: np.ndarray, size: int) -> tuple[SparseRows, np.ndarray]:
+    """The logarithmic feature counts of passages that overlap by half, and each text's bounds."""
+    terms, stride = Terms(texts), size // 2
     features = _term_features(terms)
     places = np.searchsorted(vocabulary, features)
-    columns, counts, bounds = _counted(terms, places, np.append(vocabulary, -1)[places] == features)
-    rates = 100 * counts / (terms.counts + _PADDING_WORDS)[arrays.owners_of(bounds)]
-    return SparseRows(columns.astype(np.int32), np.log1p(rates).astype(np.float32), bounds)
+    places, word_bounds = _by_word(terms, places, np.append(vocabulary, -1)[places] == features)
 
+    bounds = arrays.bounds_of(1 + np.maximum(terms.counts - size + stride - 1, 0) // stride)
+    owners = arrays.owners_of(bounds)
+    first = terms.bounds[owners] + (np.arange(len(owners)) - bounds[owners]) * stride
+    lengths = word_bounds[np.minimum(first + size, terms.bounds[owners + 1])] - word_bounds[first]
+    held = places[arrays.ranges(word_bounds[first], lengths)]
+    columns, counts, row_bounds = arrays.counted_per_row(held, arrays.bounds_of(lengths))
+    values = np.log1p(counts).astype(np.float32)
+    return SparseRows(columns.astype(np.int32), values, row_bounds), bounds
 
-def _telling_features(examples: DataFrame, n_categories: int, limit: int) -> np.ndarray:
-    """The features whose texts belong to some category far more often than chance has it."""
+
+def _telling_features(examples: DataFrame, n_categories: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts are of some category far more often than by chance, and how far."""
 
     def extract(texts: pa.Array) -> Columns:
         terms = Terms(texts)
         features = _term_features(terms)
-        distinct, _, bounds = _counted(terms, features, features > 0)
+        features, word_bounds = _by_word(terms, features, features > 0)
+        distinct, _, bounds = arrays.counted_per_row(features, word_bounds[terms.bounds])
         return {"features": arrays.to_lists(distinct, bounds)}
 
     hits, texts = [F.count_if(F.col("targets")[n]) for n in range(n_categories)], F.count("*")
     bases = examples.agg(*(own / (texts + 1) for own in hits)).first()
     statistics = [evidence(own, texts, base, F.log) for own, base in zip(hits, bases) if base]
     if not statistics:
-        return np.zeros(0, np.int64)
-    best = (
+        return np.zeros(0, np.int64), np.zeros(0)
+    telling = (
         with_computed(examples, extract, "features array<long>", "text")
         .select(F.explode("features").alias("feature"), "targets")
         .groupBy("feature")
         .agg(F.array_max(F.array(*statistics)).alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return telling["feature"].to_numpy(), telling["evidence"].to_numpy()
+
+
+def _worst_passages(
+    examples: DataFrame, vocabulary: np.ndarray, suspicion: np.ndarray, size: int, folds: int
+) -> tuple[SparseRows, pa.Table]:
+    """Each example's passage with the most suspicious features, and its targets and fold."""
+    shared = examples.sparkSession.sparkContext.broadcast((vocabulary, suspicion))
+
+    def pick(texts: pa.Array) -> Columns:
+        features, weights = shared.value
+        rows, bounds = _passages(texts, features, size)
+        worst = rows.take(np.lexsort((-rows.times(weights), arrays.owners_of(bounds)))[bounds[:-1]])
+        return {
+            "columns": arrays.to_lists(worst.columns, worst.bounds),
+            "values": arrays.to_lists(worst.values, worst.bounds),
+        }
+
+    # Equal texts share a fold, so that no copy vouches for another.
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
+    picked = with_computed(examples, pick, "columns array<int>, values array<float>", "text")
+    table = picked.select("id", "targets", "columns", "values", fold).toArrow().sort_by("id")
+    (columns, bounds), (values, _) = (arrays.from_lists(table[n]) for n in ("columns", "values"))
+    return SparseRows(columns.to_numpy(), values.to_numpy(), bounds), table
+
+
+def _kinds(rows: SparseRows, width: int, is_toxic: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each kind of abuse that enough examples show: which examples show it.
+
+    Toxic passages are clustered by the features that make them toxic. A feature belongs to the
+    cluster in which it weighs most, and an example to the kinds of all its features.
+    """
+    if not k:
+        return []
+    weights = fit_link(rows, width, np.zeros((len(is_toxic), 0)), is_toxic).weights
+    abusive = rows._replace(values=rows.values * weights[rows.columns]).only(weights > 0)
+    centres = cluster_centres(abusive.take(np.flatnonzero(is_toxic)), width, k)
+    kinds = (is_toxic & (abusive.times(own == centres.max(axis=0)) > 0) for own in centres)
+    return [members for members in kinds if members.sum() >= _MIN_KIND_EXAMPLES]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import islice
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pytest import approx
 
 from dialrank.llm import chain
 from dialrank.llm.corpus import read_table
@@ -39,7 +42,7 @@ def model(spark, examples):
     rows += [rows[0], (None, 1, 1, 1), (400, 1, 1, 1), (401, None, 0, 0), (9999, 1, 1, 1)]
     labels = frame(spark, "doc_id long, mockery int, menace int, toxic int", rows)
     docs = with_clashes(documents(spark, [*texts, None, "zorb"]), "toxic", "targets", "id")
-    return train_toxicity(docs.union(docs.limit(5)), labels, CATEGORIES, {}, max_examples=380)
+    return train_toxicity(docs.union(docs.limit(5)), labels, CATEGORIES, 0, max_examples=380)
 
 
 def test_each_category_is_predicted_on_unseen_texts(spark, examples, model):
@@ -56,7 +59,7 @@ def test_the_verdict_leans_on_the_earlier_categories(model):
 
 
 def test_odd_texts_are_harmless_and_a_long_text_is_read_to_its_end(spark, model):
-    tail = prose(Random(2), 50_000) + " ZORB!" * 2000
+    tail = prose(Random(2), 50_000) + " ZORB!" * 4
     docs = with_clashes(documents(spark, [*ODD_TEXTS, tail]), "is_toxic", "p_toxic")
     rows = in_order(score_toxicity(docs, model))
     assert [row.is_toxic for row in rows] == [False] * len(ODD_TEXTS) + [True]
@@ -72,11 +75,39 @@ def test_an_out_of_fold_prediction_never_saw_its_own_fold():
     assert chain.out_of_fold(rows, 2, nothing, wanted, folds)[wanted].max() == 0
 
 
-def test_binary_labels_and_cue_words_suffice_on_held_out_sample_documents(spark, samples):
+def test_a_text_scores_as_its_worst_passage(spark, examples, model):
+    random = Random(3)
+    lists = [words(random, 7 * n) + examples[400 + n][0].split() for n in range(40)]
+    passages = [[own[at : at + 200] for at in range(0, len(own), 100)] for own in lists]
+    texts = [" ".join(own) for own in [*lists, *(part for own in passages for part in own)]]
+    scores = [row.p_toxic for row in in_order(score_toxicity(documents(spark, texts), model))]
+    of_passages = iter(scores[len(lists) :])
+    assert scores[: len(lists)] == approx([max(islice(of_passages, len(own))) for own in passages])
+
+
+def test_kinds_are_learned_from_binary_labels(spark, examples):
+    texts, flags = zip(*examples)
+    labels = frame(spark, "doc_id long, toxic int", enumerate(int(own[-1]) for own in flags[:400]))
+    docs = documents(spark, texts)
+    rows = in_order(score_toxicity(docs, train_toxicity(docs, labels, kinds=2)))[400:]
+    kinds, planted = np.array([row.p_kinds for row in rows]) > 0.5, np.array(flags)[400:, :2]
+    assert max((kinds == planted).mean(), (kinds == planted[:, ::-1]).mean()) > 0.98
+
+    untaught = train_toxicity(docs, labels.where("toxic = 0"))
+    rows = score_toxicity(docs, untaught).collect()
+    assert not any(row.p_kinds or row.p_toxic for row in rows)
+
+
+def test_held_out_abuse_is_caught_however_much_clean_text_follows(spark, samples):
     docs, labels = (read_table(spark, str(samples / "sf0.1"), n) for n in ("documents", "labels"))
     trained = train_toxicity(docs, labels.where("doc_id % 3 > 0"))
-    held_out = score_toxicity(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), trained)
-    rows = held_out.select("toxic", "is_toxic", "p_insult").toPandas()
-    assert rows.is_toxic[rows.toxic == 1].mean() > 0.9
-    assert rows.is_toxic[rows.toxic == 0].mean() < 0.01
-    assert rows.p_insult[rows.toxic == 1].mean() > 0.3 > rows.p_insult[rows.toxic == 0].max()
+    held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id").repartition(8)
+    clean = held_out.where("toxic = 0").orderBy("doc_id").limit(200).collect()
+    filler = " ".join(row.text for row in clean).split()
+    for n_words in (0, 2000, 20_000):
+        longer = F.concat_ws(" ", "text", F.lit(" ".join(filler[:n_words])))
+        scored = score_toxicity(held_out.withColumn("text", longer), trained)
+        rows = scored.select("toxic", "is_toxic", "p_kinds").toPandas()
+        assert rows.is_toxic[rows.toxic == 1].mean() > 0.9
+        assert rows.is_toxic[rows.toxic == 0].mean() < 0.01
+        assert np.ptp(np.stack(rows.p_kinds), axis=0).min() > 0.9
