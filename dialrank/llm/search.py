@@ -1,25 +1,37 @@
 """Exact top-k search by inner product, term at a time.
 
 Vectors are sparse: a column ``terms`` of distinct integers and a column ``weights`` as long. The
-corpus is hashed into shards and the queries into blocks, and each task scores one block against one
-shard. Neither side has to fit a machine, and only ``k`` rows per query leave a task.
+corpus is cut into shards, whose postings are built and stored once. The queries are cut into blocks
+of a bounded number of bytes, and each block is broadcast to a scan of those postings. Neither side
+has to fit a machine, the corpus is not shuffled again for any block, and only ``k`` rows per query
+leave a task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dialrank.llm import arrays
-from dialrank.operators.groups import top_per_group
+from dialrank.llm.batches import map_slices
+from dialrank.operators.groups import top_per_group, with_running_totals
 from dialrank.operators.tasks import Columns, map_groups
+from dialrank.sources.scratch import materialize, scratch_folder, temporary_scratch
+from dialrank.sources.tables import SlicedTable
+
+_Postings = dict[int, tuple[np.ndarray, np.ndarray]]
+
+_BYTES_PER_ENTRY = 16
+# Just under 2**63, which leaves room for the rounding of the bound that is held against it.
+_LARGEST_SCORE = 9.2e18
 
 
 def quantized(
@@ -43,37 +55,40 @@ def top_k_search(
     k: int = 5,
     key: str = "vec_id",
     exclude_self: bool = True,
-    shard_rows: int = 8192,
-    block_rows: int = 2048,
+    shard_bytes: int = 8 << 20,
+    block_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Each ``query_id`` with its ``k`` best rows of the corpus: ``rank``, ``key`` and ``score``.
 
     Every row is a candidate, also one that shares no term and scores 0, but with ``exclude_self``
     not the query's own. Ties go to the smaller key, an integer. Integer weights give exact 64-bit
-    scores, which wrap around beyond that range, and other weights give doubles.
+    scores, and the search fails if a score could pass that range. Other weights give doubles.
 
     Rows take no part if they hold a null or non-finite value, or lists of unequal length. Of rows
-    that share a key, the vector that sorts first is used. Other columns are ignored.
+    that share a key, the vector that sorts first is used. Other columns are ignored, and if either
+    table is empty there are no rows. A shard or block passes its size by one vector at most.
     """
-    if min(k, shard_rows, block_rows) < 1:
-        raise ValueError("k, shard_rows and block_rows must be positive")
+    if min(k, shard_bytes, block_bytes) < 1:
+        raise ValueError("k, shard_bytes and block_bytes must be positive")
     types = [side.schema["weights"].dataType.elementType for side in (queries, corpus)]
     number = "long" if all(isinstance(own, IntegralType) for own in types) else "double"
-    blocks, shards = queries.count() // block_rows + 1, corpus.count() // shard_rows + 1
-    queries, corpus = (_vectors(side, key, number) for side in (queries, corpus))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1)))
-        part = F.pmod(F.xxhash64("id"), F.lit(n_own))
-        return rows.select("*", part.alias(own), every.alias(other))
-
-    asking = dealt(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
-    listed = dealt(corpus, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
-    search = partial(_search_tile, k=k, exclude_self=exclude_self)
-    schema = f"query_id long, id long, score {number}"
-    best = map_groups(asking.unionByName(listed), ["block", "shard"], search, schema)
-    merged = top_per_group(best, ["query_id"], [F.desc("score"), "id"], k, "rank")
-    return merged.select("query_id", "rank", F.col("id").alias(key), "score")
+    spark, schema = corpus.sparkSession, f"query_id long, id long, score {number}"
+    found = scratch_folder(spark, "nearest")
+
+    with temporary_scratch():
+        index = _stored_postings(_in_parts(_vectors(corpus, key, number), shard_bytes), number)
+        asking = _in_parts(_vectors(queries, key, number), block_bytes)
+        blocks = SlicedTable(spark, scratch_folder(spark, "queries"), asking.schema, "part")
+        blocks.replace_all(asking)
+        for part in blocks.stored_slices() or [None]:
+            block = spark.sparkContext.broadcast(blocks.read([part]).toArrow())
+            search = partial(_search_shards, block, k, exclude_self)
+            best = map_slices(index, search, schema)
+            merged = top_per_group(best, ["query_id"], [F.desc("score"), "id"], k, "rank")
+            merged.write.mode("append").parquet(found)
+            block.destroy()
+    ranked = spark.read.schema(f"{schema}, rank int").parquet(found)
+    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
 def _is_finite(value: Column) -> Column:
@@ -95,6 +110,13 @@ def _vectors(rows: DataFrame, key: str, number: str) -> DataFrame:
     return unique.select("id", "vector.*")
 
 
+def _in_parts(vectors: DataFrame, part_bytes: int) -> DataFrame:
+    """Number consecutive ``part``s of that many bytes, counting one entry more for each id."""
+    sized = materialize(vectors.withColumn("bytes", (F.size("terms") + 1) * _BYTES_PER_ENTRY))
+    placed = with_running_totals(sized.withColumn("all", F.lit(0)), ["all"], ["id"], ["bytes"])
+    return placed.selectExpr(*vectors.columns, f"(running_bytes - 1) div {part_bytes:d} AS part")
+
+
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and weight of every entry that is not zero."""
     terms, bounds = arrays.from_lists(vectors["terms"])
@@ -103,35 +125,72 @@ def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return arrays.owners_of(bounds)[used], terms.to_numpy()[used], weights[used]
 
 
-def _postings(shard: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each term, the rows that have it and their weights."""
-    rows, terms, weights = _entries(shard)
-    order = np.argsort(terms, kind="stable")
-    distinct, starts = np.unique(terms[order], return_index=True)
-    lists = np.split(order, starts[1:])
-    return {term: (rows[own], weights[own]) for term, own in zip(distinct.tolist(), lists)}
-
-
-def _search_tile(tile: pa.Table, k: int, exclude_self: bool) -> Columns:
-    block = tile.filter(tile["is_query"])
-    shard = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
-    ids, postings = shard["id"].to_numpy(), _postings(shard)
-    owners, terms, weights = _entries(block)
-    bounds = np.searchsorted(owners, np.arange(len(block) + 1))
-
-    found = {"query_id": [], "id": [], "score": []}
-    for query_id, (start, stop) in zip(block["id"].to_pylist(), pairwise(bounds)):
-        scores = np.zeros(len(ids), weights.dtype)
-        for term, weight in zip(terms[start:stop].tolist(), weights[start:stop]):
-            if term in postings:
-                rows, values = postings[term]
-                np.add.at(scores, rows, values * weight)
-        best = _highest(scores, k + 1)
-        best = (best[ids[best] != query_id] if exclude_self else best)[:k]
-        found["query_id"] += [query_id] * len(best)
-        found["id"] += ids[best].tolist()
-        found["score"] += scores[best].tolist()
-    return found
+def _stored_postings(shards: DataFrame, number: str) -> DataFrame:
+    """A row per shard: its ``ids``, and for each of its ``terms`` the rows and their weights."""
+
+    def invert(shard: pa.Table) -> Columns:
+        shard = shard.sort_by("id")
+        rows, terms, weights = _entries(shard)
+        order = np.argsort(terms, kind="stable")
+        distinct, counts = np.unique(terms, return_counts=True)
+        lists = rows[order], weights[order], distinct, counts, shard["id"].to_numpy()
+        return {name: [values] for name, values in zip(kinds, lists)}
+
+    kinds = {"rows": "long", "weights": number, "terms": "long", "counts": "long", "ids": "long"}
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
+    path = scratch_folder(shards.sparkSession, "postings")
+    # Parquet buffers rows by their number, so rows as large as these each get a file.
+    map_groups(shards, ["part"], invert, schema).write.option("maxRecordsPerFile", 1).parquet(path)
+    return shards.sparkSession.read.schema(schema).parquet(path)
+
+
+def _search_shards(
+    block: Broadcast[pa.Table], k: int, exclude_self: bool, *shards: pa.Array
+) -> Iterator[Columns]:
+    owners, terms, weights = _entries(block.value)
+    query_ids = block.value["id"].to_pylist()
+    bounds = np.searchsorted(owners, np.arange(len(query_ids) + 1))
+    for shard in zip(*shards):
+        rows, values, distinct, counts, ids = (cell.values.to_numpy() for cell in shard)
+        spans = pairwise(arrays.bounds_of(counts).tolist())
+        postings = {t: (rows[a:b], values[a:b]) for t, (a, b) in zip(distinct.tolist(), spans)}
+        largest = np.abs(values.astype(np.float64)).max(initial=0)
+
+        found = {"query_id": [], "id": [], "score": []}
+        for query_id, (start, stop) in zip(query_ids, pairwise(bounds)):
+            query = terms[start:stop].tolist(), weights[start:stop]
+            is_candidate = ids != query_id if exclude_self else np.ones(len(ids), bool)
+            if weights.dtype.kind == "i":
+                _refuse_overflow(postings, *query, largest, is_candidate)
+            scores = _accumulated(postings, *query, len(ids))
+            best = _highest(scores, k + 1)
+            best = best[is_candidate[best]][:k]
+            found["query_id"] += [query_id] * len(best)
+            found["id"] += ids[best].tolist()
+            found["score"] += scores[best].tolist()
+        yield found
+
+
+def _accumulated(postings: _Postings, terms: list[int], weights: np.ndarray, n: int) -> np.ndarray:
+    """Scatter each term's weighted postings into a dense array of ``n`` scores."""
+    scores = np.zeros(n, weights.dtype)
+    for term, weight in zip(terms, weights):
+        if term in postings:
+            rows, values = postings[term]
+            np.add.at(scores, rows, values * weight)
+    return scores
+
+
+def _refuse_overflow(
+    postings: _Postings, terms: list[int], weights: np.ndarray, largest: float, wanted: np.ndarray
+) -> None:
+    """Fail if the sizes of the products for any ``wanted`` row add up to more than 64 bits hold."""
+    sizes = np.abs(weights.astype(np.float64))
+    if sizes.sum() * largest < _LARGEST_SCORE:
+        return
+    absolute = {t: (postings[t][0], np.abs(postings[t][1] * 1.0)) for t in terms if t in postings}
+    if _accumulated(absolute, terms, sizes, len(wanted))[wanted].max(initial=0) >= _LARGEST_SCORE:
+        raise OverflowError("a score does not fit 64 bits; use a smaller scale, or real weights")
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:

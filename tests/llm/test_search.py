@@ -6,16 +6,17 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from dialrank.definitions import definition
-from dialrank.llm import queries
-from dialrank.llm.search import top_k_search
+from dialrank.llm import queries, search
+from dialrank.llm.search import quantized, top_k_search
 from tests.llm.support import run_sql, with_clashes
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, plan_of, values
 
 
 @pytest.mark.parametrize(("number", "exclude_self"), [("int", True), ("double", False)])
-def test_sparse_search_over_many_tiles_matches_brute_force(spark, number, exclude_self):
+def test_sparse_search_over_many_shards_matches_brute_force(spark, number, exclude_self):
     random, unit = Random(1), 1 if number == "int" else 0.5
     vectors = {
         key: {term: unit * random.randint(-2, 2) for term in random.sample(range(12), key % 5)}
@@ -25,7 +26,8 @@ def test_sparse_search_over_many_tiles_matches_brute_force(spark, number, exclud
     rows += [rows[13], (None, [1], [9]), (200, None, None), (204, [1], [None]), (208, [1, 2], [9])]
     corpus = frame(spark, f"vec_id long, terms array<int>, weights array<{number}>", rows)
     corpus = with_clashes(corpus, "score", "id", "shard")
-    found = top_k_search(corpus.where("vec_id % 4 = 0"), corpus, 7, "vec_id", exclude_self, 25, 10)
+    asking = corpus.where("vec_id % 4 = 0")
+    found = top_k_search(asking, corpus, 7, "vec_id", exclude_self, 999, block_bytes=600)
 
     expected = []
     for key in range(-8, 110, 4):
@@ -54,3 +56,26 @@ def test_odd_embeddings_match_the_definition(spark, tmp_path, size):
 def test_sample_embeddings_match_the_definition(spark, samples):
     expected = run_sql(samples / "sf0.01", "embeddings", definition("nearest_embeddings"))
     assert_same_rows(queries.nearest_embeddings(spark, str(samples / "sf0.01")).toArrow(), expected)
+
+
+def test_every_block_scans_the_same_stored_postings(spark, monkeypatch):
+    scans, scan = [], search.map_slices
+
+    def note_and_scan(index, *arguments):
+        scans.append(plan_of(index))
+        return scan(index, *arguments)
+
+    monkeypatch.setattr(search, "map_slices", note_and_scan)
+    vectors = quantized(spark.range(6).selectExpr("id AS vec_id", "array(id, 1) AS embedding"))
+    assert top_k_search(vectors, vectors, k=2, block_bytes=96).count() == 12
+    assert len(scans) == 3 and len(set(scans)) == 1 and "Exchange" not in scans[0]
+
+
+def test_a_score_beyond_64_bits_is_refused(spark):
+    def best_scores(*components):
+        rows = frame(spark, "vec_id long, embedding array<float>", enumerate(zip(components)))
+        return values(top_k_search(quantized(rows), quantized(rows), k=1), "score")
+
+    assert best_scores(1.5e7, 1.0) == [(15_000_000 * 256 * 256,)] * 2
+    with pytest.raises(PythonException, match="does not fit 64 bits"):
+        best_scores(1.5e7, 1.5e7)
