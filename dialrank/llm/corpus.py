@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dialrank.llm.mixing import draw_mix, plan_mix
+from dialrank.llm.mixing import Within, draw_mix, plan_mix
+from dialrank.llm.topics import fit_topics, with_size_and_topic
 from dialrank.llm.toxicity import ToxicityModel, train_toxicity
+from dialrank.sources.scratch import materialize
 
 # Exponents for the present shares: large sources, languages and topics give way to small ones.
-MIX_TARGETS = {"source": 0.7, "lang": 0.7, "topic": 0.7}
+MIX_TARGETS = {"source": 0.7, "lang": 0.7, "topic": Within("lang", 0.7)}
 MIX_BUDGET_SHARE = 0.6
 
 
@@ -22,6 +25,14 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return train_toxicity(*(read_table(spark, folder, name) for name in ("documents", "labels")))
 
 
-def standard_mix(described: DataFrame) -> DataFrame:
-    """Documents that have ``n_tokens`` and a ``topic``, drawn to the standard targets."""
-    return draw_mix(described, plan_mix(described, MIX_TARGETS, MIX_BUDGET_SHARE))
+def standard_mix(docs: DataFrame, piece_model: str) -> DataFrame:
+    """The documents without ``text``, drawn to the standard targets in that model's tokens.
+
+    Each text is parsed once, and the other columns are stored with its size and topic. Every row
+    also gets the plan's ``largest_miss``.
+    """
+    described = with_size_and_topic(docs, fit_topics(docs), piece_model)
+    described = materialize(described.withColumn("text", F.xxhash64("text")))
+    plan = plan_mix(described, MIX_TARGETS, MIX_BUDGET_SHARE)
+    drawn = draw_mix(described, plan).drop("text")
+    return drawn.withColumn("largest_miss", F.lit(plan.largest_miss))

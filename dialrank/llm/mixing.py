@@ -2,163 +2,208 @@
 
 Spark sums the tokens of every combination of levels, a cell. Iterative proportional fitting then
 finds a factor for each level, such that keeping a cell's documents with the product of its factors
-as probability meets all targets together. Only the cells leave the executors, and only their
-probabilities come back, so documents are never shuffled and the size of a source does not matter.
+as probability meets all targets together. Only the cells are raked, so documents are not shuffled
+for it and the size of a source does not matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialrank.llm import arrays
-from dialrank.llm.batches import spare_name, uniform, valid_text, with_computed
-from dialrank.llm.words import Terms
-from dialrank.operators.tasks import Columns
+from dialrank.functions.measures import zero_if_null
+from dialrank.llm.batches import spare_name, uniform
+from dialrank.operators.joins import join_null_safe, stack
+from dialrank.sources.scratch import materialize, materialize_outcome
 
-# A weight for each level, as text; or an exponent for the levels' present shares, where 1 keeps
-# them as they are and 0 makes them equal.
-Target = Mapping[str | None, float] | float
+State = TypeVar("State")
+
+_log = logging.getLogger(__name__)
 
-_MAX_SWEEPS = 500
 _TOLERANCE = 1e-9
+# Targets count as out of reach once a sweep moves less than this share of what is still missed.
+_LEAST_PROGRESS = 1e-4
 _MAX_FACTOR = 1e100
 
 
+class Within(NamedTuple):
+    """Share out each level of the earlier target ``column``, which this one's levels divide up."""
+
+    column: str
+    exponent: float
+
+
+# A weight for each level, as text; or an exponent for the levels' present shares, where 1 keeps
+# them as they are and 0 makes them equal.
+Target = Mapping[str | None, float] | float | Within
+
+
 @dataclass(frozen=True)
 class MixPlan:
-    """The cells with their ``levels``, ``tokens`` and ``probabilities``.
+    """The ``cells``: ``level_<n>`` for the nth of the ``columns``, and a ``probability``.
 
     ``largest_miss`` is the widest gap between a level's expected and wanted tokens, as a share of
     the budget. It is about 0 unless the targets ask for more of something than there is.
     """
 
-    levels: Mapping[str, list[str | None]]
-    tokens: np.ndarray
-    probabilities: np.ndarray
+    columns: Sequence[str]
+    cells: DataFrame
     largest_miss: float
 
 
-def with_size_and_topic(docs: DataFrame, topics: int = 8, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, counted as words, and a ``topic``, for corpora that come without them.
-
-    The topic is the nearest of some fixed random directions to the document's set of words, so
-    texts of similar vocabulary tend to share it. A text that is null or has no words has 0 tokens
-    and a null topic. Columns of the same names are replaced.
-    """
-
-    def describe(texts: pa.Array) -> Columns:
-        terms = Terms(texts)
-        codes, _, bounds = arrays.counted_per_row(terms.codes, terms.bounds)
-        seeds = arrays.string_hashes(terms.distinct)[:, None] + np.arange(topics, dtype=np.uint64)
-        directions = arrays.mixed(seeds).astype(np.int16)
-        nearest = arrays.row_sums(directions[codes], bounds).argmax(axis=1)
-        return {
-            "n_tokens": terms.counts,
-            "topic": pa.array(nearest, pa.int32(), mask=terms.counts == 0),
-        }
-
-    return with_computed(docs, describe, "n_tokens long, topic int", valid_text(text))
-
-
 def plan_mix(
     docs: DataFrame,
     targets: Mapping[str, Target],
     budget_share: float = 0.5,
     tokens: str = "n_tokens",
-    max_cells: int = 1_000_000,
+    max_local_cells: int = 1_000_000,
 ) -> MixPlan:
     """Rake the tokens of all documents to the ``targets``, which are given by column name.
 
     The mix is to hold ``budget_share`` of all tokens. Null is a level like any other. A level that
     given weights leave out gets nothing, and the weight of one that the corpus lacks goes to the
-    others. Token counts that are null or negative count as 0. No document is repeated, so a level
-    that is too small for its target is taken whole, and ``largest_miss`` says by how much.
+    others. Token counts that are null or negative count as 0, repeated rows count each time, and an
+    empty table gives no cells. No document is repeated, so a level that is too small for its target
+    is taken whole. Raking ends when the targets are met or come no closer; a miss is logged.
 
-    A corpus with more than ``max_cells`` combinations of levels is refused; pool rare ones first.
+    Up to ``max_local_cells`` cells are raked in memory and broadcast. More are raked by Spark, to
+    the same result.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("give at least one target, and a budget share above 0 and at most 1")
-    size = F.sum(F.greatest(F.col(tokens).cast("long"), F.lit(0)))
-    summed = docs.groupBy(*(F.col(column).cast("string") for column in targets)).agg(size)
-    summed = summed.toDF(*map(str, range(len(targets))), "tokens")
-    cells = summed.limit(max_cells + 1).toArrow()
-    if len(cells) > max_cells:
-        raise ValueError(f"more than {max_cells} combinations of {', '.join(targets)}")
-    cells = cells.sort_by([(name, "ascending") for name in cells.column_names])
-
-    levels = {column: own.to_pylist() for column, own in zip(targets, cells.columns)}
-    sizes = cells["tokens"].to_numpy().astype(np.float64)
-    budget = budget_share * sizes.sum()
-    margins = [_margin(levels[column], sizes, target, budget) for column, target in targets.items()]
-    probabilities, miss = _raked(sizes, margins)
-    return MixPlan(levels, sizes, probabilities, miss / budget if budget else 0.0)
+    levels = {column: f"level_{n}" for n, column in enumerate(targets)}
+    size = F.sum(F.greatest(F.col(tokens).cast("long"), F.lit(0))).alias("tokens")
+    sizes = docs.groupBy(*(F.col(c).cast("string").alias(own) for c, own in levels.items()))
+    cells = materialize(sizes.agg(size).where("tokens > 0"))
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = budget_share * (total or 0)
+    for column, target in targets.items():
+        parents = [levels[target.column]] if isinstance(target, Within) else []
+        wanted = materialize(_wanted(cells, levels[column], parents, target, budget))
+        cells = join_null_safe(cells, wanted, [levels[column]])
+
+    if n_cells <= max_local_cells:
+        table = cells.toArrow().sort_by([(level, "ascending") for level in levels.values()])
+        factors, miss = _settled(_local_sweeps(table, list(levels.values())), budget)
+        table = table.append_column("factor", pa.array(factors))
+        raked = F.broadcast(docs.sparkSession.createDataFrame(table))
+    else:
+        raked, miss = _settled(_spark_sweeps(cells, list(levels.values())), budget)
+    if miss > _TOLERANCE:
+        _log.warning("the mix misses a target by %.2g%% of its budget", 100 * miss)
+    probability = F.least("factor", F.lit(1.0)).alias("probability")
+    return MixPlan(tuple(targets), raked.select(*levels.values(), probability), miss)
 
 
 def draw_mix(
-    docs: DataFrame, plan: MixPlan, seed: int = 0, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, plan: MixPlan, seed: int = 0, identity: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
     """Add each row's ``probability`` under the plan, and whether it is ``selected``.
 
-    The draw is a hash of seed, key and text, so retries and reruns select the same rows, and
-    repeated rows share their fate. A row of a cell that the plan does not know has probability 0.
-    Columns of the same names are replaced.
+    The draw is a hash of the seed and the ``identity`` columns, so retries and reruns select the
+    same rows, and repeated rows share their fate. A row of a cell that the plan does not know has
+    probability 0. An empty table stays empty, and columns of the same names are replaced.
     """
-    names = {column: spare_name() for column in plan.levels}
-    chance = spare_name()
-    levels = {names[column]: pa.array(own, pa.string()) for column, own in plan.levels.items()}
-    cells = docs.sparkSession.createDataFrame(pa.table(levels | {chance: plan.probabilities}))
-    same_cell = [F.col(c).cast("string").eqNullSafe(F.col(own)) for c, own in names.items()]
-    draw = uniform(F.lit(seed), key, text)
+    cells = plan.cells.toDF(*(spare_name() for _ in plan.cells.columns))
+    *levels, chance = map(F.col, cells.columns)
+    same_cell = [F.col(c).cast("string").eqNullSafe(own) for c, own in zip(plan.columns, levels)]
     probability = F.coalesce(chance, F.lit(0.0))
-    return (
-        docs.join(F.broadcast(cells), same_cell, "left")
-        .withColumns({"probability": probability, "selected": draw < probability})
-        .drop(*cells.columns)
-    )
-
+    drawn = {"probability": probability, "selected": uniform(F.lit(seed), *identity) < probability}
+    return docs.join(cells, same_cell, "left").withColumns(drawn).drop(*cells.columns)
 
-def _margin(
-    levels: list[str | None], sizes: np.ndarray, target: Target, budget: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's level as a number, and the tokens that each level should get."""
-    numbers = {level: number for number, level in enumerate(dict.fromkeys(levels))}
-    codes = np.array([numbers[level] for level in levels], np.int64)
-    available = np.bincount(codes, sizes)
-    if isinstance(target, Mapping):
-        stated = {None if level is None else str(level): own for level, own in target.items()}
-        weights = np.array([stated.get(level, 0.0) for level in numbers], np.float64)
-    else:
-        weights = np.maximum(available, 1) ** target
-    weights = weights * (available > 0)
-    if not (np.isfinite(weights) & (weights >= 0)).all() or (budget and not weights.any()):
-        raise ValueError("weights must be finite, not negative, and positive for a level in use")
-    return codes, budget * weights / (weights.sum() or 1)
-
-
-def _raked(
-    sizes: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]
-) -> tuple[np.ndarray, float]:
-    """The cells' probabilities, and the most tokens by which any level misses its target.
 
-    A cell yields no more than it holds, so its factor may pass 1 while other cells make up for it.
-    """
-    factors = np.ones(len(sizes))
+def _wanted(
+    cells: DataFrame, level: str, parents: Sequence[str], target: Target, budget: float
+) -> DataFrame:
+    """The tokens that each level should get, out of the budget or out of its parent's."""
+    pot = F.max(f"{parents[0]}_wanted") if parents else F.lit(budget)
+    sizes = cells.groupBy(level).agg(
+        *(F.max(parent).alias(parent) for parent in parents),
+        pot.alias("pot"),
+        F.sum("tokens").alias("tokens"),
+    )
+    weights = sizes.withColumn("weight", _weight(level, target))
+    totals = weights.groupBy(*parents).agg(F.sum("weight").alias("total"))
+    if parents:
+        weights = join_null_safe(weights, totals, parents)
+    total = F.col("total") if parents else totals.scalar()
+    unusable = F.raise_error("weights must be positive for a level in use")
+    share = F.when(total > 0, F.col("weight") / total).otherwise(unusable)
+    return weights.select(level, (F.col("pot") * share).alias(f"{level}_wanted"))
+
+
+def _weight(level: str, target: Target) -> Column:
+    if not isinstance(target, Mapping):
+        return F.pow("tokens", target.exponent if isinstance(target, Within) else target)
+    if not all(0 <= weight < float("inf") for weight in target.values()):
+        raise ValueError("weights must be finite and not negative")
+    named = {str(name): float(weight) for name, weight in target.items() if name is not None}
+    stated = F.create_map(*(F.lit(part) for entry in named.items() for part in entry))
+    of_named = zero_if_null(stated.cast("map<string, double>")[F.col(level)])
+    return F.when(F.isnull(level), float(target.get(None, 0))).otherwise(of_named)
+
+
+def _settled(sweeps: Iterator[tuple[State, float, float]], budget: float) -> tuple[State, float]:
+    """Sweep until nothing more is gained. Each gives its result, its miss and the tokens moved."""
+    while True:
+        state, miss, moved = next(sweeps)
+        if miss <= _TOLERANCE * budget or moved <= _LEAST_PROGRESS * miss:
+            return state, miss / (budget or 1)
+
+
+def _local_sweeps(
+    cells: pa.Table, levels: Sequence[str]
+) -> Iterator[tuple[np.ndarray, float, float]]:
+    """A cell yields no more than it holds, so its factor may pass 1 while others make up for it."""
+    encoded = (cells[level].combine_chunks().dictionary_encode("encode") for level in levels)
+    margins = [
+        (codes.indices.to_numpy(), cells[f"{level}_wanted"].to_numpy())
+        for level, codes in zip(levels, encoded)
+    ]
+    sizes, factors = cells["tokens"].to_numpy(), np.ones(len(cells))
 
     def expected(codes: np.ndarray) -> np.ndarray:
-        return np.bincount(codes, sizes * np.minimum(factors, 1))
+        return np.bincount(codes, sizes * np.minimum(factors, 1))[codes]
 
-    for _ in range(_MAX_SWEEPS):
+    while True:
+        before = np.minimum(factors, 1)
         for codes, wanted in margins:
             got = expected(codes)
             ratios = np.divide(wanted, got, out=np.zeros(len(got)), where=got > 0)
-            factors = np.minimum(factors * ratios[codes], _MAX_FACTOR)
+            factors = np.minimum(factors * ratios, _MAX_FACTOR)
         miss = max(np.abs(expected(codes) - wanted).max(initial=0) for codes, wanted in margins)
-        if miss <= _TOLERANCE * sizes.sum():
-            break
-    return np.minimum(factors, 1), float(miss)
+        yield factors, float(miss), sizes @ np.abs(np.minimum(factors, 1) - before)
+
+
+def _spark_sweeps(
+    cells: DataFrame, levels: Sequence[str]
+) -> Iterator[tuple[DataFrame, float, float]]:
+    """The same sweeps as ``_local_sweeps``, with a sum and a join for each margin."""
+    expected = F.expr("sum(tokens * least(factor, 1)) AS got")
+
+    def swept(cells: DataFrame) -> DataFrame:
+        cells = cells.withColumn("before", F.least("factor", F.lit(1)))
+        for level in levels:
+            scaled = f"least(factor * coalesce(try_divide({level}_wanted, got), 0), {_MAX_FACTOR})"
+            cells = join_null_safe(cells, materialize(cells.groupBy(level).agg(expected)), [level])
+            cells = cells.withColumn("factor", F.expr(scaled)).drop("got")
+        return cells
+
+    cells = cells.withColumn("factor", F.lit(1.0))
+    while True:
+        cells = materialize_outcome(cells.sparkSession, partial(swept, cells))
+        margins = stack(
+            cells.groupBy(level).agg(expected, F.max(f"{level}_wanted").alias("wanted"))
+            for level in levels
+        )
+        miss = margins.selectExpr("max(abs(got - wanted))").scalar()
+        moved = F.expr("sum(tokens * abs(least(factor, 1) - before))")
+        yield cells, *cells.agg(moved).select(miss, "*").first()

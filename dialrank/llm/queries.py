@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialrank.llm.corpus import read_table, standard_mix, toxicity_model
 from dialrank.llm.language import identify_language, train_language_model
 from dialrank.llm.licenses import scan_licenses
-from dialrank.llm.mixing import with_size_and_topic
 from dialrank.llm.near_duplicates import Similarity, near_duplicate_groups
 from dialrank.llm.passages import remove_repeated_passages
 from dialrank.llm.quality import judge_quality
@@ -74,10 +73,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's chance in a mix balanced by source, language and topic, and the draw."""
-    drawn = standard_mix(with_size_and_topic(read_table(spark, folder, "documents")))
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    return standard_mix(docs, vocabulary_path(PIECE_MODEL, tokenizers))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,11 @@ from tokenizers import Tokenizer
 
 from dialrank.llm import arrays
 from dialrank.llm.memo import Memo
+from dialrank.llm.words import SpacedWords
 
 IDS = pa.list_(pa.int32())
 
 _SPACE, _SPACE_MARK = ord(" "), "▁"
-# The first bytes of all characters that any tokeniser could take for white space.
-_MAY_OPEN_BLANK = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORD = pa.struct({"a": IDS, "b": IDS, "is_faithful": pa.bool_()})
 _KNOWN_WORDS_BYTES = 32 << 20
 _WORDS_AT_ONCE = 2048
@@ -75,17 +74,10 @@ class TokenizerPair:
 
     def encode(self, texts: pa.Array) -> list[Tokens]:
         """Each side's ids. A text has none unless both sides spell exactly a space and the text."""
-        spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
-        data, text_bounds = arrays.from_strings(pc.if_else(pc.equal(spaced, " "), "", spaced))
-        opens_word = data == _SPACE
-        opens_word &= ~np.roll(opens_word, 1) & ~np.roll(_MAY_OPEN_BLANK[data], -1)
-        opens_word[text_bounds[text_bounds < len(data)]] = True
-        starts = np.flatnonzero(opens_word)
-        codes, words = arrays.factorized(arrays.to_strings(data, np.append(starts, len(data))))
-        keys = words.cast(pa.binary())
-        known = self._known.recall(keys, lambda new: self._words(words.take(new)))
-
-        bounds = np.searchsorted(starts, text_bounds)
+        words = SpacedWords(texts)
+        codes, bounds, keys = words.codes, words.bounds, words.distinct.cast(pa.binary())
+        known = self._known.recall(keys, lambda new: self._words(words.distinct.take(new)))
+
         is_faithful = known.field("is_faithful").to_numpy(zero_copy_only=False)
         lengths = np.diff(bounds) * (arrays.row_sums(~is_faithful[codes], bounds) == 0)
         codes, bounds = codes[arrays.ranges(bounds[:-1], lengths)], arrays.bounds_of(lengths)

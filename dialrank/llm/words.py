@@ -12,6 +12,9 @@ from dialrank.llm import arrays
 
 _NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IN_TERM = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_SPACE = ord(" ")
+# The first bytes of all characters that any tokeniser could take for white space.
+_MAY_OPEN_BLANK = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Words:
@@ -83,3 +86,22 @@ class Terms(Words):
         inside[signs[:, None] + np.arange(2)] = False
         inside[marks[:, None] + np.arange(3)] = False
         return inside
+
+
+class SpacedWords:
+    """Each text after a space, cut where no tokeniser merges: before a lone space and its word.
+
+    Nothing is lost, so a text has its parts' tokens. Part ``i`` is ``distinct[codes[i]]``,
+    and ``bounds`` says which parts belong to which text. Null and empty texts have none.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
+        data, text_bounds = arrays.from_strings(pc.if_else(pc.equal(spaced, " "), "", spaced))
+        opens_word = data == _SPACE
+        opens_word &= ~np.roll(opens_word, 1) & ~np.roll(_MAY_OPEN_BLANK[data], -1)
+        opens_word[text_bounds[text_bounds < len(data)]] = True
+        starts = np.flatnonzero(opens_word)
+        self.bounds = np.searchsorted(starts, text_bounds)
+        parts = arrays.to_strings(data, np.append(starts, len(data)))
+        self.codes, self.distinct = arrays.factorized(parts)

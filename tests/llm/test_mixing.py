@@ -3,8 +3,7 @@ from __future__ import annotations
 import pytest
 from pytest import approx
 
-from dialrank.llm.mixing import draw_mix, plan_mix, with_size_and_topic
-from tests.llm.support import ODD_TEXTS, documents, in_order, with_clashes
+from dialrank.llm.mixing import Within, draw_mix, plan_mix
 from tests.support import frame, values
 
 TARGETS = {
@@ -28,6 +27,10 @@ def corpus(spark):
     )
 
 
+def probabilities(plan):
+    return [row[-1] for row in values(plan.cells)]
+
+
 def test_the_mix_meets_all_targets_at_once_and_repeats(corpus):
     plan = plan_mix(corpus, TARGETS, budget_share=0.4)
     drawn = draw_mix(corpus, plan).toPandas().fillna("none")
@@ -45,21 +48,35 @@ def test_the_mix_meets_all_targets_at_once_and_repeats(corpus):
 
 def test_raking_keeps_the_odds_ratios_of_the_corpus(corpus):
     plan = plan_mix(corpus, {"lang": 0.0, "topic": {0: 1, 1: 2}}, budget_share=0.2)
-    de_0, de_1, en_0, en_1 = plan.probabilities
+    de_0, de_1, en_0, en_1 = probabilities(plan)
     assert de_0 * en_1 == approx(de_1 * en_0)
 
 
-def test_a_level_that_is_too_small_is_taken_whole_and_reported(spark):
+@pytest.mark.parametrize("max_local_cells", [2, 3])
+def test_a_level_that_is_too_small_is_taken_whole_and_reported(spark, caplog, max_local_cells):
     rows = [("big", 990), ("small", 10), ("unwanted", 1000), ("big", None), ("big", -5)]
     docs = frame(spark, "source string, n_tokens long", rows)
-    plan = plan_mix(docs, {"source": {"big": 1, "small": 1}}, budget_share=0.1)
-    assert list(plan.probabilities) == approx([100 / 990, 1, 0])
-    assert plan.largest_miss == approx(0.45)
-    with pytest.raises(ValueError, match="more than 2 combinations"):
-        plan_mix(docs, {"source": 1.0}, max_cells=2)
+    plan = plan_mix(docs, {"source": {"big": 1, "small": 1}}, 0.1, max_local_cells=max_local_cells)
+    assert probabilities(plan) == approx([100 / 990, 1, 0])
+    assert plan.largest_miss == approx(0.45) and "misses a target by 45%" in caplog.text
+
+
+@pytest.mark.parametrize("max_local_cells", [0, 100])
+def test_probabilities_equal_a_plain_raking_loop(spark, max_local_cells):
+    cells = {(None, "de"): 500, (None, "en"): 900, ("web", "de"): 1100, ("web", "en"): 2100}
+    targets, kept = {"source": {None: 0.4, "web": 0.6}, "lang": {"de": 0.5, "en": 0.5}}, dict(cells)
+    for place, shares in [*enumerate(targets.values())] * 50:
+        got = {own: sum(n for cell, n in kept.items() if cell[place] == own) for own in shares}
+        kept = {cell: n * 1150 * shares[cell[place]] / got[cell[place]] for cell, n in kept.items()}
+
+    rows = [(*cell, n) for cell, n in cells.items()]
+    docs = frame(spark, "source string, lang string, n_tokens long", rows)
+    plan = plan_mix(docs, targets, budget_share=0.25, max_local_cells=max_local_cells)
+    assert probabilities(plan) == approx([kept[cell] / n for cell, n in cells.items()])
 
 
-def test_odd_texts_get_a_size_and_equal_texts_one_topic(spark):
-    docs = with_clashes(documents(spark, [*ODD_TEXTS, "One!"]), "topic", "n_tokens")
-    rows = [(row.n_tokens, row.topic) for row in in_order(with_size_and_topic(docs))]
-    assert rows[:3] == [(0, None)] * 3 and rows[3] == rows[-1] and rows[-2][0] == 3000
+def test_a_nested_target_shares_out_its_parents_tokens(spark):
+    rows = [("de", "de/0", 400), ("en", "en/0", 1000), ("en", "en/1", 200)]
+    docs = frame(spark, "lang string, topic string, n_tokens long", rows)
+    plan = plan_mix(docs, {"lang": 0.0, "topic": Within("lang", 0.0)}, budget_share=0.25)
+    assert probabilities(plan) == approx([200 / 400, 100 / 1000, 100 / 200])
