@@ -76,9 +76,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit on at most ``max_examples`` documents, taken in turns from the languages by hashed key.
 
-    Every fifth is held back for calibration. Rows with a null key or language, or without a letter,
-    teach nothing, and of rows that share a key one is used. Without examples the model knows no
-    language.
+    No language gives more than ``max_per_language``, so with few languages that is the bound which
+    counts. Every fifth is held back for calibration. Rows with a null key or language, or without a
+    letter, teach nothing, and of rows that share a key one is used. Without examples the model
+    knows no language.
     """
     with temporary_scratch():
         table = _examples(docs, max_examples, max_per_language, key, text, language).toArrow()
@@ -111,7 +112,8 @@ def identify_language(
     A prediction is rejected if its score, a probability, is under ``min_score`` or its lead under
     the model's margin. A text that is null or has no letter is ``und`` with score 0, as is every
     text if the model knows no language. Ties go to the language that sorts first. Rows are
-    independent, and columns of the same names as the new ones are replaced.
+    independent, so repeated rows are repeated and an empty table stays empty. Columns of the same
+    names as the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -62,7 +62,8 @@ def remove_repeated_passages(
     count their words. Words compare exactly; the white space between them does not matter.
 
     Null and short texts have no spans and stay as they are, as do rows with a null key. Of rows
-    that share a key, the one whose text sorts first is returned. Other columns are ignored.
+    that share a key, the one whose text sorts first is returned. Texts of any length are read
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), valid_text(text).alias("text"))
     texts = one_per_key(rows, "id", "text")

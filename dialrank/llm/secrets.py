@@ -62,7 +62,8 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``: every ``Finding`` in the whole text, by start and then as in ``KINDS``.
 
     Findings of different kinds may overlap. Null and empty texts have none. Rows are independent,
-    so repeated rows are repeated, and a column that is already called ``secrets`` is replaced.
+    so repeated rows are repeated and an empty table stays empty. A column that is already called
+    ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> Columns:

@@ -33,7 +33,8 @@ def encode(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     The ids are those that SentencePiece itself gives, without start or end marks. A text fails to
     decode exactly only where the model loses something, such as a literal U+2581, which it reads as
     a space. An empty text has no ids; a null text has null ids and 0 tokens. Rows are independent,
-    so repeated rows are repeated, and columns of the same names as the new ones are replaced.
+    so repeated rows are repeated and an empty table stays empty. Columns of the same names as the
+    new ones are replaced.
     """
     content = _checked_model(docs.sparkSession, model_path)
 

@@ -99,7 +99,7 @@ def test_pattern_findings_match_brute_force(spark, tmp_path):
     random = Random(3)
     pieces = "Token|PASSWD|apikey|api_Key|secret|=|:| |'|\"|AKIA|0123456789|abcdef|Q|é|\n"
     texts = ["".join(random.choices(pieces.split("|"), k=60)) for _ in range(400)]
-    texts += [*ODD_TEXTS, "token=token=abcdef", "token:token:abcdef", "token='" + "a1" * 12]
+    texts += [*ODD_TEXTS, "token=token=abcdef", "token:token:abcdef", "token='" + "a1" * 12] * 2
     names = "(?i:password|passwd|secret|token|api_?key)"
     patterns = {
         "assign": (names + r"""["']? *[:=] *["']?([\w+/.=-]+)""", 6),
