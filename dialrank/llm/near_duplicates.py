@@ -8,7 +8,9 @@ similar enough. Candidate pairs are never listed, since a bucket may hold a thir
    most of any group of copies, at a cost in proportion to its size.
 3. Where many are left over, each is compared with one block of its group, for as long as that keeps
    halving their number.
-4. Buckets that still hold several components are searched exhaustively, in tiles of bounded size.
+4. Groups that are still crowded, as pages with one template are, are cut down by the rarest
+   shingles of their documents. This prefix filter (Xiao et al., 2008) loses no link.
+5. Buckets that still hold several components are searched exhaustively, in tiles of bounded size.
    The buckets of one hub's component are searched together, so that no band repeats another's work.
 
 No bucket is capped: any two documents that share one end up compared or connected.
@@ -16,6 +18,7 @@ No bucket is capped: any two documents that share one end up compared or connect
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -29,10 +32,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import one_per_key, valid_text, with_computed
+from dialrank.llm.batches import map_slices, one_per_key, valid_text, with_computed
 from dialrank.llm.components import LINKS, connected_components
 from dialrank.llm.superminhash import band_keys, shingle_sets
-from dialrank.operators.joins import fan_out
+from dialrank.operators.joins import fan_out, join_skewed
 from dialrank.operators.tasks import Columns, map_groups
 from dialrank.sources.scratch import materialize, materialize_outcome
 
@@ -76,7 +79,8 @@ def near_duplicate_groups(
 
     The component is named after the smallest key that links lead to, and that document is kept. A
     text that is null or has no words is linked with nothing. Rows that share a key count as one
-    document. A row with a null key is kept, and has no component. Other columns are ignored.
+    document. A row with a null key is kept, and has no component. Texts of any length are read
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     texts = _texts(docs, key, text)
     sketches = _sketches(texts, similarity)
@@ -137,6 +141,10 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
         if not backlog or backlog > before / 2:
             break
         found = connected_components(found.union(verify(groups, blocks, _ONE_BLOCK)))
+    if backlog:
+        crowds = groups.join(crowded, "group", "semi")
+        parts = _prefix_filtered(crowds, sets, similarity.threshold)
+        groups, blocks = _blocked(groups.join(crowded, "group", "anti").union(parts), _SEARCH_BLOCK)
     remaining = verify(groups, blocks, _EVERY_BLOCK)
     return connected_components(copies.drop("digest").union(found).union(remaining))
 
@@ -190,6 +198,51 @@ def _unsettled_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.selectExpr(*columns).distinct()
 
 
+def _prefix_filtered(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Split groups into parts between which there is no link, and drop who can have none.
+
+    With each set in order of rarity within its group, two sets overlap by no more than is left of
+    either at their first common shingle. So each place in a set leaves ``room`` for partners up to
+    some size, and past a short prefix for none. Parts are connected by the shingles that could be
+    the first common one of documents from different components.
+    """
+
+    def unpack(shingles: pa.Array, *columns: pa.Array) -> Iterator[Columns]:
+        values, bounds = arrays.unpacked(shingles.to_pylist(), np.int64)
+        owners = arrays.owners_of(bounds)
+        repeated = (column.take(owners) for column in columns)
+        yield {"token": values, "size": np.diff(bounds)[owners], **dict(zip(holder, repeated))}
+
+    holder = ["group", "id", "version", "component"]
+    members = groups.join(sets, "id").withColumn("version", F.xxhash64("shingles"))
+    schema = ", ".join(f"{name} long" for name in ["token", "size", *holder])
+    tokens = map_slices(members.select("shingles", *holder), unpack, schema)
+    tokens = materialize(tokens.withColumn("token", F.xxhash64("group", "token")))
+    shared = materialize(tokens.groupBy("token").count().where("count > 1"))
+
+    commonest_first = Window.partitionBy(*holder).orderBy(F.desc("count"), F.desc("token"))
+    left = F.dense_rank().over(commonest_first)
+    prefixes = materialize(
+        join_skewed(tokens, shared, "token", "count")
+        .withColumn("room", F.ceil(left * (1 + 1 / threshold)) - F.col("size"))
+        .where(F.col("room") >= F.floor(F.col("size") * threshold))
+    )
+    meetings = prefixes.groupBy("token").agg(
+        F.count("*").alias("n"),
+        F.min("id").alias("first"),
+        F.min("size").alias("least_size"),
+        F.max("room").alias("most_room"),
+        (F.min("component") != F.max("component")).alias("is_open"),
+    )
+    met = join_skewed(prefixes, materialize(meetings.where("is_open")), "token", "n")
+    met = met.where("least_size <= room AND size <= most_room").select("group", "id", "first")
+    met = materialize(met.distinct())
+    parts = connected_components(met.drop("group"))
+    placed = groups.join(met, ["group", "id"], "semi").join(parts.toDF("id", "part"), "id", "left")
+    part = F.xxhash64("group", F.coalesce("part", "id"))
+    return placed.withColumn("group", part).select(groups.columns)
+
+
 def _blocked(groups: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
     """The groups, and into how many blocks each one's probes and its other documents are hashed."""
     groups = materialize(groups)

@@ -10,7 +10,7 @@ from pytest import approx
 from dialrank.definitions import definition
 from dialrank.llm import arrays, near_duplicates, queries, superminhash
 from dialrank.llm.components import connected_components
-from dialrank.llm.near_duplicates import Similarity, near_duplicate_groups
+from dialrank.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -113,3 +113,35 @@ def test_groups_match_brute_force_when_buckets_span_many_tiles(spark, monkeypatc
 def test_sample_documents_match_the_definition(spark, samples):
     expected = run_sql(samples / "sf0.01", "documents", definition("near_duplicates"))
     assert_same_rows(queries.near_duplicates(spark, str(samples / "sf0.01")).toArrow(), expected)
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SEARCH_BLOCK", 10_000)
+    tile_rows, search = [], near_duplicates.map_groups
+
+    def count_and_search(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return search(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", count_and_search)
+    random = Random(4)
+    header = words(random, 300)
+
+    def rows_searched(n_pages):
+        pages = [header + words(random, 100) for _ in range(n_pages)]
+        # The last ten share just enough of their own words with one other page each.
+        pages += [page[:358] + words(random, 42) for page in pages[:10]]
+        rows = [document(n, " ".join(page)) for n, page in enumerate(pages)]
+        found = near_duplicate_groups(frame(spark, DOCUMENTS, rows), Similarity(shingle_words=2))
+        dropped = values(found.where("NOT kept"), "doc_id", "component_id")
+        assert dropped == [(n_pages + n, n) for n in range(10)]
+        return tile_rows[-1]
+
+    assert rows_searched(2000) < 2.6 * rows_searched(1000)
+
+
+def test_a_key_with_two_texts_joins_their_groups_and_stays_once(spark):
+    texts = {1: ["a b c"], 2: ["x y z"], 3: ["a b c", "x y z"], 4: ["p q", "m n"]}
+    docs = frame(spark, DOCUMENTS, [document(n, text) for n, own in texts.items() for text in own])
+    assert values(near_duplicate_groups(docs), "component_id") == [(1,)] * 4 + [(4,)] * 2
+    assert values(drop_near_duplicates(docs), "doc_id", "text") == [(1, "a b c"), (4, "m n")]
