@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -57,3 +58,9 @@ def test_a_text_without_a_letter_is_undetermined(spark, model):
     assert [(row.lang_pred, row.score, row.accepted) for row in rows[:4]] == [("und", 0, False)] * 4
     assert all(row.lang_pred in model.languages and 0 < row.score <= 1 for row in rows[4:])
     assert rows[-1].lang_pred == "cc"
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, output=np.zeros_like(model.output))
+    row = identify_language(documents(spark, [prose(Random(5), 30, "cc")]), undecided).first()
+    assert (row.lang_pred, row.score, row.accepted) == ("aa", pytest.approx(1 / 3), False)
