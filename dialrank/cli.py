@@ -296,7 +296,8 @@ def _start_stream(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
         case "ranks":
             return [logged_job().start(fed(LiveRanks.FEEDS), _period(args), interval)]
         case "closeout":
-            return WindowCloseout(spark, target).start(fed(WindowCloseout.FEEDS), period, interval)
+            job = WindowCloseout(spark, target)
+            return [job.start(fed(job.FEEDS), period, interval)]
         case "daily-totals":
             return [logged_job().start(fed(LiveDailyTotals.FEEDS), period, interval)]
         case "alerts":

@@ -7,10 +7,12 @@ holds the open Sundays only, some thirteen, however long it runs.
 Whether a row is on time depends on its own two timestamps, and only rows that are move the
 watermark. A row dated next year therefore closes nothing. As long as all three feeds deliver their
 loads in order and together, no row on time finds its window closed, wherever the batches are cut.
+If one feed does fall behind, its rows are not lost in silence: they are set aside as ``overtaken``.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +23,16 @@ from dialrank.config import OPEN_ENDED, WINDOW_WEEKS, Period
 from dialrank.operators.joins import stack
 from dialrank.ranking.counts import COUNTS, is_quality_contact, zero_uncategorised
 from dialrank.ranking.team import on_roster, rostered_sundays
+from dialrank.sources.exports import write_dataset
 from dialrank.sources.ledger import Ledger
 from dialrank.sources.schemas import DATE, FACTS, LONG, TEXT, schema
 from dialrank.sources.scratch import materialize
 from dialrank.sources.tables import SlicedTable
 from dialrank.sources.warehouse import Warehouse
-from dialrank.streaming.feeds import checkpointed_writer, pin_layout, start_batches
+from dialrank.streaming.feeds import pin_layout, start_batches
 
 REASONS = ("undated", "future", "late")
+OVERTAKEN = "overtaken"
 
 _COUNT_OF_FEED = dict(zip(("fact_calls", "fact_leads", "fact_orders"), COUNTS))
 _KEY = {"rep_id": LONG, "category": TEXT, "language_id": LONG}
@@ -45,7 +49,8 @@ class WindowCloseout:
     """Final counts in ``closed``, a slice per Sunday; rows that were not counted in ``set_aside``.
 
     A row is on time if it happened at most ``grace_days`` before it was loaded, and not after. A
-    Sunday closes once such a row is dated more than ``grace_days`` after it.
+    Sunday closes once such a row is dated more than ``grace_days`` after it. An overtaken row is
+    missing from the Sundays that had closed when it came, and counts in those that had not.
     """
 
     FEEDS = tuple(_COUNT_OF_FEED)
@@ -62,44 +67,38 @@ class WindowCloseout:
 
     def start(
         self, warehouse: Warehouse, period: Period = OPEN_ENDED, interval: str | None = None
-    ) -> list[StreamingQuery]:
+    ) -> StreamingQuery:
         """Follow a warehouse whose ``FEEDS`` are streams, closing the Sundays of ``period``."""
         pin_layout(self._spark, self._path, grace_days=self._grace_days, weeks=self._weeks)
         feeds = (warehouse[table].withColumn("table_name", F.lit(table)) for table in self.FEEDS)
         rows = stack(feeds).withColumn("reason", self._reason())
-
         windows = self._windows(rows.where("reason IS NULL"), warehouse)
         store = partial(self._store, warehouse, period)
-        set_aside = rows.where("reason IS NOT NULL").select(_SET_ASIDE.names)
-        writer = checkpointed_writer(set_aside, self._path, "set_aside", interval)
-        return [
-            start_batches(windows, store, self._path, interval),
-            writer.format("parquet").start(f"{self._path}/set_aside"),
-        ]
+        return start_batches(stack([windows, rows]), store, self._path, interval)
 
     def closed(self) -> DataFrame:
         """The counts of the Sundays that are stored for good."""
-        entries = (self._finished[step] for step in self._finished.steps())
-        return self._table.read([sunday for entry in entries for sunday in entry["sundays"]])
+        return self._table.read(self._closed_sundays())
 
     def set_aside(self) -> DataFrame:
-        """The whole rows that were not on time, with their ``table_name`` and ``reason``."""
+        """The whole rows that were set aside, with their ``table_name`` and ``reason``."""
         return self._spark.read.schema(_SET_ASIDE).parquet(f"{self._path}/set_aside")
 
     def read(self) -> DataFrame:
-        """The counts with ``status`` 'closed', and for each of the ``REASONS`` the rows it took."""
-        counts = {
-            (reason, count): F.count_if(F.expr(f"reason = '{reason}' AND table_name = '{table}'"))
-            for reason in REASONS
-            for table, count in _COUNT_OF_FEED.items()
-        }
-        rows = (
-            F.struct(F.lit(reason).alias("status"), *(counts[reason, n].alias(n) for n in COUNTS))
-            for reason in REASONS
-        )
-        reasons = self.set_aside().agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        """The counts with ``status`` 'closed', and for each reason the rows that it set aside.
+
+        Each of the ``REASONS`` always has its row, and 'overtaken' has one if that has happened.
+        """
+        own = (F.col("table_name") == table for table in _COUNT_OF_FEED)
+        always = self._spark.range(1).select(F.explode(F.lit(list(REASONS))).alias("reason"))
+        reasons = stack([self.set_aside(), always]).groupBy(F.col("reason").alias("status"))
+        reasons = reasons.agg(*(F.count_if(rows).alias(n) for rows, n in zip(own, COUNTS)))
         return stack([self.closed().select(F.lit("closed").alias("status"), "*"), reasons])
 
+    def _closed_sundays(self) -> list[date]:
+        entries = (self._finished[step] for step in self._finished.steps())
+        return [date.fromisoformat(sunday) for entry in entries for sunday in entry["sundays"]]
+
     def _reason(self) -> Column:
         happened, loaded = F.col("activity_ts"), F.col("loaded_at")
         grace = F.expr(f"INTERVAL {self._grace_days:d} DAYS")
@@ -118,6 +117,7 @@ class WindowCloseout:
         # Days are counted from the epoch, a Thursday, so that no time zone has a say.
         midnight = F.unix_date(F.to_date("activity_ts")).cast("long") * _DAY_SECONDS
         window = F.window("day", f"{7 * self._weeks + 1} days", "7 days", "3 days")
+        last_day = F.expr(f"date_from_unix_date(unix_seconds(window.end) div {_DAY_SECONDS} - 1)")
         return (
             on_time.join(courses, "semester_key", "left")
             .join(warehouse["dim_lead_status"], "status_id", "left")
@@ -129,21 +129,25 @@ class WindowCloseout:
             .withWatermark("day", f"{self._grace_days} days")
             .groupBy(window, *_KEY)
             .agg(*(F.count_if(count).alias(count) for count in COUNTS))
+            .select(last_day.alias("snapshot_date"), *_KEY, *COUNTS)
         )
 
-    def _store(
-        self, warehouse: Warehouse, period: Period, closed: DataFrame, batch_id: int
-    ) -> None:
-        """Add the Sundays that a batch closed. A batch that is run again changes nothing."""
-        last_day = (F.unix_seconds("window.end") / _DAY_SECONDS).cast("int") - 1
-        dated = closed.withColumn("snapshot_date", F.date_from_unix_date(last_day)).drop("window")
-        wanted = F.col("snapshot_date").between(period.first_sunday, period.last_sunday)
-        # Computing the batch is what commits the state, so even a repeated one must be computed.
-        counts = materialize(dated.where(wanted).dropna(subset=["rep_id", "language_id"]))
-        sundays = self._table.slices_of(counts)
-        if not sundays or str(batch_id) in self._finished:
+    def _store(self, warehouse: Warehouse, period: Period, batch: DataFrame, batch_id: int) -> None:
+        """Store what a batch closed and set aside. A batch that is run again changes nothing."""
+        closed_through = F.lit(max(self._closed_sundays(), default=None))
+        overtaken = F.when(F.to_date("activity_ts") <= closed_through, OVERTAKEN)
+        batch = batch.withColumn("reason", F.coalesce("reason", overtaken))
+        # Computing the batch is what commits the state, so even a finished one must be computed.
+        outcome = materialize(batch.where("reason IS NOT NULL OR snapshot_date IS NOT NULL"))
+        if str(batch_id) in self._finished:
             return
-        team = rostered_sundays(warehouse, sundays[0], sundays[-1])
-        rows = on_roster(counts, team, "snapshot_date").join(warehouse["dim_rep"], "rep_id", "semi")
-        self._table.replace_slices(zero_uncategorised(rows), sundays)
-        self._finished.record(str(batch_id), sundays=[sunday.isoformat() for sunday in sundays])
+        set_aside = outcome.where("reason IS NOT NULL").select(_SET_ASIDE.names)
+        write_dataset(set_aside, f"{self._path}/set_aside/batch={batch_id}")
+
+        windows = outcome.where("reason IS NULL").select(_CLOSED.names)
+        if sundays := self._table.slices_of(windows):
+            first, last = max(sundays[0], period.first_sunday), min(sundays[-1], period.last_sunday)
+            rows = on_roster(windows, rostered_sundays(warehouse, first, last), "snapshot_date")
+            rows = rows.join(warehouse["dim_rep"], "rep_id", "semi").dropna(subset=["language_id"])
+            self._table.replace_slices(zero_uncategorised(rows), sundays)
+            self._finished.record(str(batch_id), sundays=[day.isoformat() for day in sundays])

@@ -314,9 +314,9 @@ def closeout(spark, landing, target):
         job = WindowCloseout(spark, str(target))
         for feed in job.FEEDS:
             landing.drop(feed, rows.get(feed, []))
-        queries = job.start(landing.feeding(static, job.FEEDS), DEFAULT_PERIOD)
-        await_all(*queries)
-        return queries[0].recentProgress
+        query = job.start(landing.feeding(static, job.FEEDS), DEFAULT_PERIOD)
+        await_all(query)
+        return query.recentProgress
 
     return deliver
 
@@ -335,7 +335,9 @@ def test_a_sunday_closes_on_the_fifteenth_day_and_leaves_the_state(spark, closeo
     assert values(job.closed(), "snapshot_date", "n_calls") == [(day("2024-01-07"), 2)]
 
     files = support.data_files(target / "closed")
-    progress = closeout(static, fact_calls=facts(2, "2024-06-04"))
+    straggler = facts(9, "2023-10-30")
+    progress = closeout(static, fact_calls=facts(2, "2024-06-04"), fact_orders=straggler)
+    assert values(job.read().where("n_reg > 0"), "status") == [("overtaken",), ("undated",)]
     assert "2024-01-07" not in support.rewritten_slices(files, target / "closed")
     windows = values(job.closed(), "snapshot_date", "n_calls")
     assert [n_calls for _, n_calls in windows] == [2, 2, *[3] * 9, 1, 1]
