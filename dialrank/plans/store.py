@@ -85,10 +85,12 @@ class WarehouseStore:
         self._run([store_ranks, *(partial(store, table) for table in [*FACTS, "roster"])])
 
     def replace_dimensions(self, source: Warehouse) -> None:
+        """Store the five look-ups, which the KPI view and ``append_ranks`` need."""
         self._create_database()
         self._run(partial(self._table(table).replace, source[table]) for table in DIMENSIONS)
 
     def replace_roster(self, source: Warehouse) -> None:
+        """Renew the roster, which has to list a Sunday before it can be ranked."""
         self._table("roster").replace(source["roster"], self._table("fact_calls").buckets())
 
     def add_facts(self, source: Warehouse, load: str, tables: Iterable[str] = tuple(FACTS)) -> None:

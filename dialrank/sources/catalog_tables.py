@@ -78,7 +78,7 @@ class CatalogTable:
         return self._notes["layout"]["buckets"]
 
     def replace(self, rows: DataFrame, buckets: int | None = None, **labels: str) -> None:
-        """Replace the table's definition and all its rows."""
+        """Replace all the table's rows, and define it if need be."""
         require_replaceable(self._folder)
         self._define(buckets)
         self._overwrite(rows.withColumns({c: F.lit(v) for c, v in labels.items()}), buckets, {})
@@ -101,9 +101,10 @@ class CatalogTable:
         return extended(self._columns, week_no=INT, **self._partitions)
 
     def _define(self, buckets: int | None) -> None:
-        location = self._folder.uri
+        """Enter the table in the catalog, unless it is there already with as many buckets."""
         if self._spark.catalog.tableExists(self._name):
-            self._require_own(location)
+            if self._own_entry().get("Num Buckets") == (buckets and str(buckets)):
+                return
             self._spark.sql(f"DROP TABLE {self._name}")
         arrangement = f"""
             PARTITIONED BY ({", ".join(self._partitions)})
@@ -111,15 +112,16 @@ class CatalogTable:
         self._spark.sql(
             f"""CREATE TABLE {self._name} ({self._stored_columns.toDDL()})
             USING parquet OPTIONS (partitionOverwriteMode 'static')
-            {arrangement if self._dated_by else ""} LOCATION {quoted_text(location)}"""
+            {arrangement if self._dated_by else ""} LOCATION {quoted_text(self._folder.uri)}"""
         )
 
-    def _require_own(self, location: str) -> None:
-        """Dropping somebody else's table of the same name could take its data along."""
+    def _own_entry(self) -> dict[str, str]:
+        """What the catalog says of the table. Somebody else's of the same name is refused."""
         described = self._spark.sql(f"DESCRIBE EXTENDED {self._name}").collect()
-        details = {row.col_name: row.data_type for row in described}
-        if (details.get("Type"), details.get("Location")) != ("EXTERNAL", location):
-            raise FileExistsError(f"refusing to redefine {self._name}: it is not at {location}")
+        entry = {row.col_name: row.data_type for row in described}
+        if (entry.get("Type"), entry.get("Location")) != ("EXTERNAL", self._folder.uri):
+            raise FileExistsError(f"refusing to redefine {self._name}, which is kept elsewhere")
+        return entry
 
     def _overwrite(self, rows: DataFrame, buckets: int | None, fixed: dict[str, object]) -> None:
         if self._dated_by:
