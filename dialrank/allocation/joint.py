@@ -41,7 +41,7 @@ from dialrank.operators.tasks import Columns, map_groups
 from dialrank.sources.scratch import materialize
 
 _CELL = ["segment_key", "bucket_name", "rank_calls"]
-_SOLUTION = """segment_key long, feasible boolean, rep_cap double,
+_SOLUTION = """segment_key long, feasible boolean, share_miss double, rep_cap double,
     cells array<struct<bucket_name: string, rank_calls: int, factor: double>>,
     limits array<struct<
         limit_name: string, limit_share: double, call_share: double, target_share: double,
@@ -50,13 +50,18 @@ _SOLUTION = """segment_key long, feasible boolean, rep_cap double,
 
 @dataclass(frozen=True)
 class AllocationRules:
-    """Limits in percent of a segment's calls, and the lift in percent that frees from a cap."""
+    """Limits in percent of a segment's calls, and the lift in percent that frees from a cap.
+
+    Floors and caps always hold. With ``flexible_shares``, a segment that cannot meet the buckets'
+    shares under them gets the plan in which the bucket furthest from its share is least far.
+    """
 
     bucket_shares: Mapping[str, float] = field(default_factory=TARGET_SHARES.copy)
     rank_floor: float = RANK_FLOOR_PERCENT
     rank_cap: float = RANK_CAP_PERCENT
     rep_cap: float = REP_CAP_PERCENT
     exempt_lift: float = EXEMPT_LIFT_PERCENT
+    flexible_shares: bool = False
 
     def __post_init__(self) -> None:
         shares = [points(share) for share in self.bucket_shares.values()]
@@ -76,20 +81,25 @@ class JointPlan:
         self._rules = rules
 
     def targets(self) -> DataFrame:
-        """Each rep's unrounded ``target_calls``; null in a segment that is not ``feasible``."""
-        cells = self._solutions.select("segment_key", "feasible", "rep_cap", F.inline("cells"))
+        """Each rep's unrounded ``target_calls``; null in a segment that is not ``feasible``.
+
+        ``share_miss`` says by how many points a bucket of the segment misses its share at most.
+        """
+        cells = self._solutions.drop("limits").select("*", F.inline("cells"))
         cap = F.when(~F.col("is_exempt"), F.col("rep_cap"))
         target = F.when(F.col("feasible"), F.least(F.col("calls") * F.col("factor"), cap))
-        return self._reps.join(cells, _CELL).select(
-            "segment_key", "rep_id", *_CELL[1:], "calls", "feasible", target.alias("target_calls")
+        planned = self._reps.join(cells, _CELL).withColumn("target_calls", target)
+        return planned.select(
+            "segment_key", "rep_id", *_CELL[1:], "calls", "feasible", "target_calls", "share_miss"
         )
 
     def limits(self) -> DataFrame:
         """Each segment's limits with their present and planned shares, to show why the plan is so.
 
-        The ``status`` is ``reached`` where the plan sits on the limit, and ``slack`` elsewhere.
-        Without a plan, it is ``conflict`` for a set of limits that cannot hold together, and
-        ``open`` for the rest. Of the reps' caps, only those reached or in conflict are listed.
+        The ``status`` is ``reached`` where the plan sits on the limit, ``missed`` where a flexible
+        share gave way, and ``slack`` elsewhere. Without a plan, it is ``conflict`` for a set of
+        limits that cannot hold together, and ``open`` for the rest. Of the reps' caps, only those
+        reached or in conflict are listed.
         """
         return self._solutions.select("segment_key", "feasible", F.inline("limits"))
 
@@ -123,7 +133,10 @@ def _solve_segment(summary: pa.Table, rules: AllocationRules) -> Columns:
     budget = sum(calls)
     exempt_ranks = {row["rank_calls"] for row in rows if row["is_exempt"]}
     shared, personal = _group_limits(parts, rules, exempt_ranks), _rep_limits(parts, rules)
-    targets, deciding = project(calls, [*shared, *personal, *_signs(parts)])
+    targets, leeway, conflict = project(calls, [*shared, *personal, *_signs(parts)])
+
+    def share(amount: Fraction | None) -> float | None:
+        return None if amount is None else float(100 * amount / budget)
 
     factors: dict[tuple[str, int], Fraction] = {}
     for part, target in zip(parts, targets or calls):
@@ -131,23 +144,28 @@ def _solve_segment(summary: pa.Table, rules: AllocationRules) -> Columns:
 
     limits = {}
     for limit in [*shared, *personal]:
-        if targets is None:
-            status = "conflict" if any(limit.name == own.name for own in deciding) else "open"
-        else:
-            status = "slack" if limit.breach(targets) else "reached"
+        status = _status(limit, targets, conflict)
         if limit in shared or status in ("conflict", "reached"):
             amounts = limit.bound, limit.total(calls), targets and limit.total(targets)
-            shares = (None if own is None else float(100 * own / budget) for own in amounts)
-            limits[limit.name] = limit.name, *shares, status
+            limits[limit.name] = limit.name, *map(share, amounts), status
     return {
         "segment_key": [rows[0]["segment_key"]],
         "feasible": [targets is not None],
+        "share_miss": [share(leeway)],
         "rep_cap": [float(budget * points(rules.rep_cap))],
         "cells": [[(*cell, float(factor)) for cell, factor in factors.items()]],
         "limits": [list(limits.values())],
     }
 
 
+def _status(limit: Limit, targets: Sequence[Fraction] | None, conflict: Sequence[Limit]) -> str:
+    if targets is None:
+        return "conflict" if any(limit.name == own.name for own in conflict) else "open"
+    if not limit.breach(targets):
+        return "reached"
+    return "missed" if limit.is_soft else "slack"
+
+
 def _parts(rows: Sequence[_Part]) -> Iterator[_Part]:
     """Take the busiest reps' calls out of their cells' totals."""
     reps = [row for row in rows if row.rep_id is not None]
@@ -172,6 +190,9 @@ def _group_limits(
         for bucket, share in shares.items()
         for side in (AT_LEAST, AT_MOST)
     ]
+    if rules.flexible_shares:
+        limits = [limit._replace(is_soft=True) for limit in limits]
+        limits += [_limit(parts, "budget", side, 100) for side in (AT_LEAST, AT_MOST)]
     for rank in sorted({part.rank_calls for part in parts}.intersection(RANKS)):
         limits.append(_limit(parts, f"R{rank} floor", AT_LEAST, rules.rank_floor, rank_calls=rank))
         if rank not in exempt_ranks:

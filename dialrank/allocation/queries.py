@@ -132,6 +132,16 @@ def joint_call_allocation(
     rules: AllocationRules = AllocationRules(),
 ) -> DataFrame:
     """One call target per rep that meets 70/20/10, the rank limits and the rep cap together."""
+    return JointPlan(_buckets(spark, folder, period), rules).targets().drop("share_miss")
+
+
+def closest_call_allocation(
+    spark: SparkSession,
+    folder: str,
+    period: Period = DEFAULT_PERIOD,
+    rules: AllocationRules = AllocationRules(flexible_shares=True),
+) -> DataFrame:
+    """Call targets within every floor and cap, and as near to 70/20/10 as each segment allows."""
     return JointPlan(_buckets(spark, folder, period), rules).targets()
 
 

@@ -17,12 +17,16 @@ AT_LEAST, AT_MOST = 1, -1
 
 
 class Limit(NamedTuple):
-    """The amounts at the places ``members`` add up to ``AT_LEAST`` or ``AT_MOST`` the bound."""
+    """The amounts at the places ``members`` add up to ``AT_LEAST`` or ``AT_MOST`` the bound.
+
+    A limit that ``is_soft`` may be loosened if there is no other way.
+    """
 
     name: str
     members: frozenset[int]
     side: int
     bound: Fraction
+    is_soft: bool = False
 
     def total(self, amounts: Sequence[Fraction | int]) -> Fraction:
         return sum((amounts[member] for member in self.members), Fraction())
@@ -30,20 +34,47 @@ class Limit(NamedTuple):
     def breach(self, amounts: Sequence[Fraction]) -> Fraction:
         return self.side * (self.bound - self.total(amounts))
 
+    def loosened(self, leeway: Fraction) -> Limit:
+        return self._replace(bound=self.bound - self.side * leeway * self.is_soft)
+
 
 class Projection(NamedTuple):
-    """The new ``amounts`` and the limits that shaped them, or None and limits that conflict."""
+    """The new ``amounts`` and the ``leeway`` that soft limits needed; or None, and a conflict.
+
+    The limits of a ``conflict`` cannot be met together, but could be without any one of them.
+    """
 
     amounts: list[Fraction] | None
-    deciding: list[Limit]
+    leeway: Fraction | None
+    conflict: list[Limit]
+
+
+class _Conflict(Exception):
+    """Limits with weights under which their sums cancel out, while their bounds do not."""
+
+    def __init__(self, weights: dict[Limit, Fraction]) -> None:
+        self.weights = weights
 
 
 def project(present: Sequence[int], limits: Sequence[Limit]) -> Projection:
     """Meet all limits with the least sum of ``(amount - present)**2 / present``.
 
-    The present amounts must be positive. Conflicting limits cannot be met together, but could be
-    without any one of them.
+    The present amounts must be positive. All soft limits are loosened alike, and by as little as
+    will do: each conflict that is met shows how much more it takes at least.
     """
+    leeway = Fraction()
+    while True:
+        try:
+            amounts = _ascend(present, [limit.loosened(leeway) for limit in limits])
+            return Projection(amounts, leeway, [])
+        except _Conflict as conflict:
+            weights = conflict.weights.items()
+            if not (give := sum(weight for limit, weight in weights if limit.is_soft)):
+                return Projection(None, None, list(conflict.weights))
+            leeway += sum(weight * limit.side * limit.bound for limit, weight in weights) / give
+
+
+def _ascend(present: Sequence[int], limits: Sequence[Limit]) -> list[Fraction]:
     amounts = [Fraction(amount) for amount in present]
     prices: dict[Limit, Fraction] = {}
     while (broken := max(limits, key=lambda limit: limit.breach(amounts))).breach(amounts) > 0:
@@ -59,7 +90,7 @@ def project(present: Sequence[int], limits: Sequence[Limit]) -> Projection:
             until_free = {limit: prices[limit] / rate for limit, rate in relief.items() if rate > 0}
             step = min([breach / progress if progress else inf, *until_free.values()])
             if step == inf:
-                return Projection(None, [limit for limit, rate in pushes if rate])
+                raise _Conflict({limit: rate for limit, rate in pushes if rate})
 
             amounts = [amount + step * change for amount, change in zip(amounts, direction)]
             price += step
@@ -69,7 +100,7 @@ def project(present: Sequence[int], limits: Sequence[Limit]) -> Projection:
                 if until_free.get(limit) != step
             }
         prices[broken] = price
-    return Projection(amounts, list(prices))
+    return amounts
 
 
 def _relief(present: Sequence[int], met: Sequence[Limit], broken: Limit) -> dict[Limit, Fraction]:

@@ -26,6 +26,7 @@ UNDEFINED = [
     "approx_quartile_thresholds",
     "approx_rep_efficiency_quantiles",
     "capped_call_allocation",
+    "closest_call_allocation",
     "expected_orders_model",
     "headline_insights",
     "joint_allocation_limits",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
@@ -21,14 +22,14 @@ BUCKETS = """segment_key long, rep_id long, bucket_name string, rank_calls int,
     revenue decimal(18,2), confidence string, baseline_revenue decimal(18,2), baseline_calls long"""
 
 
-def plan(spark, segments):
+def plan(spark, segments, **rules):
     """Each rep is a bucket, a rank, calls, and revenue per call against a baseline of 1."""
     rows = [
         (key, rep, bucket, rank, calls, calls * Decimal(str(rate)), "High", Decimal(1), 1)
         for key, reps in enumerate(segments)
         for rep, (bucket, rank, calls, rate) in enumerate(reps)
     ]
-    return JointPlan(frame(spark, BUCKETS, rows))
+    return JointPlan(frame(spark, BUCKETS, rows), AllocationRules(**rules))
 
 
 def targets(joint):
@@ -124,6 +125,42 @@ def test_a_segment_without_a_plan_names_the_limits_in_conflict(spark):
         assert {row[1] for row in rows if row[0] == key} == {not conflict}
 
 
+def test_flexible_shares_give_way_as_little_as_the_caps_demand(spark):
+    rest = [("develop", 2, 30, 2), ("explore", 1, 30, 2)]
+    segments = [rest + [("exploit", 4, 40, rate)] for rate in (3, 2)] + [rest]
+    joint = plan(spark, segments, flexible_shares=True)
+    assert targets(joint) == [approx([20, 10, 70]), approx([30, 30, 40]), [None, None]]
+    assert values(joint.targets().where("rep_id = 0"), "share_miss") == [(None,), (0,), (30,)]
+    rows = values(joint.limits(), "segment_key", "status", "limit_name")
+    assert [row[2] for row in rows if row[:2] == (2, "conflict")] == ["R1 cap", "R2 cap", "budget"]
+    assert [key for key, status, _ in rows if status == "missed"] == [1, 1, 1]
+
+
+def test_conflicts_and_leeways_are_the_smallest_possible():
+    random, seen = Random(3), Counter()
+
+    def limit(name):
+        members = frozenset(random.sample(range(5), random.randint(1, 4)))
+        side, bound = random.choice([AT_LEAST, AT_MOST]), Fraction(random.randrange(20))
+        return Limit(name, members, side, bound, is_soft=random.random() < 0.2)
+
+    def is_feasible(present, limits, leeway):
+        hard = [own.loosened(leeway)._replace(is_soft=False) for own in limits]
+        return project(present, hard).amounts is not None
+
+    for _ in range(300):
+        present, limits = random.choices([1, 7, 10**12], k=5), list(map(limit, "abcdefghij"))
+        amounts, leeway, conflict = project(present, limits)
+        seen[bool(leeway), bool(conflict)] += 1
+        if conflict:
+            assert not is_feasible(present, conflict, 0)
+            assert all(is_feasible(present, set(conflict) - {own}, 0) for own in conflict)
+        else:
+            assert all(own.loosened(leeway).breach(amounts) <= 0 for own in limits)
+            assert not leeway or not is_feasible(present, limits, leeway - Fraction(1, 10**9))
+    assert len(seen) == 3 and min(seen.values()) > 30
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_huge_segment_is_reduced_before_it_is_shuffled(spark, stored_plans):
     reps = spark.range(200_000).selectExpr(
