@@ -8,13 +8,20 @@ from pytest import approx
 
 from dialrank.allocation import gaps, queries, ranks, reps, shifts
 from dialrank.allocation.advice import headlines
-from dialrank.allocation.buckets import bucket_plan, contact_quotas
-from dialrank.allocation.feedback import compare_arms
+from dialrank.allocation.buckets import (
+    assign_buckets,
+    bucket_plan,
+    contact_quotas,
+    exposure_shortfalls,
+)
+from dialrank.allocation.feedback import compare_arms, rank_feedback
 from dialrank.allocation.targets import call_targets
+from dialrank.config import Period
 from dialrank.reports.rows import report_rows
 from dialrank.reports.scorecard import scorecard
 from dialrank.reports.summary import rank_totals
-from tests.support import day, defined_rows, frame, kpi_row, sheet, values
+from dialrank.sources.schemas import DAILY_TOTALS, RANK_HISTORY
+from tests.support import CODING, day, defined_rows, frame, kpi_row, sheet, values, warehouse
 
 
 def rows_of(spark, *days):
@@ -329,3 +336,59 @@ def test_headlines_are_whole_sentences_in_a_fixed_order(odd_headlines):
     for row in odd_headlines:
         assert (row.place == 1) == (row.topic == "sample")
         assert "null" not in row.finding and row.finding.endswith(".") and row.advice.endswith(".")
+
+
+def weekly_row(rep_id, sunday, revenue=0, **columns):
+    """A row that serves as a daily total or as a rank row, for Coding in English."""
+    keys = {"snapshot_date": day(sunday), "segment_key": CODING, "language_id": 1, "is_new_hire": 0}
+    return kpi_row(rep_id, sunday, revenue) | keys | columns
+
+
+def test_only_reps_under_test_need_the_floor_of_calls(spark):
+    rows = [
+        weekly_row(1, "2024-01-07", rank_calls=2, n_calls=10, n_contacted=30),
+        weekly_row(2, "2024-01-07", rank_calls=2, n_calls=10, n_contacted=29),
+        weekly_row(3, "2024-01-07", rank_calls=1, n_calls=200, n_contacted=30),
+        weekly_row(4, "2024-01-07", rank_calls=4, n_calls=150, n_contacted=40, is_new_hire=1),
+    ]
+    found = exposure_shortfalls(frame(spark, RANK_HISTORY, rows))
+    assert values(found, "rep_id", "calls_short", "contacts_short") == [(2, 0, 1), (4, 50, 0)]
+
+
+def test_buckets_follow_the_rank_in_the_busiest_language(spark):
+    def rep(rep_id, revenue, rank, **columns):
+        volumes = {"calls": 1000, "contacted": 100, "n_calls": 5, "rank_calls": rank}
+        return weekly_row(rep_id, "2024-01-07", revenue, **volumes | columns)
+
+    rows = [rep(1, 3000, 4), rep(2, 2000, 3), rep(3, 3000, 4, contacted=99), rep(4, 1000, 2)]
+    rows += [rep(5, 3000, 4, is_new_hire=1), rep(6, 0, 4)]
+    other_languages = [rep(1, 0, 1, language_id=2), rep(6, 0, 1, language_id=2, n_calls=6)]
+    inputs = frame(spark, DAILY_TOTALS, rows), frame(spark, RANK_HISTORY, rows + other_languages)
+    found = assign_buckets(warehouse(spark), Period(day("2024-01-10")), *inputs)
+    assert values(found, "rep_id", "revenue_lift", "bucket_name") == [
+        (1, 50, "exploit"),
+        (2, 0, "develop"),
+        (3, 50, "develop"),
+        (4, -50, "develop"),
+        (5, 50, "explore"),
+        (6, -100, "explore"),
+    ]
+
+
+def test_feedback_looks_back_exactly_one_week(spark):
+    rows = [
+        weekly_row(1, "2024-01-07", calls=30, rank_calls=4),
+        weekly_row(2, "2024-01-07", calls=10, rank_calls=1),
+        weekly_row(1, "2024-01-14", calls=20, rank_calls=3),
+        weekly_row(99, "2024-01-14", calls=80, rank_calls=2),
+        weekly_row(2, "2024-01-21", calls=5, rank_calls=2),
+    ]
+    inputs = frame(spark, DAILY_TOTALS, rows), frame(spark, RANK_HISTORY, rows)
+    found = rank_feedback(warehouse(spark), Period(day("2024-01-24")), *inputs)
+    weeks = values(found, "rank_date", "rep_id", "call_share", "prior_rank", "prior_share")
+    assert [week[1:] for week in weeks] == [
+        (1, 75, None, None),
+        (2, 25, None, None),
+        (1, 100, 4, 75),
+        (2, 100, None, None),
+    ]

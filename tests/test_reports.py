@@ -3,11 +3,12 @@ from __future__ import annotations
 import pytest
 
 from dialrank.reports import monthly, scorecard
-from dialrank.reports.quality import repeated_keys
+from dialrank.reports.quality import quality_profile, repeated_keys
+from dialrank.reports.reslice import Selection, summary_from_extract
 from dialrank.reports.rows import condense, report_rows
-from dialrank.reports.summary import rank_report
+from dialrank.reports.summary import rank_report, rank_workload, segment_comparison
 from dialrank.sources.exports import kpi_sheet
-from tests.support import assert_as_defined, kpi_row, sheet, values
+from tests.support import assert_as_defined, day, kpi_row, sheet, values
 
 
 def test_mean_rank_counts_unranked_days_but_skips_missing_ones(spark):
@@ -84,3 +85,60 @@ def test_repeated_keys_tell_copies_from_conflicts(spark):
     days = sheet(spark, copy, copy, conflict, conflict | {"rank_calls": None}, kpi_row(3))
     columns = ["rep_id", "n_rows", "n_versions", "ranks_differ", "calls"]
     assert values(repeated_keys(days), *columns) == [(1, 2, 1, False, 4), (2, 2, 2, True, 0)]
+
+
+@pytest.fixture
+def four_days(spark):
+    return sheet(
+        spark,
+        kpi_row(1, "2024-01-31", 100, calls=600, contacted=60, orders=3, rank_calls=1),
+        kpi_row(2, "2024-02-01", 500, calls=400, contacted=40, orders=9, rank_calls=-1),
+        kpi_row(1, "2024-02-02", 200, calls=250, contacted=25, segment="Music", rank_calls=1),
+        kpi_row(3, "2024-03-01", 999, segment=None, language_name=None, rank_contacted=-1),
+    )
+
+
+def test_the_profile_counts_what_an_export_lacks(four_days):
+    assert quality_profile(four_days).first().asDict() == {
+        "n_rows": 4,
+        "date_min": day("2024-01-31"),
+        "date_max": day("2024-03-01"),
+        "n_reps": 3,
+        "n_segments": 2,
+        "n_languages": 1,
+        "n_null_segment": 1,
+        "n_null_language": 1,
+        "null_segment_percent": 25,
+        "n_null_rank_calls": 1,
+        "n_null_rank_contacted": 3,
+        "n_unranked_calls": 1,
+        "n_unranked_contacted": 1,
+    }
+
+
+def test_segments_share_the_business_that_has_a_segment(four_days):
+    columns = "segment", "n_reps", "call_share", "order_share", "revenue_share", "confidence"
+    assert values(segment_comparison(report_rows(four_days)), *columns) == [
+        ("Coding", 2, 80, 100, 75, "High"),
+        ("Music", 1, 20, 0, 25, "Low"),
+    ]
+
+
+def test_workload_across_segments_is_a_ratio_of_sums(four_days):
+    assert values(rank_workload(report_rows(four_days))) == [
+        ("calls", None, "R1", 850, 85, 10, 300 / 850, 300 / 850),
+        ("calls", "Coding", "R1", 600, 60, 10, 100 / 600, 0.5),
+        ("calls", "Music", "R1", 250, 25, 10, 0.8, 0),
+    ]
+
+
+def test_a_resliced_summary_holds_only_the_chosen_months(four_days):
+    records = monthly.monthly_records(four_days, monthly.BY_LANGUAGE)
+    summary = summary_from_extract(Selection("2024-02", "2024-03").of(records))
+    columns = "section", "segment", "rank_label", "n_reps", "revenue", "call_share"
+    assert values(summary, *columns) == [
+        ("seg_rank_calls", "Music", "R1", 1, 200, 100),
+        ("segments", "Coding", None, 1, 500, 100 * 400 / 650),
+        ("segments", "Music", None, 1, 200, 100 * 250 / 650),
+        ("totals", None, None, 2, 700, 100),
+    ]
