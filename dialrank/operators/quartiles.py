@@ -61,7 +61,7 @@ def with_weighted_quartiles(
     a piece, and adds the volume of the pieces before it.
     """
     rows = materialize(rows)
-    ranked = join_null_safe(rows, materialize(_pieces(rows, group, rankings)), group, "left")
+    ranked = join_null_safe(rows, _pieces(rows, group, rankings), group, "left")
     layout, quartiles = [], []
     for ranking in rankings:
         name, weight = ranking.name, f"greatest({ranking.volume}, 0)"
@@ -92,13 +92,16 @@ def _volume_of(pieces: str) -> str:
 
 
 def _pieces(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
-    """Per group with splitters: each ranking's pieces, with their ``weight`` and their ``end``.
+    """Per group with several splitters: each ranking's pieces, with ``weight`` and ``end``.
 
     The end is a splitter's sort key, or null for the last piece. Any other group is a single piece.
     """
     picked = rows.where(f"xxhash64({', '.join(group)}, {rankings[0].sort_key}) % {_PIECE_ROWS} = 0")
     keys = (F.expr(f"collect_list({r.sort_key}) AS {r.name}_keys") for r in rankings)
-    split = join_null_safe(rows, picked.groupBy(*group).agg(*keys), group)
+    splitters = picked.groupBy(*group).agg(F.count("*").alias("n"), *keys).where("n > 1").drop("n")
+    # Told that no group is split, Spark drops the joins, and all rankings share one shuffle.
+    store = (lambda nothing: nothing.limit(0)) if splitters.isEmpty() else materialize
+    split = join_null_safe(rows, store(splitters), group)
 
     # Rankings differ in their types, so each has a column of ends, which is null for the rest.
     turns = (f"struct('{r.name}' AS ranking, greatest({r.volume}, 0) AS weight)" for r in rankings)
@@ -111,4 +114,4 @@ def _pieces(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking])
         pieces.append(F.expr(f"collect_list({piece}) AS {name}_pieces"))
     in_turn = split.selectExpr("*", f"inline(array({', '.join(turns)}))")
     weights = in_turn.groupBy(*group, "ranking", *ends).agg(F.expr("sum(weight) AS weight"))
-    return weights.groupBy(*group).agg(*pieces)
+    return store(weights.groupBy(*group).agg(*pieces))
