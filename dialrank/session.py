@@ -25,6 +25,8 @@ def session_builder(app_name: str = "dialrank") -> SparkSession.Builder:
         .config("spark.buffer.pageSize", "4m")
         # One refresh compiles more classes than the default cache of 100 can keep.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # With a class loader per session, every stream that starts compiles all its code anew.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Recording the Python call site of every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
