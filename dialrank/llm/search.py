@@ -76,7 +76,9 @@ def top_k_search(
     found = scratch_folder(spark, "nearest")
 
     with temporary_scratch():
-        index = _stored_postings(_in_parts(_vectors(corpus, key, number), shard_bytes), number)
+        cores = spark.sparkContext.defaultParallelism
+        shards = _in_parts(_vectors(corpus, key, number), shard_bytes, fewest=cores)
+        index = _stored_postings(shards, number)
         asking = _in_parts(_vectors(queries, key, number), block_bytes)
         blocks = SlicedTable(spark, scratch_folder(spark, "queries"), asking.schema, "part")
         blocks.replace_all(asking)
@@ -110,11 +112,12 @@ def _vectors(rows: DataFrame, key: str, number: str) -> DataFrame:
     return unique.select("id", "vector.*")
 
 
-def _in_parts(vectors: DataFrame, part_bytes: int) -> DataFrame:
-    """Number consecutive ``part``s of that many bytes, counting one entry more for each id."""
+def _in_parts(vectors: DataFrame, part_bytes: int, fewest: int = 1) -> DataFrame:
+    """Number even ``part``s of at most that many bytes, counting one entry more for each id."""
     sized = materialize(vectors.withColumn("bytes", (F.size("terms") + 1) * _BYTES_PER_ENTRY))
     placed = with_running_totals(sized.withColumn("all", F.lit(0)), ["all"], ["id"], ["bytes"])
-    return placed.selectExpr(*vectors.columns, f"(running_bytes - 1) div {part_bytes:d} AS part")
+    size = f"ceil(total_bytes / greatest(ceil(total_bytes / {part_bytes:d}), {fewest:d}))"
+    return placed.selectExpr(*vectors.columns, f"(running_bytes - 1) div {size} AS part")
 
 
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
