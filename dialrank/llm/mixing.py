@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dialrank.functions.measures import zero_if_null
 from dialrank.llm.batches import spare_name, uniform
+from dialrank.operators.groups import with_group_totals, with_running_totals
 from dialrank.operators.joins import join_null_safe, stack
 from dialrank.sources.scratch import materialize, materialize_outcome
 
@@ -35,7 +36,10 @@ _MAX_FACTOR = 1e100
 
 
 class Within(NamedTuple):
-    """Share out each level of the earlier target ``column``, which this one's levels divide up."""
+    """Share out each level of the earlier target ``column``, which this one's levels divide up.
+
+    What a level is too small for goes to the others, so the earlier target stays within reach.
+    """
 
     column: str
     exponent: float
@@ -86,9 +90,11 @@ def plan_mix(
     n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     budget = budget_share * (total or 0)
     for column, target in targets.items():
-        parents = [levels[target.column]] if isinstance(target, Within) else []
-        wanted = materialize(_wanted(cells, levels[column], parents, target, budget))
-        cells = join_null_safe(cells, wanted, [levels[column]])
+        if isinstance(target, Within):
+            wanted = _wanted_within(cells, levels[column], levels[target.column], target.exponent)
+        else:
+            wanted = _wanted(cells, levels[column], target, budget)
+        cells = join_null_safe(cells, materialize(wanted), [levels[column]])
 
     if n_cells <= max_local_cells:
         table = cells.toArrow().sort_by([(level, "ascending") for level in levels.values()])
@@ -120,29 +126,37 @@ def draw_mix(
     return docs.join(cells, same_cell, "left").withColumns(drawn).drop(*cells.columns)
 
 
-def _wanted(
-    cells: DataFrame, level: str, parents: Sequence[str], target: Target, budget: float
-) -> DataFrame:
-    """The tokens that each level should get, out of the budget or out of its parent's."""
-    pot = F.max(f"{parents[0]}_wanted") if parents else F.lit(budget)
-    sizes = cells.groupBy(level).agg(
-        *(F.max(parent).alias(parent) for parent in parents),
-        pot.alias("pot"),
-        F.sum("tokens").alias("tokens"),
-    )
+def _wanted(cells: DataFrame, level: str, target: Target, budget: float) -> DataFrame:
+    """The tokens that each level should get out of the budget."""
+    sizes = cells.groupBy(level).agg(F.sum("tokens").alias("tokens"))
     weights = sizes.withColumn("weight", _weight(level, target))
-    totals = weights.groupBy(*parents).agg(F.sum("weight").alias("total"))
-    if parents:
-        weights = join_null_safe(weights, totals, parents)
-    total = F.col("total") if parents else totals.scalar()
+    total = weights.agg(F.sum("weight")).scalar()
     unusable = F.raise_error("weights must be positive for a level in use")
     share = F.when(total > 0, F.col("weight") / total).otherwise(unusable)
-    return weights.select(level, (F.col("pot") * share).alias(f"{level}_wanted"))
+    return weights.select(level, (budget * share).alias(f"{level}_wanted"))
+
+
+def _wanted_within(cells: DataFrame, level: str, parent: str, exponent: float) -> DataFrame:
+    """The tokens that each level should get out of its parent's, at one rate per unit of weight.
+
+    The levels that run out first are taken whole, as many of them as raises the others' rate.
+    """
+    sizes = cells.groupBy(level).agg(
+        F.max(parent).alias("parent"),
+        F.max(f"{parent}_wanted").alias("pot"),
+        F.sum("tokens").alias("tokens"),
+        F.pow(F.sum("tokens"), exponent).alias("weight"),
+    )
+    order = [F.expr("weight / tokens"), level]
+    summed = with_running_totals(materialize(sizes), ["parent"], order, ["tokens", "weight"])
+    rate = F.expr("max((pot - (total_tokens - running_tokens)) / running_weight)")
+    rated = with_group_totals(summed, ["parent"], {"rate": rate})
+    return rated.selectExpr(level, f"least(tokens, rate * weight) AS {level}_wanted")
 
 
 def _weight(level: str, target: Target) -> Column:
     if not isinstance(target, Mapping):
-        return F.pow("tokens", target.exponent if isinstance(target, Within) else target)
+        return F.pow("tokens", target)
     if not all(0 <= weight < float("inf") for weight in target.values()):
         raise ValueError("weights must be finite and not negative")
     named = {str(name): float(weight) for name, weight in target.items() if name is not None}

@@ -76,7 +76,7 @@ def test_probabilities_equal_a_plain_raking_loop(spark, max_local_cells):
 
 
 def test_a_nested_target_shares_out_its_parents_tokens(spark):
-    rows = [("de", "de/0", 400), ("en", "en/0", 1000), ("en", "en/1", 200)]
+    rows = [("de", "de/0", 400), ("en", "en/0", 1000), ("en", "en/1", 180), ("en", "en/2", 20)]
     docs = frame(spark, "lang string, topic string, n_tokens long", rows)
     plan = plan_mix(docs, {"lang": 0.0, "topic": Within("lang", 0.0)}, budget_share=0.25)
-    assert probabilities(plan) == approx([200 / 400, 100 / 1000, 100 / 200])
+    assert probabilities(plan) == approx([200 / 400, 90 / 1000, 90 / 180, 1])
