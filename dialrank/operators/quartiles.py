@@ -20,6 +20,7 @@ from dialrank.operators.joins import join_null_safe
 from dialrank.sources.scratch import materialize
 
 _PIECE_ROWS = 1 << 18
+_THIS_ROW, _LAST_ROW = "CURRENT ROW", "UNBOUNDED FOLLOWING"
 
 
 class Ranking(NamedTuple):
@@ -56,54 +57,61 @@ def with_weighted_quartiles(
 ) -> DataFrame:
     """Add the exact quartile of each ranking.
 
-    A hash picks one row in ``_PIECE_ROWS`` as a splitter. The splitters cut each group into pieces
-    of about that size, however large it is and however its scores are spread or tied. A task sorts
-    a piece, and adds the volume of the pieces before it.
+    A hash picks one row in ``_PIECE_ROWS`` as a splitter. Several splitters cut a group into pieces
+    of about that size, however large it is and however its scores are spread or tied. Any other
+    group is one piece, which is shuffled once for all rankings. A task sorts a piece, and adds the
+    volume of the pieces before it.
     """
     rows = materialize(rows)
-    ranked = join_null_safe(rows, _pieces(rows, group, rankings), group, "left")
+    splitters = _splitters(rows, group, rankings)
+    if splitters.isEmpty():
+        return _ranked_whole(rows, group, rankings)
+    splitters = materialize(splitters)
+    whole = _ranked_whole(join_null_safe(rows, splitters, group, "left_anti"), group, rankings)
+    return whole.unionByName(_ranked_in_pieces(rows, splitters, group, rankings))
+
+
+def _splitters(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
+    """The groups with several splitters, and the sort ``keys`` of these under each ranking."""
+    picked = rows.where(f"xxhash64({', '.join(group)}, {rankings[0].sort_key}) % {_PIECE_ROWS} = 0")
+    keys = (F.expr(f"collect_list({r.sort_key}) AS {r.name}_keys") for r in rankings)
+    return picked.groupBy(*group).agg(F.expr("count(*) AS n"), *keys).where("n > 1").drop("n")
+
+
+def _ranked_whole(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
+    quartiles = (
+        _quartile(r, _volume_up_to(_THIS_ROW, r, group), _volume_up_to(_LAST_ROW, r, group))
+        for r in rankings
+    )
+    return rows.selectExpr("*", *quartiles)
+
+
+def _ranked_in_pieces(
+    rows: DataFrame, splitters: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]
+) -> DataFrame:
+    """The rows of the groups that have ``splitters``. Each ranking has pieces of its own."""
+    pieces = materialize(_pieces(join_null_safe(rows, splitters, group), group, rankings))
     layout, quartiles = [], []
     for ranking in rankings:
-        name, weight = ranking.name, f"greatest({ranking.volume}, 0)"
+        name = ranking.name
         earlier = f"filter({name}_pieces, piece -> piece.end < {ranking.sort_key})"
         layout += [
             f"array_size({earlier}) AS {name}_piece",
             f"{_volume_of(earlier)} AS {name}_before",
             f"{_volume_of(f'{name}_pieces')} AS {name}_total",
         ]
-        piece = f"PARTITION BY {', '.join(group)}, {name}_piece ORDER BY {', '.join(ranking.order)}"
-        so_far, whole = (
-            f"sum({weight}) OVER ({piece} ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
-            for last in ("CURRENT ROW", "UNBOUNDED FOLLOWING")
-        )
-        sums = f"coalesce({name}_before, 0) + {so_far}", f"coalesce({name}_total, {whole})"
-        quartiles.append(_quartile(ranking, *sums))
-    return ranked.selectExpr(*rows.columns, *layout).selectExpr(*rows.columns, *quartiles)
-
-
-def _quartile(ranking: Ranking, running: str, total: str) -> str:
-    """Four times the position, rounded up in integers, so that a boundary is met exactly."""
-    quartile = f"int((4 * (2 * ({running}) - {ranking.volume}) - 1) div (2 * {total})) + 1"
-    return f"if({ranking.volume} > 0, {quartile}, {UNRANKED}) AS {ranking.name}"
-
-
-def _volume_of(pieces: str) -> str:
-    return f"aggregate({pieces}, 0L, (total, piece) -> total + piece.weight)"
+        so_far = _volume_up_to(_THIS_ROW, ranking, [*group, f"{name}_piece"])
+        quartiles.append(_quartile(ranking, f"{name}_before + {so_far}", f"{name}_total"))
+    placed = join_null_safe(rows, pieces, group).selectExpr(*rows.columns, *layout)
+    return placed.selectExpr(*rows.columns, *quartiles)
 
 
-def _pieces(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
-    """Per group with several splitters: each ranking's pieces, with ``weight`` and ``end``.
+def _pieces(split: DataFrame, group: Sequence[str], rankings: Sequence[Ranking]) -> DataFrame:
+    """Per group, each ranking's pieces, with their ``weight`` and the splitter at their ``end``.
 
-    The end is a splitter's sort key, or null for the last piece. Any other group is a single piece.
+    The last piece has no end. Rankings differ in their types, so each has a column of ends, which
+    is null for the rest.
     """
-    picked = rows.where(f"xxhash64({', '.join(group)}, {rankings[0].sort_key}) % {_PIECE_ROWS} = 0")
-    keys = (F.expr(f"collect_list({r.sort_key}) AS {r.name}_keys") for r in rankings)
-    splitters = picked.groupBy(*group).agg(F.count("*").alias("n"), *keys).where("n > 1").drop("n")
-    # Told that no group is split, Spark drops the joins, and all rankings share one shuffle.
-    store = (lambda nothing: nothing.limit(0)) if splitters.isEmpty() else materialize
-    split = join_null_safe(rows, store(splitters), group)
-
-    # Rankings differ in their types, so each has a column of ends, which is null for the rest.
     turns = (f"struct('{r.name}' AS ranking, greatest({r.volume}, 0) AS weight)" for r in rankings)
     ends, pieces = [], []
     for ranking in rankings:
@@ -114,4 +122,20 @@ def _pieces(rows: DataFrame, group: Sequence[str], rankings: Sequence[Ranking])
         pieces.append(F.expr(f"collect_list({piece}) AS {name}_pieces"))
     in_turn = split.selectExpr("*", f"inline(array({', '.join(turns)}))")
     weights = in_turn.groupBy(*group, "ranking", *ends).agg(F.expr("sum(weight) AS weight"))
-    return store(weights.groupBy(*group).agg(*pieces))
+    return weights.groupBy(*group).agg(*pieces)
+
+
+def _quartile(ranking: Ranking, running: str, total: str) -> str:
+    """Four times the position, rounded up in integers, so that a boundary is met exactly."""
+    quartile = f"int((4 * (2 * ({running}) - {ranking.volume}) - 1) div (2 * {total})) + 1"
+    return f"if({ranking.volume} > 0, {quartile}, {UNRANKED}) AS {ranking.name}"
+
+
+def _volume_up_to(last: str, ranking: Ranking, piece: Sequence[str]) -> str:
+    window = f"PARTITION BY {', '.join(piece)} ORDER BY {', '.join(ranking.order)}"
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
+    return f"sum(greatest({ranking.volume}, 0)) OVER ({window} {frame})"
+
+
+def _volume_of(pieces: str) -> str:
+    return f"aggregate({pieces}, 0L, (total, piece) -> total + piece.weight)"

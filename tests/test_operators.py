@@ -87,7 +87,8 @@ def test_quartiles_split_volume_not_heads(spark, either_way):
 
 
 def test_several_rankings_of_skewed_groups_match_brute_force(spark, either_way):
-    reps = skewed_reps()
+    pairs = [(f"pair {rep // 2}", rep, 1 + rep % 5, rep % 3) for rep in range(1000, 1040)]
+    reps = skewed_reps() + pairs
     rankings = [BY_RATE, Ranking("by_wins", "wins", ["rep"], "volume")]
     ranked = with_weighted_quartiles(reps_frame(spark, reps), ["team"], rankings)
     by_rate = brute_force_quartiles(reps, lambda r: (Fraction(r[3], r[2]), r[3], r[1]))

@@ -55,6 +55,11 @@ def test_idle_reps_change_neither_results_nor_method(spark, odd_folder, stored_p
     assert ranks and cuts and run(many) == (ranks, cuts, steps)
 
 
+def test_both_ranks_of_whole_groups_share_one_shuffle(spark, odd_folder):
+    ranks = rank_history(Warehouse.from_parquet(spark, odd_folder), [day("2024-03-17")])
+    assert plan_of(ranks, "simple").count("Exchange") == 1
+
+
 def test_dates_and_columns_are_pushed_to_the_scan(spark, odd_folder):
     counts = category_counts(Warehouse.from_parquet(spark, odd_folder), [day("2024-03-17")])
     (scan,) = [node for node in plan_of(counts).split("\n\n") if "fact_calls" in node]
