@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
+import subprocess
+import sys
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -145,6 +149,30 @@ def test_another_session_sees_new_loads_and_an_appended_sunday(
     assert seen() == [(1, 4, 2)]
 
 
+def test_a_later_application_finds_the_view_from_the_folder_alone(
+    spark, small_store, tmp_path, tmp_path_factory
+):
+    load = warehouse(spark, fact_calls=facts(2, "2024-01-14", 4))
+    small_store.add_facts(load, "2024-01-15", ["fact_calls"])
+    small_store.append_ranks(day("2024-01-15"))
+
+    elsewhere = tmp_path_factory.mktemp("later")
+    statement = "SELECT rep_id, calls, rank_calls FROM kpi_daily"
+    command = ["sql", str(tmp_path), statement, "--output", str(elsewhere / "seen")]
+    settings = {
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    }
+    subprocess.run(
+        [sys.executable, "-m", "dialrank", *command],
+        cwd=elsewhere,
+        env=os.environ | settings,
+        check=True,
+        timeout=300,
+    )
+    assert values(spark.read.parquet(str(elsewhere / "seen"))) == [(1, 3, 2), (2, 4, 3)]
+
+
 def test_a_rerun_replaces_everything_and_can_be_attached(spark, small_store, database, tmp_path):
     small_store.add_facts(warehouse(spark, fact_calls=facts(1, "2024-02-01")), "x", ["fact_calls"])
     source = warehouse(spark, fact_calls=facts(2, "2024-01-02", activity_ts=None), roster=[])
