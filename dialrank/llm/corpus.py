@@ -28,8 +28,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def standard_mix(docs: DataFrame, piece_model: str) -> DataFrame:
     """The documents without ``text``, drawn to the standard targets in that model's tokens.
 
-    Each text is parsed once, and the other columns are stored with its size and topic. Every row
-    also gets the plan's ``largest_miss``.
+    Topics are fitted on all texts, and the other columns are stored with each text's size and
+    topic. Every row also gets the plan's ``largest_miss``.
     """
     described = with_size_and_topic(docs, fit_topics(docs), piece_model)
     described = materialize(described.withColumn("text", F.xxhash64("text")))

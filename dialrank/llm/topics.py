@@ -1,6 +1,6 @@
 """A token count and a topic for every document, for corpora that come without them.
 
-Topics are clusters of word use, weighted by rarity, that are fitted on a bounded sample. Languages
+Topics are clusters of word use, weighted by rarity, that are fitted on all documents. Languages
 share hardly any words, so each has topics of its own, or the clusters would be the languages.
 """
 
@@ -13,61 +13,64 @@ from string import punctuation, whitespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from dialrank.llm import arrays
-from dialrank.llm.batches import may_be_among_lowest, uniform, valid_text, with_computed
-from dialrank.llm.chain import SparseRows
-from dialrank.llm.clusters import cluster_centres
+from dialrank.llm.batches import valid_text, with_computed
 from dialrank.llm.memo import Memo
+from dialrank.llm.topic_clusters import BUCKETS, WORD_COUNTS, packed_counts, topic_weights
 from dialrank.llm.vocabularies import broadcast_vocabulary
 from dialrank.llm.words import SpacedWords
+from dialrank.operators.joins import stack
 from dialrank.operators.tasks import Columns
+from dialrank.sources.scratch import scratch_folder, temporary_scratch
 
 # For each language, the weight of every word bucket in every topic.
 TopicModel = Mapping[str, np.ndarray]
 
-_BUCKETS = 1 << 16
-_EXAMPLES_PER_TOPIC = 20
+_DOCUMENTS_PER_TOPIC = 20
+_LANGUAGES_AT_ONCE = 8
+_SHELVES = 256
+_TASK_BYTES = 256 << 20
 _KNOWN_WORDS_BYTES = 8 << 20
 
 
 def fit_topics(
-    docs: DataFrame,
-    topics: int = 4,
-    max_examples: int = 4000,
-    key: str = "doc_id",
-    text: str = "text",
-    language: str = "lang",
+    docs: DataFrame, topics: int = 4, text: str = "text", language: str = "lang"
 ) -> TopicModel:
-    """Fit up to ``topics`` per language on at most ``max_examples`` documents, by hashed key.
+    """Fit up to ``topics`` per language on all documents, whose word counts are stored once.
 
-    A language gets a topic for every 20 examples at most, so the model takes no more than 14 kB per
-    example. Copies count once, and texts without words not at all.
+    Copies count once, and texts without words not at all. A language gets a topic for every 20
+    documents at most, and a topic takes 256 kB of the model.
     """
-    texts = docs.select(
-        uniform(key).alias("draw"),
-        F.coalesce(valid_text(language), F.lit("")).alias("language"),
-        valid_text(text).alias("text"),
-    )
-    likely = texts.where(may_be_among_lowest(F.col("draw"), max_examples, texts.count()))
 
     def count_words(batch: pa.Array) -> Columns:
         words = SpacedWords(batch)
-        buckets = _buckets(words.distinct)[words.codes]
-        buckets, counts, bounds = arrays.counted_per_row(buckets, words.bounds)
-        return {"words": arrays.to_lists(buckets << 32 | counts, bounds)}
+        counts = packed_counts(_buckets(words.distinct)[words.codes], words.bounds)
+        return {"has_words": _has_words(batch), **counts}
 
-    counted = with_computed(likely, count_words, "words array<long>", "text")
-    counted = counted.select("draw", F.xxhash64("words").alias("digest"), "language", "words")
-    sample = counted.orderBy("draw", "digest", "language").limit(max_examples)
-    sample = sample.dropDuplicates(["language", "digest"]).toArrow().sort_by("digest")
-    languages = pc.unique(sample["language"]).to_pylist()
-    examples = (sample.filter(pc.equal(sample["language"], own))["words"] for own in languages)
-    weights = (_topic_weights(own, topics) for own in examples)
-    return {name: own for name, own in zip(languages, weights) if own.shape[1] > 1}
+    texts = docs.select(
+        F.coalesce(valid_text(language), F.lit("")).alias("language"),
+        valid_text(text).alias("text"),
+    )
+    counted = with_computed(texts, count_words, f"has_words boolean, {WORD_COUNTS}", "text")
+    counted = counted.where("has_words").select("language", "buckets", "counts").distinct()
+    with temporary_scratch():
+        counted = _by_language(counted.withColumn("digest", F.xxhash64("buckets", "counts")))
+        languages = counted.groupBy("language").agg(
+            F.count("*").alias("size"),
+            F.sum(F.length("buckets") + F.length("counts")).alias("bytes"),
+            F.least(F.lit(topics), F.floor(F.count("*") / _DOCUMENTS_PER_TOPIC)).alias("topics"),
+        )
+        languages, model = sorted(languages.where("topics > 1").collect()), {}
+        for first in range(0, len(languages), _LANGUAGES_AT_ONCE):
+            turn = languages[first : first + _LANGUAGES_AT_ONCE]
+            rows = _in_large_tasks(counted, {own.language: own.bytes for own in turn})
+            sizes = {own.language: own.size for own in turn}
+            model |= topic_weights(rows, sizes, {own.language: own.topics for own in turn})
+    return {name: weights for name, weights in model.items() if weights.shape[1] > 1}
 
 
 def with_size_and_topic(
@@ -92,7 +95,7 @@ def with_size_and_topic(
             held, bounds = arrays.take_rows(buckets, words.bounds, own)
             numbers[own] = arrays.row_sums(weights[held], bounds, np.float32).argmax(axis=1)
         topics = pc.binary_join_element_wise(languages, pa.array(numbers).cast(pa.string()), "/")
-        has_words = pc.match_substring_regex(texts, r"[^ \t-\r]").fill_null(False)
+        has_words = _has_words(texts)
         return {
             "n_tokens": pc.if_else(has_words, arrays.row_sums(n_tokens, words.bounds), 0),
             "topic": pc.if_else(has_words, topics, None),
@@ -113,10 +116,10 @@ class _Dictionary:
         def compute(new: np.ndarray) -> pa.Array:
             bare = pc.utf8_slice_codeunits(words.distinct.take(new), 1)
             tokens = self._pieces.encode(bare.to_numpy(False).tolist(), num_threads=1)
-            return pa.array(np.fromiter(map(len, tokens), np.int64) * _BUCKETS + _buckets(bare))
+            return pa.array(np.fromiter(map(len, tokens), np.int64) * BUCKETS + _buckets(bare))
 
         known = self._known.recall(words.distinct.cast(pa.binary()), compute)
-        return tuple(part[words.codes] for part in np.divmod(known.to_numpy(), _BUCKETS))
+        return tuple(part[words.codes] for part in np.divmod(known.to_numpy(), BUCKETS))
 
 
 @lru_cache(maxsize=1)
@@ -126,17 +129,33 @@ def _dictionary(piece_model: bytes) -> _Dictionary:
 
 def _buckets(words: pa.Array) -> np.ndarray:
     plain = pc.utf8_lower(pc.ascii_trim(words, punctuation + whitespace))
-    return (arrays.string_hashes(plain) % np.uint64(_BUCKETS)).astype(np.int64)
-
-
-def _topic_weights(examples: pa.ChunkedArray, topics: int) -> np.ndarray:
-    """Cluster one language's examples. A word that only one of them has says nothing."""
-    topics = min(topics, len(examples) // _EXAMPLES_PER_TOPIC)
-    if topics < 2:
-        return np.zeros((_BUCKETS, 0))
-    entries, bounds = arrays.from_lists(examples)
-    buckets, counts = np.divmod(entries.to_numpy(), 1 << 32)
-    holders = np.bincount(buckets, minlength=_BUCKETS)
-    rarity = np.log(len(examples) / np.maximum(holders, 1)) * (holders > 1)
-    rows = SparseRows(buckets, counts * rarity[buckets], bounds)
-    return (cluster_centres(rows, _BUCKETS, topics) * rarity).T.astype(np.float32, order="C")
+    return (arrays.string_hashes(plain) % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def _has_words(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"[^ \t-\r]").fill_null(False)
+
+
+def _by_language(counted: DataFrame) -> DataFrame:
+    """Store word counts so that one language can be read without opening the files of all."""
+    spark = counted.sparkSession
+    path = scratch_folder(spark, "word-counts")
+    shelved = counted.withColumn("shelf", _shelf(F.col("language")))
+    shelved.hint("rebalance", "language").write.partitionBy("shelf").parquet(path)
+    return spark.read.schema(shelved.schema).parquet(path)
+
+
+def _shelf(language: Column) -> Column:
+    return F.pmod(F.xxhash64(language), F.lit(_SHELVES))
+
+
+def _in_large_tasks(counted: DataFrame, n_bytes: Mapping[str, int]) -> DataFrame:
+    """These languages' rows, each in few tasks, since every task sends totals in every step."""
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    per_task = min(sum(n_bytes.values()) / cores, _TASK_BYTES)
+    return stack(
+        counted.where(F.col("shelf") == _shelf(F.lit(language)))
+        .where(F.col("language") == language)
+        .coalesce(max(round(size / per_task), 1))
+        for language, size in n_bytes.items()
+    ).drop("shelf")

@@ -3,12 +3,15 @@ from __future__ import annotations
 import os
 from random import Random
 
+import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh3_64_intdigest
 
 from dialrank.llm.topics import fit_topics, with_size_and_topic
 from dialrank.llm.vocabularies import PIECE_MODEL, vocabulary_path
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, document, in_order, with_clashes, words
-from tests.support import frame
+from tests.support import frame, setting
 
 
 def described(spark, rows, **options):
@@ -23,7 +26,7 @@ def test_planted_topics_are_recovered_within_each_language(spark):
     for n, (language, subject) in enumerate(planted):
         jargon = [f"{subject}{random.randrange(30)}" for _ in range(20)]
         rows.append(document(n, " ".join(words(random, 80, language) + jargon), language))
-    found = [row.topic for row in described(spark, rows, topics=3, max_examples=200)]
+    found = [row.topic for row in described(spark, rows, topics=3)]
     assert len(set(found)) == len(set(zip(found, planted))) == 6
 
 
@@ -33,3 +36,44 @@ def test_odd_texts_get_the_tokenisers_own_count(spark):
     rows = described(spark, [document(n, text, None) for n, text in enumerate(texts)])
     expected = [(0, None)] * 3 + [(len(model.encode(text)), "/0") for text in texts[3:]]
     assert [(row.n_tokens, row.topic) for row in rows] == expected
+
+
+def test_weights_are_the_centres_of_all_distinct_documents_however_partitioned(spark):
+    # Made-up jargon of two subjects. Each pair of texts also shares a word that no other has.
+    random, subjects = Random(2), ["gardening", "résumé", "gardening"] * 2000
+    texts = [
+        " ".join([f"pair{n // 2}", *(f"{subject}{random.randrange(30)}" for _ in range(30))])
+        for n, subject in enumerate(subjects)
+    ]
+    rows = [document(n, text) for n, text in enumerate(texts + texts[:1] * 500 + ODD_TEXTS[:3])]
+    docs = frame(spark, DOCUMENTS, rows)
+    weights = fit_topics(docs.coalesce(1), topics=2)["aa"]
+
+    buckets = [[xxh3_64_intdigest(word.encode()) % 2**16 for word in t.split()] for t in texts]
+    used = np.unique(buckets)
+    counts = np.array([np.bincount(used.searchsorted(own), minlength=len(used)) for own in buckets])
+    rarity = np.log(len(texts) / np.count_nonzero(counts, axis=0))
+    units = counts * rarity / np.linalg.norm(counts * rarity, axis=1, keepdims=True)
+    centres = np.array([units[np.array(subjects) == own].sum(axis=0) for own in subjects[:2]])
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    expected = np.zeros((2**16, 2))
+    expected[used] = (centres * rarity).T
+    np.testing.assert_allclose(weights, expected, rtol=1e-5)
+
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "1000"):
+        assert np.array_equal(fit_topics(docs.repartition(7), topics=2)["aa"], weights)
+
+
+def test_each_of_many_languages_gets_its_topics(spark):
+    rows = [
+        document(n, f"{'xy'[n % 2]} " * (1 + n % 40), f"language{n // 40}") for n in range(11 * 40)
+    ]
+    found = [row.topic for row in described(spark, rows)]
+    planted = [(n // 40, n % 2) for n in range(len(rows))]
+    assert len(set(found)) == len(set(zip(found, planted))) == 22
+
+
+@pytest.mark.parametrize("size", [0, 50])
+def test_texts_without_telling_words_have_no_topics_to_fit(spark, size):
+    rows = [document(n, "same " * (n + 1)) for n in range(size)]
+    assert fit_topics(frame(spark, DOCUMENTS, rows)) == {}
