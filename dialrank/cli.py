@@ -70,7 +70,7 @@ _ARGUMENTS = {
     "assignment": {"help": "a stored table of trials' arms"},
     "edition": {"help": "a monthly extract under keyed pseudonyms"},
     "--database": {"default": "sales", "help": "the name of the store in the catalog"},
-    "--buckets": {"type": int, "help": "buckets per table; by default one per 50 million calls"},
+    "--buckets": {"type": int, "help": "buckets per table; by default one per 5 million facts"},
     "--seed": {"type": int, "required": True, "help": "the same seed draws the same arms"},
     "--segments": {"nargs": "+", "default": LIVE_SEGMENTS, "help": "the segments on trial"},
     "--key-file": {"required": True, "help": "a file that holds the key of the pseudonyms"},

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ RANK_TABLE = "rank_history"
 
 _FIRST_LOAD = "initial"
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
-_CALLS_PER_BUCKET = 50_000_000
+_FACTS_PER_BUCKET = 5_000_000
 _FEWEST_BUCKETS = 4
 # The column of each fact table that the audit adds up.
 _AMOUNTS = {
@@ -68,9 +69,10 @@ class WarehouseStore:
     def replace(self, source: Warehouse, period: Period, buckets: int | None = None) -> None:
         """Replace facts and roster with those of ``source``, and the ranks with the period's.
 
-        A bucket is the work of one task. By default there is one for every 50 million calls.
+        One task of the KPI view sums and sorts a bucket of all five fact tables. To bound its
+        memory, there is by default a bucket for every 5 million of their rows.
         """
-        buckets = buckets or max(source["fact_calls"].count() // _CALLS_PER_BUCKET, _FEWEST_BUCKETS)
+        buckets = buckets or _default_buckets(source)
 
         def store_ranks() -> None:
             with temporary_scratch():
@@ -167,3 +169,8 @@ def weekly_audit(store: WarehouseStore, days: tuple[date, date] | None = None) -
     return reps.groupBy("table_name", WEEK_PARTITION).agg(
         *sums("n_rows"), F.count("rep_id").alias("n_reps"), amount, *sums("n_rostered", "n_ranked")
     )
+
+
+def _default_buckets(source: Warehouse) -> int:
+    n_facts = stack(source[table].select() for table in FACTS).count()
+    return max(ceil(n_facts / _FACTS_PER_BUCKET), _FEWEST_BUCKETS)

@@ -11,10 +11,12 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialrank.config import DEFAULT_PERIOD, Period
 from dialrank.kpi.lasting_view import install_kpi_view
 from dialrank.plans.store import RANK_TABLE, WarehouseStore, weekly_audit
+from dialrank.sources.catalog_tables import CatalogTable
 from dialrank.sources.schemas import DIMENSIONS, FACTS, WAREHOUSE
 from dialrank.sources.warehouse import Warehouse
 from tests.support import (
@@ -117,6 +119,22 @@ def test_a_busy_rep_is_spread_over_all_buckets(odd_store):
     assert len({name.split("_")[-1][:5] for (name,) in values(calls, "_metadata.file_name")}) == 3
 
 
+@pytest.mark.parametrize(("rows_per_fact", "buckets"), [(0, 4), (5_000_001, 6), (50_000_000, 50)])
+def test_buckets_grow_with_the_rows_of_all_facts(
+    spark, database, tmp_path, monkeypatch, rows_per_fact, buckets
+):
+    empty, chosen = warehouse(spark), []
+
+    def table(name):
+        nulls = (F.lit(None).cast(own.dataType).alias(own.name) for own in WAREHOUSE[name])
+        return spark.range(rows_per_fact).select(*nulls) if name in FACTS else empty[name]
+
+    monkeypatch.setattr(CatalogTable, "replace", lambda _, rows, n, **labels: chosen.append(n))
+    store = WarehouseStore(spark, database, str(tmp_path))
+    store.replace(Warehouse(table), Period(day("2024-01-10")))
+    assert chosen == [buckets] * len([*FACTS, "roster", RANK_TABLE])
+
+
 def test_the_view_also_works_on_tables_without_week_columns(spark, odd_store, odd_folder, database):
     spark.sql(f"CREATE DATABASE {database}")
     for table in [*WAREHOUSE, RANK_TABLE]:
