@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 import corpus_pipeline
+from dialrank.llm.mixing import plan_mix
 from dialrank.sources.scratch import materialize
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, document, in_order, prose, with_clashes, write_corpus
@@ -71,6 +73,19 @@ def test_the_mix_thins_the_large_source_most(outputs):
     assert 0.3 < kept_share("big") < kept_share("small")
 
 
+def test_the_mix_favours_the_rare_topic_of_a_language_that_is_rare_itself(spark):
+    # Made-up texts of equal length: a language of 50 documents, 6 on a subject of their own.
+    common = spark.range(100, 20_100).selectExpr("id", "concat('text ', id)", "'aa'", "'web'", "0")
+    random, subjects = Random(3), ["abcdef"] * 44 + ["uvwxyz"] * 6
+    rare = [document(n, " ".join(random.choices(s, k=40)), "bb") for n, s in enumerate(subjects)]
+    docs = frame(spark, support.DOCUMENTS, rare).union(common)
+    with patch("dialrank.llm.corpus.plan_mix", wraps=plan_mix) as planned:
+        kept = corpus_pipeline.mix(spark, docs, "").where("lang = 'bb'")
+    described = in_order(planned.call_args.args[0].where("lang = 'bb'"))
+    assert [row.topic for row in described] == ["bb/0"] * 44 + ["bb/1"] * 6
+    assert set(range(44, 50)) <= set(keys(kept.collect()))
+
+
 def test_every_mixed_document_is_tokenised(outputs):
     assert keys(outputs["sentencepiece"]) == keys(outputs["mixing"])
     assert all(row.decodes_exactly and row.token_ids for row in outputs["sentencepiece"])
