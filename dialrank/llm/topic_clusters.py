@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dialrank.llm import arrays
 from dialrank.llm.chain import SparseRows
 from dialrank.operators.tasks import Columns, supply_library
+from dialrank.sources.scratch import collect_by_file
 
 BUCKETS = 1 << 16
 WORD_COUNTS = "buckets binary, counts binary"
@@ -190,7 +191,10 @@ def _totals(rows: DataFrame, terms: Callable[[str, SparseRows], _Terms], topics:
         yield _one_row(language=key[0].as_py(), start=key[1].as_py(), totals=sums.tobytes())
 
     starts, totals = rows.mapInArrow(add_rows, _TOTALS).groupBy("language", "start"), {}
-    for language, _, own in sorted(starts.applyInArrow(add_tasks, _TOTALS).collect()):
+    # There is only a row per language and start, so most shuffle partitions have nothing to write.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    summed = starts.applyInArrow(add_tasks, _TOTALS).coalesce(cores)
+    for language, _, own in sorted(collect_by_file(summed)):
         totals.setdefault(language, []).append(np.frombuffer(own, np.float32).reshape(-1, topics))
     return totals
 

@@ -11,9 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import Any
 from uuid import uuid4
 from weakref import WeakSet
 
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 
 from dialrank.sources.files import Location
@@ -66,6 +70,26 @@ def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) ->
         return _stored(build(), path)
 
 
+def collect_by_file(rows: DataFrame) -> list[tuple[Any, ...]]:
+    """Fetch a bounded number of large rows, in any order, by way of a scratch table.
+
+    ``collect`` copies each value many times on the JVM's heap, which swells to many times the size
+    of the result. Files pass through a small buffer instead.
+    """
+    spark, fetched = rows.sparkSession, []
+    with temporary_scratch(), TemporaryDirectory() as folder:
+        table = fresh_folder(application_folder(spark), "rows")
+        rows.write.parquet(table.path)
+        copy = Path(folder, "rows").resolve()
+        target = Location(spark, f"file:{copy}")
+        table.file_system.copyToLocalFile(False, table.hadoop_path, target.hadoop_path, True)
+        for path in copy.glob("part-*"):
+            with ParquetFile(path) as file:
+                for batch in file.iter_batches(batch_size=1, use_threads=False):
+                    fetched.append(tuple(column[0].as_py() for column in batch.columns))
+    return fetched
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -64,6 +64,28 @@ def test_weights_are_the_centres_of_all_distinct_documents_however_partitioned(s
         assert np.array_equal(fit_topics(docs.repartition(7), topics=2)["aa"], weights)
 
 
+@pytest.fixture
+def small_results_only(spark):
+    settings, name = spark.sparkContext._conf, "spark.driver.maxResultSize"
+    before = settings.get(name, "1g")
+    settings.set(name, "512k")
+    yield
+    settings.set(name, before)
+
+
+def test_a_wide_vocabulary_is_fitted_without_large_task_results(spark, small_results_only):
+    # Made-up jargon of two subjects, with enough words to fill most buckets.
+    random = Random(4)
+    texts = [" ".join(f"{s}{random.randrange(40_000)}" for _ in range(2000)) for s in "xy" * 50]
+    docs = frame(spark, DOCUMENTS, [document(n, text) for n, text in enumerate(texts)])
+    weights = fit_topics(docs)["aa"]
+
+    buckets = [{xxh3_64_intdigest(word.encode()) % 2**16 for word in t.split()} for t in texts]
+    holders = np.bincount([bucket for own in buckets for bucket in own], minlength=2**16)
+    assert weights.shape == (2**16, 4)
+    assert np.array_equal(weights.any(axis=1), holders > 1)
+
+
 def test_each_of_many_languages_gets_its_topics(spark):
     rows = [
         document(n, f"{'xy'[n % 2]} " * (1 + n % 40), f"language{n // 40}") for n in range(11 * 40)

@@ -18,7 +18,13 @@ from dialrank.sources.files import Location
 from dialrank.sources.ledger import Ledger
 from dialrank.sources.merging import BatchMerger
 from dialrank.sources.schemas import INT, KPI, LONG, SchemaError, schema
-from dialrank.sources.scratch import materialize, shared_folder, temporary_scratch
+from dialrank.sources.scratch import (
+    application_folder,
+    collect_by_file,
+    materialize,
+    shared_folder,
+    temporary_scratch,
+)
 from dialrank.sources.tables import SlicedTable
 from dialrank.sources.warehouse import Warehouse
 from tests.odd_tables import NAMES
@@ -148,6 +154,16 @@ def test_only_scratch_made_inside_the_block_is_removed(spark):
     assert not inside.exists() and outside.count() == 3
 
 
+@pytest.mark.parametrize("size", [0, 5])
+def test_rows_fetched_by_file_are_whole_and_leave_nothing(spark, size, monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    expected = [(n, "é" * n or None, bytes(range(256)) * 2000 * n) for n in range(size)]
+    rows = frame(spark, "n long, name string, content binary", expected).repartition(3)
+    before = application_folder(spark).names()
+    assert sorted(collect_by_file(rows)) == expected
+    assert application_folder(spark).names() == before and not any(tmp_path.iterdir())
+
+
 def test_a_step_is_recorded_once(spark, tmp_path):
     ledger = Ledger(Location(spark, str(tmp_path / "ledger")))
     assert ledger.steps() == [] and "load" not in ledger
